@@ -33,12 +33,13 @@ def stage_documents(deliveries: Mapping[Feed, DataFrame], output_dir: str) -> di
     documents = union_all(
         judge_documents(files, feed)
         .where(F.col("verdict") == ACCEPTED)
+        .withColumn("body", F.to_json(record_array(feed, STAGED_FIELDS), {"ignoreNullFields": "false"}))
         .select(
             "file_id",
             F.lit(feed.name).alias("feed"),
             F.format_string(f"combined_%s_%d{STAGED_SUFFIX}", name_stamp("arrived_at"), "file_id").alias("file_name"),
             "arrived_at",
-            F.to_json(record_array(feed, STAGED_FIELDS), {"ignoreNullFields": "false"}).alias("body"),
+            "body",
             "record_count",
         )
         for feed, files in deliveries.items()
