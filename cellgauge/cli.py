@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import typing
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -13,55 +15,87 @@ from cellgauge.feeds import FEEDS
 from cellgauge.session import build_session
 from cellgauge.sources.landing import Landing, LandingFolder
 from cellgauge.sources.topics import KafkaTopics
-from cellgauge.streaming.intakes import RAW_INTAKES, STAGED_INTAKES, Intake
+from cellgauge.streaming.intakes import INTAKES_BY_FOLDER, Intake
+from cellgauge.streaming.loader import load_tables
 from cellgauge.streaming.publisher import Outputs, publish
 from cellgauge.streaming.router import start_router
 
-INTAKES = {intake.folder: intake for intake in (*RAW_INTAKES.values(), *STAGED_INTAKES.values())}
+logger = logging.getLogger(__name__)
+
+_DATA_HELP = "the folder of tables"
+_LANDING_HELP = "a folder with one subfolder of plain files for each FOLDER"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one. A failure ends in an exception."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
-        for name, function in jobs().items():
-            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
+        _list_jobs(args.job)
         return
+    if args.command == "run":
+        try:
+            args.arguments = job_arguments(jobs()[args.job], args.set)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellgauge").setLevel(logging.INFO)
-    args.run(spark or build_session(f"cellgauge {args.command}"), args)
+    args.run(spark or build_session(f"cellgauge {args.command}", dict(args.conf)), args)
+
+
+def job_arguments(function: Job, pairs: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Read each value as the type of the job's parameter of that name."""
+    types = {parameter.name: parameter.annotation for parameter in _parameters(function)}
+    arguments = {}
+    for name, text in pairs:
+        if name not in types:
+            raise ValueError(f"{function.__name__} has no parameter {name}; it has {sorted(types)}.")
+        if typing.get_origin(types[name]) is Collection:
+            arguments[name] = (*arguments.get(name, ()), text) if text else ()
+        else:
+            kind, *_ = typing.get_args(types[name]) or [types[name]]
+            arguments[name] = datetime.fromisoformat(text) if kind is datetime else kind(text)
+    return arguments
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellgauge", description="LTE performance data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made jobs")
 
-    run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
+    def add_command(name: str, run, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        _add_pairs(command, "--conf", "a Spark setting, which overrides the recommended one")
+        command.set_defaults(run=run)
+        return command
+
+    listing = commands.add_parser("list", help="list the ready-made jobs, or describe one")
+    listing.add_argument("job", nargs="?", choices=jobs(), metavar="JOB")
+
+    run = add_command("run", _run_job, "run a ready-made job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of tables")
+    run.add_argument("--data", required=True, help=_DATA_HELP)
     run.add_argument("--output", help="a new Parquet folder for the result; without it, the first rows are shown")
     _add_pairs(run, "--set", "a parameter of the job; repeat the name to give a list")
-    run.set_defaults(run=_run_job)
-
-    streams = argparse.ArgumentParser(add_help=False)
-    streams.add_argument("--output", required=True, help="the folder for topics, backups, quarantine and indices")
-    streams.add_argument("--checkpoint", required=True, help="the folder for the progress of the streams")
-    streams.add_argument("--interval", help='keep running with a batch this often, such as "1 minute"')
-    streams.add_argument("--kafka", metavar="SERVERS", help="keep the topics on this Kafka cluster, not in folders")
-    _add_pairs(streams, "--kafka-option", "an option of Spark's Kafka connector")
-
-    feeds = commands.add_parser("publish", parents=[streams], help="turn newly landed files into messages")
-    feeds.add_argument("folders", nargs="+", choices=INTAKES, metavar="FOLDER", help=", ".join(INTAKES))
-    source = feeds.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="a folder with the tables of deliveries")
-    source.add_argument("--landing", help="a folder with one subfolder of plain files for each FOLDER")
-    feeds.add_argument("--archive", help="where Spark moves the plain files once their batch is recorded")
-    feeds.add_argument("--files-per-batch", type=int)
-    feeds.set_defaults(run=_publish)
-
-    route = commands.add_parser("route", parents=[streams], help="store new messages in the index of their topic")
-    route.set_defaults(run=_route)
+
+    collect = add_command("collect", _collect, "append newly landed files to the tables of deliveries")
+    _add_folders(collect, INTAKES_BY_FOLDER)
+    collect.add_argument("--landing", required=True, help=_LANDING_HELP)
+    collect.add_argument("--data", required=True, help=_DATA_HELP)
+
+    feeds = add_command("publish", _publish, "turn new deliveries into messages")
+    _add_deliveries(feeds, INTAKES_BY_FOLDER)
+    _add_stream(feeds, "the folder for topics, backups, processed listings and quarantine")
+    _add_kafka(feeds)
+    feeds.add_argument("--backup", help="keep the backups here instead")
+    feeds.add_argument("--processed", help="keep the listings of processed files here instead")
+
+    route = add_command("route", _route, "store new messages in the index of their topic")
+    _add_stream(route, "the output folder of the publishers, which gets the indices too")
+    _add_kafka(route)
+
+    load = add_command("load", _load, "turn new deliveries into the row tables that reports and models read")
+    _add_deliveries(load, [feed.folder for feed in FEEDS])
+    _add_stream(load, "the folder for the row tables")
     return parser
 
 
@@ -73,44 +107,82 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None
     parser.add_argument(flag, action="append", default=[], type=pair, metavar="NAME=VALUE", help=purpose)
 
 
-def job_arguments(function: Job, pairs: Sequence[tuple[str, str]]) -> dict[str, object]:
-    """Read each value as the type of its parameter's default."""
-    parameters = inspect.signature(function).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default != parameter.empty}
-    arguments = {}
-    for name, text in pairs:
-        if name not in defaults:
-            raise ValueError(f"{function.__name__} has no parameter {name}; it has {sorted(defaults)}.")
-        if isinstance(defaults[name], tuple):
-            arguments[name] = (*arguments.get(name, ()), text)
-        elif isinstance(defaults[name], datetime):
-            arguments[name] = datetime.fromisoformat(text)
-        else:
-            arguments[name] = type(defaults[name])(text)
-    return arguments
+def _add_folders(parser: argparse.ArgumentParser, folders: Collection[str]) -> None:
+    parser.add_argument("folders", nargs="+", choices=folders, metavar="FOLDER", help=", ".join(folders))
+
+
+def _add_deliveries(parser: argparse.ArgumentParser, folders: Collection[str]) -> None:
+    _add_folders(parser, folders)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=_DATA_HELP)
+    source.add_argument("--landing", help=_LANDING_HELP)
+    parser.add_argument("--archive", help="where Spark moves the plain files once their batch is recorded")
+    parser.add_argument("--files-per-batch", type=int, help="the most plain files or table parts in one batch")
+
+
+def _add_stream(parser: argparse.ArgumentParser, output: str) -> None:
+    parser.add_argument("--output", required=True, help=output)
+    parser.add_argument("--checkpoint", required=True, help="the folder for the progress of the streams")
+    parser.add_argument("--interval", help='keep running with a batch this often, such as "1 minute"')
+
+
+def _add_kafka(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics on this Kafka cluster, not in folders")
+    _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka connector")
+
+
+def _parameters(function: Job) -> list[inspect.Parameter]:
+    _spark, _data_dir, *parameters = inspect.signature(function).parameters.values()
+    return parameters
+
+
+def _list_jobs(name: str | None) -> None:
+    if name is None:
+        for name, function in jobs().items():
+            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
+        return
+    print(inspect.getdoc(jobs()[name]), end="\n\n")
+    for parameter in _parameters(jobs()[name]):
+        print(f"  --set {parameter.name}=...  (default: {parameter.default})")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    function = jobs()[args.job]
-    result = function(spark, args.data, **job_arguments(function, args.set))
+    result = jobs()[args.job](spark, args.data, **args.arguments)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in args.folders:
+        table = INTAKES_BY_FOLDER[folder].landing_in(args.data)
+        count = LandingFolder(f"{args.landing}/{folder}").collect_into(spark, table)
+        logger.info("%s: collected %d files", folder, count)
+
+
+def _landings(args: argparse.Namespace) -> dict[Intake, Landing]:
+    intakes = [INTAKES_BY_FOLDER[folder] for folder in args.folders]
+    if args.data:
+        return {intake: intake.landing_in(args.data) for intake in intakes}
+    return {intake: LandingFolder(f"{args.landing}/{intake.folder}", args.archive) for intake in intakes}
+
+
 def _outputs(args: argparse.Namespace) -> Outputs:
     return Outputs.under(args.output, KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else None)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    def landing(intake: Intake) -> Landing:
-        return intake.landing_in(args.data) if args.data else LandingFolder(f"{args.landing}/{intake.folder}", args.archive)
-
-    landings = {INTAKES[folder]: landing(INTAKES[folder]) for folder in args.folders}
-    publish(spark, landings, _outputs(args), args.checkpoint, args.files_per_batch, args.interval)
+    elsewhere = {"backup_dir": args.backup, "processed_dir": args.processed}
+    outputs = replace(_outputs(args), **{name: path for name, path in elsewhere.items() if path})
+    publish(spark, _landings(args), outputs, args.checkpoint, args.files_per_batch, args.interval)
 
 
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = _outputs(args).topics.subscribe(spark, [feed.topic for feed in FEEDS])
     start_router(messages, f"{args.output}/indices", f"{args.checkpoint}/router", args.interval).awaitTermination()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    landings = {intake.feed: landing for intake, landing in _landings(args).items()}
+    load_tables(spark, landings, args.output, args.checkpoint, args.files_per_batch, args.interval)

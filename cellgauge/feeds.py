@@ -72,3 +72,4 @@ CSV = Feed("csv", "lte_csv", ".csv", topic="csv", index="filescsv", time_field="
 
 COUNTER_FEEDS = (NETWORK, GZIP, HARDWARE)
 FEEDS = (*COUNTER_FEEDS, CSV)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}

@@ -21,9 +21,8 @@ _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array",
 
 def object_schema(texts: list[str], values: list[str] | None = None) -> StructType:
     """The schema of an object whose `texts` are read as text and whose `values` keep their JSON type."""
-    return StructType(
-        [StructField(name, StringType()) for name in texts] + [StructField(name, VariantType()) for name in values or []]
-    )
+    types = dict.fromkeys(texts, StringType()) | dict.fromkeys(values or [], VariantType())
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 def parse_complete(text: Column | str, schema: DataType) -> Column:

@@ -1,11 +1,12 @@
 """Reading and cutting times. Everything is in UTC, whatever the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellgauge.functions import as_column
+from cellgauge.functions.values import all_of
 
 MINUTE = 60
 HOUR = 3600
@@ -84,10 +85,31 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))
 
 
-def in_range(time: Column | str, start: datetime, end: datetime) -> Column:
-    """Whether `time` lies from `start` up to, not including, `end`."""
-    time = as_column(time)
-    return (time >= instant(start)) & (time < instant(end))
+def in_range(time: Column | str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether `time` lies from `start` up to, not including, `end`. Either may be left open."""
+    return _from_until(time, start and in_utc(start), end and in_utc(end))
+
+
+def day_in_range(day: Column | str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether `day` is the day of `start`, that of `end`, or one between."""
+    return _from_until(day, start and in_utc(start).date(), end and in_utc(end).date() + timedelta(days=1))
+
+
+def iso_text_near_range(text: Column | str, start: datetime | None, end: datetime | None) -> Column:
+    """A test of the bare text that every ISO time in the range passes, whatever its offset.
+
+    Parquet can skip row groups by it, which it cannot do by a parsed time.
+    """
+    first = start and (in_utc(start) - timedelta(days=1)).date().isoformat()
+    return _from_until(text, first, end and (in_utc(end) + timedelta(days=2)).date().isoformat())
+
+
+def report_time_in_range(text: Column | str, start: datetime | None, end: datetime | None) -> Column:
+    """`in_range` for the text of a report time. Within one year that text is in order, so Parquet can skip by it."""
+    exact = in_range(report_time(text), start, end)
+    if start and end and in_utc(start).year == in_utc(end).year:
+        return as_column(text).between(*(f"{in_utc(limit):%m-%d-%Y %H:%M}" for limit in (start, end))) & exact
+    return exact
 
 
 def name_stamp(time: Column | str, separator: str = "_") -> Column:
@@ -95,3 +117,8 @@ def name_stamp(time: Column | str, separator: str = "_") -> Column:
     day, second = utc_day(time), F.pmod(F.unix_seconds(time), DAY)
     clock = F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE
     return F.format_string(f"%04d%02d%02d{separator}%02d%02d%02d", F.year(day), F.month(day), F.day(day), *clock)
+
+
+def _from_until(value: Column | str, low: object | None, high: object | None) -> Column:
+    value = as_column(value)
+    return all_of(([value >= low] if low else []) + ([value < high] if high else []))

@@ -77,12 +77,20 @@ def _all_deliveries(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]
 
 @job
 def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed files that never reached the processed folder."""
+    """List the landed files that never reached the processed folder.
+
+    These are the holes in the indices. One row for each folder and name, with how often and when it
+    was delivered.
+    """
     staged, done = read_table(spark, data_dir, STAGED_TABLE), read_table(spark, data_dir, "done_files")
     return unprocessed_files(_all_deliveries(spark, data_dir), staged, done)
 
 
 @job
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell repeated, renamed and corrected deliveries from first ones."""
+    """Tell repeated, renamed and corrected deliveries from first ones.
+
+    The feeds publish them all, so this explains doubled figures. One row for each delivery, with the
+    earlier one that it repeats, copies or revises.
+    """
     return classify_deliveries(_all_deliveries(spark, data_dir))

@@ -4,45 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.feeds import HARDWARE, NETWORK
+from cellgauge.feeds import HARDWARE, NETWORK, Feed
 from cellgauge.functions.filenames import XML_BACKUP
 from cellgauge.functions.times import iso_time, utc_day
 from cellgauge.functions.values import counter_value
 from cellgauge.ledger.reports import warn_about_files
-from cellgauge.operators.frames import spread, union_all
+from cellgauge.operators.frames import union_all
 from cellgauge.operators.ranking import top_per_group
 from cellgauge.sinks.snapshots import SnapshotTable
-from cellgauge.sources.landing import ACCEPTED
+from cellgauge.sources.landing import is_rejected
 from cellgauge.sources.measurements import flatten_documents, judge_documents
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import cut_lineage, new_workspace
+from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
 
 _FEEDS = (NETWORK, HARDWARE)
 
 
-def backed_up_files(backups: DataFrame) -> DataFrame:
-    """The XML backups as deliveries, one for each folder, original name and content."""
+def backed_up_files(backups: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's XML backups as deliveries, one for each original name and content."""
     copies = (
-        backups.where(F.col("folder").isin(*(feed.folder for feed in _FEEDS)))
+        backups.where(F.col("folder") == feed.folder)
         .select("folder", F.col("backup_id").alias("file_id"), XML_BACKUP.original().alias("file_name"), "body")
-        .where(F.col("file_name").endswith(NETWORK.suffix))
+        .where(F.col("file_name").endswith(feed.suffix))
         .withColumn("digest", F.sha2("body", 256))
     )
-    first = top_per_group(copies, ["digest", "folder", "file_name"], ["file_id"], 1)
+    first = top_per_group(copies, ["digest", "file_name"], ["file_id"], 1)
     return first.select("folder", "file_id", "file_name", F.col("body").cast("string"))
 
 
 def replay_backups(backups: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables `records` and `unreadable` in `output_dir`, and return the records."""
-    files = spread(cut_lineage(backed_up_files(backups)), "file_id")
-    judged = cut_lineage(union_all(judge_documents(files.where(F.col("folder") == f.folder), f) for f in _FEEDS))
-    unreadable = judged.where(F.col("verdict") != ACCEPTED).select("folder", "file_id", "file_name", "verdict")
+    judged = cut_lineage(union_all(judge_documents(backed_up_files(backups, feed), feed) for feed in _FEEDS))
+    unreadable = judged.where(is_rejected()).select("folder", "file_id", "file_name", "verdict")
     records = union_all(
         flatten_documents(judged.where(F.col("folder") == feed.folder), feed, "folder", "file_id") for feed in _FEEDS
     ).withColumns({"kpi_value": counter_value("kpi_value"), "event_day": utc_day(iso_time("begin_time"))})
 
-    warn_about_files(_replace(unreadable, f"{output_dir}/unreadable"), "backups cannot be read")
-    return _replace(records, f"{output_dir}/records")
+    rebuilt, _ = side_by_side(
+        backups.sparkSession,
+        lambda: _replace(records, f"{output_dir}/records"),
+        lambda: warn_about_files(_replace(unreadable, f"{output_dir}/unreadable"), "backups cannot be read"),
+    )
+    return rebuilt
 
 
 def _replace(rows: DataFrame, path: str) -> DataFrame:
@@ -52,9 +55,13 @@ def _replace(rows: DataFrame, path: str) -> DataFrame:
 
 
 @job
-def replay_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the counter records from the XML backups, and total them by day and counter."""
-    records = replay_backups(read_table(spark, data_dir, "backup_files"), new_workspace(spark, "replay"))
+def replay_from_backups(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rebuild the counter records from the XML backups, and total them by day and counter.
+
+    This is the way back after an index is lost. A file that was backed up twice is read once, and cut
+    copies are listed as unreadable. The totals are there to check the rebuilt table by.
+    """
+    records = replay_backups(read_table(spark, data_dir, "backup_files"), state_dir or new_workspace(spark, "replay"))
     return records.groupBy("folder", "event_day", "kpi_name").agg(
         F.count_distinct("file_id").alias("file_count"),
         F.count("*").alias("record_count"),

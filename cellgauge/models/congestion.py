@@ -45,26 +45,33 @@ def congestion_examples(cells: DataFrame) -> DataFrame:
                 "next_congested": hours_later(is_congested(), 1),
             }
         )
-        .withColumns({"usual_load": F.avg(load).over(earlier_days), "usual_next": F.avg("next_load").over(earlier_days)})
+        .withColumn("usual_load", F.avg(load).over(earlier_days))
+        .withColumn("usual_next", F.avg("next_load").over(earlier_days))
     )
-    known_load = F.coalesce(load, "last_load", "usual_load")
+    vector = array_to_vector(F.array(*map(or_zero, _features())))
+    return readings.select("cell_name", "hour_start", vector.alias("features"), "next_congested")
+
+
+def _features() -> list[Column]:
+    known_load = F.coalesce("load", "last_load", "usual_load")
     angle = hour_of_day("hour_start") * (2 * math.pi / 24)
-    features = [
+    return [
         known_load,
         clamped("congested_rate", 0, 100) / 100,
-        load - F.col("last_load"),
+        F.col("load") - F.col("last_load"),
         F.col("usual_next") - F.col("usual_load"),
         F.coalesce("usual_next", known_load),
         *(wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)),
     ]
-    vector = array_to_vector(F.array(*map(or_zero, features)))
-    return readings.select("cell_name", "hour_start", vector.alias("features"), "next_congested")
 
 
 def fit_congestion(examples: DataFrame, until: datetime, path: str) -> None:
-    """Save a model of the examples whose outcome was known before `until`."""
+    """Save a model of the examples whose outcome was known before `until`. Without any, it gives even odds."""
     known = examples.where((plus_seconds("hour_start", HOUR) < instant(until)) & F.col("next_congested").isNotNull())
     training = known.select("features", F.col("next_congested").cast("double").alias("label"))
+    if training.isEmpty():
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
+        training = examples.sparkSession.range(2).select(blank.alias("features"), F.col("id").alias("label"))
     LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training).save(path)
 
 
@@ -76,9 +83,14 @@ def predict_congestion(examples: DataFrame, since: datetime, path: str) -> DataF
 
 
 @job
-def congestion_prediction(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Predict which cells will be congested in the next hour."""
+def congestion_prediction(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Predict which cells will be congested in the next hour, while there is time to shift their load.
+
+    One row for each reading from `train_until` on, with the probability and, where known, the outcome.
+    """
     examples = cut_lineage(congestion_examples(read_table(spark, data_dir, "cell_kpis")))
-    path = new_workspace(spark, "congestion-model")
-    fit_congestion(examples, train_until, path)
-    return predict_congestion(examples, train_until, path)
+    model_dir = model_dir or new_workspace(spark, "congestion-model")
+    fit_congestion(examples, train_until, model_dir)
+    return predict_congestion(examples, train_until, model_dir)

@@ -66,8 +66,14 @@ def _squared_distance(means: np.ndarray, covariances: np.ndarray) -> Column:
 
 
 @job
-def multivariate_anomaly_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn how six cell measures move together, and flag later hours with an unusual combination."""
-    cells, path = read_table(spark, data_dir, "cell_kpis"), new_workspace(spark, "joint-behaviour")
-    fit_joint_behaviour(cells, train_until, path)
-    return score_joint_behaviour(cells, train_until, path)
+def multivariate_anomaly_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Learn how six cell measures move together, and flag later hours with an unusual combination.
+
+    A long delay at low load, say, breaks no threshold of either. One row for each complete reading from
+    `train_until` on.
+    """
+    cells, model_dir = read_table(spark, data_dir, "cell_kpis"), model_dir or new_workspace(spark, "joint-behaviour")
+    fit_joint_behaviour(cells, train_until, model_dir)
+    return score_joint_behaviour(cells, train_until, model_dir)

@@ -25,7 +25,7 @@ from cellgauge.models.counter_baselines import (
 from cellgauge.sinks.batches import BatchLog
 from cellgauge.sinks.folders import Location
 from cellgauge.sources.counters import read_all_counters, usable_records
-from cellgauge.sources.messages import decode_counter_fields
+from cellgauge.sources.messages import decode_counter_fields, on_topics
 from cellgauge.sources.tables import stream_table
 from cellgauge.streaming.live import LiveView
 from cellgauge.streaming.queries import Batch, start_batches
@@ -58,7 +58,8 @@ class ModelRegistry:
 
     def versions(self) -> list[ModelVersion]:
         """All versions, oldest first."""
-        return [ModelVersion(**json.loads((self.root / f"{name}/version.json").read_text())) for name in self.root.names()]
+        texts = ((self.root / f"{name}/version.json").read_text() for name in self.root.names())
+        return [ModelVersion(**json.loads(text)) for text in texts]
 
     def champion(self) -> ModelVersion | None:
         """The version that scores live messages."""
@@ -112,7 +113,7 @@ class LiveScores(LiveView):
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         if self.registry.champion() is None:
             raise ValueError(f"No model has been trained in {self.registry.root.path}.")
-        messages = rows.where(F.col("topic").isin(*(feed.topic for feed in COUNTER_FEEDS)))
+        messages = rows.where(on_topics(*COUNTER_FEEDS))
         records = decode_counter_fields(messages, "local_dn", "meas_obj_ldn", "kpi_name", "begin_time", "kpi_value")
         # Not every radio topic names the node, but every radio LDN does.
         sender = F.when(F.col("topic") == HARDWARE.topic, F.col("local_dn")).otherwise(node_of(F.col("meas_obj_ldn")))
@@ -130,12 +131,18 @@ class LiveScores(LiveView):
 
 
 @job
-def anomaly_model_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Train an all-day model and a time-of-day challenger, promote the better, and score the topics with it."""
-    workspace = new_workspace(spark, "anomaly-models")
-    registry = ModelRegistry(spark, f"{workspace}/registry")
+def anomaly_model_lifecycle(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, as_of: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Retrain the counter anomaly model, promote it if it is better, and score the live topics with it.
+
+    Each run adds two versions, one with a level for the whole day and one for every three hours, and
+    judges each against the champion on the day before `as_of`. One row for each scored message.
+    """
+    state_dir = state_dir or new_workspace(spark, "anomaly-models")
+    registry = ModelRegistry(spark, f"{state_dir}/registry")
     history = cut_lineage(counter_samples(read_all_counters(spark, data_dir)).where(F.col("begin_at") < instant(as_of)))
     for slot_hours in (24, 3):
         registry.retrain(history, as_of, slot_hours)
-    scores = LiveScores(spark, f"{workspace}/live", registry).catch_up(stream_table(spark, data_dir, "topic_messages"))
+    scores = LiveScores(spark, f"{state_dir}/live", registry).catch_up(stream_table(spark, data_dir, "topic_messages"))
     return scores.drop("msg_partition")

@@ -9,6 +9,7 @@ from cellgauge.functions.values import all_filled, number
 from cellgauge.operators.windows import Fold, with_group_totals
 from cellgauge.sources.counters import BOARD, MEMORY_USED, latest_samples
 from cellgauge.sources.tables import read_table
+from cellgauge.workspace import cut_lineage
 
 
 def memory_trends(
@@ -21,7 +22,7 @@ def memory_trends(
     days = (F.unix_micros("begin_at") - F.unix_micros("last_at")) / (DAY * 1e6)
     level, rise = F.regr_intercept("value", days), F.regr_slope("value", days)
     return (
-        with_group_totals(samples, BOARD, utc_day("begin_at"), last_at=Fold(F.max, F.col("begin_at")))
+        with_group_totals(cut_lineage(samples), BOARD, utc_day("begin_at"), last_at=Fold(F.max, F.col("begin_at")))
         .where(plus_seconds("begin_at", window_hours * HOUR) >= F.col("last_at"))
         .groupBy(*BOARD, "last_at")
         .agg(
@@ -36,6 +37,10 @@ def memory_trends(
 
 
 @job
-def memory_exhaustion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a memory trend for each board, and predict when the leaking ones will run out."""
-    return memory_trends(read_table(spark, data_dir, "hardware_counters"))
+def memory_exhaustion_forecast(spark: SparkSession, data_dir: str, window_hours: int = 72) -> DataFrame:
+    """Fit a memory trend for each board, and predict when the leaking ones will run out.
+
+    A board can then be restarted at night instead of crashing by day. One row for each board with
+    enough recent samples; it leaks if its use rises by over two points a day.
+    """
+    return memory_trends(read_table(spark, data_dir, "hardware_counters"), window_hours)

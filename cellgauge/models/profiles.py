@@ -43,11 +43,16 @@ def assign_peer_groups(shapes: DataFrame, path: str) -> DataFrame:
 
 
 @job
-def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the cells by the daily shape of their traffic, so that each can be compared with its peers."""
+def cell_profile_clusters(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, groups: int = 4
+) -> DataFrame:
+    """Group the cells by the daily shape of their traffic, so that each can be compared with its peers.
+
+    One row for each cell that has reported in all six blocks of the day, with its shares and its group.
+    """
     shapes = cut_lineage(daily_shapes(read_table(spark, data_dir, "cell_kpis")))
     if shapes.isEmpty():
         return shapes.drop("features").withColumn("cluster_no", F.lit(0))
-    path = new_workspace(spark, "peer-groups")
-    fit_peer_groups(shapes, path)
-    return assign_peer_groups(shapes, path)
+    model_dir = model_dir or new_workspace(spark, "peer-groups")
+    fit_peer_groups(shapes, model_dir, groups)
+    return assign_peer_groups(shapes, model_dir)

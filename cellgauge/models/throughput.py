@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
@@ -21,12 +21,17 @@ from cellgauge.workspace import cut_lineage, new_workspace
 
 # The features with their physical ranges. A stuck counter beyond its range must not bend the fit.
 RANGES = {"prb_load_dl": (0, 100), "avg_cqi": (1, 15), "dl_bandwidth": (1, 100), "rrc_users": (0, 10_000)}
+# What to expect of every cell while there is no history to learn from.
+DEFAULT_KBPS = 20_000.0
+
+
+def _features() -> list[Column]:
+    load, quality, bandwidth, users = (clamped(name, *limits).cast("double") for name, limits in RANGES.items())
+    return [load / 100, (load / 100) ** 2, quality, F.log(quality), F.log(bandwidth), F.log1p(users)]
 
 
 def speed_examples(cells: DataFrame) -> DataFrame:
     """The readings that have a speed, `actual_kbps`, and all `features`."""
-    load, quality, bandwidth, users = (clamped(name, *limits).cast("double") for name, limits in RANGES.items())
-    features = F.array(load / 100, (load / 100) ** 2, quality, F.log(quality), F.log(bandwidth), F.log1p(users))
     return (
         latest_readings(cells, "dl_user_kbps", *RANGES)
         .where(all_present("dl_user_kbps", *RANGES) & (F.col("dl_user_kbps") > 0))
@@ -34,15 +39,18 @@ def speed_examples(cells: DataFrame) -> DataFrame:
             "cell_name",
             "hour_start",
             F.col("dl_user_kbps").alias("actual_kbps"),
-            array_to_vector(features).alias("features"),
+            array_to_vector(F.array(*_features())).alias("features"),
         )
     )
 
 
 def fit_speed(examples: DataFrame, until: datetime, path: str) -> None:
-    """Save a model of the examples before `until`."""
-    training = examples.where(F.col("hour_start") < instant(until)).withColumn("label", F.log("actual_kbps"))
-    LinearRegression(solver="normal", regParam=1e-6).fit(training).save(path)
+    """Save a model of the examples before `until`. Without any, it expects `DEFAULT_KBPS`."""
+    training = examples.where(F.col("hour_start") < instant(until)).select("features", "actual_kbps")
+    if training.isEmpty():
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
+        training = examples.sparkSession.range(1).select(blank, F.lit(DEFAULT_KBPS)).toDF(*training.columns)
+    LinearRegression(solver="normal", regParam=1e-6).fit(training.withColumn("label", F.log("actual_kbps"))).save(path)
 
 
 def predict_speed(examples: DataFrame, since: datetime, path: str, shortfall: float = 0.7) -> DataFrame:
@@ -56,9 +64,15 @@ def predict_speed(examples: DataFrame, since: datetime, path: str, shortfall: fl
 
 
 @job
-def throughput_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn the download speed to expect from load, channel quality and bandwidth, and flag cells below it."""
+def throughput_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Learn the download speed to expect from load, channel quality and bandwidth, and flag cells below it.
+
+    This tells a faulty cell from one that is slow because it is busy. One row for each complete reading
+    from `train_until` on.
+    """
     examples = cut_lineage(speed_examples(read_table(spark, data_dir, "cell_kpis")))
-    path = new_workspace(spark, "speed-model")
-    fit_speed(examples, train_until, path)
-    return predict_speed(examples, train_until, path)
+    model_dir = model_dir or new_workspace(spark, "speed-model")
+    fit_speed(examples, train_until, model_dir)
+    return predict_speed(examples, train_until, model_dir)

@@ -1,6 +1,7 @@
 """Each cell's daily rhythm of traffic: hours that depart from it, and the day to come.
 
 These models have rows for every cell, so they are tables that Spark joins, never objects in memory.
+Their medians are exact, which is safe because a cell has at most one reading an hour.
 """
 
 from datetime import datetime
@@ -72,7 +73,9 @@ def fit_forecast(cells: DataFrame, until: datetime, path: str, min_readings: int
     Medians ignore the odd crowd or outage. Where one kind of day was never seen, the other stands in.
     """
     traffic, weekend = F.col("total_gb"), is_weekend("hour_start")
-    levels = F.struct(F.coalesce("workday", "weekend").alias("workday"), F.coalesce("weekend", "workday").alias("weekend"))
+    levels = F.struct(
+        F.coalesce("workday", "weekend").alias("workday"), F.coalesce("weekend", "workday").alias("weekend")
+    )
     (
         traffic_readings(cells)
         .where(F.col("hour_start") < instant(until))
@@ -108,21 +111,33 @@ def forecast_traffic(spark: SparkSession, since: datetime, path: str, hours: int
 
 
 @job
-def seasonal_anomaly_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn each cell's usual traffic by hour of the day, and flag later hours that depart from it."""
-    cells, path = read_table(spark, data_dir, "cell_kpis"), new_workspace(spark, "usual-traffic")
-    fit_usual_traffic(cells, train_until, path)
-    return score_traffic(cells, train_until, path)
+def seasonal_anomaly_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Learn each cell's usual traffic by hour of the day, and flag later hours that depart from it.
+
+    What is normal at night is an outage at noon, which no fixed threshold can know. One row for each
+    reading from `train_until` on.
+    """
+    cells, model_dir = read_table(spark, data_dir, "cell_kpis"), model_dir or new_workspace(spark, "usual-traffic")
+    fit_usual_traffic(cells, train_until, model_dir)
+    return score_traffic(cells, train_until, model_dir)
 
 
 @job
-def cell_traffic_forecast(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Forecast each cell's hourly traffic for the next day, beside what it turned out to be."""
-    cells, path = read_table(spark, data_dir, "cell_kpis"), new_workspace(spark, "traffic-forecast")
-    fit_forecast(cells, train_until, path)
+def cell_traffic_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Forecast each cell's hourly traffic for the next day, to find the quiet hours for maintenance.
+
+    One row for each cell with a day of history and each of the 24 hours from `train_until` on, beside
+    the cell's plain mean and, where known, what the traffic turned out to be.
+    """
+    cells, model_dir = read_table(spark, data_dir, "cell_kpis"), model_dir or new_workspace(spark, "traffic-forecast")
+    fit_forecast(cells, train_until, model_dir)
     actual = (
         traffic_readings(cells)
         .where(F.col("hour_start") >= instant(train_until))
         .select("cell_name", "hour_start", F.col("total_gb").alias("actual_gb"))
     )
-    return forecast_traffic(spark, train_until, path).join(actual, ["cell_name", "hour_start"], "left")
+    return forecast_traffic(spark, train_until, model_dir).join(actual, ["cell_name", "hour_start"], "left")

@@ -18,6 +18,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns that a stored table declares, in its order and with its types."""
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are costly to compute, once for each row.
 

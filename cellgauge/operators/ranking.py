@@ -1,4 +1,8 @@
-"""Picking the newest or best rows of each group. Both reduce their input before the shuffle."""
+"""Picking the newest or best rows of each group.
+
+Spark applies a limit on `row_number` in every task before the shuffle (`WindowGroupLimit` in a plan).
+A group with a third of all rows therefore sends only its best few from each task.
+"""
 
 from collections.abc import Sequence
 
@@ -6,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The keys, each with the `values` of its last row in `order`."""
-    latest = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
-
-
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group in `order`, numbered from 1 in `rank_no`."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keys, each with the `values` of its last row in `order`. In that order nulls come first."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1).selectExpr(*keys, *values)

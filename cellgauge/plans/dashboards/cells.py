@@ -1,9 +1,15 @@
-"""The cell panels. They show export rows as the feed publishes them: repeats count, and gaps are 0."""
+"""The cell panels. They show export rows as the feed publishes them: repeats count, and gaps are 0.
+
+Each job takes the dashboards' time filter: report times from `start` until before `end`.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
+from cellgauge.functions.times import report_time_in_range
 from cellgauge.functions.values import present
 from cellgauge.operators.ranking import top_per_group
 from cellgauge.sources.cells import cleaned, with_report_hour
@@ -103,37 +109,75 @@ def handover_outcomes(cells: DataFrame) -> DataFrame:
     )
 
 
+def _cells(spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    return read_table(spark, data_dir, "cell_kpis").where(report_time_in_range("report_time", start, end))
+
+
 @job
-def top_congested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten most congested cells of every hour."""
-    return most_congested_cells(read_table(spark, data_dir, "cell_kpis"))
+def top_congested_cells(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None, count: int = 10
+) -> DataFrame:
+    """Show the most congested cells of every hour.
+
+    These are the first candidates for more capacity. One row for each hour and rank; equal rates rank
+    by name.
+    """
+    return most_congested_cells(_cells(spark, data_dir, start, end), count)
 
 
 @job
-def top_enodeb_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 30 base stations with the most connected users."""
-    return busiest_stations(read_table(spark, data_dir, "cell_kpis"))
+def top_enodeb_users(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None, count: int = 30
+) -> DataFrame:
+    """Show the base stations with the most connected users.
+
+    An outage of one of these hurts most. One row for each rank, by the mean over the station's rows.
+    """
+    return busiest_stations(_cells(spark, data_dir, start, end), count)
 
 
 @job
-def cssr_by_enodeb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the call setup success rate of every base station."""
-    return call_setup_success(read_table(spark, data_dir, "cell_kpis"))
+def cssr_by_enodeb(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Report the call setup success rate of every base station.
+
+    One row for each station. `filled_samples` tells a station that fails calls from one that merely
+    fails to report its rate.
+    """
+    return call_setup_success(_cells(spark, data_dir, start, end))
 
 
 @job
-def erab_fail_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart bearer setup failures against downlink and uplink traffic, hour by hour."""
-    return bearer_failures_and_traffic(read_table(spark, data_dir, "cell_kpis"))
+def erab_fail_traffic(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Chart bearer setup failures against downlink and uplink traffic, hour by hour.
+
+    Failures that follow the traffic point to capacity; those that do not, to a fault. One row for each
+    hour, over the whole network.
+    """
+    return bearer_failures_and_traffic(_cells(spark, data_dir, start, end))
 
 
 @job
-def rrc_vs_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set connection success against resource congestion, per hour, station and network."""
-    return connection_success_and_congestion(read_table(spark, data_dir, "cell_kpis"))
+def rrc_vs_congestion(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Set connection success against resource congestion, to see whether the one explains the other.
+
+    One row for each hour and station, and one for each hour with the mean over all the network's rows.
+    """
+    return connection_success_and_congestion(_cells(spark, data_dir, start, end))
 
 
 @job
-def handover_by_interface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare handovers over the X2 and S1 interfaces, per station and for the network."""
-    return handover_outcomes(read_table(spark, data_dir, "cell_kpis"))
+def handover_by_interface(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Compare handovers over the X2 and S1 interfaces.
+
+    X2 runs between stations and S1 through the core, so a gap between them shows where to look. One
+    row for each station and interface, and one for each interface over the network.
+    """
+    return handover_outcomes(_cells(spark, data_dir, start, end))

@@ -52,11 +52,19 @@ def feed_cardinalities(radio: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 @job
 def approx_throughput_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the slow end, middle and fast end of user download speed for each band and day."""
+    """Estimate the slow end, middle and fast end of user download speed.
+
+    A mean hides the users who are worst off. One row for each day and band, with the 5th, 50th and
+    95th percentile of the speeds above 0.
+    """
     return speed_percentiles(read_table(spark, data_dir, "cell_kpis"))
 
 
 @job
 def approx_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many objects and data points each feed carries, for sizing its index."""
+    """Estimate how many objects and data points each feed carries, for sizing its index.
+
+    One row for each feed and day, and one for each feed overall. Rows beyond the points are repeats
+    and corrections.
+    """
     return feed_cardinalities(read_table(spark, data_dir, "radio_counters"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.functions.times import hour_start, in_range
+from cellgauge.functions.times import hour_start, in_range, iso_text_near_range
 from cellgauge.functions.values import all_of, counter_value
 from cellgauge.sources.counters import (
     BOARD,
@@ -50,7 +50,7 @@ def element_health(
     """Hourly levels of these counters for these elements, by default all, from `start` until before `end`."""
     selected = hardware.where(passes({"kpi_name": counters, "local_dn": elements}))
     return (
-        timed_records(selected, counter_value("kpi_value"))
+        timed_records(selected.where(iso_text_near_range("begin_time", start, end)), counter_value("kpi_value"))
         .where(in_range("begin_at", start, end))
         .groupBy("local_dn", "kpi_name", hour_start("begin_at").alias("hour_start"))
         .agg(F.count("value").alias("samples"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
@@ -95,13 +95,20 @@ def hardware_health(
     counters: Collection[str] = HEALTH_COUNTERS,
     elements: Collection[str] = (),
 ) -> DataFrame:
-    """Report hourly CPU, memory and ICMP error levels for each managed element."""
+    """Report hourly CPU, memory and ICMP error levels for each managed element.
+
+    The parameters are the filters of the control panel. One row for each element, counter and hour,
+    with the mean and maximum over the element's boards.
+    """
     return element_health(read_table(spark, data_dir, "hardware_counters"), start, end, counters, elements)
 
 
 @job
 def hardware_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the health counters of each board side by side, hour by hour."""
+    """Lay out the health counters of each board side by side, to see which move together.
+
+    One row for each board and hour. A counter that the board did not report is null, not 0.
+    """
     return board_overview(read_table(spark, data_dir, "hardware_counters"))
 
 
@@ -113,6 +120,9 @@ def hardware_filter_options(
     boards: Collection[str] = (),
     counters: Collection[str] = (CPU_LOAD, MEMORY_USED),
 ) -> DataFrame:
-    """Fill the drop-down lists of the hardware control panel, each narrowed by the other selections."""
+    """Fill the drop-down lists of the hardware control panel, each narrowed by the other selections.
+
+    That way no choice leads to an empty panel. One row for each control and value, with its rows.
+    """
     selections = dict(zip(CONTROLS, (elements, boards, counters)))
     return control_options(read_table(spark, data_dir, "hardware_counters"), selections)

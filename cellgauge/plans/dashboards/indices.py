@@ -37,10 +37,10 @@ def document_histogram(messages: DataFrame, start: datetime, end: datetime) -> D
 def field_catalog(messages: DataFrame) -> DataFrame:
     """How many of each index's documents have each top-level field with each JSON type."""
     # Every document also yields one null field. Those add up to the size of its index in the same pass.
-    with_null = F.array_append(field_types("msg_value"), F.lit(None).cast("struct<field_name string, json_type string>"))
+    no_field = F.lit(None).cast("struct<field_name string, json_type string>")
     counts = cut_lineage(
         with_index_name(messages)
-        .select("index_name", F.inline(with_null))
+        .select("index_name", F.inline(F.array_append(field_types("msg_value"), no_field)))
         .groupBy("index_name", "field_name", "json_type")
         .agg(F.count("*").alias("documents"))
     )
@@ -61,11 +61,18 @@ def index_time_range(
     start: datetime = datetime(2025, 3, 9, 12, tzinfo=UTC),
     end: datetime = datetime(2025, 3, 11, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Count the documents of all four indices for each hour of a time range."""
+    """Count the documents of all four indices for each hour of a time range.
+
+    Documents count by the time they report on, not by when they were sent. One row for each index and
+    hour; a 0 shows a feed that was down.
+    """
     return document_histogram(read_messages(spark, data_dir), start, end)
 
 
 @job
 def index_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types in each index, to set up index patterns and spot schema drift."""
+    """List the fields and JSON types in each index, to set up index patterns and spot schema drift.
+
+    One row for each index, field and type. A field with a `type_conflict` cannot be mapped to one type.
+    """
     return field_catalog(read_messages(spark, data_dir))

@@ -92,17 +92,28 @@ def map_tiles(cells: DataFrame, tiles_per_degree: int = 20) -> DataFrame:
 
 @job
 def cell_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each cell's busiest hour of every day, and its load and speed then."""
+    """Find each cell's busiest hour of every day, and its load and speed then.
+
+    Capacity is planned for that hour, not for the mean. One row for each cell and day.
+    """
     return busy_hours(read_table(spark, data_dir, "cell_kpis"))
 
 
 @job
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill daily traffic down from the network to band, base station and cell."""
+    """Drill daily traffic down from the network to band, base station and cell.
+
+    It shows where a change in the total comes from. One row for each day and node of that tree, with
+    its share of its parent.
+    """
     return traffic_tree(read_table(spark, data_dir, "cell_kpis"))
 
 
 @job
-def cell_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum traffic and congestion into map tiles of a twentieth of a degree."""
-    return map_tiles(read_table(spark, data_dir, "cell_kpis"))
+def cell_map_grid(spark: SparkSession, data_dir: str, tiles_per_degree: int = 20) -> DataFrame:
+    """Sum traffic and congestion into tiles for a heat map.
+
+    One row for each tile, and one for all cells without a usable position, so that the map's total can
+    be checked against the network's.
+    """
+    return map_tiles(read_table(spark, data_dir, "cell_kpis"), tiles_per_degree)

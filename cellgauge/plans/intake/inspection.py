@@ -14,7 +14,7 @@ from cellgauge.operators.frames import union_all
 from cellgauge.sinks.batches import store
 from cellgauge.sources.archives import unpack
 from cellgauge.sources.documents import ANY_NAMESPACE, parse_documents
-from cellgauge.sources.landing import ACCEPTED, IGNORED, read_deliveries
+from cellgauge.sources.landing import ACCEPTED, IGNORED, is_rejected, read_deliveries
 from cellgauge.sources.measurements import judge_documents, result_count, total_size
 from cellgauge.workspace import cut_lineage, new_workspace
 
@@ -40,7 +40,6 @@ def unpack_archives(deliveries: DataFrame, output_dir: str) -> DataFrame:
 
 def validate_documents(deliveries: Mapping[Feed, DataFrame], quarantine_dir: str) -> DataFrame:
     """The verdict on every delivery. Rejected files are stored whole, with their reason, in the quarantine."""
-    rejected = ~F.col("verdict").isin(ACCEPTED, IGNORED)
     verdicts = cut_lineage(
         union_all(
             judge_documents(files, feed, keep_body=True).select(
@@ -49,12 +48,12 @@ def validate_documents(deliveries: Mapping[Feed, DataFrame], quarantine_dir: str
                 "file_name",
                 "verdict",
                 "record_count",
-                F.when(rejected, F.col("body")).alias("body"),
+                F.when(is_rejected(), F.col("body")).alias("body"),
             )
             for feed, files in deliveries.items()
         )
     )
-    store(verdicts.where(rejected).drop("record_count"), quarantine_dir)
+    store(verdicts.where(is_rejected()).drop("record_count"), quarantine_dir)
     return verdicts.drop("body")
 
 
@@ -76,7 +75,7 @@ def gate_runs(
         taken.groupBy("feed", "run_at")
         .agg(
             F.count_if(verdict == ACCEPTED).alias("files_accepted"),
-            F.count_if(~verdict.isin(ACCEPTED, IGNORED)).alias("files_rejected"),
+            F.count_if(is_rejected()).alias("files_rejected"),
             F.count_if(verdict == IGNORED).alias("files_ignored"),
             F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
         )
@@ -104,25 +103,41 @@ def describe_documents(deliveries: DataFrame, feed: Feed) -> DataFrame:
 
 
 @job
-def gzip_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the landed archives into named XML documents, and report the damaged ones."""
-    return unpack_archives(read_deliveries(spark, data_dir, GZIP), new_workspace(spark, "unpacked"))
+def gzip_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack the landed archives into named XML documents, and report the damaged ones.
+
+    The feeds unpack on the fly; this is for tools that need the documents. One row for each archive,
+    with the size and MD5 of its content.
+    """
+    return unpack_archives(read_deliveries(spark, data_dir, GZIP), output_dir or new_workspace(spark, "unpacked"))
 
 
 @job
-def xml_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every landed measurement file a verdict, and set bad files aside whole."""
+def xml_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every landed measurement file a verdict, and set bad files aside whole.
+
+    One row for each delivery. The verdict is the first that applies: `ignored` (wrong suffix), `gzip`
+    (damaged archive), `parse` (ill-formed), `header`, `job` or `granPeriod` (that element is absent),
+    `ldn` (an object names no node), or `accepted`.
+    """
     deliveries = {feed: read_deliveries(spark, data_dir, feed) for feed in COUNTER_FEEDS}
-    return validate_documents(deliveries, new_workspace(spark, "quarantine"))
+    return validate_documents(deliveries, output_dir or new_workspace(spark, "quarantine"))
 
 
 @job
 def scheduled_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files that each scheduled run takes in, and tell whether it publishes or skips."""
+    """Count the files that each scheduled run takes in, and tell whether it publishes or skips.
+
+    Plain XML is taken every minute and archives every quarter hour. One row for each feed and run that
+    finds a file, which shows whether that schedule fits the arrivals.
+    """
     return gate_runs({feed: read_deliveries(spark, data_dir, feed) for feed in COUNTER_FEEDS})
 
 
 @job
 def xml_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each landed document's namespace, header, first element and the size of each nested level."""
+    """List each landed document's namespace, header, first element and the size of each nested level.
+
+    It is the first look at the files of a new vendor or software release. One row for each document.
+    """
     return union_all(describe_documents(read_deliveries(spark, data_dir, feed), feed) for feed in (NETWORK, HARDWARE))

@@ -31,10 +31,10 @@ SETUP_COUNTERS = {
 def daily_scorecard(exports: DataFrame) -> DataFrame:
     """Traffic, congestion, speed and bearer success for each station and day, from each report's last line."""
     used = ["enodeb_name", "total_gb", "congested_rate", "dl_user_kbps", "dl_gb", "init_erab_succ", "init_erab_fail"]
-    lines = clean_cells(read_exports(exports, "arrived_at", "file_id", columns=[*EXPORT_KEY, *used]))
+    lines = read_exports(exports, "arrived_at", "file_id", columns=[*EXPORT_KEY, *used])
     successes = F.sum("init_erab_succ")
     return (
-        latest_per_key(lines.where(has_export_key()), EXPORT_KEY, LINE_ORDER, used)
+        latest_per_key(clean_cells(lines.where(has_export_key())), EXPORT_KEY, LINE_ORDER, used)
         .groupBy(utc_day("report_time").alias("report_day"), "enodeb_name")
         .agg(
             F.count_distinct("cell_name").alias("cells"),
@@ -77,12 +77,21 @@ def node_success_rates(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 @job
-def csv_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a daily scorecard for each base station from the raw CSV exports."""
-    return store(daily_scorecard(read_deliveries(spark, data_dir, CSV)), new_workspace(spark, "scorecard"))
+def csv_daily_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a daily scorecard for each base station from the raw CSV exports.
+
+    One row for each day and station: traffic, congested samples, user speed weighted by traffic, and
+    bearer setup success. An hour that was exported again counts once, with its last values.
+    """
+    scorecard = daily_scorecard(read_deliveries(spark, data_dir, CSV))
+    return store(scorecard, output_dir or new_workspace(spark, "scorecard"))
 
 
 @job
 def xml_node_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each node's hourly connection and bearer success from raw plain and packed XML."""
+    """Work out each node's hourly connection and bearer success from raw plain and packed XML.
+
+    A call needs both, so `setup_ratio`, their product, is the chance that a user gets through. One row
+    for each node and hour, with repeated deliveries undone and corrections applied.
+    """
     return node_success_rates({feed: read_deliveries(spark, data_dir, feed) for feed in (NETWORK, GZIP)})

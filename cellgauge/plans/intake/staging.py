@@ -1,6 +1,7 @@
 """Flattening measurement documents into staged JSON files, for a publisher that runs elsewhere or later."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,30 +25,22 @@ logger = logging.getLogger(__name__)
 STAGED_FIELDS = RECORD_FIELDS | {"source_file": "sourceFile"}
 
 
-def stage_documents(deliveries: Mapping[Feed, DataFrame], output_dir: str) -> dict[str, int]:
-    """Append to the table of staged files in `output_dir`; return the number of accepted files per feed.
+def stage_documents(spark: SparkSession, deliveries: Mapping[Feed, DataFrame], output_dir: str) -> dict[str, int]:
+    """Add to the table of staged files in `output_dir`; return the number of newly accepted files per feed.
 
-    Each accepted document with records becomes one JSON array, with raw values in document order.
-    One array for a whole run would have to pass through a single task.
+    Each accepted document with records becomes one JSON array, once, with raw values in document
+    order. One array for a whole run would have to pass through a single task.
     """
+    staged = _staged_files(spark, output_dir)
+    done = staged.read()
     documents = union_all(
-        judge_documents(files, feed)
-        .where(F.col("verdict") == ACCEPTED)
-        .withColumn("body", F.to_json(record_array(feed, STAGED_FIELDS), {"ignoreNullFields": "false"}))
-        .select(
-            "file_id",
-            F.lit(feed.name).alias("feed"),
-            F.format_string(f"combined_%s_%d{STAGED_SUFFIX}", name_stamp("arrived_at"), "file_id").alias("file_name"),
-            "arrived_at",
-            "body",
-            "record_count",
-        )
+        _as_staged(files.join(done.where(F.col("feed") == feed.name), "file_id", "left_anti"), feed)
         for feed, files in deliveries.items()
     )
     with cached(documents) as accepted:
         tally = accepted.groupBy("feed").agg(F.count("*"), F.sum("record_count")).collect()
         if any(records for _, _, records in tally):
-            _staged_files(accepted.sparkSession, output_dir).append(accepted.where(F.col("record_count") > 0))
+            staged.append(accepted.where(F.col("record_count") > 0), uuid.uuid4().hex)
     counts = {feed.name: 0 for feed in deliveries} | {name: files for name, files, _ in tally}
     logger.info("Accepted files per feed: %s", counts)
     return counts
@@ -65,13 +58,29 @@ def staged_records(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _as_staged(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    accepted = judge_documents(deliveries, feed).where(F.col("verdict") == ACCEPTED)
+    return accepted.select(
+        "file_id",
+        F.lit(feed.name).alias("feed"),
+        F.to_json(record_array(feed, STAGED_FIELDS), {"ignoreNullFields": "false"}).alias("body"),
+        F.format_string(f"combined_%s_%d{STAGED_SUFFIX}", name_stamp("arrived_at"), "file_id").alias("file_name"),
+        "arrived_at",
+        "record_count",
+    )
+
+
 def _staged_files(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, table_path(output_dir, STAGED_TABLE), SCHEMAS[STAGED_TABLE])
 
 
 @job
-def xml_to_json_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the three XML feeds into staged JSON records that keep raw values, order and source file."""
-    workspace = new_workspace(spark, "staging")
-    stage_documents({feed: read_deliveries(spark, data_dir, feed) for feed in COUNTER_FEEDS}, workspace)
-    return staged_records(spark, workspace)
+def xml_to_json_staging(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Flatten the three XML feeds into staged JSON records that keep raw values, order and source file.
+
+    The staged-file publishers take `state_dir` as their folder of tables. Returns one row for each
+    staged record.
+    """
+    state_dir = state_dir or new_workspace(spark, "staging")
+    stage_documents(spark, {feed: read_deliveries(spark, data_dir, feed) for feed in COUNTER_FEEDS}, state_dir)
+    return staged_records(spark, state_dir)

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.functions.times import MINUTE, utc_day
+from cellgauge.functions.times import MINUTE, plus_seconds, utc_day
 from cellgauge.functions.values import all_filled, lookup, number
 from cellgauge.operators.clipping import clip_outliers
 from cellgauge.operators.frames import with_parsed
 from cellgauge.operators.runs import find_runs
-from cellgauge.operators.windows import Fold, with_trailing
+from cellgauge.operators.windows import Fold, with_preceding, with_trailing
 from cellgauge.sinks.batches import store
 from cellgauge.sources.counters import latest_samples, read_all_counters
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import new_workspace
+from cellgauge.workspace import cut_lineage, new_workspace
+
+# From the least to the most urgent. Any other severity ranks below them all.
+SEVERITIES = ("minor", "major", "critical")
 
 # Multiplied by its rule's direction, a worse value is always a greater one.
 _DIRECTIONS = {">": 1.0, "<": -1.0}
@@ -52,6 +55,25 @@ def raise_alerts(counters: DataFrame, rules: DataFrame, max_gap_seconds: int = 1
     )
 
 
+def group_into_pages(alerts: DataFrame, quiet_seconds: int = 15 * MINUTE) -> DataFrame:
+    """One page for all alerts of a sender that overlap, or follow each other within `quiet_seconds`."""
+    day, in_order = utc_day("first_begin"), ["first_begin", "rule_id", "meas_obj_ldn"]
+    marked = with_preceding(cut_lineage(alerts), ["sender"], day, in_order, until=Fold(F.max, F.col("last_begin")))
+    continues = F.col("first_begin") <= plus_seconds("until", quiet_seconds)
+    marked = cut_lineage(marked.withColumn("opens", F.when(continues, None).otherwise(F.col("first_begin"))))
+    urgency = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
+    return (
+        with_preceding(marked, ["sender"], day, in_order, opened=Fold(F.max, F.col("opens")))
+        .groupBy("sender", F.coalesce("opens", "opened").alias("opened_at"))
+        .agg(
+            F.max("last_begin").alias("last_breach"),
+            F.max_by("severity", F.struct(urgency, "severity")).alias("severity"),
+            F.count("*").alias("alerts"),
+            F.count_distinct("meas_obj_ldn").alias("objects"),
+        )
+    )
+
+
 def sudden_changes(radio: DataFrame, history: int = 24, min_history: int = 8, limit: float = 3.0) -> DataFrame:
     """The samples more than `limit` standard deviations from the `history` samples before them."""
     series = ["meas_obj_ldn", "kpi_name"]
@@ -85,20 +107,44 @@ def normal_levels(radio: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return clip_outliers(records, counter, "value", sigmas).withColumnsRenamed({"passes": "rounds", "mean": "baseline"})
 
 
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raise_alerts(read_all_counters(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
+
+
 @job
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the alert rules to all counters, and write one alert for each sustained breach."""
-    alerts = raise_alerts(read_all_counters(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
-    return store(alerts, new_workspace(spark, "alerts"))
+def threshold_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the alert rules to all counters, and write one alert for each sustained breach.
+
+    A sample within the threshold, or a gap of over 15 minutes, ends a breach. One row for each rule,
+    object and breach that lasts the rule's `min_periods`; rules that overlap each fire.
+    """
+    return store(_alerts(spark, data_dir), output_dir or new_workspace(spark, "alerts"))
 
 
 @job
-def kpi_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the radio counter values that lie far from the recent values of their own series."""
-    return sudden_changes(read_table(spark, data_dir, "radio_counters"))
+def alert_pages(spark: SparkSession, data_dir: str, quiet_seconds: int = 15 * MINUTE) -> DataFrame:
+    """Bundle the alerts of each node or element into pages, so that one fault wakes an engineer once.
+
+    A single overload trips several rules on several boards. One row for each sender and stretch of
+    alerts, with the highest severity among them.
+    """
+    return group_into_pages(_alerts(spark, data_dir), quiet_seconds)
 
 
 @job
-def clipped_counter_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the normal level of each node's counters by removing outliers until none is left."""
-    return normal_levels(read_table(spark, data_dir, "radio_counters"))
+def kpi_zscore_anomalies(spark: SparkSession, data_dir: str, history: int = 24, limit: float = 3.0) -> DataFrame:
+    """Flag the radio counter values that lie far from the recent values of their own series.
+
+    It catches sudden changes in counters that no rule watches. One row for each flagged sample, with
+    the mean and deviation of the samples before it.
+    """
+    return sudden_changes(read_table(spark, data_dir, "radio_counters"), history, limit=limit)
+
+
+@job
+def clipped_counter_baselines(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
+    """Work out the normal level of each node's counters by removing outliers until none is left.
+
+    One stuck value would ruin a plain mean as a base for thresholds. One row for each node and counter.
+    """
+    return normal_levels(read_table(spark, data_dir, "radio_counters"), sigmas)

@@ -71,11 +71,18 @@ def cpu_against_users(cells: DataFrame, hardware: DataFrame, min_hours: int = 6)
 
 @job
 def icmp_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each board's running ICMP message total into hourly amounts, allowing for restarts."""
+    """Turn each board's running ICMP message total into hourly amounts, allowing for restarts.
+
+    Unlike the totals, these can be charted and added up. One row for each board and hour.
+    """
     return hourly_increases(read_table(spark, data_dir, "hardware_counters"))
 
 
 @job
 def hardware_radio_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the hardware and cell feeds to see how closely each station's CPU load follows its users."""
+    """Join the hardware and cell feeds to see how closely each station's CPU load follows its users.
+
+    The slope tells how many more users the hardware can take; a weak correlation, that something else
+    loads it. One row for each station.
+    """
     return cpu_against_users(read_table(spark, data_dir, "cell_kpis"), read_table(spark, data_dir, "hardware_counters"))

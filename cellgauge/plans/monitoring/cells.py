@@ -81,18 +81,31 @@ def rank_degraded_cells(cells: DataFrame, count: int = 20, base_days: int = 7, m
 
 
 @job
-def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a cell stays congested for hours."""
-    return find_congestion_episodes(read_table(spark, data_dir, "cell_kpis"))
+def congestion_episodes(
+    spark: SparkSession, data_dir: str, threshold: float = CONGESTED_RATE, min_hours: int = 2
+) -> DataFrame:
+    """Find the stretches in which a cell stays congested for hours.
+
+    One row for each stretch, with its peak and the `user_hours` by which to rank the harm. An hour
+    without a reading ends a stretch; midnight does not.
+    """
+    return find_congestion_episodes(read_table(spark, data_dir, "cell_kpis"), threshold, min_hours)
 
 
 @job
-def sleeping_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the cells that still report but have stopped carrying traffic."""
-    return find_sleeping_cells(read_table(spark, data_dir, "cell_kpis"))
+def sleeping_cells(spark: SparkSession, data_dir: str, active_within_hours: int = 24) -> DataFrame:
+    """Detect the cells that still report but have stopped carrying traffic.
+
+    Such a cell raises no alarm of its own. One row for each cell and idle hour.
+    """
+    return find_sleeping_cells(read_table(spark, data_dir, "cell_kpis"), active_within_hours)
 
 
 @job
-def degraded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for each day, the 20 cells whose bearer setup worsened most against their previous week."""
-    return rank_degraded_cells(read_table(spark, data_dir, "cell_kpis"))
+def degraded_cells(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List, for each day, the cells whose bearer setup worsened most against their previous week.
+
+    Comparing a cell with itself keeps the always poor ones from hiding new faults. One row for each day
+    and rank, among the cells with at least 100 attempts on both sides.
+    """
+    return rank_degraded_cells(read_table(spark, data_dir, "cell_kpis"), count)

@@ -22,12 +22,13 @@ HANDOVER_SUCCESSES = "Ho.Out.Succ"
 
 def congested_areas(cells: DataFrame, metres: float = 1500.0, min_hours: int = 3) -> DataFrame:
     """The cells with at least `min_hours` congested hours, clustered by their latest usable position."""
+    placed_at = F.when(is_placed(), F.col("hour_start"))
     hot_cells = (
         latest_readings(cells, "congested_rate", "latitude", "longitude")
         .groupBy("cell_name")
         .agg(
             F.count_if(is_congested()).alias("congested_hours"),
-            *(F.max_by(axis, F.when(is_placed(), F.col("hour_start"))).alias(axis) for axis in ("latitude", "longitude")),
+            *(F.max_by(axis, placed_at).alias(axis) for axis in ("latitude", "longitude")),
         )
         .where((F.col("congested_hours") >= min_hours) & F.col("latitude").isNotNull())
     )
@@ -41,8 +42,8 @@ def congested_areas(cells: DataFrame, metres: float = 1500.0, min_hours: int = 3
     )
 
 
-def poor_handover_links(radio: DataFrame, min_attempts: float = 50, poor_below: float = 0.9) -> DataFrame:
-    """The pairs of nodes, `low` and `high`, between which too few handovers succeed in both directions together."""
+def handover_relations(radio: DataFrame) -> DataFrame:
+    """The `attempts` and `successes` of all handovers from each `node_id` to each `peer`."""
 
     def total(counter: str) -> Column:
         return F.sum(F.when(F.col("kpi_name") == counter, F.col("value")).otherwise(0.0))
@@ -53,12 +54,33 @@ def poor_handover_links(radio: DataFrame, min_attempts: float = 50, poor_below:
     return (
         with_parsed(samples, peer=peer_of("meas_obj_ldn"))
         .where((peer != "") & (peer != node))
-        .groupBy(F.least(node, peer).alias("low"), F.greatest(node, peer).alias("high"))
+        .groupBy(node, peer)
         .agg(total(HANDOVER_ATTEMPTS).alias("attempts"), total(HANDOVER_SUCCESSES).alias("successes"))
+    )
+
+
+def poor_links(relations: DataFrame, min_attempts: float, poor_below: float) -> DataFrame:
+    """The pairs of nodes, `low` and `high`, between which too few handovers succeed in both directions together."""
+    return (
+        relations.groupBy(F.least("node_id", "peer").alias("low"), F.greatest("node_id", "peer").alias("high"))
+        .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
         .where((F.col("attempts") >= min_attempts) & (F.try_divide("successes", "attempts") < poor_below))
     )
 
 
+def unanswered_relations(relations: DataFrame, min_attempts: float) -> DataFrame:
+    """The busy relations whose peer hands over to other nodes, but never back."""
+    used = cut_lineage(relations.where(F.col("attempts") > 0))
+    back = used.select(F.col("peer").alias("node_id"), F.col("node_id").alias("peer"), F.lit(1).alias("answered"))
+    pairs = used.join(back, ["node_id", "peer"], "full")
+    return (
+        with_group_totals(pairs, ["peer"], "node_id", peer_relations=Fold(F.sum, F.col("answered")))
+        .where((F.col("attempts") >= min_attempts) & F.col("answered").isNull() & (F.col("peer_relations") > 0))
+        .withColumn("success_ratio", F.col("successes") / F.col("attempts"))
+        .select("node_id", "peer", "attempts", "success_ratio", "peer_relations")
+    )
+
+
 def failure_zones(links: DataFrame) -> DataFrame:
     """Each node on a poor link, with the zone of all nodes that chains of such links tie it to."""
     edges = cut_lineage(links.select("low", "high"))
@@ -84,18 +106,43 @@ def object_tree_totals(radio: DataFrame) -> DataFrame:
 
 
 @job
-def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the often-congested cells that lie within 1.5 km of each other into areas short of capacity."""
-    return congested_areas(read_table(spark, data_dir, "cell_kpis"))
+def congestion_clusters(spark: SparkSession, data_dir: str, metres: float = 1500.0, min_hours: int = 3) -> DataFrame:
+    """Group the often-congested cells that lie near each other into areas short of capacity.
+
+    A lone cell can shed load to its neighbours; an area needs a new site. One row for each such cell,
+    with its cluster, which holds all that steps of at most `metres` reach.
+    """
+    return congested_areas(read_table(spark, data_dir, "cell_kpis"), metres, min_hours)
+
+
+@job
+def handover_failure_zones(
+    spark: SparkSession, data_dir: str, min_attempts: float = 50, poor_below: float = 0.9
+) -> DataFrame:
+    """Find the groups of nodes that failing handovers tie together.
+
+    Poor links that touch usually have one cause, most often the node with the most of them. One row for
+    each node on a poor link, with its zone.
+    """
+    relations = handover_relations(read_table(spark, data_dir, "radio_counters"))
+    return failure_zones(poor_links(relations, min_attempts, poor_below))
 
 
 @job
-def handover_failure_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of nodes that failing handovers tie together."""
-    return failure_zones(poor_handover_links(read_table(spark, data_dir, "radio_counters")))
+def one_way_neighbours(spark: SparkSession, data_dir: str, min_attempts: float = 50) -> DataFrame:
+    """Find the neighbour relations that carry handovers in one direction only.
+
+    Users travel both ways, so the peer probably lacks the entry for the way back, and calls drop there.
+    One row for each such node and peer. Peers that report no handovers at all are left out.
+    """
+    return unanswered_relations(handover_relations(read_table(spark, data_dir, "radio_counters")), min_attempts)
 
 
 @job
 def ldn_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add event counters up the object tree, from neighbour relation to cell to node."""
+    """Add event counters up the object tree, from neighbour relation to cell to node.
+
+    Success rates at any level can then be had from the same table. One row for each object or ancestor,
+    counter and day.
+    """
     return object_tree_totals(read_table(spark, data_dir, "radio_counters"))

@@ -1,15 +1,15 @@
-"""Where loaded counters came from, what their positions mean, and what typing does to their values."""
+"""Where loaded counters came from, what their positions mean, and what typing and corrections do to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
 from cellgauge.feeds import GZIP
-from cellgauge.functions.times import iso_time
-from cellgauge.functions.values import counter_value, whole_counter_value
+from cellgauge.functions.times import iso_time, seconds_between, utc_day
+from cellgauge.functions.values import all_filled, counter_value, whole_counter_value
 from cellgauge.operators.frames import with_parsed
 from cellgauge.operators.windows import Fold, with_group_totals
-from cellgauge.sources.counters import read_all_counters
+from cellgauge.sources.counters import LOAD_ORDER, read_all_counters, usable_records
 from cellgauge.sources.measurements import UNDECLARED
 from cellgauge.sources.tables import read_table
 from cellgauge.workspace import cut_lineage
@@ -68,19 +68,59 @@ def whole_number_loss(records: DataFrame) -> DataFrame:
     )
 
 
+def correction_impact(counters: DataFrame) -> DataFrame:
+    """For each counter and day, how many samples changed after their first load, by how much and how late."""
+    series = ["sender", "meas_obj_ldn", "kpi_name"]
+    load, first, last = F.struct(*LOAD_ORDER, "value"), F.col("first"), F.col("last")
+    changed = first["value"] != last["value"]
+    return (
+        usable_records(counters.where(all_filled(*series)), counter_value("kpi_value"))
+        .groupBy("begin_at", "family", *series)
+        .agg(F.min(load).alias("first"), F.max(load).alias("last"))
+        .groupBy("family", "kpi_name", utc_day("begin_at").alias("event_day"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_if(changed).alias("corrected"),
+            F.sum(first["value"]).alias("first_sum"),
+            F.sum(last["value"]).alias("final_sum"),
+            F.max(F.when(changed, seconds_between(first["arrived_at"], last["arrived_at"]))).alias("longest_wait"),
+        )
+    )
+
+
 @job
 def kpi_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue which counter each position stands for, exposing undeclared and disputed positions."""
+    """Catalogue which counter each position stands for, exposing undeclared and disputed positions.
+
+    Senders number their counters as they like, so a chart by `kpi_id` mixes counters wherever
+    `names_at_position` is above 1. One row for each family, block, position and name.
+    """
     return name_catalog(read_all_counters(spark, data_dir))
 
 
 @job
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace loaded counters back to their source files, and show which were loaded more than once."""
+    """Trace loaded counters back to their source files, and show which were loaded more than once.
+
+    It tells what a bad file has touched. One row for each feed and file.
+    """
     return file_lineage(read_all_counters(spark, data_dir))
 
 
 @job
 def integer_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, for each counter, what the archive feed's whole-number values lose."""
+    """Measure what the archive feed's whole-number values lose.
+
+    It shows which counters cannot be trusted in that feed's index. One row for each counter.
+    """
     return whole_number_loss(read_table(spark, data_dir, "radio_counters").where(F.col("feed") == GZIP.name))
+
+
+@job
+def counter_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far corrections move each counter after its first load.
+
+    It tells how long to wait before a day's figures are reported as final. One row for each family,
+    counter and day; `longest_wait` is in seconds from the first load.
+    """
+    return correction_impact(read_all_counters(spark, data_dir))

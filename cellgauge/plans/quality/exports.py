@@ -107,17 +107,26 @@ def profile_measures(cells: DataFrame) -> DataFrame:
 
 @job
 def csv_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each export column, the empty and malformed fields that cleaning would silently fill."""
+    """Count the empty and malformed CSV fields that cleaning would silently fill.
+
+    One row for each of the 67 columns, with the commonest malformed text to take to the vendor.
+    """
     return audit_fields(read_deliveries(spark, data_dir, CSV))
 
 
 @job
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exports whose header or line shape would put values into the wrong columns."""
+    """Find the exports whose header or line shape would put values into the wrong columns.
+
+    Fields bind by position, so a changed layout raises no error in the feed. One row for each export.
+    """
     return check_layout(read_deliveries(spark, data_dir, CSV))
 
 
 @job
 def zero_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every cell measure, and show how far filling gaps with 0 moves its mean."""
+    """Profile every cell measure, and show how far filling gaps with 0 moves its mean.
+
+    The panels show `mean_filled`; the network did `mean_present`. One row for each of the 54 measures.
+    """
     return profile_measures(read_table(spark, data_dir, "cell_kpis"))

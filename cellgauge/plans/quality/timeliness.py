@@ -44,7 +44,8 @@ def arrival_lags(counters: DataFrame, late_after_seconds: int = 15 * MINUTE) ->
         .where(F.col("end_at").isNotNull())
         .drop("end_time")
         .distinct()
-        .groupBy("feed", utc_day("arrived_at").alias("arrival_day"), seconds_between("end_at", "arrived_at").alias("lag"))
+        .withColumns({"arrival_day": utc_day("arrived_at"), "lag": seconds_between("end_at", "arrived_at")})
+        .groupBy(*day, "lag")
         .agg(F.count("*").alias("n"))
     )
     lag, n = F.col("lag"), F.col("n")
@@ -64,11 +65,18 @@ def arrival_lags(counters: DataFrame, late_after_seconds: int = 15 * MINUTE) ->
 
 @job
 def reporting_gaps(spark: SparkSession, data_dir: str, not_before: datetime = EARLIEST_REAL_TIME) -> DataFrame:
-    """Find the periods for which a node or managed element delivered no counters."""
+    """Find the periods for which a node or managed element delivered no counters.
+
+    These are the files to ask for again. One row for each sender and gap between two covered stretches.
+    """
     return coverage_gaps(read_all_counters(spark, data_dir), not_before)
 
 
 @job
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after the end of their period reports are loaded, for each feed and day."""
+    """Measure how long after the end of their period reports are loaded.
+
+    That is how stale the dashboards are. One row for each feed and day of arrival, with lags in seconds
+    and the number of reports that took over 15 minutes.
+    """
     return arrival_lags(read_all_counters(spark, data_dir))

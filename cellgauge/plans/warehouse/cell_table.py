@@ -1,6 +1,6 @@
 """The stored table of cleaned cell reports, and the history of the cells' settings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
@@ -17,10 +17,11 @@ from cellgauge.sources.cells import (
     has_export_key,
     latest_readings,
 )
+from cellgauge.sources.export_columns import EXPORT_SCHEMA
 from cellgauge.sources.exports import LINE_ORDER, read_exports
 from cellgauge.sources.landing import read_deliveries
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import cut_lineage, new_workspace
+from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
 
 SETTINGS = ("frequency_band", "dl_earfcn", "dl_bandwidth", "txrx_mode")
 
@@ -28,42 +29,53 @@ _VALUES = ["arrived_at", *(name for name in CLEAN_COLUMNS if name not in EXPORT_
 
 
 class CellTable:
-    """One row with all 66 cleaned columns for each cell and report time. Rows that lack either are quarantined."""
+    """One row with all 66 cleaned columns for each cell and report time.
 
-    SCHEMA = f"arrived_at timestamp, {CLEAN_SCHEMA}"
+    Rows that lack either go to the quarantine as they came, with their `origin`.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, f"{path}/cells", self.SCHEMA, "report_time")
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", self.SCHEMA)
+        self.spark = spark
+        self.table = SnapshotTable(spark, f"{path}/cells", f"arrived_at timestamp, {CLEAN_SCHEMA}", "report_time")
+        self.quarantine = BatchLog(spark, f"{path}/quarantine", f"origin string, arrived_at timestamp, {EXPORT_SCHEMA}")
 
-    def load(self, cells: DataFrame, label: str) -> None:
+    def load(self, cells: DataFrame) -> None:
         """Make the latest of these loaded rows the content of the table."""
-        rows = self._admit(clean_cells(cells), label)
-        self.table.replace(latest_per_key(rows, EXPORT_KEY, ["arrived_at", "row_id"], _VALUES))
+        rows = clean_cells(cells.where(has_export_key()))
+        side_by_side(
+            self.spark,
+            lambda: self._set_aside(cells, F.format_string("row %d", "row_id")),
+            lambda: self.table.replace(latest_per_key(rows, EXPORT_KEY, ["arrived_at", "row_id"], _VALUES)),
+        )
 
-    def merge_exports(self, exports: DataFrame, label: str) -> DataFrame:
+    def merge_exports(self, exports: DataFrame) -> DataFrame:
         """Merge the lines of landed exports; return the merged table with each row's `outcome`.
 
         A line replaces the stored row whole unless it arrived before it. The outcome is `inserted` or
         `updated` where a line won, `stale` where it lost, and `kept` where none came.
         """
-        lines = self._admit(cut_lineage(clean_cells(read_exports(exports, "arrived_at", "file_id"))), label)
-        stored = self.table.read().select(*EXPORT_KEY, F.col("arrived_at").alias("stored_at"))
-        # Stored rows have no `file_id`, so a line that arrived at the same instant comes after them.
-        self.table.merge(lines, lambda rows: latest_per_key(rows, EXPORT_KEY, LINE_ORDER, _VALUES))
-
-        outcome = (
-            F.when(F.col("stored_at").isNull(), "inserted")
-            .when(F.col("offered_at") >= F.col("stored_at"), "updated")
-            .otherwise("stale")
+        parsed = cut_lineage(read_exports(exports, "arrived_at", "file_id"))
+        lines, before = clean_cells(parsed.where(has_export_key())), self.table.read()
+        side_by_side(
+            self.spark,
+            lambda: self._set_aside(parsed, F.format_string("file %d, line %d", "file_id", "record_no")),
+            # Stored rows have no `file_id`, so a line that arrived at the same instant comes after them.
+            lambda: self.table.merge(lines, lambda rows: latest_per_key(rows, EXPORT_KEY, LINE_ORDER, _VALUES)),
         )
-        offered = lines.groupBy(*EXPORT_KEY).agg(F.max("arrived_at").alias("offered_at"))
-        outcomes = offered.join(stored, list(EXPORT_KEY), "left").select(*EXPORT_KEY, outcome.alias("outcome"))
-        return self.table.read().join(outcomes, list(EXPORT_KEY), "left").fillna({"outcome": "kept"})
+        return self.table.read().join(_outcomes(lines, before), list(EXPORT_KEY), "left").fillna({"outcome": "kept"})
+
+    def _set_aside(self, rows: DataFrame, origin: Column) -> None:
+        self.quarantine.append_missing(rows.where(~has_export_key()).withColumn("origin", origin), ["origin"])
 
-    def _admit(self, rows: DataFrame, label: str) -> DataFrame:
-        self.quarantine.append(rows.where(~has_export_key()), label)
-        return rows.where(has_export_key())
+
+def _outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("arrived_at").isNull(), "inserted")
+        .when(F.col("offered_at") >= F.col("arrived_at"), "updated")
+        .otherwise("stale")
+    )
+    offered = lines.groupBy(*EXPORT_KEY).agg(F.max("arrived_at").alias("offered_at"))
+    return offered.join(stored, list(EXPORT_KEY), "left").select(*EXPORT_KEY, outcome.alias("outcome"))
 
 
 def settings_history(cells: DataFrame) -> DataFrame:
@@ -79,15 +91,25 @@ def settings_history(cells: DataFrame) -> DataFrame:
 
 
 @job
-def cell_kpi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed CSV exports into the stored cell table, updating old hours and inserting new ones."""
-    table = CellTable(spark, new_workspace(spark, "cell-table"))
-    table.load(read_table(spark, data_dir, "cell_kpis"), "loaded")
-    merged = table.merge_exports(read_deliveries(spark, data_dir, CSV), "exports")
+def cell_kpi_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the landed CSV exports into the stored cell table, updating old hours and inserting new ones.
+
+    A new table starts from `cell_kpis`. Returns one row for each cell and report time, with what the
+    merge did to it and a few of its values.
+    """
+    cells = CellTable(spark, state_dir or new_workspace(spark, "cell-table"))
+    if not cells.table.exists():
+        cells.load(read_table(spark, data_dir, "cell_kpis"))
+    merged = cells.merge_exports(read_deliveries(spark, data_dir, CSV))
     return merged.select(*EXPORT_KEY, "outcome", "arrived_at", "enodeb_name", "rrc_users", "total_gb", "call_setup_sr")
 
 
 @job
-def cell_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of each cell's radio settings, with the time for which each version was valid."""
-    return store(settings_history(read_table(spark, data_dir, "cell_kpis")), new_workspace(spark, "settings-history"))
+def cell_config_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the history of each cell's radio settings, with the time for which each version was valid.
+
+    It tells whether a change in a cell's figures followed a retuning. One row for each cell and
+    version; going back to earlier settings makes a new one.
+    """
+    history = settings_history(read_table(spark, data_dir, "cell_kpis"))
+    return store(history, output_dir or new_workspace(spark, "settings-history"))

@@ -1,9 +1,6 @@
 """The current value of every radio counter, kept up to date load by load."""
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
@@ -13,16 +10,17 @@ from cellgauge.sinks.batches import BatchLog, store
 from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.counters import LOAD_ORDER, timed_records
 from cellgauge.sources.tables import SCHEMAS, read_table
-from cellgauge.workspace import cached, new_workspace
+from cellgauge.workspace import cached, new_workspace, side_by_side
 
-_KEY = ["meas_obj_ldn", "kpi_name", "begin_at"]
+_KEY = ["begin_at", "meas_obj_ldn", "kpi_name"]
 
 
 class CurrentCounters:
     """One row for each object, counter and period: the record loaded last, even if its value is unusable.
 
     A merge takes a maximum and a minimum for each key, so loads may be repeated or come in any order.
-    It rewrites only the days that the load has rows for, and shows all of them at once or none.
+    It rewrites only the days that the load has rows for, and shows all of them at once or none. Rows
+    without a full key go to the quarantine.
     """
 
     SCHEMA = (
@@ -31,47 +29,59 @@ class CurrentCounters:
     )
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = SnapshotTable(spark, f"{path}/counters", self.SCHEMA, "begin_at")
         self.quarantine = BatchLog(spark, f"{path}/quarantine", SCHEMAS["radio_counters"])
 
-    def apply(self, load: DataFrame, label: str) -> None:
-        """Merge one load of radio counters. Rows without a full key go to the quarantine, once for each label."""
-        with cached(self._admit(load, label)) as rows:
-            self._merge(rows)
+    def apply(self, load: DataFrame) -> None:
+        """Merge one load of radio counters."""
+        with cached(self._candidates(load)) as rows:
+            side_by_side(self.spark, lambda: self._set_aside(load), lambda: self.table.merge(rows, _current))
+
+    def apply_day_by_day(self, backlog: DataFrame) -> None:
+        """Merge a backlog as one load for each day of arrival. It is split once, not scanned for every day."""
 
-    def apply_day_by_day(self, backlog: DataFrame, label: str) -> None:
-        """Merge a backlog as one load for each day of arrival, reading it only once to split it."""
-        rows = self._admit(backlog, label).withColumn("load_day", utc_day("arrived_at"))
-        loads = store(rows, new_workspace(backlog.sparkSession, "loads"), "load_day")
-        touched = loads.groupBy("load_day").agg(F.collect_set(self.table.day))
-        for load_day, days in sorted(touched.collect()):
-            self._merge(loads.where(F.col("load_day") == load_day), days)
+        def merge_loads() -> None:
+            rows = self._candidates(backlog).withColumn("load_day", utc_day("arrived_at"))
+            loads = store(rows, new_workspace(self.spark, "loads"), "load_day")
+            touched = loads.groupBy("load_day").agg(F.collect_set(self.table.day))
+            for load_day, days in sorted(touched.collect()):
+                self.table.merge(loads.where(F.col("load_day") == load_day), _current, days)
+
+        side_by_side(self.spark, lambda: self._set_aside(backlog), merge_loads)
 
     def read(self) -> DataFrame:
         """The current records, each with the time its key `first_arrived`."""
         return self.table.read().drop("arrived_at")
 
-    def _admit(self, load: DataFrame, label: str) -> DataFrame:
-        named = F.coalesce(F.col("meas_obj_ldn") != "", F.lit(False)) & F.col("kpi_name").isNotNull()
-        self.quarantine.append(load.where(~named | iso_time("begin_time").isNull()), label)
+    def _candidates(self, load: DataFrame) -> DataFrame:
         return (
-            timed_records(load.where(named), counter_value("kpi_value"))
+            timed_records(load.where(_is_named()), counter_value("kpi_value"))
             .withColumns({"kpi_value": F.col("value"), "first_arrived": F.col("arrived_at")})
             .select(*self.table.schema.names)
         )
 
-    def _merge(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        def current(candidates: DataFrame) -> DataFrame:
-            latest = F.max(F.struct(*LOAD_ORDER, "node_id", "kpi_value"))
-            merged = candidates.groupBy(*_KEY).agg(latest.alias("latest"), F.min("first_arrived").alias("first_arrived"))
-            return merged.select(*_KEY, "latest.*", "first_arrived")
+    def _set_aside(self, load: DataFrame) -> None:
+        self.quarantine.append_missing(load.where(~_is_named() | iso_time("begin_time").isNull()), ["record_id"])
+
 
-        self.table.merge(rows, current, days)
+def _is_named() -> Column:
+    return F.coalesce(F.col("meas_obj_ldn") != "", F.lit(False)) & F.col("kpi_name").isNotNull()
+
+
+def _current(candidates: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*LOAD_ORDER, "node_id", "kpi_value"))
+    merged = candidates.groupBy(*_KEY).agg(latest.alias("latest"), F.min("first_arrived").alias("first_arrived"))
+    return merged.select(*_KEY, "latest.*", "first_arrived")
 
 
 @job
-def counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the radio counters, one day's load at a time, into a table of current values."""
-    counters = CurrentCounters(spark, new_workspace(spark, "current-counters"))
-    counters.apply_day_by_day(read_table(spark, data_dir, "radio_counters"), "backlog")
+def counter_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the radio counters, one day's load at a time, into a table of current values.
+
+    Readers of that table need not know about replays, corrections or late rows. Returns it: one row
+    for each object, counter and period.
+    """
+    counters = CurrentCounters(spark, state_dir or new_workspace(spark, "current-counters"))
+    counters.apply_day_by_day(read_table(spark, data_dir, "radio_counters"))
     return counters.read()

@@ -54,7 +54,7 @@ class HourlySummary:
 
 
 def _current_samples(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, [*_SERIES, "begin_at"], LOAD_ORDER, [*LOAD_ORDER, "value"])
+    return latest_per_key(records, ["begin_at", *_SERIES], LOAD_ORDER, [*LOAD_ORDER, "value"])
 
 
 def _summed_up(samples: DataFrame) -> DataFrame:
@@ -68,11 +68,19 @@ def _summed_up(samples: DataFrame) -> DataFrame:
 
 @job
 def counter_rollup_refresh(
-    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 3, 11, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    built_at: datetime = datetime(2025, 3, 11, tzinfo=UTC),
 ) -> DataFrame:
-    """Build hourly counter summaries from what had arrived by a given time, then refresh them with the rest."""
+    """Build hourly counter summaries from what had arrived by a given time, then refresh them with the rest.
+
+    A summary that exists already is only refreshed, so a regular run passes the time of the run before
+    it as `built_at`. Returns one row for each node, counter and hour, as one build from all rows would.
+    """
     radio, early = read_table(spark, data_dir, "radio_counters"), F.col("arrived_at") < instant(built_at)
-    summary = HourlySummary(spark, new_workspace(spark, "hourly-summary"))
-    summary.refresh(radio.where(early))
-    summary.refresh(radio.where(~early))
-    return summary.read()
+    hours = HourlySummary(spark, state_dir or new_workspace(spark, "hourly-summary"))
+    if not hours.summary.exists():
+        hours.refresh(radio.where(early))
+    hours.refresh(radio.where(~early))
+    return hours.read()

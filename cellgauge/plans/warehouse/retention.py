@@ -52,10 +52,15 @@ class RetainedCounters:
 def counter_retention(
     spark: SparkSession,
     data_dir: str,
+    state_dir: str | None = None,
     as_of: datetime = datetime(2025, 3, 13, 6, tzinfo=UTC),
     days_to_keep: int = DAYS_TO_KEEP,
 ) -> DataFrame:
-    """Apply the retention to a stored copy of the radio counters, and report what is kept and purged."""
-    counters = RetainedCounters(spark, new_workspace(spark, "retained-counters"))
-    counters.load(read_table(spark, data_dir, "radio_counters"))
+    """Apply the retention to a stored copy of the radio counters, and report what is kept and purged.
+
+    The first run makes the copy; the input is never changed. One row for each feed and day.
+    """
+    counters = RetainedCounters(spark, state_dir or new_workspace(spark, "retained-counters"))
+    if not counters.table.exists():
+        counters.load(read_table(spark, data_dir, "radio_counters"))
     return counters.purge(as_of, days_to_keep)

@@ -9,7 +9,7 @@ from cellgauge.functions.times import iso_time, period_seconds
 from cellgauge.functions.values import counter_value, whole_counter_value
 from cellgauge.sinks.batches import store
 from cellgauge.sources.counters import read_all_counters
-from cellgauge.sources.messages import decode_counter_fields, read_messages
+from cellgauge.sources.messages import decode_counter_fields, on_topics, read_messages
 from cellgauge.workspace import new_workspace
 
 
@@ -34,7 +34,7 @@ def decode_counter_messages(messages: DataFrame, output_dir: str) -> DataFrame:
 
     Those that cannot be decoded go to the folder `decode_error=true`, with their `raw_text`.
     """
-    decoded = decode_counter_fields(messages.where(F.col("topic").isin(*(f.topic for f in COUNTER_FEEDS))), *RECORD_FIELDS)
+    decoded = decode_counter_fields(messages.where(on_topics(*COUNTER_FEEDS)), *RECORD_FIELDS)
     times = {"begin_time": "begin_at", "end_time": "end_at"}
     typed = decoded.select(
         "topic",
@@ -48,13 +48,22 @@ def decode_counter_messages(messages: DataFrame, output_dir: str) -> DataFrame:
 
 
 @job
-def typed_counter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed table from the text records of the radio and hardware feeds."""
-    return store(type_counters(read_all_counters(spark, data_dir)), new_workspace(spark, "typed-counters"))
+def typed_counter_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one typed table from the text records of the radio and hardware feeds.
+
+    It spares analysts the parsing of times and values. One row for each record: replays are undone,
+    corrections stay, and what cannot be read is null.
+    """
+    typed = type_counters(read_all_counters(spark, data_dir))
+    return store(typed, output_dir or new_workspace(spark, "typed-counters"))
 
 
 @job
-def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the three counter topics into one typed table, setting unreadable messages aside."""
-    decoded = decode_counter_messages(read_messages(spark, data_dir), new_workspace(spark, "decoded"))
+def message_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the three counter topics into one typed table, setting unreadable messages aside.
+
+    One row for each message. A cut message gives no fields at all, since half a record would pass
+    for a whole one.
+    """
+    decoded = decode_counter_messages(read_messages(spark, data_dir), output_dir or new_workspace(spark, "decoded"))
     return decoded.drop("msg_partition", "raw_text")

@@ -14,6 +14,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams run the same generated code batch after batch. With these two it is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column doubles the time it takes to build a batch's plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

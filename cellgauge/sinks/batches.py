@@ -1,19 +1,23 @@
 """An append-only table in which each batch is written exactly once."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellgauge.operators.frames import no_rows
+from cellgauge.operators.frames import conform, no_rows
 from cellgauge.sinks.folders import Location
 
+_BATCH = "batch="
 _HELD = "_held-"
 
 
 class BatchLog:
-    """One Parquet folder for each batch, named by a label that a replay of the batch repeats."""
+    """One Parquet folder for each batch, named by a label that a replay of the batch repeats.
+
+    The folders are ordinary partitions, so `spark.read.parquet(path)` reads the table too.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -21,11 +25,17 @@ class BatchLog:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def __contains__(self, label: str) -> bool:
-        return (self.root / label).exists()
+        return (self.root / (_BATCH + label)).exists()
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a batch with this label is there already."""
-        self._write_once(rows, label or uuid.uuid4().hex)
+        self._write_once(rows, _BATCH + label)
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], compact: bool = False) -> None:
+        """Add the rows whose keys the table lacks, if `compact` in few large files. Without any, write nothing."""
+        missing = rows.join(self.read(), list(keys), "left_anti")
+        if not missing.isEmpty():
+            self.append(missing.hint("rebalance") if compact else missing, uuid.uuid4().hex)
 
     def hold(self, rows: DataFrame, label: str) -> None:
         """Write a batch that readers do not see before `release`."""
@@ -38,19 +48,18 @@ class BatchLog:
 
     def release(self, label: str) -> None:
         """Show a held batch to readers."""
-        (self.root / (_HELD + label)).rename(self.root / label)
+        (self.root / (_HELD + label)).rename(self.root / (_BATCH + label))
 
     def read(self) -> DataFrame:
-        """The rows of all batches so far."""
+        """The rows of all batches so far. Later batches do not change the frame."""
         if self.root.last_name() is None:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root.path, recursiveFileLookup=True)
 
     def _write_once(self, rows: DataFrame, name: str) -> None:
-        if name in self:
-            return
-        with self.root.publishing(name) as draft:
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(draft.path)
+        if not (self.root / name).exists():
+            with self.root.publishing(name) as draft:
+                conform(rows, self.schema).write.parquet(draft.path)
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

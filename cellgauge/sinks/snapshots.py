@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellgauge.functions.times import utc_day
-from cellgauge.operators.frames import no_rows, union_all
+from cellgauge.operators.frames import conform, no_rows, union_all
 from cellgauge.sinks.folders import Location
 
 _MANIFEST = "_manifest.json"
@@ -34,6 +34,10 @@ class SnapshotTable:
         self.dated = time is not None
         self.day = utc_day(time) if self.dated else F.lit(_ONLY_DAY)
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet, if only an empty table."""
+        return self.root.last_name() is not None
+
     def days(self) -> list[date]:
         """The days that have rows."""
         return sorted(map(date.fromisoformat, self._manifest()["days"]))
@@ -57,7 +61,7 @@ class SnapshotTable:
         """Make `rows` the whole content of these days, or by default of the table."""
         current = self._manifest()
         version = f"{current['version'] + 1:010d}"
-        stored = rows.select(*self.schema.names, self.day.alias("day"))
+        stored = conform(rows, self.schema).withColumn("day", self.day)
         if self.dated and (days is None or len(days) > _DAYS_PER_TASK):
             stored = stored.hint("rebalance", "day")
         with self.root.publishing(version) as draft:

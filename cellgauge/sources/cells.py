@@ -41,8 +41,8 @@ def clean_cells(cells: DataFrame) -> DataFrame:
 
 
 def has_export_key() -> Column:
-    """Whether a cleaned row says which cell and time it reports on."""
-    return F.col("report_time").isNotNull() & (F.col("cell_name") != NO_NAME)
+    """Whether a row, not yet cleaned, says which cell and time it reports on."""
+    return cleaned("report_time").isNotNull() & (cleaned("cell_name") != NO_NAME)
 
 
 def with_report_hour(cells: DataFrame) -> DataFrame:

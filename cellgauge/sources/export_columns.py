@@ -83,6 +83,7 @@ EXPORT_COLUMNS = tuple(
     )
 )
 
+EXPORT_SCHEMA = ", ".join(f"{column.name} {column.type}" for column in EXPORT_COLUMNS)
 # The first 13 columns describe the cell; the others are what it measured.
 MEASURES = tuple(column.name for column in EXPORT_COLUMNS[13:])
 HEADERS = {column.name: column.header for column in EXPORT_COLUMNS}

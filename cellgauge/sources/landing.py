@@ -2,18 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.feeds import Feed
 from cellgauge.operators.frames import spread
-from cellgauge.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
+from cellgauge.sinks.batches import BatchLog
+from cellgauge.sources.tables import SCHEMAS, read_parquet, read_table, stream_parquet, table_path
 
 # The verdicts on a delivery that are no fault; every other verdict names the reason for a rejection.
 ACCEPTED = "accepted"
 IGNORED = "ignored"
 
 
+def is_rejected() -> Column:
+    """Whether a delivery's `verdict` names a fault."""
+    return ~F.col("verdict").isin(ACCEPTED, IGNORED)
+
+
 def read_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's deliveries in a folder of tables, spread over all cores for parsing."""
     return spread(read_table(spark, data_dir, feed.table), "file_id")
@@ -38,7 +44,7 @@ class LandingTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All deliveries so far."""
-        return self._deliveries(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
+        return self._deliveries(read_parquet(spark, self.path, self.schema))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The deliveries as a stream; `files_per_batch` counts the table's part files."""
@@ -51,10 +57,11 @@ class LandingTable:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder into which senders drop the files themselves.
+    """A folder into which senders drop the files themselves. A file arrives at its modification time.
 
-    With `archive_dir`, Spark moves each file there after its batch is recorded. Spark's file source
-    does not see files of zero bytes, nor a second file under a path that it has read.
+    With `archive_dir`, the stream moves each file there after its batch is recorded. Spark sees no file
+    of zero bytes or with a leading `_` or `.`, and its stream reads each path once. Where senders
+    use a name again, `collect_into` a table and stream that.
     """
 
     path: str
@@ -74,10 +81,22 @@ class LandingFolder:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         return self._deliveries(reader.schema(schema).load(self.path))
 
+    def collect_into(self, spark: SparkSession, table: LandingTable) -> int:
+        """Append the files that are new or were replaced since the last call; return their number."""
+        collected, files = BatchLog(spark, table.path, table.schema), self.read(spark)
+        collected.root.create()
+        new = files.join(collected.read(), "file_id", "left_anti")
+        count, earliest = new.agg(F.count("*"), F.unix_micros(F.min("arrived_at"))).first()
+        if count:
+            # The source tests this filter on its listing, so the files that came before stay unopened.
+            recent = files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+            collected.append_missing(recent.withColumn("feed", F.lit(table.feed)), ["file_id"], compact=True)
+        return count
+
     @staticmethod
     def _deliveries(files: DataFrame) -> DataFrame:
         return files.select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
+            F.xxhash64("path", "modificationTime", "length").alias("file_id"),
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").alias("arrived_at"),
             F.col("content").alias("body"),

@@ -20,6 +20,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "topic_messages"), "msg_offset")
 
 
+def on_topics(*feeds: Feed) -> Column:
+    """Whether a message's topic is that of one of these feeds."""
+    return F.col("topic").isin([feed.topic for feed in feeds])
+
+
 def counter_message(feed: Feed) -> Column:
     """The message for a text record: the feed's fields, with the value as a JSON number."""
     fields = {field: F.col(column) for column, field in feed.message_fields.items()}
@@ -71,7 +76,7 @@ def decode_counter_fields(messages: DataFrame, *columns: str) -> DataFrame:
 def with_index_name(messages: DataFrame) -> DataFrame:
     """Add the `index_name` that each message's topic is routed to, dropping those of other topics."""
     routes = {feed.topic: feed.index for feed in FEEDS}
-    return messages.where(F.col("topic").isin(*routes)).withColumn("index_name", lookup("topic", routes))
+    return messages.where(on_topics(*FEEDS)).withColumn("index_name", lookup("topic", routes))
 
 
 def time_field() -> Column:

@@ -1,19 +1,22 @@
-"""The input tables and their declared schemas. A table is one Parquet file or a folder of them."""
+"""The input tables and their declared schemas.
+
+A table is one Parquet file or a tree of them. All columns are in the files; folder names carry none.
+"""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.sinks.folders import Location
-from cellgauge.sources.export_columns import EXPORT_COLUMNS
+from cellgauge.sources.export_columns import EXPORT_SCHEMA
 
 _DELIVERY = "file_name string, arrived_at timestamp"
 _STORED_FILE = "folder string, stored_name string, stored_at timestamp"
+_RECORD = "record_id bigint, arrived_at timestamp"
 _MEASUREMENT = (
     "meas_info_id string, job_id string, gran_period string, begin_time string, end_time string, meas_obj_ldn string"
 )
 _COUNTER = "kpi_id string, kpi_name string, kpi_value string, source_file string"
-_EXPORT = ", ".join(f"{column.name} {column.type}" for column in EXPORT_COLUMNS)
 
 SCHEMAS = {
     "network_xml_files": f"file_id bigint, {_DELIVERY}, body string",
@@ -26,9 +29,9 @@ SCHEMAS = {
     "topic_messages": (
         "topic string, msg_partition bigint, msg_offset bigint, sent_at timestamp, msg_key string, msg_value string"
     ),
-    "radio_counters": f"record_id bigint, arrived_at timestamp, feed string, {_MEASUREMENT}, node_id string, {_COUNTER}",
-    "hardware_counters": f"record_id bigint, arrived_at timestamp, {_MEASUREMENT}, local_dn string, {_COUNTER}",
-    "cell_kpis": f"row_id bigint, arrived_at timestamp, {_EXPORT}",
+    "radio_counters": f"{_RECORD}, feed string, {_MEASUREMENT}, node_id string, {_COUNTER}",
+    "hardware_counters": f"{_RECORD}, {_MEASUREMENT}, local_dn string, {_COUNTER}",
+    "cell_kpis": f"row_id bigint, arrived_at timestamp, {EXPORT_SCHEMA}",
     "alert_rules": (
         "rule_id bigint, kpi_name string, applies_to string, comparator string, threshold double, "
         "min_periods int, severity string, is_enabled boolean"
@@ -43,7 +46,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of that name in a folder of tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or a tree of them."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -106,12 +106,19 @@ class SlidingCpu(LiveView):
 
 
 @job
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each base station's hourly traffic and peak congestion up to date from the cell topic."""
-    return HourlyTraffic.of_table(spark, data_dir, "topic_messages")
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep each base station's hourly traffic and peak congestion up to date from the cell topic.
+
+    A late report changes the hour that it reports on, however old. One row for each hour and station.
+    """
+    return HourlyTraffic.of_table(spark, data_dir, "topic_messages", state_dir)
 
 
 @job
-def stream_sliding_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each element's CPU load over the last hour, every quarter hour, from the hardware topic."""
-    return SlidingCpu.of_table(spark, data_dir, "topic_messages")
+def stream_sliding_cpu(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Track each element's CPU load over the last hour, every quarter hour, from the hardware topic.
+
+    Overlapping windows show an overload that fixed hours would cut in two. One row for each element
+    and window.
+    """
+    return SlidingCpu.of_table(spark, data_dir, "topic_messages", state_dir)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.feeds import FEEDS
+from cellgauge.sources.messages import on_topics
 from cellgauge.sources.tables import stream_table
 from cellgauge.sources.topics import MESSAGE_SCHEMA
 from cellgauge.streaming.queries import start
@@ -21,7 +22,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     The state is one 32-byte digest for each distinct message.
     """
-    routed = messages.where(F.col("topic").isin(*(feed.topic for feed in FEEDS)) & F.col("msg_value").isNotNull())
+    routed = messages.where(on_topics(*FEEDS) & F.col("msg_value").isNotNull())
     keyed = routed.withColumn("digest", F.unhex(F.sha2(F.concat_ws(" ", "topic", "msg_value"), 256)))
     return keyed.mapInArrow(_thin_out, keyed.schema).dropDuplicates(["digest"]).drop("digest")
 
@@ -36,19 +37,25 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
 
 
-def start_dedup(messages: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_dedup(
+    messages: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each distinct message, with its key and value, exactly once to a Parquet folder."""
     writer = distinct_messages(messages).writeStream.format("parquet").option("path", output_dir)
     return start(writer, checkpoint_dir, interval)
 
 
 @job
-def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each message value on once for each topic, and list what was passed."""
-    workspace = new_workspace(spark, "dedup")
+def stream_message_dedup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Pass each message value on once for each topic, and list what was passed.
+
+    A producer that retries sends a message twice, which doubles every sum made of it. One row for each
+    topic and distinct value, with the offset of the copy that got through.
+    """
+    state_dir = state_dir or new_workspace(spark, "dedup")
     messages = stream_table(spark, data_dir, "topic_messages")
-    start_dedup(messages, f"{workspace}/messages", f"{workspace}/checkpoint").awaitTermination()
-    passed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{workspace}/messages")
+    start_dedup(messages, f"{state_dir}/messages", f"{state_dir}/checkpoint").awaitTermination()
+    passed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{state_dir}/messages")
     return passed.select(
         "topic",
         F.md5("msg_value").alias("value_md5"),

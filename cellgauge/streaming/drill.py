@@ -56,7 +56,11 @@ def run_restart_drill(staged: DataFrame, workspace: str, stop_at: datetime) -> D
 def feed_restart_recovery(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 8, tzinfo=UTC)
 ) -> DataFrame:
-    """Stop and restart the staged-file publishers, and count the messages of each delivery."""
+    """Stop and restart the staged-file publishers, and count the messages of each delivery.
+
+    Run it before trusting a new file system with checkpoints: the counts must be those of one
+    uninterrupted run. The planned stop shows in the log as a failed query.
+    """
     messages = run_restart_drill(read_table(spark, data_dir, STAGED_TABLE), new_workspace(spark, "drill"), stop_at)
     kpi_name = F.get_json_object("msg_value", f"$.{RECORD_FIELDS['kpi_name']}")
     return messages.groupBy(F.col("msg_partition").alias("file_id"), "topic").agg(

@@ -1,12 +1,12 @@
 """The whole way from landed files through their topics into the indices."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.feeds import CSV, FEEDS, RECORD_FIELDS
+from cellgauge.feeds import CSV, FEEDS, FEEDS_BY_NAME, RECORD_FIELDS
 from cellgauge.operators.frames import with_parsed
 from cellgauge.sources.export_columns import HEADERS
 from cellgauge.sources.landing import Landing
@@ -47,8 +47,18 @@ def control_totals(documents: DataFrame) -> DataFrame:
 
 
 @job
-def all_feeds_to_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four feeds from landed files into their indices, and return control totals."""
-    workspace = new_workspace(spark, "all-feeds")
-    landings = {intake: intake.landing_in(data_dir) for intake in RAW_INTAKES.values()}
-    return control_totals(load_indices(spark, landings, workspace, f"{workspace}/checkpoints"))
+def all_feeds_to_indices(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    feeds: Collection[str] = tuple(FEEDS_BY_NAME),
+) -> DataFrame:
+    """Run any or all feeds from landed files through their topics into their indices.
+
+    Every counter value of an accepted file and every CSV data line ends as exactly one document.
+    Returns control totals to check that by: one row for each index and day.
+    """
+    state_dir = state_dir or new_workspace(spark, "all-feeds")
+    intakes = [RAW_INTAKES[FEEDS_BY_NAME[name]] for name in feeds]
+    landings = {intake: intake.landing_in(data_dir) for intake in intakes}
+    return control_totals(load_indices(spark, landings, state_dir, f"{state_dir}/checkpoints"))

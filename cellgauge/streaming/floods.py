@@ -64,6 +64,12 @@ class BusiestNodes(LiveView):
 
 
 @job
-def approx_busiest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the nodes that send at least 1% of all radio counters, with a summary of fixed size."""
-    return BusiestNodes.of_table(spark, data_dir, "radio_counters")
+def approx_busiest_nodes(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, share: float = 0.01
+) -> DataFrame:
+    """Spot the nodes that send at least a given share of all radio counters, with a summary of fixed size.
+
+    One row for each such node. Its estimate is never too low, and too high by at most a quarter of
+    that share of all rows.
+    """
+    return BusiestNodes.of_table(spark, data_dir, "radio_counters", state_dir, share=share)

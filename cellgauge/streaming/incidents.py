@@ -107,7 +107,7 @@ def _accepted(samples: DataFrame, boards: DataFrame) -> DataFrame:
 
     What earlier batches accepted enters as one sample without a value that arrived before all others.
     """
-    long_ago = F.struct(F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("record_id"))
+    long_ago = F.struct(F.lit(None), F.lit(None)).cast("struct<arrived_at timestamp, record_id bigint>")
     seen = boards.select(*BOARD, F.col("high_water").alias("begin_at"), long_ago.alias("arrival"))
     first = (
         union_all([samples, seen])
@@ -123,6 +123,17 @@ def _accepted(samples: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 @job
-def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open CPU overload incidents above 80% and close them below 70%, as hardware counters arrive."""
-    return CpuIncidents.of_table(spark, data_dir, "hardware_counters")
+def stream_alert_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    open_above: float = 80.0,
+    close_below: float = 70.0,
+) -> DataFrame:
+    """Open and close CPU overload incidents as hardware counters arrive.
+
+    The gap between the two thresholds keeps a board that hovers at one of them from paging anyone
+    again and again. One row for each incident; `closed_at` is null while it lasts.
+    """
+    thresholds = {"open_above": open_above, "close_below": close_below}
+    return CpuIncidents.of_table(spark, data_dir, "hardware_counters", state_dir, **thresholds)

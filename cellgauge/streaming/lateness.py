@@ -1,6 +1,6 @@
 """Diverting the counters that arrive well behind their own node."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.tables import SCHEMAS
 from cellgauge.streaming.live import LiveView
 from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cached
+from cellgauge.workspace import cut_lineage, side_by_side
 
 _LOAD = ["node_id", "arrived_at"]
 
@@ -30,14 +30,14 @@ class LateRecords(LiveView):
     # The last load of each node: its latest period, and the high water before it. The next batch may
     # bring more rows of that same instant, which must not be measured against each other.
     STATE_SCHEMA = "node_id string, arrived_at timestamp, newest timestamp, high_water timestamp"
-    RECORD_SCHEMA = f"{SCHEMAS['radio_counters']}, begin_at timestamp, high_water timestamp"
+    LATE_SCHEMA = f"{SCHEMAS['radio_counters']}, begin_at timestamp, high_water timestamp"
 
     def __init__(self, spark: SparkSession, path: str, grace_seconds: int = HOUR):
         super().__init__(spark, path)
         self.grace_seconds = grace_seconds
         self.nodes = SnapshotTable(spark, f"{path}/nodes", self.STATE_SCHEMA)
-        self.late = BatchLog(spark, f"{path}/late", self.RECORD_SCHEMA)
-        self.timely = BatchLog(spark, f"{path}/timely", self.RECORD_SCHEMA)
+        self.late = BatchLog(spark, f"{path}/late", self.LATE_SCHEMA)
+        self.timely = BatchLog(spark, f"{path}/timely", SCHEMAS["radio_counters"])
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         records = with_parsed(rows.where(F.col("node_id").isNotNull()), begin_at=iso_time("begin_time"))
@@ -51,27 +51,39 @@ class LateRecords(LiveView):
         # The state is saved last: if it has this batch, so has every output.
         if self.nodes.last_label() == batch.label:
             return
-        with cached(batch.rows) as records, cached(self._loads(records)) as loads:
-            marked = records.join(loads.drop("newest"), _LOAD)
-            is_late = F.coalesce(plus_seconds("begin_at", self.grace_seconds) < F.col("high_water"), F.lit(False))
-            self.late.append(marked.where(is_late), batch.label)
-            self.timely.append(marked.where(~is_late), batch.label)
-            last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
-            self.nodes.replace(last_loads, label=batch.label)
+        loads = cut_lineage(self._loads(batch.rows))
+        # Few loads hold a late record, so the side to be joined is small.
+        marked = batch.rows.join(loads.where(self._is_late("oldest")).select(*_LOAD, "high_water"), _LOAD, "left")
+        side_by_side(
+            self.spark,
+            lambda: self.late.append(marked.where(self._is_late("begin_at")), batch.label),
+            lambda: self.timely.append(marked.where(~self._is_late("begin_at")), batch.label),
+        )
+        last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
+        self.nodes.replace(last_loads, label=batch.label)
+
+    def _is_late(self, begin: str) -> Column:
+        return F.col("high_water").isNotNull() & (plus_seconds(begin, self.grace_seconds) < F.col("high_water"))
 
     def _loads(self, records: DataFrame) -> DataFrame:
-        """One row in the form of the state for each node and instant of arrival, the saved ones included."""
+        """For each node and instant of arrival, the saved ones included: its range of periods and high water."""
         loads = (
             union_all([records.select(*_LOAD, F.col("begin_at").alias("newest")), self.nodes.read()])
             .groupBy(*_LOAD)
-            .agg(F.max("newest").alias("newest"), F.max("high_water").alias("saved"))
+            .agg(F.min("newest").alias("oldest"), F.max("newest").alias("newest"), F.max("high_water").alias("saved"))
         )
         reached = Fold(F.max, F.greatest("newest", "saved"))
         marked = with_preceding(loads, ["node_id"], period_no("arrived_at", HOUR), ["arrived_at"], earlier=reached)
-        return marked.select(*_LOAD, "newest", F.greatest("saved", "earlier").alias("high_water"))
+        return marked.select(*_LOAD, "oldest", "newest", F.greatest("saved", "earlier").alias("high_water"))
 
 
 @job
-def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the radio counters that arrive over an hour behind their node, so closed hours can be refreshed."""
-    return LateRecords.of_table(spark, data_dir, "radio_counters")
+def stream_late_records(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, grace_seconds: int = HOUR
+) -> DataFrame:
+    """Divert the radio counters that arrive well behind their node, so that closed hours can be refreshed.
+
+    Late and timely records go to separate tables. Returns one row for each late record, with how far
+    it was behind.
+    """
+    return LateRecords.of_table(spark, data_dir, "radio_counters", state_dir, grace_seconds=grace_seconds)

@@ -30,6 +30,7 @@ class LiveView(ABC):
         return self.read()
 
     @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """The result of streaming one table into a new view with the default settings."""
-        return cls(spark, new_workspace(spark, cls.__name__)).catch_up(stream_table(spark, data_dir, name))
+    def of_table(cls, spark: SparkSession, data_dir: str, name: str, path: str | None, **settings) -> DataFrame:
+        """The result of streaming what is new in one table into the view at `path`, or all into a new view."""
+        view = cls(spark, path or new_workspace(spark, cls.__name__), **settings)
+        return view.catch_up(stream_table(spark, data_dir, name))

@@ -21,7 +21,7 @@ _STATION_HOUR = ["enodeb_name", "hour_start"]
 _POOR_ROW = "row_id bigint, enodeb_name string, cell_name string, hour_start timestamp, call_setup_sr double"
 
 
-def symptoms(cells: DataFrame, hardware: DataFrame, poor_below: float = 99.0, overload_above: float = 80.0) -> DataFrame:
+def symptoms(cells: DataFrame, hardware: DataFrame, poor_below: float, overload_above: float) -> DataFrame:
     """The export rows with poor call setup and the CPU records in overload, as one stream."""
     poor = with_report_hour(cells.where(present("call_setup_sr") < poor_below)).select(
         *_STATION_HOUR, "row_id", "cell_name", "call_setup_sr"
@@ -74,7 +74,18 @@ class OverloadMatches(LiveView):
 
 
 @job
-def stream_cpu_failure_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match call setup below 99% with CPU load above 80% on the same station, as both feeds arrive."""
-    both = symptoms(stream_table(spark, data_dir, "cell_kpis"), stream_table(spark, data_dir, "hardware_counters"))
-    return OverloadMatches(spark, new_workspace(spark, "overloads")).catch_up(both)
+def stream_cpu_failure_join(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    poor_below: float = 99.0,
+    overload_above: float = 80.0,
+) -> DataFrame:
+    """Match poor call setup in a cell with CPU overload on its station, as both feeds arrive.
+
+    A match points to the hardware as the cause rather than to the radio. One row for each poor export
+    row whose station was overloaded in that hour.
+    """
+    cells, hardware = stream_table(spark, data_dir, "cell_kpis"), stream_table(spark, data_dir, "hardware_counters")
+    matches = OverloadMatches(spark, state_dir or new_workspace(spark, "overloads"))
+    return matches.catch_up(symptoms(cells, hardware, poor_below, overload_above))

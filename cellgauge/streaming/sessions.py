@@ -9,7 +9,7 @@ from cellgauge.feeds import HARDWARE, NETWORK
 from cellgauge.functions.times import MINUTE, period_start
 from cellgauge.operators.runs import number_runs
 from cellgauge.sinks.snapshots import SnapshotTable
-from cellgauge.sources.messages import decode_counter_fields
+from cellgauge.sources.messages import decode_counter_fields, on_topics
 from cellgauge.streaming.live import LiveView
 from cellgauge.streaming.queries import start_upserts
 
@@ -32,7 +32,7 @@ class SenderSessions(LiveView):
         self.slots = SnapshotTable(spark, f"{path}/slots", self.SCHEMA, "slot")
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-        messages = rows.where(F.col("topic").isin(NETWORK.topic, HARDWARE.topic))
+        messages = rows.where(on_topics(NETWORK, HARDWARE))
         sender = F.when(F.col("topic") == NETWORK.topic, F.col(NETWORK.sender)).otherwise(F.col(HARDWARE.sender))
         slots = (
             decode_counter_fields(messages, NETWORK.sender, HARDWARE.sender)
@@ -61,6 +61,12 @@ class SenderSessions(LiveView):
 
 
 @job
-def stream_node_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the stretches in which each node or element sends with no silence of over 30 minutes."""
-    return SenderSessions.of_table(spark, data_dir, "topic_messages")
+def stream_node_sessions(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, silence_seconds: int = 30 * MINUTE
+) -> DataFrame:
+    """Follow the stretches in which each node or element keeps sending.
+
+    The breaks between them are outages of the sender or of its link. One row for each stretch, those
+    still open included.
+    """
+    return SenderSessions.of_table(spark, data_dir, "topic_messages", state_dir, silence_seconds=silence_seconds)

@@ -40,6 +40,9 @@ class HardwareStatus(LiveView):
 
 
 @job
-def stream_hardware_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a status table with the newest value of every counter of every board."""
-    return HardwareStatus.of_table(spark, data_dir, "hardware_counters")
+def stream_hardware_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep a status table with the newest value of every counter of every board.
+
+    A status wall can read it without going through the history. One row for each board and counter.
+    """
+    return HardwareStatus.of_table(spark, data_dir, "hardware_counters", state_dir)

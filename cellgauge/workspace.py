@@ -1,12 +1,17 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Running jobs of several steps: shared scratch space, reuse of results, and steps that overlap."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -42,3 +47,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one fills the cores that another leaves idle.
+
+    Returns their results. A step that fails is logged at once but does not stop the others, which may
+    be streams without an end. Its error is raised when they are done.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for run in as_completed(runs):
+            if run.exception():
+                logger.error("A step has failed: %s", run.exception())
+    return [run.result() for run in runs]

@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 from tests.support.odd_tables import write_odd_tables
 
 MADE_UP = "made_up"
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.default.parallelism": "4",
+}
 
 
 def pytest_addoption(parser):
@@ -30,9 +39,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_ON_SMALL_DATA)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
