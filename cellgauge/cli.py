@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from cellgauge.catalog import Job, jobs
 from cellgauge.feeds import FEEDS
 from cellgauge.session import build_session
+from cellgauge.sinks.snapshots import obsolete_folders
 from cellgauge.sources.landing import Landing, LandingFolder
 from cellgauge.sources.topics import KafkaTopics
 from cellgauge.streaming.intakes import INTAKES_BY_FOLDER, Intake
@@ -40,7 +41,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellgauge").setLevel(logging.INFO)
-    args.run(spark or build_session(f"cellgauge {args.command}", dict(args.conf)), args)
+    if spark:
+        args.run(spark, args)
+        return
+    with build_session(f"cellgauge {args.command}", dict(args.conf)) as spark:
+        try:
+            args.run(spark, args)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
 
 
 def job_arguments(function: Job, pairs: Sequence[tuple[str, str]]) -> dict[str, object]:
@@ -96,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add_command("load", _load, "turn new deliveries into the row tables that reports and models read")
     _add_deliveries(load, [feed.folder for feed in FEEDS])
     _add_stream(load, "the folder for the row tables")
+
+    obsolete = add_command("obsolete", _list_obsolete, "list the folders that only earlier versions of a table use")
+    obsolete.add_argument("table", help="the folder with the table's numbered versions")
     return parser
 
 
@@ -186,3 +198,8 @@ def _route(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     landings = {intake.feed: landing for intake, landing in _landings(args).items()}
     load_tables(spark, landings, args.output, args.checkpoint, args.files_per_batch, args.interval)
+
+
+def _list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in obsolete_folders(spark, args.table):
+        print(folder)

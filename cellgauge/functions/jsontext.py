@@ -1,10 +1,10 @@
 """Strict JSON: a text is one complete value of the declared type, or it is nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from cellgauge.functions.values import lookup, present
 
@@ -29,23 +29,29 @@ def parse_complete(text: Column | str, schema: DataType) -> Column:
     """The parsed value; null if the text is cut, has a tail or is of another type.
 
     On its own `from_json` keeps the fields before a cut and ignores all after the first value.
-    Here the text is parsed as a member of an outer object, whose last member is reached only if
-    the text was exactly one value.
+    Here the text is parsed as the first of two members of an object. A tail would add a member or end
+    the object early, and it cannot imitate the two, because they are named by the text's own hash.
     """
-    size = F.octet_length(text)
-    outer = StructType().add("value", schema).add("size", IntegerType()).add("damaged", StringType())
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"size":'), size.cast("string"), F.lit("}"))
+    seal = F.xxhash64(text).cast("string")
+    outer = StructType().add("members", MapType(StringType(), schema)).add("damaged", StringType())
+    wrapped = F.concat(F.lit('{"members":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('":null}}'))
 
     def if_complete(parsed: Column) -> Column:
-        return F.when(parsed["damaged"].isNull() & (parsed["size"] == size), parsed["value"])
+        sealed = F.map_keys(parsed["members"]) == F.array(seal, seal)
+        return F.when(parsed["damaged"].isNull() & sealed, F.map_values(parsed["members"])[0])
 
-    # As the argument of a lambda the text is parsed once, not once for each member that is read.
-    return F.transform(F.array(F.from_json(wrapped, outer, _STRICT)), if_complete)[0]
+    return _once(F.from_json(wrapped, outer, _STRICT), if_complete)
 
 
 def parse_fields(text: Column | str) -> Column:
-    """All `(key, value)` members of one complete object in order, as text; null for anything else."""
-    return F.map_entries(parse_complete(text, _TEXT_FIELDS))
+    """All members of one complete object as a map of texts, which may hold a name twice; null for anything else."""
+    return parse_complete(text, _TEXT_FIELDS)
+
+
+def last_value_of(fields: Column, name: Column) -> Column:
+    """The value that a map from `parse_fields` gives last for the name; null without one."""
+    from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
+    return F.get(F.map_values(fields), F.array_size(F.map_keys(fields)) - from_end)
 
 
 def field_types(text: Column | str) -> Column:
@@ -54,7 +60,7 @@ def field_types(text: Column | str) -> Column:
     Of a name given twice the last counts. Every string gets a marker before parsing, which keeps
     `"12"` apart from `12` without limiting what nested values may hold.
     """
-    members = parse_fields(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'))
+    members = F.map_entries(_once(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), parse_fields))
 
     def describe(member: Column) -> Column:
         kind = F.coalesce(lookup(F.left(member["value"], F.lit(1)), _TYPE_BY_INITIAL), F.lit("number"))
@@ -63,7 +69,12 @@ def field_types(text: Column | str) -> Column:
             F.when(member["value"].isNull(), "null").otherwise(kind).alias("json_type"),
         )
 
-    return F.transform(F.transform(F.array(members), _last_of_each_key)[0], describe)
+    return F.transform(_once(members, _last_of_each_key), describe)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As the argument of a lambda, the value is computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _last_of_each_key(members: Column) -> Column:

@@ -11,5 +11,6 @@ WITH judged AS (
     FROM staged_json_files AS staged WHERE file_name LIKE '%.json'
 )
 SELECT file_id, feed, file_name, md5(body) AS content_md5, outcome,
-    IF(outcome = 'new', strftime(arrived_at AT TIME ZONE 'UTC', 'backup_%Y%m%d_%H%M%S_') || file_name, NULL) AS backup_name
+    IF(outcome = 'new', strftime(arrived_at AT TIME ZONE 'UTC', 'backup_%Y%m%d_%H%M%S_') || file_name, NULL)
+        AS backup_name
 FROM judged

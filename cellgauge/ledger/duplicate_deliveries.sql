@@ -6,7 +6,8 @@ WITH files AS (
 ),
 earliest AS (
     SELECT folder, file_id,
-        nullif(first(file_id) OVER (PARTITION BY folder, file_name, body ORDER BY arrived_at, file_id), file_id) AS alike,
+        nullif(first(file_id) OVER (PARTITION BY folder, file_name, body ORDER BY arrived_at, file_id), file_id)
+            AS alike,
         nullif(first(file_id) OVER (PARTITION BY folder, body ORDER BY arrived_at, file_id), file_id) AS same_body,
         nullif(first(file_id) OVER (PARTITION BY folder, file_name ORDER BY arrived_at, file_id), file_id) AS same_name
     FROM files

@@ -4,11 +4,14 @@ Values are compared on the asinh scale, which is logarithmic for volumes in the
 defined for zeros and for levels in dBm. Quartiles keep past incidents out of the model.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.functions.times import hour_of_day
+from cellgauge.functions.times import hour_of_day, in_range, iso_text_near_range
 from cellgauge.functions.values import all_filled, number
+from cellgauge.operators.frames import broadcast_if_small
 from cellgauge.sources.counters import latest_samples
 
 SERIES = ["sender", "meas_obj_ldn", "kpi_name"]
@@ -21,9 +24,10 @@ _MIN_SAMPLES = 8
 _DEGREES_OF_FREEDOM = 3
 
 
-def counter_samples(counters: DataFrame) -> DataFrame:
-    """The current `value` of each series and `begin_at` in the combined radio and hardware counters."""
-    return latest_samples(counters.where(all_filled(*SERIES)), SERIES, number("kpi_value"))
+def counter_samples(counters: DataFrame, until: datetime) -> DataFrame:
+    """The current `value` of each series and `begin_at` before `until`, from radio and hardware counters combined."""
+    records = counters.where(all_filled(*SERIES) & iso_text_near_range("begin_time", None, until))
+    return latest_samples(records, SERIES, number("kpi_value")).where(in_range("begin_at", None, until))
 
 
 def fit_baselines(samples: DataFrame, slot_hours: int) -> DataFrame:
@@ -53,7 +57,7 @@ def score_samples(samples: DataFrame, baselines: DataFrame, slot_hours: int) ->
     return (
         _with_slot(samples, slot_hours)
         .join(own, [*SERIES, "slot"], "left")
-        .join(pooled, ["kpi_name", "slot"], "left")
+        .join(broadcast_if_small(pooled), ["kpi_name", "slot"], "left")
         .select(
             *samples.columns,
             F.sinh(level).alias("expected_value"),

@@ -22,7 +22,7 @@ from cellgauge.models.counter_baselines import (
     score_samples,
     surprise,
 )
-from cellgauge.sinks.batches import BatchLog
+from cellgauge.sinks.batches import BatchLog, store
 from cellgauge.sinks.folders import Location
 from cellgauge.sources.counters import read_all_counters, usable_records
 from cellgauge.sources.messages import decode_counter_fields, on_topics
@@ -141,7 +141,8 @@ def anomaly_model_lifecycle(
     """
     state_dir = state_dir or new_workspace(spark, "anomaly-models")
     registry = ModelRegistry(spark, f"{state_dir}/registry")
-    history = cut_lineage(counter_samples(read_all_counters(spark, data_dir)).where(F.col("begin_at") < instant(as_of)))
+    samples = counter_samples(read_all_counters(spark, data_dir), as_of)
+    history = store(samples, new_workspace(spark, "counter-history"))
     for slot_hours in (24, 3):
         registry.retrain(history, as_of, slot_hours)
     scores = LiveScores(spark, f"{state_dir}/live", registry).catch_up(stream_table(spark, data_dir, "topic_messages"))

@@ -4,7 +4,9 @@ WITH samples AS (
     FROM counters
     WHERE kpi_name = 'Mem.Used.Pct' AND local_dn <> '' AND meas_obj_ldn <> ''
         AND begin_at IS NOT NULL AND number > 0 AND number <= 100
-    QUALIFY row_number() OVER (PARTITION BY local_dn, meas_obj_ldn, begin_at ORDER BY arrived_at DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY local_dn, meas_obj_ldn, begin_at ORDER BY arrived_at DESC, record_id DESC
+    ) = 1
 ),
 lines AS (
     SELECT local_dn, meas_obj_ldn, last_at, count(*) AS samples,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellgauge.operators.frames import union_all
+from cellgauge.operators.frames import broadcast_if_small, union_all
 from cellgauge.workspace import cut_lineage
 
 VALUES_PER_TASK = 200_000
@@ -41,8 +41,10 @@ def clip_outliers(
     )
     if large.isEmpty():
         return _clip_in_tasks(tally, keys, sigmas)
-    small = _clip_in_tasks(tally.join(large, keys, "left_anti"), keys, sigmas)
-    return union_all([small, *_clip_by_aggregation(cut_lineage(tally.join(large, keys, "semi")), large, keys, sigmas)])
+    large_keys = broadcast_if_small(large.select(*keys))
+    small = _clip_in_tasks(tally.join(large_keys, keys, "left_anti"), keys, sigmas)
+    spread_out = cut_lineage(tally.join(large_keys, keys, "semi"))
+    return union_all([small, *_clip_by_aggregation(spread_out, large, keys, sigmas)])
 
 
 def _clip_in_tasks(tally: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
@@ -77,7 +79,7 @@ def _clip_by_aggregation(tally: DataFrame, groups: DataFrame, keys: list[str], s
     value, n, n_kept, mean = F.col("value"), F.col("n"), F.col("n_kept"), F.col("mean")
     groups = groups.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf")), "passes": F.lit(0)})
     while not groups.isEmpty():
-        kept = tally.join(groups, keys).where(value.between(F.col("low"), F.col("high")))
+        kept = tally.join(broadcast_if_small(groups), keys).where(value.between(F.col("low"), F.col("high")))
         # Squares are taken about the mean of the same values: a huge outlier must not cost precision.
         reach = sigmas * F.sqrt(F.col("squares") / F.greatest(n_kept - 1, F.lit(1))) + TOLERANCE
         summary = cut_lineage(
@@ -93,7 +95,7 @@ def _clip_by_aggregation(tally: DataFrame, groups: DataFrame, keys: list[str], s
         settled = (F.col("low") == F.col("kept_min")) & (F.col("high") == F.col("kept_max"))
         yield summary.where(settled).drop("squares", "low", "high")
         groups = cut_lineage(
-            tally.join(summary.where(~settled), keys)
+            tally.join(broadcast_if_small(summary.where(~settled)), keys)
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*keys, "n_values", "low", "high", (F.col("passes") + 1).alias("passes"))
             .agg((F.sum(value * n) / F.sum(n)).alias("mean"))

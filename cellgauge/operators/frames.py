@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BROADCAST_ROWS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and absent ones null."""
@@ -33,6 +35,15 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Have narrow rows sent to every task of a join if they are few; more are left to a shuffle.
+
+    This is for joins on a key with a handful of values, where a shuffle has to rely on Spark splitting
+    the skewed partitions.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan among all cores before heavy parsing; one with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -44,11 +44,12 @@ def field_catalog(messages: DataFrame) -> DataFrame:
         .groupBy("index_name", "field_name", "json_type")
         .agg(F.count("*").alias("documents"))
     )
+    # One row for each of the four indices.
     sizes = counts.where(F.col("field_name").isNull()).select("index_name", F.col("documents").alias("index_size"))
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("index_name", "field_name"))
     return (
         counts.where(F.col("field_name").isNotNull())
-        .join(sizes, "index_name")
+        .join(F.broadcast(sizes), "index_name")
         .withColumns({"coverage": F.col("documents") / F.col("index_size"), "type_conflict": types > 1})
         .drop("index_size")
     )

@@ -4,6 +4,7 @@ WITH rates AS (
     FROM cells WHERE hour_start IS NOT NULL GROUP BY ALL
 )
 SELECT hour_start,
-    row_number() OVER (PARTITION BY hour_start ORDER BY round(mean_rate, 6) DESC, cell_name, enodeb_name)::INT AS rank_no,
+    row_number() OVER (PARTITION BY hour_start ORDER BY round(mean_rate, 6) DESC, cell_name, enodeb_name)::INT
+        AS rank_no,
     enodeb_name, cell_name, mean_rate, samples
 FROM rates QUALIFY rank_no <= 10

@@ -7,7 +7,7 @@ from cellgauge.catalog import job
 from cellgauge.functions.times import MINUTE, plus_seconds, utc_day
 from cellgauge.functions.values import all_filled, lookup, number
 from cellgauge.operators.clipping import clip_outliers
-from cellgauge.operators.frames import with_parsed
+from cellgauge.operators.frames import broadcast_if_small, with_parsed
 from cellgauge.operators.runs import find_runs
 from cellgauge.operators.windows import Fold, with_preceding, with_trailing
 from cellgauge.sinks.batches import store
@@ -28,7 +28,7 @@ def raise_alerts(counters: DataFrame, rules: DataFrame, max_gap_seconds: int = 1
     """One alert for each enabled rule and each run of at least `min_periods` samples that breach it."""
     series = ["sender", "meas_obj_ldn"]
     direction = F.col("direction")
-    active = rules.where(F.col("is_enabled") & F.col("comparator").isin(*_DIRECTIONS))
+    active = broadcast_if_small(rules.where(F.col("is_enabled") & F.col("comparator").isin(*_DIRECTIONS)))
     watched = counters.where(all_filled(*series, "kpi_name")).join(active, "kpi_name", "semi")
     checks = (
         latest_samples(watched, [*series, "kpi_name"], number("kpi_value"))

@@ -8,7 +8,8 @@ WITH RECURSIVE samples AS (
 ),
 poor AS (
     SELECT least(node_id, peer) AS one, greatest(node_id, peer) AS other,
-        sum(IF(kpi_name = 'Ho.Out.Att', number, 0)) AS attempts, sum(IF(kpi_name = 'Ho.Out.Succ', number, 0)) AS successes
+        sum(IF(kpi_name = 'Ho.Out.Att', number, 0)) AS attempts,
+        sum(IF(kpi_name = 'Ho.Out.Succ', number, 0)) AS successes
     FROM samples GROUP BY ALL HAVING attempts >= 50 AND successes / nullif(attempts, 0) < 0.9
 ),
 links AS (SELECT one, other FROM poor UNION ALL SELECT other, one FROM poor),

@@ -1,5 +1,7 @@
 """The stored table of cleaned cell reports, and the history of the cells' settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,9 @@ class CellTable:
         self.table = SnapshotTable(spark, f"{path}/cells", f"arrived_at timestamp, {CLEAN_SCHEMA}", "report_time")
         self.quarantine = BatchLog(spark, f"{path}/quarantine", f"origin string, arrived_at timestamp, {EXPORT_SCHEMA}")
 
-    def load(self, cells: DataFrame) -> None:
-        """Make the latest of these loaded rows the content of the table."""
-        rows = clean_cells(cells.where(has_export_key()))
-        side_by_side(
-            self.spark,
-            lambda: self._set_aside(cells, F.format_string("row %d", "row_id")),
-            lambda: self.table.replace(latest_per_key(rows, EXPORT_KEY, ["arrived_at", "row_id"], _VALUES)),
-        )
+    def merge_loaded(self, cells: DataFrame) -> None:
+        """Merge rows in the form of `cell_kpis`. Of those with one key, the one loaded last counts."""
+        self._merge(cells, ["arrived_at", "row_id"], F.format_string("row %d", "row_id"))
 
     def merge_exports(self, exports: DataFrame) -> DataFrame:
         """Merge the lines of landed exports; return the merged table with each row's `outcome`.
@@ -55,17 +52,20 @@ class CellTable:
         `updated` where a line won, `stale` where it lost, and `kept` where none came.
         """
         parsed = cut_lineage(read_exports(exports, "arrived_at", "file_id"))
-        lines, before = clean_cells(parsed.where(has_export_key())), self.table.read()
+        before = self.table.read()
+        # Stored rows have no `file_id`, so a line that arrived at the same instant comes after them.
+        lines = self._merge(parsed, LINE_ORDER, F.format_string("file %d, line %d", "file_id", "record_no"))
+        return self.table.read().join(_outcomes(lines, before), list(EXPORT_KEY), "left").fillna({"outcome": "kept"})
+
+    def _merge(self, rows: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
+        """Merge the rows that have a key and set the others aside; return the former, cleaned."""
+        keyed, keyless = clean_cells(rows.where(has_export_key())), rows.where(~has_export_key())
         side_by_side(
             self.spark,
-            lambda: self._set_aside(parsed, F.format_string("file %d, line %d", "file_id", "record_no")),
-            # Stored rows have no `file_id`, so a line that arrived at the same instant comes after them.
-            lambda: self.table.merge(lines, lambda rows: latest_per_key(rows, EXPORT_KEY, LINE_ORDER, _VALUES)),
+            lambda: self.table.merge(keyed, lambda both: latest_per_key(both, EXPORT_KEY, order, _VALUES)),
+            lambda: self.quarantine.append_missing(keyless.withColumn("origin", origin), ["origin"]),
         )
-        return self.table.read().join(_outcomes(lines, before), list(EXPORT_KEY), "left").fillna({"outcome": "kept"})
-
-    def _set_aside(self, rows: DataFrame, origin: Column) -> None:
-        self.quarantine.append_missing(rows.where(~has_export_key()).withColumn("origin", origin), ["origin"])
+        return keyed
 
 
 def _outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def cell_kpi_merge(spark: SparkSession, data_dir: str, state_dir: str | None = N
     """
     cells = CellTable(spark, state_dir or new_workspace(spark, "cell-table"))
     if not cells.table.exists():
-        cells.load(read_table(spark, data_dir, "cell_kpis"))
+        cells.merge_loaded(read_table(spark, data_dir, "cell_kpis"))
     merged = cells.merge_exports(read_deliveries(spark, data_dir, CSV))
     return merged.select(*EXPORT_KEY, "outcome", "arrived_at", "enodeb_name", "rrc_users", "total_gb", "call_setup_sr")
 

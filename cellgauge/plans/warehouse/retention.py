@@ -21,7 +21,7 @@ class RetainedCounters:
         self.table = SnapshotTable(spark, path, f"{SCHEMAS['radio_counters']}, ages_from timestamp", "ages_from")
 
     def load(self, radio: DataFrame) -> None:
-        """Make these rows the content of the table."""
+        """Make these rows the content of the table. They come roughly by day as it is, so none is shuffled."""
         self.table.replace(radio.withColumn("ages_from", F.coalesce(iso_time("end_time"), "arrived_at")))
 
     def purge(self, as_of: datetime, days_to_keep: int = DAYS_TO_KEEP) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, the checkpoints that a stream takes in each batch would stay until someone removes them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams run the same generated code batch after batch. With these two it is compiled only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

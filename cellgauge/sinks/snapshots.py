@@ -15,7 +15,7 @@ from cellgauge.sinks.folders import Location
 _MANIFEST = "_manifest.json"
 # The day on which a table without a time keeps all its rows.
 _ONLY_DAY = date(1970, 1, 1)
-# A write to more days than this is shuffled by day first, or every task would leave a file in each.
+# A change to more days than this is shuffled by day first, or every task would leave a file in each.
 _DAYS_PER_TASK = 16
 
 
@@ -40,7 +40,7 @@ class SnapshotTable:
 
     def days(self) -> list[date]:
         """The days that have rows."""
-        return sorted(map(date.fromisoformat, self._manifest()["days"]))
+        return sorted(map(date.fromisoformat, _manifest(self.root)["days"]))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which these rows would be kept."""
@@ -48,21 +48,21 @@ class SnapshotTable:
 
     def last_label(self) -> str | None:
         """The label of the latest change, by which a replayed batch can tell that it is done."""
-        return self._manifest()["label"]
+        return _manifest(self.root)["label"]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of these."""
-        folders = self._manifest()["days"]
+        folders = _manifest(self.root)["days"]
         wanted = folders.keys() if days is None else folders.keys() & map(str, days)
         paths = [f"{self.root.path}/{folders[day]}" for day in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None, label: str | None = None) -> None:
         """Make `rows` the whole content of these days, or by default of the table."""
-        current = self._manifest()
+        current = _manifest(self.root)
         version = f"{current['version'] + 1:010d}"
         stored = conform(rows, self.schema).withColumn("day", self.day)
-        if self.dated and (days is None or len(days) > _DAYS_PER_TASK):
+        if days and len(days) > _DAYS_PER_TASK:
             stored = stored.hint("rebalance", "day")
         with self.root.publishing(version) as draft:
             stored.write.partitionBy("day").parquet(draft.path)
@@ -86,14 +86,18 @@ class SnapshotTable:
             self.replace(combine(union_all([self.read(days), changes])), days)
         return days
 
-    def obsolete_folders(self) -> list[str]:
-        """Data folders that only earlier versions use, for the owner to delete once no reader needs them."""
-        live = set(self._manifest()["days"].values())
-        folders = (f"{version}/{name}" for version in self.root.names() for name in (self.root / version).names())
-        return [f"{self.root.path}/{folder}" for folder in folders if folder not in live]
-
-    def _manifest(self) -> dict:
-        version = self.root.last_name()
-        if version is None:
-            return {"version": 0, "label": None, "days": {}}
-        return json.loads((self.root / f"{version}/{_MANIFEST}").read_text())
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that only earlier versions of a table use, for its owner to delete once nobody reads them."""
+    root = Location(spark, path)
+    current = _manifest(root)
+    earlier = [version for version in root.names() if int(version) < current["version"]]
+    folders = {f"{version}/{name}" for version in earlier for name in (root / version).names()}
+    return [f"{root.path}/{folder}" for folder in sorted(folders - set(current["days"].values()))]
+
+
+def _manifest(root: Location) -> dict:
+    version = root.last_name()
+    if version is None:
+        return {"version": 0, "label": None, "days": {}}
+    return json.loads((root / f"{version}/{_MANIFEST}").read_text())

@@ -8,7 +8,8 @@ WITH text_counters AS (
 counters AS (
     SELECT
         * EXCLUDE (iso, decimal_form) REPLACE (arrived_at AT TIME ZONE 'UTC' AS arrived_at),
-        IF(regexp_full_match(begin_time, iso), TRY_CAST(begin_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC', NULL) AS begin_at,
+        IF(regexp_full_match(begin_time, iso), TRY_CAST(begin_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC', NULL)
+            AS begin_at,
         IF(regexp_full_match(end_time, iso), TRY_CAST(end_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC', NULL) AS end_at,
         CASE WHEN regexp_full_match(kpi_value, decimal_form || '([eE][+-]?\d+)?\s*')
             AND isfinite(TRY_CAST(kpi_value AS DOUBLE)) THEN TRY_CAST(kpi_value AS DOUBLE) END AS number,

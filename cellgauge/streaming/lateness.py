@@ -1,5 +1,7 @@
 """Diverting the counters that arrive well behind their own node."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +16,12 @@ from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.tables import SCHEMAS
 from cellgauge.streaming.live import LiveView
 from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cut_lineage, side_by_side
+from cellgauge.workspace import cached, side_by_side
+
+logger = logging.getLogger(__name__)
 
 _LOAD = ["node_id", "arrived_at"]
+_PERIOD = [*_LOAD, "begin_time"]
 
 
 class LateRecords(LiveView):
@@ -24,7 +29,8 @@ class LateRecords(LiveView):
 
     A record is late if its period begins more than `grace_seconds` before its node's high water: the
     latest period among the node's earlier arrivals. Spark's watermark cannot tell this, because it is
-    one for all nodes and moves only between batches.
+    one for all nodes and moves only between batches. A record without a node or a readable time is
+    never late, so every record is in one of the two outputs.
     """
 
     # The last load of each node: its latest period, and the high water before it. The next batch may
@@ -40,8 +46,7 @@ class LateRecords(LiveView):
         self.timely = BatchLog(spark, f"{path}/timely", SCHEMAS["radio_counters"])
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-        records = with_parsed(rows.where(F.col("node_id").isNotNull()), begin_at=iso_time("begin_time"))
-        return start_batches(records.where(F.col("begin_at").isNotNull()), self._divert, checkpoint_dir, interval)
+        return start_batches(rows, self._divert, checkpoint_dir, interval)
 
     def read(self) -> DataFrame:
         late = self.late.read().select("record_id", "node_id", "begin_at", "high_water").distinct()
@@ -51,30 +56,40 @@ class LateRecords(LiveView):
         # The state is saved last: if it has this batch, so has every output.
         if self.nodes.last_label() == batch.label:
             return
-        loads = cut_lineage(self._loads(batch.rows))
-        # Few loads hold a late record, so the side to be joined is small.
-        marked = batch.rows.join(loads.where(self._is_late("oldest")).select(*_LOAD, "high_water"), _LOAD, "left")
-        side_by_side(
-            self.spark,
-            lambda: self.late.append(marked.where(self._is_late("begin_at")), batch.label),
-            lambda: self.timely.append(marked.where(~self._is_late("begin_at")), batch.label),
-        )
-        last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
-        self.nodes.replace(last_loads, label=batch.label)
-
-    def _is_late(self, begin: str) -> Column:
-        return F.col("high_water").isNotNull() & (plus_seconds(begin, self.grace_seconds) < F.col("high_water"))
-
-    def _loads(self, records: DataFrame) -> DataFrame:
-        """For each node and instant of arrival, the saved ones included: its range of periods and high water."""
+        with (
+            cached(_periods(batch.rows)) as periods,
+            cached(self._loads(periods)) as loads,
+            cached(periods.join(loads, _LOAD).where(self._is_late())) as behind,
+        ):
+            # Once counted, the late periods have a known size. If it is small, no record is shuffled.
+            logger.info("Batch %d: %d periods came late", batch.number, behind.count())
+            side_by_side(
+                self.spark,
+                lambda: self.late.append(batch.rows.join(behind, _PERIOD), batch.label),
+                lambda: self.timely.append(batch.rows.join(behind, _PERIOD, "left_anti"), batch.label),
+            )
+            last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
+            self.nodes.replace(last_loads, label=batch.label)
+
+    def _is_late(self) -> Column:
+        return plus_seconds("begin_at", self.grace_seconds) < F.col("high_water")
+
+    def _loads(self, periods: DataFrame) -> DataFrame:
+        """One row in the form of the state for each node and instant of arrival, the saved ones included."""
         loads = (
-            union_all([records.select(*_LOAD, F.col("begin_at").alias("newest")), self.nodes.read()])
+            union_all([periods.select(*_LOAD, F.col("begin_at").alias("newest")), self.nodes.read()])
             .groupBy(*_LOAD)
-            .agg(F.min("newest").alias("oldest"), F.max("newest").alias("newest"), F.max("high_water").alias("saved"))
+            .agg(F.max("newest").alias("newest"), F.max("high_water").alias("saved"))
         )
         reached = Fold(F.max, F.greatest("newest", "saved"))
         marked = with_preceding(loads, ["node_id"], period_no("arrived_at", HOUR), ["arrived_at"], earlier=reached)
-        return marked.select(*_LOAD, "oldest", "newest", F.greatest("saved", "earlier").alias("high_water"))
+        return marked.select(*_LOAD, "newest", F.greatest("saved", "earlier").alias("high_water"))
+
+
+def _periods(records: DataFrame) -> DataFrame:
+    """The periods that each load reports on. All records of one share its fate, so only these are judged."""
+    texts = records.where(F.col("node_id").isNotNull()).select(*_PERIOD).distinct()
+    return with_parsed(texts, begin_at=iso_time("begin_time")).where(F.col("begin_at").isNotNull())
 
 
 @job

@@ -8,7 +8,8 @@ WITH accepted AS (
     ), true)
 ),
 closings AS (
-    SELECT *, min(IF(cpu < 70, begin_at, NULL)) OVER (PARTITION BY local_dn, meas_obj_ldn ORDER BY begin_at DESC) AS closed_at
+    SELECT *, min(IF(cpu < 70, begin_at, NULL))
+        OVER (PARTITION BY local_dn, meas_obj_ldn ORDER BY begin_at DESC) AS closed_at
     FROM accepted
 ),
 openings AS (

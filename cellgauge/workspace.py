@@ -55,9 +55,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results. A step that fails is logged at once but does not stop the others, which may
     be streams without an end. Its error is raised when they are done.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        for run in as_completed(runs):
-            if run.exception():
-                logger.error("A step has failed: %s", run.exception())
+    pool = ThreadPoolExecutor(max(len(steps), 1))
+    runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    # Waiting in the pool would hold up an interrupt for as long as a stream runs.
+    pool.shutdown(wait=False)
+    for run in as_completed(runs):
+        if run.exception():
+            logger.error("A step has failed: %s", run.exception())
     return [run.result() for run in runs]

@@ -20,7 +20,9 @@ def section(blocks: str = block(), element: str = '<managedElement localDn="ME=1
     return f"<measData>{element}{blocks}</measData>"
 
 
-def document(sections: str = section(), begin: str = BEGIN, header: str | None = None, namespace: str = NAMESPACE) -> str:
+def document(
+    sections: str = section(), begin: str = BEGIN, header: str | None = None, namespace: str = NAMESPACE
+) -> str:
     header = f'<fileHeader><measCollec beginTime="{begin}"/></fileHeader>' if header is None else header
     footer = '<fileFooter><measCollec beginTime="1999-01-01T00:00:00Z"/></fileFooter>'
     return f'<measCollecFile xmlns="{namespace}">{header}{sections}{footer}</measCollecFile>'

@@ -105,7 +105,8 @@ def _archives(texts: list[str]) -> list[bytes]:
 def _deliveries(rng: random.Random, bodies: list, suffix: str) -> list[dict]:
     stems = ["a", "a", "a", "a_1", "a_2", "a_1_1", "a_01", "b.xml", "b.xml_1", "c.gz.retry", "é (copy)", ""]
     suffixes = [suffix] * len(bodies) + [suffix.upper(), f"{suffix}.tmp", suffix, suffix]
-    moments = [datetime(2025, 3, day, 5, 30) + timedelta(seconds=s) for day in (7, 9, 11) for s in (0, 0.5, 59, 60, 900)]
+    delays = [timedelta(seconds=seconds) for seconds in (0, 0.5, 59, 60, 900)]
+    moments = [datetime(2025, 3, day, 5, 30) + delay for day in (7, 9, 11) for delay in delays]
     return [
         {"file_id": no, "file_name": rng.choice(stems) + ending, "arrived_at": rng.choice(moments), "body": body}
         for no, (body, ending) in enumerate(zip(bodies + rng.sample(bodies, 4), suffixes), start=1)
@@ -150,10 +151,12 @@ def _iso(rng: random.Random, moment: datetime) -> str | None:
 
 
 def _messages(rng: random.Random) -> list[dict]:
-    broken = [None, "", "42", "null", '"text"', "[]", "[{}]", '{"kpiId":"1"', '{"kpiId":"1"} x', "{}{}", "{'a':1}", "{},{}"]
+    broken = [None, "", "42", "null", '"text"', "[]", "[{}]", '{"kpiId":"1"']
+    broken += ['{"kpiId":"1"} x', "{}{}", "{'a':1}", "{},{}"]
     unusual = [
         *("{}", " { }\n", '{"kafka_topic":"own"}', '{"kafka_topic":1,"a.b [c]":"1"}', '{"KPIID":"1","":null}'),
-        *('{"kpiValue":"5","a":[1],"b":{"c":1,"c":2}}', '{"kpiValue":true,"a":"[1]","b":"q\\"\\\\"}', '{"a":1,"a":"x"}'),
+        *('{"kpiValue":"5","a":[1],"b":{"c":1,"c":2}}', '{"kpiValue":true,"a":"[1]","b":"q\\"\\\\"}'),
+        '{"a":1,"a":"x"}',
     ]
     topics = ["xmlt_fast", "xmlt", "csv", "xmlhard", "CSV"]
     sent = [(topic, value) for topic in topics for value in broken + unusual]
@@ -192,7 +195,8 @@ def _loaded(rng: random.Random, reports: list[tuple[datetime, dict]], key: str,
         rows.append(report | {key: len(rows), "arrived_at": arrived_at})
         if rng.random() < 0.1:
             changes = {name: rng.choice(values) for name, values in corrected.items()}
-            rows.append(report | changes | {key: len(rows), "arrived_at": arrived_at + timedelta(hours=rng.randrange(3))})
+            corrected_at = arrived_at + timedelta(hours=rng.randrange(3))
+            rows.append(report | changes | {key: len(rows), "arrived_at": corrected_at})
     return rows + rng.choices(rows, k=len(rows) // 10)
 
 
@@ -201,7 +205,8 @@ def _counters(rng: random.Random, series: list[dict], level) -> list[dict]:
     for names in series:
         minutes = rng.choice([5, 15, 15])
         recent = [MIDNIGHT + timedelta(minutes=minutes * step) for step in range(-30, 12) if rng.random() > 0.08]
-        sparse = [datetime(2025, 3, day, 5, 45) for day in (3, 4, 6, 8)] + [datetime(2025, 3, 6, 5), datetime(2000, 1, 1)]
+        sparse = [datetime(2025, 3, day, 5, 45) for day in (3, 4, 6, 8)]
+        sparse += [datetime(2025, 3, 6, 5), datetime(2000, 1, 1)]
         for moment in recent + sparse:
             record = names | {
                 "meas_info_id": "A",
@@ -251,14 +256,20 @@ def _hardware(rng: random.Random) -> list[dict]:
         hours = (moment - MIDNIGHT).total_seconds() / 3600
         if names["kpi_name"] == "Mem.Used.Pct":
             return round(90 + hours * (3 if names["meas_obj_ldn"] == "chassis" else -0.1), 2)
-        return int(hours % 3 * 1000) if "Total" in names["kpi_name"] else rng.choice([60, 69.9, 70, 75, 80, 80.1, 90, 97])
+        if names["kpi_name"] == "Icmp.Msgs.Total":
+            return int(hours % 3 * 1000)
+        return rng.choice([60, 69.9, 70, 75, 80, 80.1, 90, 97])
 
     return _counters(rng, series, level)
 
 
 def _cell_report(rng: random.Random, cell: int, moment: datetime) -> dict:
-    positions = [(0.0, 0.0), (-46.5, 179.995), (-46.5, -179.995), (-46.51, -179.99), (90.0, 5.0), (89.995, -60.0), (999.0, 1)]
-    report = {c.name: rng.randrange(60) if c.type == "int" else round(rng.uniform(0, 100), 2) for c in EXPORT_COLUMNS[13:]}
+    positions = [(0.0, 0.0), (-46.5, 179.995), (-46.5, -179.995), (-46.51, -179.99)]
+    positions += [(90.0, 5.0), (89.995, -60.0), (999.0, 1)]
+    report = {
+        column.name: rng.randrange(60) if column.type == "int" else round(rng.uniform(0, 100), 2)
+        for column in EXPORT_COLUMNS[13:]
+    }
     asleep = rng.random() < 0.08 or (cell == 2 and moment.day in (8, 9))
     report |= {
         "report_time": f"{moment:%m-%d-%Y %H}:{rng.choice(['00'] * 30 + ['17'])}",
@@ -275,9 +286,9 @@ def _cell_report(rng: random.Random, cell: int, moment: datetime) -> dict:
         "total_gb": 0.0 if asleep else round(3 + 2 * math.sin(moment.hour / 4 + cell) + rng.random(), 1),
         "congested_rate": rng.choice([0.0, 19.99, 20.0, 20.0, 35.5, 120.0]),
     }
+    odd = {"string": [None], "int": [None, -1, 2**31 - 1], "double": [None, math.nan, math.inf, -math.inf, -1.0]}
     for column in EXPORT_COLUMNS:
         if rng.random() < 0.02:
-            odd = {"string": [None], "int": [None, -1, 2**31 - 1], "double": [None, math.nan, math.inf, -math.inf, -1.0]}
             report[column.name] = rng.choice(UNREADABLE_REPORT_TIMES if column.header == "Time" else odd[column.type])
     return report
 
@@ -285,8 +296,9 @@ def _cell_report(rng: random.Random, cell: int, moment: datetime) -> dict:
 def _cells(rng: random.Random) -> list[dict]:
     hours = [MIDNIGHT + timedelta(hours=hour) for hour in range(-9 * 24, 30)]
     reports = [(hour, _cell_report(rng, cell, hour)) for cell in range(7) for hour in hours if rng.random() > cell / 9]
-    tied = {"row_id": -1, "arrived_at": datetime(2025, 3, 11, 5, 30), "cell_name": "t", "report_time": "03-11-2025 04:00"}
-    return [tied, *_loaded(rng, reports, "row_id", {"total_gb": [None, 0.0, 4.0], "congested_rate": [math.nan, 5.0, 50.0]})]
+    bare = {"arrived_at": datetime(2025, 3, 11, 5, 30), "cell_name": "t", "report_time": "03-11-2025 04:00"}
+    corrected = {"total_gb": [None, 0.0, 4.0], "congested_rate": [math.nan, 5.0, 50.0]}
+    return [bare | {"row_id": -1}, *_loaded(rng, reports, "row_id", corrected)]
 
 
 def _exports(rng: random.Random) -> list[str]:

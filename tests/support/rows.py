@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.catalog import sql_definition
 from cellgauge.sources.tables import SCHEMAS, table_path
@@ -49,6 +49,16 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema((field, _ARROW_TYPES[kind]) for field, kind in fields))
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows as a DataFrame in the schema of the input table of that name."""
+    return spark.createDataFrame(as_table(name, rows))
+
+
+def column_of(result, name: str) -> list:
+    """The values of one column, in ascending order."""
+    return sorted(row[name] for row in rows_of(result))
+
+
 def add_part(data_dir, name: str, rows: list[dict]) -> None:
     """Append one part file to an input table, dated after the parts before it."""
     folder = Path(table_path(data_dir, name))

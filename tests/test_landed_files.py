@@ -39,7 +39,8 @@ def verdicts(data_dir):
     [(publisher.network_xml_feed, NETWORK), (publisher.gzip_xml_feed, GZIP), (publisher.hardware_xml_feed, HARDWARE)],
 )
 def test_xml_feed(spark, data_dir, job, feed):
-    assert_same_rows(job(spark, data_dir), [plain.published(record, feed) for record in plain.xml_records(data_dir, feed)])
+    expected = [plain.published(record, feed) for record in plain.xml_records(data_dir, feed)]
+    assert_same_rows(job(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -213,7 +214,8 @@ def test_success_rates(spark, data_dir):
         begin, value = plain.iso_time(record["begin_time"]), plain.typed_value(record["kpi_value"])
         if None not in (record["node_id"], begin, value) and record["kpi_name"] in SETUP_COUNTERS.values():
             hour = begin.replace(minute=0, second=0, microsecond=0)
-            samples[record["meas_obj_ldn"], record["kpi_name"], begin] = record["node_id"], hour, record["kpi_name"], value
+            key = record["meas_obj_ldn"], record["kpi_name"], begin
+            samples[key] = record["node_id"], hour, record["kpi_name"], value
     expected = []
     for (node, hour), group in plain.grouped(samples.values(), lambda sample: sample[:2]).items():
         sums = {column: sum(s[3] for s in group if s[2] == name) for column, name in SETUP_COUNTERS.items()}
@@ -228,7 +230,8 @@ def test_field_audit(spark, data_dir):
     expected = []
     for at, column in enumerate(EXPORT_COLUMNS):
         texts = [fields[at] for fields in lines if at < len(fields)]
-        read = [(text, plain.typed_field(text, column.type) if at else plain.report_time(text)) for text in texts if text]
+        filled = list(filter(None, texts))
+        read = [(text, plain.typed_field(text, column.type) if at else plain.report_time(text)) for text in filled]
         malformed = Counter(text for text, value in read if value is None)
         expected.append(
             {
@@ -275,8 +278,10 @@ def last_per_key(reports) -> dict:
 def test_scorecard(spark, data_dir):
     lines = last_per_key(plain.export_lines(data_dir)).values()
     expected = []
-    for (day, station), group in plain.grouped(lines, lambda line: (line["report_time"].date(), line["enodeb_name"])).items():
-        sums = {name: sum(line[name] for line in group) for name in ("total_gb", "dl_gb", "init_erab_succ", "init_erab_fail")}
+    stations = plain.grouped(lines, lambda line: (line["report_time"].date(), line["enodeb_name"]))
+    summed = ("total_gb", "dl_gb", "init_erab_succ", "init_erab_fail")
+    for (day, station), group in stations.items():
+        sums = {name: sum(line[name] for line in group) for name in summed}
         expected.append(
             {
                 "report_day": day,
