@@ -112,11 +112,23 @@ def report_time_in_range(text: Column | str, start: datetime | None, end: dateti
     return exact
 
 
+def report_time_text(time: Column | str) -> Column:
+    """`MM-dd-yyyy HH:mm`, as written into exports."""
+    year, month, day, hour, minute, _ = _calendar_fields(time)
+    text = F.format_string("%02d-%02d-%04d %02d:%02d", month, day, year, hour, minute)
+    return F.when(as_column(time).isNotNull(), text)
+
+
 def name_stamp(time: Column | str, separator: str = "_") -> Column:
     """`yyyyMMdd`, the separator and `HHmmss`, as written into file names."""
+    return F.format_string(f"%04d%02d%02d{separator}%02d%02d%02d", *_calendar_fields(time))
+
+
+def _calendar_fields(time: Column | str) -> tuple[Column, ...]:
+    """Year to second. `date_format` would go through the session's zone, in which some hours do not exist."""
     day, second = utc_day(time), F.pmod(F.unix_seconds(time), DAY)
     clock = F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE
-    return F.format_string(f"%04d%02d%02d{separator}%02d%02d%02d", F.year(day), F.month(day), F.day(day), *clock)
+    return F.year(day), F.month(day), F.day(day), *clock
 
 
 def _from_until(value: Column | str, low: object | None, high: object | None) -> Column:

@@ -1,5 +1,7 @@
 """Peer groups of cells with the same daily shape of traffic, such as office, home and nightlife areas."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from cellgauge.catalog import job
 from cellgauge.models.traffic import traffic_readings
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import cut_lineage, new_workspace
+from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
 
 _BLOCK_HOURS = 4
 SHARES = {f"share_{first:02d}": first for first in range(0, 24, _BLOCK_HOURS)}
@@ -31,10 +33,14 @@ def daily_shapes(cells: DataFrame) -> DataFrame:
     )
 
 
-def fit_peer_groups(shapes: DataFrame, path: str, groups: int = 4, seed: int = 1) -> None:
-    """Save the centres that k-means finds for the shapes, run until no cell changes its group."""
-    kmeans = KMeans(k=groups, seed=seed, initSteps=groups, tol=0.0, maxIter=200, predictionCol="cluster_no")
-    kmeans.fit(shapes).save(path)
+def fit_peer_groups(shapes: DataFrame, path: str, groups: int = 4, starts: int = 8) -> None:
+    """Save the tightest centres that k-means finds from several starts.
+
+    A single start often ends with two kinds of cell in one group, or spends a group on an outlier.
+    """
+    kmeans = KMeans(k=groups, tol=0.0, maxIter=100, predictionCol="cluster_no")
+    fits = (partial(kmeans.copy({kmeans.seed: seed}).fit, shapes) for seed in range(starts))
+    min(side_by_side(shapes.sparkSession, *fits), key=lambda model: model.summary.trainingCost).save(path)
 
 
 def assign_peer_groups(shapes: DataFrame, path: str) -> DataFrame:

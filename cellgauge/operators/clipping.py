@@ -25,25 +25,19 @@ def clip_outliers(
     """Summarise what is left of each group when no value is over `sigmas` deviations from the mean.
 
     Gives `n_values`, `n_kept`, the `passes` that removed any, `mean`, `kept_min` and `kept_max`.
-    Equal values are counted first. A group with at most `values_per_task` distinct ones is clipped
-    inside a task; a larger one stays spread out and takes a Spark aggregation for each pass.
+    A group with at most `values_per_task` distinct values is clipped inside a task, from their counts.
+    A larger one stays spread out and takes a Spark aggregation for each pass.
     """
     keys = list(keys)
-    tally = cut_lineage(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n")))
-    large = cut_lineage(
-        tally.groupBy(*keys)
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.sum("n").alias("n_values"),
-            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-        )
-        .where(F.col("distinct_values") > values_per_task)
-    )
+    values = rows.select(*keys, F.col(value).alias("value"))
+    tally = cut_lineage(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    sizes = tally.groupBy(*keys).agg(F.count("*").alias("distinct_values"), F.sum("n").alias("n_values"))
+    large = cut_lineage(sizes.where(F.col("distinct_values") > values_per_task))
     if large.isEmpty():
         return _clip_in_tasks(tally, keys, sigmas)
     large_keys = broadcast_if_small(large.select(*keys))
     small = _clip_in_tasks(tally.join(large_keys, keys, "left_anti"), keys, sigmas)
-    spread_out = cut_lineage(tally.join(large_keys, keys, "semi"))
+    spread_out = cut_lineage(values.join(large_keys, keys, "semi"))
     return union_all([small, *_clip_by_aggregation(spread_out, large, keys, sigmas)])
 
 
@@ -74,29 +68,24 @@ def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:
         values, counts, passes = values[~outliers], counts[~outliers], passes + 1
 
 
-def _clip_by_aggregation(tally: DataFrame, groups: DataFrame, keys: list[str], sigmas: float) -> Iterator[DataFrame]:
+def _clip_by_aggregation(values: DataFrame, groups: DataFrame, keys: list[str], sigmas: float) -> Iterator[DataFrame]:
     """Yield, pass by pass, the groups that have no outlier left between their `low` and `high`."""
-    value, n, n_kept, mean = F.col("value"), F.col("n"), F.col("n_kept"), F.col("mean")
+    mean, reach = F.col("mean"), sigmas * F.coalesce("deviation", F.lit(0.0)) + TOLERANCE
     groups = groups.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf")), "passes": F.lit(0)})
     while not groups.isEmpty():
-        kept = tally.join(broadcast_if_small(groups), keys).where(value.between(F.col("low"), F.col("high")))
-        # Squares are taken about the mean of the same values: a huge outlier must not cost precision.
-        reach = sigmas * F.sqrt(F.col("squares") / F.greatest(n_kept - 1, F.lit(1))) + TOLERANCE
         summary = cut_lineage(
-            kept.groupBy(*keys, "n_values", "passes", "mean")
+            values.join(broadcast_if_small(groups), keys)
+            .where(F.col("value").between(F.col("low"), F.col("high")))
+            .groupBy(*keys, "n_values", "passes")
             .agg(
-                F.sum(n).alias("n_kept"),
-                F.sum(n * (value - mean) * (value - mean)).alias("squares"),
-                F.min(value).alias("kept_min"),
-                F.max(value).alias("kept_max"),
+                F.count("*").alias("n_kept"),
+                F.avg("value").alias("mean"),
+                F.stddev_samp("value").alias("deviation"),
+                F.min("value").alias("kept_min"),
+                F.max("value").alias("kept_max"),
             )
             .withColumns({"low": F.greatest("kept_min", mean - reach), "high": F.least("kept_max", mean + reach)})
         )
         settled = (F.col("low") == F.col("kept_min")) & (F.col("high") == F.col("kept_max"))
-        yield summary.where(settled).drop("squares", "low", "high")
-        groups = cut_lineage(
-            tally.join(broadcast_if_small(summary.where(~settled)), keys)
-            .where(value.between(F.col("low"), F.col("high")))
-            .groupBy(*keys, "n_values", "low", "high", (F.col("passes") + 1).alias("passes"))
-            .agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-        )
+        yield summary.where(settled).drop("deviation", "low", "high")
+        groups = summary.where(~settled).withColumn("passes", F.col("passes") + 1)

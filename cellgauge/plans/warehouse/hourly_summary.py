@@ -44,9 +44,9 @@ class HourlySummary:
             days, hours = rows.agg(F.collect_set(self.samples.day), F.collect_set(period_no("begin_at", HOUR))).first()
             self.samples.merge(rows, _current_samples, days)
         if days:
-            untouched = self.summary.read(days).where(~period_no("hour_start", HOUR).isin(hours))
-            touched = self.samples.read(days).where(period_no("begin_at", HOUR).isin(hours))
-            self.summary.replace(untouched.unionByName(_summed_up(touched)), days)
+            is_touched = period_no("hour_start", HOUR).isin(hours)
+            samples = self.samples.read(days).withColumn("hour_start", hour_start("begin_at")).where(is_touched)
+            self.summary.replace(self.summary.read(days).where(~is_touched).unionByName(_summed_up(samples)), days)
 
     def read(self) -> DataFrame:
         """The summary as of the last finished refresh."""
@@ -58,7 +58,7 @@ def _current_samples(records: DataFrame) -> DataFrame:
 
 
 def _summed_up(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("node_id", "kpi_name", hour_start("begin_at").alias("hour_start")).agg(
+    return samples.groupBy("node_id", "kpi_name", "hour_start").agg(
         F.count("*").alias("samples"),
         F.sum("value").alias("value_sum"),
         F.min("value").alias("value_min"),

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.feeds import COUNTER_FEEDS, RECORD_FIELDS
-from cellgauge.functions.times import iso_time, period_seconds
+from cellgauge.feeds import COUNTER_FEEDS, CSV, RECORD_FIELDS
+from cellgauge.functions.times import iso_time, period_seconds, report_time_text
 from cellgauge.functions.values import counter_value, whole_counter_value
 from cellgauge.sinks.batches import store
 from cellgauge.sources.counters import read_all_counters
-from cellgauge.sources.messages import decode_counter_fields, on_topics, read_messages
+from cellgauge.sources.export_columns import EXPORT_COLUMNS
+from cellgauge.sources.messages import decode_counter_fields, decode_fields, on_topics, read_messages
 from cellgauge.workspace import new_workspace
 
 
@@ -47,6 +48,25 @@ def decode_counter_messages(messages: DataFrame, output_dir: str) -> DataFrame:
     return store(typed, output_dir, "decode_error")
 
 
+def cell_rows(messages: DataFrame) -> DataFrame:
+    """The decodable messages of the cell topic as rows in the form of `cell_kpis`. A mistyped field is null."""
+    texts = {column.name: column.header for column in EXPORT_COLUMNS if column.type == "string"}
+    numbers = {column.name: column.header for column in EXPORT_COLUMNS if column.type != "string"}
+    # Offsets count within a partition, so each partition's rows start at a distant number of their own.
+    first_id = F.when(F.col("msg_partition").isNotNull(), F.shiftright(F.xxhash64("msg_partition"), 1)).otherwise(0)
+    typed = [
+        f"IF({name} = rint({name}), try_cast({name} AS int), NULL) AS {name}" if kind == "int" else name
+        for name, kind, _ in EXPORT_COLUMNS
+    ]
+    return (
+        decode_fields(messages.where(on_topics(CSV)), texts, numbers)
+        .where(~F.col("decode_error"))
+        .withColumn("row_id", first_id + F.col("msg_offset"))
+        .withColumn("report_time", report_time_text(iso_time("report_time")))
+        .selectExpr("row_id", "sent_at AS arrived_at", *typed)
+    )
+
+
 @job
 def typed_counter_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one typed table from the text records of the radio and hardware feeds.
@@ -67,3 +87,13 @@ def message_decode(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     decoded = decode_counter_messages(read_messages(spark, data_dir), output_dir or new_workspace(spark, "decoded"))
     return decoded.drop("msg_partition", "raw_text")
+
+
+@job
+def cell_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the cell topic into rows in the form of `cell_kpis`.
+
+    Written under that name, they let every cell panel and model run on what the topic carried, whoever
+    published it. One row for each message that is a complete JSON object.
+    """
+    return cell_rows(read_messages(spark, data_dir))

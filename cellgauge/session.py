@@ -16,10 +16,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, the checkpoints that a stream takes in each batch would stay until someone removes them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams run the same generated code batch after batch. With these two it is compiled only once.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Streams run the same generated code batch after batch, and more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every column doubles the time it takes to build a batch's plans.
+    # Recording the Python line of every column doubles the calls to the JVM for each batch's plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

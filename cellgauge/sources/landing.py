@@ -13,6 +13,8 @@ from cellgauge.sources.tables import SCHEMAS, read_parquet, read_table, stream_p
 # The verdicts on a delivery that are no fault; every other verdict names the reason for a rejection.
 ACCEPTED = "accepted"
 IGNORED = "ignored"
+# A long backlog is taken in batches of this many stored bytes for each core, so a crash repeats little.
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def is_rejected() -> Column:
@@ -48,7 +50,7 @@ class LandingTable:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The deliveries as a stream; `files_per_batch` counts the table's part files."""
-        return self._deliveries(stream_parquet(spark, self.path, self.schema, files_per_batch))
+        return self._deliveries(stream_parquet(spark, self.path, self.schema, **_batch_limit(spark, files_per_batch)))
 
     def _deliveries(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col("feed") == self.feed) if self.feed else rows
@@ -73,9 +75,7 @@ class LandingFolder:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files as a stream, oldest first."""
-        reader = spark.readStream.format("binaryFile")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.format("binaryFile").options(**_batch_limit(spark, files_per_batch))
         if self.archive_dir:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive_dir)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
@@ -104,3 +104,9 @@ class LandingFolder:
 
 
 Landing = LandingTable | LandingFolder
+
+
+def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}

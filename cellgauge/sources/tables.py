@@ -56,15 +56,13 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table of that name as a stream, which takes up part files as they are added."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **limit)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream, oldest files first and at most `files_per_batch` at a time."""
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+    """A Parquet file or a tree of them as a stream, oldest files first."""
     if Location(spark, path).is_file():
         # The file source takes only folders and patterns, so the name becomes a pattern that matches itself.
         path = re.sub(r".\Z", r"[\g<0>]", path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)

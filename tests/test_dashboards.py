@@ -1,4 +1,4 @@
-"""The filters of the panels, and the error bounds of their estimates."""
+"""The filters and inputs of the panels, and the error bounds of their estimates."""
 
 import bisect
 import math
@@ -8,6 +8,10 @@ from cellgauge.plans.dashboards.cells import erab_fail_traffic, top_enodeb_users
 from cellgauge.plans.dashboards.estimates import approx_distinct_objects, approx_throughput_percentiles
 from cellgauge.plans.dashboards.hardware import control_options, hardware_health
 from cellgauge.plans.dashboards.indices import document_histogram
+from cellgauge.plans.warehouse.typed import cell_message_decode, cell_rows
+from cellgauge.sources.export_columns import EXPORT_COLUMNS
+from cellgauge.sources.topics import FolderTopics
+from cellgauge.streaming.publisher import lte_csv_feed
 from tests.support import plain
 from tests.support.rows import assert_same_rows, frame, rows_by_sql, rows_of, table_rows
 
@@ -53,6 +57,30 @@ def test_a_range_may_start_and_end_within_an_hour(spark):
     assert {row["hour_start"].hour: row["documents"] for row in rows_of(histogram)} == {10: 1, 11: 0, 12: 1}
 
 
+def test_published_lines_come_back_as_cell_rows(spark, odd_dir, tmp_path):
+    lte_csv_feed(spark, odd_dir, str(tmp_path))
+    rows = rows_of(cell_rows(FolderTopics(f"{tmp_path}/topics").read(spark, "csv")))
+    assert len({row["row_id"] for row in rows}) == len(rows)
+    assert_same_rows(list(map(plain.cleaned, rows)), [line for _, line in plain.export_lines(odd_dir)])
+
+
+def test_cell_messages_of_any_sender_are_decoded(spark, data_dir):
+    def typed(value, kind: str):
+        is_number = type(value) in (int, float)
+        if kind == "int":
+            return plain.within_32_bits(int(value)) if is_number and value == int(value) else None
+        return value if kind == "string" or is_number else None
+
+    expected = [
+        {"row_id": message["msg_offset"], "arrived_at": message["sent_at"]}
+        | {name: typed(content.get(header), kind) for name, kind, header in EXPORT_COLUMNS}
+        | {"report_time": (time := plain.iso_time(content.get("Time"))) and f"{time:%m-%d-%Y %H:%M}"}
+        for message in table_rows(data_dir, "topic_messages")
+        if message["topic"] == "csv" and isinstance(content := plain.strict_json(message["msg_value"]), dict)
+    ]
+    assert_same_rows(cell_message_decode(spark, data_dir), expected)
+
+
 def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
     cells = [row | {"time": plain.report_time(row["report_time"])} for row in table_rows(data_dir, "cell_kpis")]
     usable = [row for row in cells if row["time"] and 0 < (row["dl_user_kbps"] or 0) < math.inf]

@@ -40,6 +40,12 @@ def test_report_times_are_utc_even_in_an_hour_that_the_session_zone_skips(spark)
     check(spark, times.report_time, {"03-09-2025 02:30": datetime(2025, 3, 9, 2, 30)} | unreadable)
 
 
+def test_times_are_written_in_utc(spark):
+    texts = ["03-09-2025 02:30", "11-02-2025 01:30", "12-31-1969 23:59", "01-01-2100 00:00", None]
+    cases = dict(zip(texts, texts))
+    check(spark, lambda text: times.report_time_text(times.report_time(text)), cases)
+
+
 def test_hours_and_days_are_cut_in_utc(spark):
     late, before_1970 = "2025-03-10T00:59:59+01:00", "1969-12-31T23:59:59.5Z"
     hours = {late: datetime(2025, 3, 9, 23), before_1970: datetime(1969, 12, 31, 23)}

@@ -17,10 +17,12 @@ from cellgauge.plans.intake.staging import xml_to_json_staging
 from cellgauge.plans.quality.exports import csv_field_audit, csv_header_check
 from cellgauge.plans.warehouse.cell_table import cell_kpi_merge
 from cellgauge.sources.export_columns import EXPORT_COLUMNS
+from cellgauge.sources.measurements import flatten_documents, judge_documents
 from cellgauge.streaming import publisher
 from cellgauge.streaming.end_to_end import all_feeds_to_indices
 from tests.support import plain
-from tests.support.rows import assert_same_rows, rows_of, table_rows
+from tests.support.documents import block, document, section
+from tests.support.rows import assert_same_rows, frame, rows_of, table_rows
 
 
 def ratio(part, whole):
@@ -60,8 +62,12 @@ def test_staged_publisher(spark, data_dir, job, feed):
 
 
 def test_csv_feed(spark, data_dir):
-    expected = [line | {"topic": "csv", "msg_key": "0"} for _, line in plain.export_lines(data_dir)]
-    assert_same_rows(publisher.lte_csv_feed(spark, data_dir), expected)
+    rows = rows_of(publisher.lte_csv_feed(spark, data_dir))
+    for row in rows:
+        content = json.loads(row.pop("msg_value"))
+        fields = {name: plain.iso_time(value) if name == "Time" else value for name, value in content.items()}
+        assert fields == {c.header: row[c.name] for c in EXPORT_COLUMNS if row.get(c.name) is not None}
+    assert_same_rows(rows, [line | {"topic": "csv", "msg_key": "0"} for _, line in plain.export_lines(data_dir)])
 
 
 def test_every_record_ends_as_one_document(spark, data_dir):
@@ -311,3 +317,10 @@ def test_cell_merge(spark, data_dir):
             outcome, winner = ("kept", old) if old else ("inserted", new)
         expected.append({name: winner[name] for name in shown} | {"outcome": outcome})
     assert_same_rows(cell_kpi_merge(spark, data_dir), expected)
+
+
+def test_a_document_with_very_many_blocks_fits_in_memory(spark):
+    file = {"file_id": 1, "file_name": "a.xml", "body": document(section(block() * 10_000))}
+    records = flatten_documents(judge_documents(frame(spark, NETWORK.table, [file]), NETWORK), NETWORK)
+    totals = rows_of(records.groupBy("begin_time", "node_id", "kpi_name").count())
+    assert [row["count"] for row in totals] == [10_000, 10_000]

@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cellgauge.functions.times import instant
 from cellgauge.models.congestion import congestion_prediction
 from cellgauge.models.joint_anomalies import ANOMALY_LIMIT, FEATURES, multivariate_anomaly_model
 from cellgauge.models.lifecycle import LiveScores, ModelRegistry, anomaly_model_lifecycle
-from cellgauge.models.profiles import SHARES, cell_profile_clusters
+from cellgauge.models.profiles import SHARES, assign_peer_groups, cell_profile_clusters, fit_peer_groups
 from cellgauge.models.throughput import DEFAULT_KBPS, RANGES, throughput_model
 from cellgauge.models.traffic import cell_traffic_forecast
 from cellgauge.sources.tables import stream_table
@@ -150,6 +151,16 @@ def test_peer_groups_are_tight(spark, sample_dir):
     assert distances.min(axis=1).mean() <= 0.25 * shares.var(axis=0).sum()
 
 
+def test_four_kinds_of_cell_are_told_apart_despite_outliers(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    kinds = [0] * 40 + [1] * 20 + [2] * 8 + [3] * 7
+    shapes = np.vstack([0.2 * np.eye(6)[kinds] + rng.normal(0.13, 0.01, (75, 6)), 0.13 + 0.3 * np.eye(6)[4:]])
+    cells = spark.createDataFrame([(no, Vectors.dense(shape)) for no, shape in enumerate(shapes)], ["no", "features"])
+    fit_peer_groups(cells, f"{tmp_path}/model")
+    found = [row["cluster_no"] for row in rows_of(assign_peer_groups(cells, f"{tmp_path}/model").orderBy("no"))]
+    assert len(set(zip(kinds, found))) == len(set(found[:75])) == 4
+
+
 def test_daily_shapes(spark, odd_dir):
     usable = readings(odd_dir).query("total_gb >= 0")
     means = usable.pivot_table("total_gb", "cell_name", usable["hour_start"].dt.hour // 4).dropna()
