@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
+from cellgauge.functions.values import present
 from cellgauge.models.traffic import traffic_readings
 from cellgauge.sources.tables import read_table
 from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
@@ -27,7 +28,7 @@ def daily_shapes(cells: DataFrame) -> DataFrame:
         traffic_readings(cells)
         .groupBy("cell_name")
         .agg(*means)
-        .where(total > 0)
+        .where(present(total) > 0)
         .select("cell_name", *((F.col(name) / total).alias(name) for name in SHARES))
         .withColumn("features", array_to_vector(F.array(*SHARES)))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellgauge.functions.values import present
 from cellgauge.operators.frames import broadcast_if_small, union_all
 from cellgauge.workspace import cut_lineage
 
@@ -84,7 +85,8 @@ def _clip_by_aggregation(values: DataFrame, groups: DataFrame, keys: list[str],
                 F.min("value").alias("kept_min"),
                 F.max("value").alias("kept_max"),
             )
-            .withColumns({"low": F.greatest("kept_min", mean - reach), "high": F.least("kept_max", mean + reach)})
+            .withColumn("low", F.greatest("kept_min", present(mean - reach)))
+            .withColumn("high", F.least("kept_max", present(mean + reach)))
         )
         settled = (F.col("low") == F.col("kept_min")) & (F.col("high") == F.col("kept_max"))
         yield summary.where(settled).drop("deviation", "low", "high")

@@ -46,7 +46,7 @@ def most_congested_cells(cells: DataFrame, count: int = 10) -> DataFrame:
 
 
 def busiest_stations(cells: DataFrame, count: int = 30) -> DataFrame:
-    """The `count` stations with the most connected users on average."""
+    """The `count` stations with the most connected users on average. Only those few meet in one task."""
     users, order = cleaned("rrc_users"), [F.desc("mean_users"), "enodeb_name"]
     return (
         cells.groupBy(_station())

@@ -32,7 +32,7 @@ class SnapshotTable:
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.dated = time is not None
-        self.day = utc_day(time) if self.dated else F.lit(_ONLY_DAY)
+        self.day = _storage_day(time) if self.dated else F.lit(_ONLY_DAY)
 
     def exists(self) -> bool:
         """Whether anything has been written yet, if only an empty table."""
@@ -91,11 +91,19 @@ def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
     """The data folders that only earlier versions of a table use, for its owner to delete once nobody reads them."""
     root = Location(spark, path)
     current = _manifest(root)
+    if not current["version"]:
+        raise FileNotFoundError(f"There is no table in {path}.")
     earlier = [version for version in root.names() if int(version) < current["version"]]
     folders = {f"{version}/{name}" for version in earlier for name in (root / version).names()}
     return [f"{root.path}/{folder}" for folder in sorted(folders - set(current["days"].values()))]
 
 
+def _storage_day(time: Column | str) -> Column:
+    """The UTC day. Times from a broken clock that lie beyond Python's calendar go to its first or last day."""
+    first, last = (F.lit(limit.isoformat()).cast("date") for limit in (date.min, date.max))
+    return F.least(F.greatest(utc_day(time), first), last)
+
+
 def _manifest(root: Location) -> dict:
     version = root.last_name()
     if version is None:

@@ -70,8 +70,8 @@ class LandingFolder:
     archive_dir: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files that lie in the folder now."""
-        return self._deliveries(spark.read.format("binaryFile").load(self.path))
+        """The files that lie in the folder now, less any that are archived before they are read."""
+        return self._deliveries(spark.read.format("binaryFile").load(self.path, ignoreMissingFiles=True))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files as a stream, oldest first."""

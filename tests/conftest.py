@@ -9,7 +9,7 @@ from tests.support.odd_tables import write_odd_tables
 MADE_UP = "made_up"
 QUICK_ON_SMALL_DATA = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -8,9 +8,8 @@ from cellgauge.plans.dashboards.cells import erab_fail_traffic, top_enodeb_users
 from cellgauge.plans.dashboards.estimates import approx_distinct_objects, approx_throughput_percentiles
 from cellgauge.plans.dashboards.hardware import control_options, hardware_health
 from cellgauge.plans.dashboards.indices import document_histogram
-from cellgauge.plans.warehouse.typed import cell_message_decode, cell_rows
+from cellgauge.plans.warehouse.typed import cell_message_decode
 from cellgauge.sources.export_columns import EXPORT_COLUMNS
-from cellgauge.sources.topics import FolderTopics
 from cellgauge.streaming.publisher import lte_csv_feed
 from tests.support import plain
 from tests.support.rows import assert_same_rows, frame, rows_by_sql, rows_of, table_rows
@@ -59,7 +58,7 @@ def test_a_range_may_start_and_end_within_an_hour(spark):
 
 def test_published_lines_come_back_as_cell_rows(spark, odd_dir, tmp_path):
     lte_csv_feed(spark, odd_dir, str(tmp_path))
-    rows = rows_of(cell_rows(FolderTopics(f"{tmp_path}/topics").read(spark, "csv")))
+    rows = rows_of(cell_message_decode(spark, str(tmp_path)))
     assert len({row["row_id"] for row in rows}) == len(rows)
     assert_same_rows(list(map(plain.cleaned, rows)), [line for _, line in plain.export_lines(odd_dir)])
 

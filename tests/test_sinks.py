@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from cellgauge.functions.times import iso_time
 from cellgauge.sinks.batches import BatchLog
 from cellgauge.sinks.snapshots import SnapshotTable, obsolete_folders
 from cellgauge.workspace import new_workspace, shared_dir, side_by_side
@@ -70,6 +71,8 @@ def test_a_merge_rewrites_only_its_days_and_spares_earlier_readers(spark, tmp_pa
     assert column_of(table.read([date(2025, 3, 3), date(2025, 3, 4)]), "id") == [3]
     assert column_of(earlier, "id") == [1, 2]
     assert obsolete_folders(spark, str(tmp_path)) == [f"{tmp_path}/0000000001/day=2025-03-02"]
+    with pytest.raises(FileNotFoundError):
+        obsolete_folders(spark, f"{tmp_path}/misspelt")
 
 
 def test_a_change_to_many_days_leaves_one_file_in_each(spark, tmp_path):
@@ -78,6 +81,14 @@ def test_a_change_to_many_days_leaves_one_file_in_each(spark, tmp_path):
     assert (table.read().count(), len(data_files(tmp_path))) == (80, 20)
 
 
+def test_times_beyond_the_calendar_are_kept(spark, tmp_path):
+    texts = [("0001-01-01T00:00:00+01:00",), ("9999-12-31T23:59:59-05:00",)]
+    rows = spark.createDataFrame(texts, "text string").select(F.lit(1).alias("id"), iso_time("text").alias("at"))
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, "at")
+    table.merge(rows, lambda both: both)
+    assert table.days() == [date.min, date.max] and rows.exceptAll(table.read()).isEmpty()
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA, "at")
     table.replace(on_days(spark, 1), label="good")
