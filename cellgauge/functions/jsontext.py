@@ -1,5 +1,6 @@
 """Strict JSON: a text is one complete value of the declared type, or it is nothing."""
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_SEAL = secrets.token_hex(8)
 _TEXT_FIELDS = MapType(StringType(), StringType())
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 # JSON types by the first character of a value; `field_types` starts every string with "s".
@@ -30,14 +32,13 @@ def parse_complete(text: Column | str, schema: DataType) -> Column:
 
     On its own `from_json` keeps the fields before a cut and ignores all after the first value.
     Here the text is parsed as the first of two members of an object. A tail would add a member or end
-    the object early, and it cannot imitate the two, because they are named by the text's own hash.
+    the object early, and it cannot imitate the two, because it does not know their name.
     """
-    seal = F.xxhash64(text).cast("string")
     outer = StructType().add("members", MapType(StringType(), schema)).add("damaged", StringType())
-    wrapped = F.concat(F.lit('{"members":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    wrapped = F.concat(F.lit('{"members":{"' + _SEAL + '":'), text, F.lit(',"' + _SEAL + '":null}}'))
 
     def if_complete(parsed: Column) -> Column:
-        sealed = F.map_keys(parsed["members"]) == F.array(seal, seal)
+        sealed = F.map_keys(parsed["members"]) == F.lit([_SEAL, _SEAL])
         return F.when(parsed["damaged"].isNull() & sealed, F.map_values(parsed["members"])[0])
 
     return _once(F.from_json(wrapped, outer, _STRICT), if_complete)
@@ -83,6 +84,11 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.array_size(F.array_distinct(keys)) == count, members).otherwise(last)
 
 
+def may_hold(text: Column, word: str) -> Column:
+    """False only if no string in the JSON text can be the word, which is far cheaper to tell than to parse."""
+    return text.contains(word) | text.contains("\\")
+
+
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a finite JSON number; null for all else, digits in quotes too."""
     kind = F.schema_of_variant(value)

@@ -23,7 +23,7 @@ from cellgauge.sources.export_columns import EXPORT_SCHEMA
 from cellgauge.sources.exports import LINE_ORDER, read_exports
 from cellgauge.sources.landing import read_deliveries
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
+from cellgauge.workspace import cut_lineage, new_workspace
 
 SETTINGS = ("frequency_band", "dl_earfcn", "dl_bandwidth", "txrx_mode")
 
@@ -37,7 +37,6 @@ class CellTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.table = SnapshotTable(spark, f"{path}/cells", f"arrived_at timestamp, {CLEAN_SCHEMA}", "report_time")
         self.quarantine = BatchLog(spark, f"{path}/quarantine", f"origin string, arrived_at timestamp, {EXPORT_SCHEMA}")
 
@@ -60,11 +59,9 @@ class CellTable:
     def _merge(self, rows: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
         """Merge the rows that have a key and set the others aside; return the former, cleaned."""
         keyed, keyless = clean_cells(rows.where(has_export_key())), rows.where(~has_export_key())
-        side_by_side(
-            self.spark,
-            lambda: self.table.merge(keyed, lambda both: latest_per_key(both, EXPORT_KEY, order, _VALUES)),
-            lambda: self.quarantine.append_missing(keyless.withColumn("origin", origin), ["origin"]),
-        )
+        # The table is written last: if it has these rows, so has the quarantine.
+        self.quarantine.append_missing(keyless.withColumn("origin", origin), ["origin"])
+        self.table.merge(keyed, lambda both: latest_per_key(both, EXPORT_KEY, order, _VALUES))
         return keyed
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.feeds import CSV, HARDWARE
+from cellgauge.functions.jsontext import may_hold
 from cellgauge.functions.times import iso_time
 from cellgauge.functions.values import or_zero
 from cellgauge.operators.frames import with_parsed
@@ -18,7 +19,7 @@ from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.cells import cleaned
 from cellgauge.sources.counters import CPU_LOAD
 from cellgauge.sources.export_columns import HEADERS
-from cellgauge.sources.messages import decode_counter_fields, decode_fields
+from cellgauge.sources.messages import decode_counter_fields, decode_fields, on_topics
 from cellgauge.streaming.live import LiveView
 from cellgauge.streaming.queries import start_upserts
 
@@ -42,7 +43,7 @@ class HourlyTraffic(LiveView):
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         decoded = decode_fields(
-            rows.where(F.col("topic") == CSV.topic),
+            rows.where(on_topics(CSV)),
             {name: HEADERS[name] for name in ("report_time", "enodeb_name")},
             {name: HEADERS[name] for name in ("dl_gb", "ul_gb", "congested_rate")},
         )
@@ -84,7 +85,7 @@ class SlidingCpu(LiveView):
         self.table = SnapshotTable(spark, f"{path}/windows", self.SCHEMA, "window_start")
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-        messages = rows.where(F.col("topic") == HARDWARE.topic)
+        messages = rows.where(on_topics(HARDWARE) & may_hold(F.col("msg_value"), CPU_LOAD))
         loads = decode_counter_fields(messages, "local_dn", "begin_time", "kpi_name", "kpi_value").where(
             (F.col("kpi_name") == CPU_LOAD) & F.col("local_dn").isNotNull() & F.col("kpi_value").isNotNull()
         )

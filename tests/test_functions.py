@@ -100,6 +100,11 @@ def test_of_a_name_given_twice_the_last_counts(spark):
     check(spark, lambda text: jsontext.last_value_of(jsontext.parse_fields(text), F.lit("a")), cases)
 
 
+def test_a_word_may_hide_in_escapes(spark):
+    cases = {'{"a":"Cpu"}': True, '{"a":"\\u0043pu"}': True, '{"a":"Mem"}': False}
+    check(spark, lambda text: jsontext.may_hold(text, "Cpu"), cases)
+
+
 def test_json_types(spark):
     text = '{"a":1,"s":"12","n":-1e3,"t":true,"z":null,"l":["x"],"o":{"a":"\\""},"a":"[]"}'
     types = ["string", "number", "boolean", "null", "array", "object", "string"]
