@@ -7,10 +7,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cellgauge
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("cellgauge.ledger", "cellgauge.models", "cellgauge.plans", "cellgauge.streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,9 +20,10 @@ def job(function: Job) -> Job:
 
 
 def jobs() -> dict[str, Job]:
-    """All jobs of the package, by name."""
-    for module in pkgutil.walk_packages(cellgauge.__path__, "cellgauge."):
-        importlib.import_module(module.name)
+    """All jobs on network data, by name."""
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 
