@@ -27,15 +27,15 @@ class BatchLog:
     def __contains__(self, label: str) -> bool:
         return (self.root / (_BATCH + label)).exists()
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, rows_per_file: int | None = None) -> None:
         """Add the rows, unless a batch with this label is there already."""
-        self._write_once(rows, _BATCH + label)
+        self._write_once(rows, _BATCH + label, rows_per_file)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], compact: bool = False) -> None:
-        """Add the rows whose keys the table lacks, if `compact` in few large files. Without any, write nothing."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys the table lacks. Without any, write nothing."""
         missing = rows.join(self.read(), list(keys), "left_anti")
         if not missing.isEmpty():
-            self.append(missing.hint("rebalance") if compact else missing, uuid.uuid4().hex)
+            self.append(missing, uuid.uuid4().hex)
 
     def hold(self, rows: DataFrame, label: str) -> None:
         """Write a batch that readers do not see before `release`."""
@@ -52,14 +52,19 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches so far. Later batches do not change the frame."""
-        if self.root.last_name() is None:
+        if not self.root.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root.path, recursiveFileLookup=True)
 
-    def _write_once(self, rows: DataFrame, name: str) -> None:
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows of one batch, held or not."""
+        folder = self.root / ((_BATCH if label in self else _HELD) + label)
+        return self.spark.read.schema(self.schema).parquet(f"{folder.path}/part-*")
+
+    def _write_once(self, rows: DataFrame, name: str, rows_per_file: int | None = None) -> None:
         if not (self.root / name).exists():
             with self.root.publishing(name) as draft:
-                conform(rows, self.schema).write.parquet(draft.path)
+                conform(rows, self.schema).write.option("maxRecordsPerFile", rows_per_file or 0).parquet(draft.path)
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -31,12 +35,7 @@ class Location:
 
     def names(self, pattern: str = "[!_.]*") -> list[str]:
         """The names in this folder that match a glob, in order; by default all that are not hidden."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str = "[!_.]*") -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return [entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._path) or []]
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
@@ -61,6 +60,3 @@ class Location:
         draft = self / f"_draft-{uuid.uuid4().hex}"
         yield draft
         draft.rename(self / name)
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []

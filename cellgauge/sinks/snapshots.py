@@ -1,5 +1,6 @@
-"""A Parquet table whose days can be replaced without readers ever seeing it half done."""
+"""Parquet tables that change in numbered versions, so that readers never see one half done."""
 
+import bisect
 import json
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
@@ -17,6 +18,7 @@ _MANIFEST = "_manifest.json"
 _ONLY_DAY = date(1970, 1, 1)
 # A change to more days than this is shuffled by day first, or every task would leave a file in each.
 _DAYS_PER_TASK = 16
+_PARTS_PER_MERGE = 8
 
 
 class SnapshotTable:
@@ -36,7 +38,11 @@ class SnapshotTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet, if only an empty table."""
-        return self.root.last_name() is not None
+        return (self.root / _folder_of(1)).exists()
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return _last_version(self.root)
 
     def days(self) -> list[date]:
         """The days that have rows."""
@@ -54,13 +60,12 @@ class SnapshotTable:
         """The current rows, of all days or only of these."""
         folders = _manifest(self.root)["days"]
         wanted = folders.keys() if days is None else folders.keys() & map(str, days)
-        paths = [f"{self.root.path}/{folders[day]}" for day in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return _read_folders(self.root, [folders[day] for day in sorted(wanted)], self.schema)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None, label: str | None = None) -> None:
         """Make `rows` the whole content of these days, or by default of the table."""
         current = _manifest(self.root)
-        version = f"{current['version'] + 1:010d}"
+        version = _folder_of(current["version"] + 1)
         stored = conform(rows, self.schema).withColumn("day", self.day)
         if days and len(days) > _DAYS_PER_TASK:
             stored = stored.hint("rebalance", "day")
@@ -75,7 +80,11 @@ class SnapshotTable:
             (draft / _MANIFEST).write_text(json.dumps(manifest))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Collection[date] | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        days: Collection[date] | None = None,
+        label: str | None = None,
     ) -> Collection[date]:
         """Replace the days that `changes` touch by `combine` of their old and new rows; return those days.
 
@@ -83,10 +92,51 @@ class SnapshotTable:
         """
         days = self.days_of(changes) if days is None else days
         if days:
-            self.replace(combine(union_all([self.read(days), changes])), days)
+            self.replace(combine(union_all([self.read(days), changes])), days, label)
         return days
 
 
+class MergingLog:
+    """Batches of rows that `combine` can merge in any grouping, such as partial sums.
+
+    A batch writes only its own rows. Every eighth takes the seven before it in, every 64th the last
+    64, and so on. A reader thus opens few folders, and a row is rewritten once for each eightfold
+    growth of the history. There must be one writer at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
+        self.spark, self.root, self.combine = spark, Location(spark, path), combine
+        self.schema = StructType.fromDDL(schema)
+
+    def last_label(self) -> str | None:
+        """The label of the latest batch, or None before the first."""
+        return _manifest(self.root)["label"]
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the combined rows, unless the latest batch has this label."""
+        current = _manifest(self.root)
+        if current["label"] == label:
+            return
+        version, span = current["version"] + 1, 1
+        while version % (span * _PARTS_PER_MERGE) == 0:
+            span *= _PARTS_PER_MERGE
+        kept = [part for part in current["parts"] if part < _folder_of(version - span + 1)]
+        merged = self._read(current["parts"][len(kept) :]).union(conform(rows, self.schema))
+        with self.root.publishing(_folder_of(version)) as draft:
+            conform(self.combine(merged), self.schema).write.parquet(f"{draft.path}/rows")
+            manifest = {"version": version, "label": label, "parts": [*kept, f"{_folder_of(version)}/rows"]}
+            (draft / _MANIFEST).write_text(json.dumps(manifest))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far, combined only as far as they have been merged."""
+        return self._read(_manifest(self.root)["parts"])
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return _read_folders(self.root, parts, self.schema)
+
+
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
     """The data folders that only earlier versions of a table use, for its owner to delete once nobody reads them."""
     root = Location(spark, path)
@@ -95,7 +145,7 @@ def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
         raise FileNotFoundError(f"There is no table in {path}.")
     earlier = [version for version in root.names() if int(version) < current["version"]]
     folders = {f"{version}/{name}" for version in earlier for name in (root / version).names()}
-    return [f"{root.path}/{folder}" for folder in sorted(folders - set(current["days"].values()))]
+    return [f"{root.path}/{folder}" for folder in sorted(folders - {*current["days"].values(), *current["parts"]})]
 
 
 def _storage_day(time: Column | str) -> Column:
@@ -104,8 +154,27 @@ def _storage_day(time: Column | str) -> Column:
     return F.least(F.greatest(utc_day(time), first), last)
 
 
+def _read_folders(root: Location, folders: list[str], schema: StructType) -> DataFrame:
+    paths = [f"{root.path}/{folder}" for folder in folders]
+    return root.spark.read.schema(schema).parquet(*paths) if paths else no_rows(root.spark, schema)
+
+
+def _folder_of(version: int) -> str:
+    return f"{version:010d}"
+
+
+def _last_version(root: Location) -> int:
+    """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not (root / _folder_of(version)).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+
 def _manifest(root: Location) -> dict:
-    version = root.last_name()
-    if version is None:
-        return {"version": 0, "label": None, "days": {}}
-    return json.loads((root / f"{version}/{_MANIFEST}").read_text())
+    empty, version = {"version": 0, "label": None, "days": {}, "parts": []}, _last_version(root)
+    return empty | json.loads((root / f"{_folder_of(version)}/{_MANIFEST}").read_text()) if version else empty

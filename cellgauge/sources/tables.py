@@ -7,10 +7,18 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellgauge.operators.frames import no_rows
 from cellgauge.sinks.folders import Location
 from cellgauge.sources.export_columns import EXPORT_SCHEMA
 
+# A long backlog is taken in batches of this many stored bytes for each core, so a crash repeats little.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
+# By default a file stream skips every file dated a week before its newest one, such as a restored part.
+_ANY_FILE_AGE = f"{10_000 * 366}d"
 _DELIVERY = "file_name string, arrived_at timestamp"
+# `is_raw` marks the untouched bytes of a plain file. Any other body that holds text is in UTF-8.
+_DOCUMENT = "body string, is_raw boolean"
 _STORED_FILE = "folder string, stored_name string, stored_at timestamp"
 _RECORD = "record_id bigint, arrived_at timestamp"
 _MEASUREMENT = (
@@ -19,12 +27,12 @@ _MEASUREMENT = (
 _COUNTER = "kpi_id string, kpi_name string, kpi_value string, source_file string"
 
 SCHEMAS = {
-    "network_xml_files": f"file_id bigint, {_DELIVERY}, body string",
-    "hardware_xml_files": f"file_id bigint, {_DELIVERY}, body string",
+    "network_xml_files": f"file_id bigint, {_DELIVERY}, {_DOCUMENT}",
+    "hardware_xml_files": f"file_id bigint, {_DELIVERY}, {_DOCUMENT}",
     "gzip_xml_files": f"file_id bigint, {_DELIVERY}, body binary",
     "lte_csv_files": f"file_id bigint, {_DELIVERY}, body string",
     "staged_json_files": f"file_id bigint, feed string, {_DELIVERY}, body string",
-    "backup_files": f"backup_id bigint, {_STORED_FILE}, body binary",
+    "backup_files": f"backup_id bigint, {_STORED_FILE}, body binary, is_raw boolean",
     "done_files": f"entry_id bigint, {_STORED_FILE}",
     "topic_messages": (
         "topic string, msg_partition bigint, msg_offset bigint, sent_at timestamp, msg_key string, msg_value string"
@@ -49,6 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder of tables holds the table of that name."""
+    return Location(spark, table_path(data_dir, name)).exists()
+
+
+def read_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_table`, but empty where the table does not exist, such as that of a feed which is not in use."""
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else no_rows(spark, SCHEMAS[name])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or a tree of them."""
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
@@ -56,13 +74,19 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table of that name as a stream, which takes up part files as they are added."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **limit)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or a tree of them as a stream: every file, however old, the oldest first.
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
-    """A Parquet file or a tree of them as a stream, oldest files first."""
+    A batch takes at most `files_per_batch`, or else about `BATCH_BYTES_PER_CORE` for each core.
+    """
     if Location(spark, path).is_file():
         # The file source takes only folders and patterns, so the name becomes a pattern that matches itself.
         path = re.sub(r".\Z", r"[\g<0>]", path)
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

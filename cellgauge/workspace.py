@@ -22,7 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cellgauge-"))
     return context.getCheckpointDir()
@@ -49,17 +49,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def side_by_side(
+    spark: SparkSession, *steps: Callable[[], object], on_failure: Callable[[], None] | None = None
+) -> list:
     """Run independent steps at the same time, so that one fills the cores that another leaves idle.
 
-    Returns their results. A step that fails is logged at once but does not stop the others, which may
-    be streams without an end. Its error is raised when they are done.
+    Returns their results. A step that fails is logged at once, and its error is raised when the others
+    are done. Steps without an end have to be stopped for that, by `on_failure`.
     """
     pool = ThreadPoolExecutor(max(len(steps), 1))
     runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     # Waiting in the pool would hold up an interrupt for as long as a stream runs.
     pool.shutdown(wait=False)
+    errors = []
     for run in as_completed(runs):
         if run.exception():
             logger.error("A step has failed: %s", run.exception())
+            errors.append(run.exception())
+            if on_failure:
+                on_failure()
+    if errors:
+        raise errors[0]
     return [run.result() for run in runs]

@@ -59,14 +59,14 @@ def column_of(result, name: str) -> list:
     return sorted(row[name] for row in rows_of(result))
 
 
-def add_part(data_dir, name: str, rows: list[dict]) -> None:
-    """Append one part file to an input table, dated after the parts before it."""
+def add_part(data_dir, name: str, rows: list[dict], days_back: int = 0) -> None:
+    """Append one part file to an input table, dated after the parts before it or that many days back."""
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     part = folder / f"part-{number:04d}.parquet"
     pq.write_table(as_table(name, rows), part)
-    os.utime(part, (1_700_000_000 + number,) * 2)
+    os.utime(part, (1_700_000_000 + number - days_back * 86400,) * 2)
 
 
 def rows_by_sql(job, data_dir: str) -> list[dict]:
