@@ -2,6 +2,8 @@
 
 import secrets
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ _STRICT = {
 _SEAL = secrets.token_hex(8)
 _TEXT_FIELDS = MapType(StringType(), StringType())
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # JSON types by the first character of a value; `field_types` starts every string with "s".
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -44,6 +47,34 @@ def parse_complete(text: Column | str, schema: DataType) -> Column:
     return _once(F.from_json(wrapped, outer, _STRICT), if_complete)
 
 
+def parse_object(text: Column | str, texts: list[str], values: list[str]) -> Column:
+    """`parse_complete` for an `object_schema`, in which a value that no variant can hold nulls only itself.
+
+    Such a value, an object with a name twice for one, fails the quick parse. Only then is the text
+    parsed again, with a marker on each string to keep the types of the values apart.
+    """
+    quick = parse_complete(text, object_schema(texts, values))
+    if not values:
+        return quick
+    plain = parse_complete(text, object_schema([*texts, *values]))
+    marked = _once(_with_markers(text), lambda text: parse_complete(text, object_schema([f"s{v}" for v in values])))
+
+    def variant(value: Column) -> Column:
+        return F.when(value.startswith("s"), _unmarked(value).cast("variant")).otherwise(F.try_parse_json(value))
+
+    def typed(both: Column) -> Column:
+        members = [both["plain"][name].alias(name) for name in texts]
+        members += [variant(both["marked"][f"s{name}"]).alias(name) for name in values]
+        return F.when(both["plain"].isNotNull(), F.struct(*members))
+
+    return F.coalesce(quick, _once(F.struct(plain.alias("plain"), marked.alias("marked")), typed))
+
+
+def with_number_as_text(text: Column, name: str) -> Column:
+    """The JSON text with quotes around each number that is the value of `name`, so that it is read as written."""
+    return F.regexp_replace(text, rf'("\Q{name}\E"\s*+:\s*+)({_NUMBER_LITERAL})', '$1"$2"')
+
+
 def parse_fields(text: Column | str) -> Column:
     """All members of one complete object as a map of texts, which may hold a name twice; null for anything else."""
     return parse_complete(text, _TEXT_FIELDS)
@@ -61,18 +92,35 @@ def field_types(text: Column | str) -> Column:
     Of a name given twice the last counts. Every string gets a marker before parsing, which keeps
     `"12"` apart from `12` without limiting what nested values may hold.
     """
-    members = F.map_entries(_once(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), parse_fields))
+    members = F.map_entries(_once(_with_markers(text), parse_fields))
 
     def describe(member: Column) -> Column:
         kind = F.coalesce(lookup(F.left(member["value"], F.lit(1)), _TYPE_BY_INITIAL), F.lit("number"))
         return F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field_name"),
+            _unmarked(member["key"]).alias("field_name"),
             F.when(member["value"].isNull(), "null").otherwise(kind).alias("json_type"),
         )
 
     return F.transform(_once(members, _last_of_each_key), describe)
 
 
+def string_fields(text: Column | str) -> Column:
+    """The `(name, text)` of each member of one complete object that is a string; of a name given twice, the last."""
+    members = _once(F.map_entries(_once(_with_markers(text), parse_fields)), _last_of_each_key)
+    return F.transform(
+        F.filter(members, lambda member: member["value"].startswith("s")),
+        lambda member: F.struct(_unmarked(member["key"]).alias("name"), _unmarked(member["value"]).alias("text")),
+    )
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(2))
+
+
+def _with_markers(text: Column | str) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`. As the argument of a lambda, the value is computed once however often it is read."""
     return F.transform(F.array(value), use)[0]
@@ -84,9 +132,9 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.array_size(F.array_distinct(keys)) == count, members).otherwise(last)
 
 
-def may_hold(text: Column, word: str) -> Column:
-    """False only if no string in the JSON text can be the word, which is far cheaper to tell than to parse."""
-    return text.contains(word) | text.contains("\\")
+def may_hold(text: Column, *words: str) -> Column:
+    """False only if no string in the JSON text can hold any of the words. That is far cheaper than to parse."""
+    return reduce(or_, map(text.contains, [*words, "\\"]))
 
 
 def json_number(value: Column) -> Column:
@@ -95,6 +143,11 @@ def json_number(value: Column) -> Column:
     return F.when(~kind.isin("STRING", "BOOLEAN"), present(value.try_cast("double")))
 
 
+def json_string(value: Column) -> Column:
+    """A variant as text if it is a JSON string; null for all else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def json_object(fields: Mapping[str, Column]) -> Column:
     """The text of an object with these fields, without the null ones and with times in UTC."""
     members = F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -3,32 +3,43 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-# Decoded files can be far larger than their bodies, so only this many are in memory at a time.
-_FILES_AT_A_TIME = 64
+# Decoded files can be far larger than their bodies, so they are handed on once they add up to this much.
+_BYTES_AT_A_TIME = 4 * 2**20
 
 
 def decode_bodies(
-    deliveries: DataFrame, decode: Callable[[bytes], object], name: str, ddl_type: str, keep_body: bool = False
+    deliveries: DataFrame,
+    decode: Callable[..., object],
+    name: str,
+    ddl_type: str,
+    keep_body: bool = False,
+    **arguments: Column,
 ) -> DataFrame:
-    """Add the column `name`, which holds `decode` of the bytes of each `body`."""
+    """Add the column `name`, which holds `decode` of the bytes of each `body` and the row's `arguments`, in order."""
     kept = [field for field in deliveries.schema if field.name != "body"]
-    as_bytes = deliveries.select(*(field.name for field in kept), F.col("body").cast("binary"))
+    inputs = {"body": F.col("body").cast("binary"), **{f"_{key}": value for key, value in arguments.items()}}
+    as_bytes = deliveries.select(*(field.name for field in kept), *(value.alias(key) for key, value in inputs.items()))
     if keep_body:
         kept.append(as_bytes.schema["body"])
-    kept_names = [field.name for field in kept]
+    kept_names, input_names = [field.name for field in kept], list(inputs)
     decoded = StructField(name, DataType.fromDDL(ddl_type))
     arrow_type = to_arrow_type(decoded.dataType)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_AT_A_TIME):
-                files = batch.slice(start, _FILES_AT_A_TIME)
-                values = pa.array([decode(body or b"") for body in files["body"].to_pylist()], arrow_type)
-                yield files.select(kept_names).append_column(name, values)
+            values, size = [], 0
+            for end, row in enumerate(zip(*batch.select(input_names).columns), 1):
+                body, *others = (value.as_py() for value in row)
+                values.append(pa.array([decode(body or b"", *others)], arrow_type))
+                size += values[-1].get_total_buffer_size()
+                if size >= _BYTES_AT_A_TIME or end == batch.num_rows:
+                    files = batch[end - len(values) : end].select(kept_names)
+                    yield files.append_column(name, pa.concat_arrays(values))
+                    values, size = [], 0
 
     return as_bytes.mapInArrow(decode_all, StructType([*kept, decoded]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellgauge.feeds import CSV, FEEDS, RECORD_FIELDS, Feed
-from cellgauge.functions.jsontext import json_number, json_object, object_schema, parse_complete
+from cellgauge.functions.jsontext import json_number, json_object, json_string, parse_object
 from cellgauge.functions.values import counter_value, lookup, whole_counter_value
 from cellgauge.operators.frames import spread, with_parsed
 from cellgauge.sources.cells import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -49,18 +49,22 @@ def published_records(messages: DataFrame, feed: Feed, *carried: str) -> DataFra
     return decoded.toDF("topic", *(name for name, _, _ in columns), *carried)
 
 
-def decode_fields(messages: DataFrame, texts: Mapping[str, str], numbers: Mapping[str, str] | None = None) -> DataFrame:
+def decode_fields(
+    messages: DataFrame, texts: Mapping[str, str], numbers: Mapping[str, str] | None = None, strict: bool = False
+) -> DataFrame:
     """Add `decode_error` and, for each `column: field` given, that field of `msg_value`.
 
     Anyone may have sent the messages. Unless a value is one complete JSON object, it is an error and
-    all its columns are null. A field in `numbers` is null unless it holds a JSON number.
+    all its columns are null. A field in `numbers` is null unless it holds a JSON number. One in
+    `texts` that holds no string is given as JSON text, or if `strict` is null.
     """
     numbers = numbers or {}
     content = F.col("_content")
-    parsed = parse_complete("msg_value", object_schema(list(texts.values()), list(numbers.values())))
+    typed = [*texts.values(), *numbers.values()] if strict else list(numbers.values())
+    parsed = parse_object("msg_value", [] if strict else list(texts.values()), typed)
     columns = {
         "decode_error": content.isNull(),
-        **{column: content[field] for column, field in texts.items()},
+        **{column: json_string(content[field]) if strict else content[field] for column, field in texts.items()},
         **{column: json_number(content[field]) for column, field in numbers.items()},
     }
     return with_parsed(messages, _content=parsed).withColumns(columns).drop("_content")
