@@ -14,11 +14,12 @@ from cellgauge.catalog import Job, jobs
 from cellgauge.feeds import FEEDS
 from cellgauge.session import build_session
 from cellgauge.sinks.snapshots import obsolete_folders
-from cellgauge.sources.landing import Landing, LandingFolder
+from cellgauge.sources.landing import Landing
 from cellgauge.sources.topics import KafkaTopics
 from cellgauge.streaming.intakes import INTAKES_BY_FOLDER, Intake
 from cellgauge.streaming.loader import load_tables
 from cellgauge.streaming.publisher import Outputs, publish
+from cellgauge.streaming.restore import restore_indices
 from cellgauge.streaming.router import start_router
 
 logger = logging.getLogger(__name__)
@@ -39,6 +40,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             args.arguments = job_arguments(jobs()[args.job], args.set)
         except ValueError as error:
             parser.error(str(error))
+    if args.command == "publish" and args.archive and not args.landing:
+        parser.error("--archive needs --landing")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellgauge").setLevel(logging.INFO)
     if spark:
@@ -95,8 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_deliveries(feeds, INTAKES_BY_FOLDER)
     _add_stream(feeds, "the folder for topics, backups, processed listings and quarantine")
     _add_kafka(feeds)
-    feeds.add_argument("--backup", help="keep the backups here instead")
-    feeds.add_argument("--processed", help="keep the listings of processed files here instead")
+    feeds.add_argument("--backup", help="keep the table of backups in this folder instead")
+    feeds.add_argument("--processed", help="keep the listing of processed files in this folder instead")
+    feeds.add_argument("--archive", help="move the processed files from --landing to this folder")
 
     route = add_command("route", _route, "store new messages in the index of their topic")
     _add_stream(route, "the output folder of the publishers, which gets the indices too")
@@ -106,6 +110,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_deliveries(load, [feed.folder for feed in FEEDS])
     _add_stream(load, "the folder for the row tables")
 
+    restore = add_command("restore", _restore, "rebuild the indices from the backups alone")
+    restore.add_argument("--backup", required=True, help="the folder that holds the table of backups")
+    restore.add_argument("--output", required=True, help="a folder of its own for the restored topics and indices")
+
     obsolete = add_command("obsolete", _list_obsolete, "list the folders that only earlier versions of a table use")
     obsolete.add_argument("table", help="the folder with the table's numbered versions")
     return parser
@@ -125,10 +133,8 @@ def _add_folders(parser: argparse.ArgumentParser, folders: Collection[str]) -> N
 
 def _add_deliveries(parser: argparse.ArgumentParser, folders: Collection[str]) -> None:
     _add_folders(parser, folders)
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help=_DATA_HELP)
-    source.add_argument("--landing", help=_LANDING_HELP)
-    parser.add_argument("--archive", help="where Spark moves the plain files once their batch is recorded")
+    parser.add_argument("--data", help="the folder with the tables of deliveries; by default the output folder")
+    parser.add_argument("--landing", help=f"{_LANDING_HELP}, to collect into those tables first")
     parser.add_argument("--files-per-batch", type=int, help="the most plain files or table parts in one batch")
 
 
@@ -140,6 +146,7 @@ def _add_stream(parser: argparse.ArgumentParser, output: str) -> None:
 
 def _add_kafka(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics on this Kafka cluster, not in folders")
+    parser.add_argument("--kafka-partitions", type=int, help="spread the files of a topic over this many partitions")
     _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka connector")
 
 
@@ -168,26 +175,26 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in args.folders:
-        table = INTAKES_BY_FOLDER[folder].landing_in(args.data)
-        count = LandingFolder(f"{args.landing}/{folder}").collect_into(spark, table)
+        count = INTAKES_BY_FOLDER[folder].plain_landing(args.landing, args.data).collect(spark)
         logger.info("%s: collected %d files", folder, count)
 
 
-def _landings(args: argparse.Namespace) -> dict[Intake, Landing]:
-    intakes = [INTAKES_BY_FOLDER[folder] for folder in args.folders]
-    if args.data:
-        return {intake: intake.landing_in(args.data) for intake in intakes}
-    return {intake: LandingFolder(f"{args.landing}/{intake.folder}", args.archive) for intake in intakes}
+def _landings(args: argparse.Namespace, archive: str | None = None) -> dict[Intake, Landing]:
+    intakes, data = [INTAKES_BY_FOLDER[folder] for folder in args.folders], args.data or args.output
+    if args.landing:
+        return {intake: intake.plain_landing(args.landing, data, archive) for intake in intakes}
+    return {intake: intake.landing_in(data) for intake in intakes}
 
 
 def _outputs(args: argparse.Namespace) -> Outputs:
-    return Outputs.under(args.output, KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else None)
+    kafka = KafkaTopics(args.kafka, dict(args.kafka_option), args.kafka_partitions) if args.kafka else None
+    return Outputs.under(args.output, kafka)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     elsewhere = {"backup_dir": args.backup, "processed_dir": args.processed}
     outputs = replace(_outputs(args), **{name: path for name, path in elsewhere.items() if path})
-    publish(spark, _landings(args), outputs, args.checkpoint, args.files_per_batch, args.interval)
+    publish(spark, _landings(args, args.archive), outputs, args.checkpoint, args.files_per_batch, args.interval)
 
 
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -200,6 +207,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_tables(spark, landings, args.output, args.checkpoint, args.files_per_batch, args.interval)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    restore_indices(spark, args.backup, args.output)
+
+
 def _list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in obsolete_folders(spark, args.table):
         print(folder)

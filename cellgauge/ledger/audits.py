@@ -11,7 +11,7 @@ from cellgauge.functions.filenames import STAGED_ARCHIVE
 from cellgauge.operators.frames import union_all
 from cellgauge.operators.windows import Fold, with_group_totals
 from cellgauge.sources.staged import STAGED_TABLE, expected_staged
-from cellgauge.sources.tables import read_table
+from cellgauge.sources.tables import read_table, read_table_if_any
 from cellgauge.workspace import cut_lineage
 
 # What a delivery must share with an earlier one to be of each kind; the first that applies counts.
@@ -72,17 +72,18 @@ def classify_deliveries(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def _all_deliveries(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, data_dir, feed.table) for feed in FEEDS}
+    return {feed: read_table_if_any(spark, data_dir, feed.table) for feed in FEEDS}
 
 
 @job
-def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_files(spark: SparkSession, data_dir: str, processed_dir: str | None = None) -> DataFrame:
     """List the landed files that never reached the processed folder.
 
     These are the holes in the indices. One row for each folder and name, with how often and when it
-    was delivered.
+    was delivered. `processed_dir` is the publishers' output folder, if that is not the folder of tables.
     """
-    staged, done = read_table(spark, data_dir, STAGED_TABLE), read_table(spark, data_dir, "done_files")
+    staged = read_table_if_any(spark, data_dir, STAGED_TABLE)
+    done = read_table(spark, processed_dir or data_dir, "done_files")
     return unprocessed_files(_all_deliveries(spark, data_dir), staged, done)
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.feeds import HARDWARE, NETWORK, Feed
+from cellgauge.feeds import HARDWARE, NETWORK
 from cellgauge.functions.filenames import XML_BACKUP
 from cellgauge.functions.times import iso_time, utc_day
 from cellgauge.functions.values import counter_value
 from cellgauge.ledger.reports import warn_about_files
-from cellgauge.operators.frames import union_all
-from cellgauge.operators.ranking import top_per_group
+from cellgauge.operators.frames import broadcast_if_small, union_all
+from cellgauge.operators.windows import Fold, with_group_totals
 from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.landing import is_rejected
 from cellgauge.sources.measurements import flatten_documents, judge_documents
@@ -20,21 +20,27 @@ from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
 _FEEDS = (NETWORK, HARDWARE)
 
 
-def backed_up_files(backups: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's XML backups as deliveries, one for each original name and content."""
+def backed_up_documents(backups: DataFrame) -> DataFrame:
+    """The backups of plain XML as deliveries, one for each folder, original name and content.
+
+    Repeats are told by their digests. Unless they are very many, no body is shuffled.
+    """
     copies = (
-        backups.where(F.col("folder") == feed.folder)
-        .select("folder", F.col("backup_id").alias("file_id"), XML_BACKUP.original().alias("file_name"), "body")
-        .where(F.col("file_name").endswith(feed.suffix))
-        .withColumn("digest", F.sha2("body", 256))
+        backups.where(F.col("folder").isin([feed.folder for feed in _FEEDS]))
+        .withColumns({"file_id": F.col("backup_id"), "file_name": XML_BACKUP.original()})
+        .where(F.col("file_name").endswith(NETWORK.suffix))
     )
-    first = top_per_group(copies, ["digest", "file_name"], ["file_id"], 1)
-    return first.select("folder", "file_id", "file_name", F.col("body").cast("string"))
+    digests = cut_lineage(copies.select("folder", "file_name", "file_id", F.sha2("body", 256).alias("digest")))
+    first = Fold(F.min, F.col("file_id"))
+    compared = with_group_totals(digests, ["folder", "file_name", "digest"], "file_id", first=first)
+    repeats = cut_lineage(compared.where(F.col("file_id") != F.col("first")).select("file_id"))
+    return copies.join(broadcast_if_small(repeats), "file_id", "left_anti")
 
 
 def replay_backups(backups: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables `records` and `unreadable` in `output_dir`, and return the records."""
-    judged = cut_lineage(union_all(judge_documents(backed_up_files(backups, feed), feed) for feed in _FEEDS))
+    files = backed_up_documents(backups)
+    judged = cut_lineage(union_all(judge_documents(files.where(F.col("folder") == f.folder), f) for f in _FEEDS))
     unreadable = judged.where(is_rejected()).select("folder", "file_id", "file_name", "verdict")
     records = union_all(
         flatten_documents(judged.where(F.col("folder") == feed.folder), feed, "folder", "file_id") for feed in _FEEDS

@@ -1,5 +1,6 @@
 """Where files land. Both kinds of landing give deliveries: `file_id`, `file_name`, `arrived_at`, `body`."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from cellgauge.feeds import Feed
 from cellgauge.operators.frames import spread
 from cellgauge.sinks.batches import BatchLog
+from cellgauge.sinks.snapshots import SnapshotTable
+from cellgauge.sources.plain_files import STAMP, STAMP_SCHEMA, PlainFolder
 from cellgauge.sources.tables import SCHEMAS, read_parquet, read_table, stream_parquet, table_path
+from cellgauge.workspace import cut_lineage
 
 # The verdicts on a delivery that are no fault; every other verdict names the reason for a rejection.
 ACCEPTED = "accepted"
 IGNORED = "ignored"
-# A long backlog is taken in batches of this many stored bytes for each core, so a crash repeats little.
-BATCH_BYTES_PER_CORE = 256 * 2**20
+# How often a stream that keeps running looks for plain files.
+LOOK_EVERY_SECONDS = 10
 
 
 def is_rejected() -> Column:
@@ -50,63 +54,97 @@ class LandingTable:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The deliveries as a stream; `files_per_batch` counts the table's part files."""
-        return self._deliveries(stream_parquet(spark, self.path, self.schema, **_batch_limit(spark, files_per_batch)))
+        return self._deliveries(stream_parquet(spark, self.path, self.schema, files_per_batch))
+
+    def collect(self, spark: SparkSession, files_per_batch: int | None = None) -> int:
+        """Nothing to do: the table has a collector of its own."""
+        return 0
+
+    def archive(self, processed: BatchLog) -> None:
+        """Nothing to do: the processed listing is all the archive that a row has."""
+
+    def still_there(self, deliveries: DataFrame) -> DataFrame:
+        """All of them, because a row never leaves."""
+        return deliveries
 
     def _deliveries(self, rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("feed") == self.feed) if self.feed else rows
-        return rows.select("file_id", "file_name", "arrived_at", "body")
+        return rows.where(F.col("feed") == self.feed).drop("feed") if self.feed else rows
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder into which senders drop the files themselves. A file arrives at its modification time.
+    """A folder into which senders drop plain files. Those with `suffix` are collected, byte for byte, into `table`.
 
-    With `archive_dir`, the stream moves each file there after its batch is recorded. Spark sees no file
-    of zero bytes or with a leading `_` or `.`, and its stream reads each path once. Where senders
-    use a name again, `collect_into` a table and stream that.
+    A file is a new delivery unless it has lain there, with the same time and size, since the last
+    collection. With `archive_dir`, processed files are moved there, and the few that stay are also
+    compared by content. One process at a time may work on a folder.
     """
 
     path: str
+    table: LandingTable
+    suffix: str = ""
     archive_dir: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The files that lie in the folder now, less any that are archived before they are read."""
-        return self._deliveries(spark.read.format("binaryFile").load(self.path, ignoreMissingFiles=True))
-
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files as a stream, oldest first."""
-        reader = spark.readStream.format("binaryFile").options(**_batch_limit(spark, files_per_batch))
-        if self.archive_dir:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive_dir)
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return self._deliveries(reader.schema(schema).load(self.path))
-
-    def collect_into(self, spark: SparkSession, table: LandingTable) -> int:
-        """Append the files that are new or were replaced since the last call; return their number."""
-        collected, files = BatchLog(spark, table.path, table.schema), self.read(spark)
-        collected.root.create()
-        new = files.join(collected.read(), "file_id", "left_anti")
-        count, earliest = new.agg(F.count("*"), F.unix_micros(F.min("arrived_at"))).first()
-        if count:
-            # The source tests this filter on its listing, so the files that came before stay unopened.
-            recent = files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
-            collected.append_missing(recent.withColumn("feed", F.lit(table.feed)), ["file_id"], compact=True)
+        """The collected deliveries as a stream. Collected with the same `files_per_batch`, a part is a batch."""
+        return self.table.stream(spark, 1 if files_per_batch else None)
+
+    def collect(self, spark: SparkSession, files_per_batch: int | None = None) -> int:
+        """Append the new deliveries to the table, in parts of at most `files_per_batch`; return their number."""
+        folder, collection = PlainFolder(spark, self.path), _Collection(spark, self)
+        listing, known = cut_lineage(folder.listing(spark, self.suffix)), collection.present.read()
+        unsure = listing if self.archive_dir else listing.join(known, STAMP, "left_anti")
+        if unsure.isEmpty():
+            return 0
+        files = folder.with_bodies(unsure).withColumn("content_md5", F.md5("body"))
+        new = cut_lineage(files.join(known, [*STAMP, "content_md5"], "left_anti") if self.archive_dir else files)
+        if count := new.count():
+            collection.add(new, known.join(listing, STAMP, "left_semi"), files_per_batch)
         return count
 
-    @staticmethod
-    def _deliveries(files: DataFrame) -> DataFrame:
-        return files.select(
-            F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("arrived_at"),
-            F.col("content").alias("body"),
-        )
+    def archive(self, processed: BatchLog) -> None:
+        """Move the files that the listing `processed` names to `archive_dir`, each under its `stored_name`."""
+        if not self.archive_dir:
+            return
+        spark = processed.spark
+        present = _Collection(spark, self).present
+        done = cut_lineage(present.read().join(processed.read().select("file_id", "stored_name"), "file_id").distinct())
+        if not done.isEmpty():
+            PlainFolder(spark, self.path).move(done, PlainFolder(spark, self.archive_dir))
+            present.replace(present.read().join(done, "file_id", "left_anti"))
+
+    def still_there(self, deliveries: DataFrame) -> DataFrame:
+        """Those of the deliveries that have been neither moved nor replaced."""
+        return deliveries.join(_Collection(deliveries.sparkSession, self).present.read(), "file_id", "left_semi")
 
 
 Landing = LandingTable | LandingFolder
 
 
-def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+class _Collection:
+    """The batches that a folder adds to its table, and the list of collected files that are still `present`."""
+
+    def __init__(self, spark: SparkSession, folder: LandingFolder):
+        table, self.feed = folder.table, folder.table.feed
+        self.name = hashlib.sha256(PlainFolder(spark, folder.path).uri.encode()).hexdigest()[:16]
+        self.batches = BatchLog(spark, table.path, table.schema.replace("body string", "body binary"))
+        schema = f"file_id bigint, {STAMP_SCHEMA}, content_md5 string"
+        self.present = SnapshotTable(spark, f"{table.path}/_present/{self.name}", schema)
+        self.batches.root.create()
+        # The list is written last, so a batch with the next label is that of an interrupted collection.
+        if self._next_label() in self.batches:
+            self._note_batch(self.present.read())
+
+    def add(self, files: DataFrame, still_present: DataFrame, files_per_part: int | None) -> None:
+        label = self._next_label()
+        columns = {"file_id": F.xxhash64(F.lit(label), "file_name"), "feed": F.lit(self.feed), "is_raw": F.lit(True)}
+        self.batches.append(files.withColumns(columns), label, files_per_part)
+        self._note_batch(still_present)
+
+    def _next_label(self) -> str:
+        return f"{self.present.version():010d}-{self.name}"
+
+    def _note_batch(self, earlier: DataFrame) -> None:
+        described = {"size_bytes": F.length("body"), "content_md5": F.md5("body")}
+        added = self.batches.read_batch(self._next_label()).withColumns(described).select(*self.present.schema.names)
+        self.present.replace(earlier.join(added, "file_name", "left_anti").unionByName(added))

@@ -1,109 +1,81 @@
-"""Windowed totals of the topics.
-
-Reports can be days late and none may be lost, so by default there is no watermark. The state has
-one small row for each sender and window. A `late_limit` such as `"7 days"` bounds it, at the price
-of the messages that are later still.
-"""
+"""Windowed totals of the topics. Reports can be days late, and each still counts for the time it reports on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.feeds import CSV, HARDWARE
 from cellgauge.functions.jsontext import may_hold
-from cellgauge.functions.times import iso_time
+from cellgauge.functions.times import hour_start, iso_time
 from cellgauge.functions.values import or_zero
 from cellgauge.operators.frames import with_parsed
-from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.cells import cleaned
 from cellgauge.sources.counters import CPU_LOAD
 from cellgauge.sources.export_columns import HEADERS
 from cellgauge.sources.messages import decode_counter_fields, decode_fields, on_topics
-from cellgauge.streaming.live import LiveView
-from cellgauge.streaming.queries import start_upserts
+from cellgauge.streaming.live import MergingView
 
 
-def _with_event_time(decoded: DataFrame, text: str, late_limit: str | None) -> DataFrame:
-    timed = with_parsed(decoded, event_time=iso_time(text)).where(F.col("event_time").isNotNull())
-    return timed.withWatermark("event_time", late_limit) if late_limit else timed
+def _with_event_time(decoded: DataFrame, text: str) -> DataFrame:
+    return with_parsed(decoded, event_time=iso_time(text)).where(F.col("event_time").isNotNull())
 
 
-class HourlyTraffic(LiveView):
+class HourlyTraffic(MergingView):
     """Traffic and peak congestion for each base station and hour, from the cell topic."""
 
     SCHEMA = (
         "hour_start timestamp, enodeb_name string, messages bigint, dl_gb double, ul_gb double, peak_congestion double"
     )
 
-    def __init__(self, spark: SparkSession, path: str, late_limit: str | None = None):
-        super().__init__(spark, path)
-        self.late_limit = late_limit
-        self.table = SnapshotTable(spark, f"{path}/hours", self.SCHEMA, "hour_start")
-
-    def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         decoded = decode_fields(
             rows.where(on_topics(CSV)),
             {name: HEADERS[name] for name in ("report_time", "enodeb_name")},
             {name: HEADERS[name] for name in ("dl_gb", "ul_gb", "congested_rate")},
         )
-        hours = (
-            _with_event_time(decoded, "report_time", self.late_limit)
-            .groupBy(F.window("event_time", "1 hour"), cleaned("enodeb_name").alias("enodeb_name"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.sum(or_zero("dl_gb")).alias("dl_gb"),
-                F.sum(or_zero("ul_gb")).alias("ul_gb"),
-                F.max(or_zero("congested_rate")).alias("peak_congestion"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
+        return _with_event_time(decoded, "report_time").withColumns(
+            {
+                "hour_start": hour_start("event_time"),
+                "enodeb_name": cleaned("enodeb_name"),
+                "messages": F.lit(1),
+                "dl_gb": or_zero("dl_gb"),
+                "ul_gb": or_zero("ul_gb"),
+                "peak_congestion": or_zero("congested_rate"),
+            }
         )
-        return start_upserts(hours, ["hour_start", "enodeb_name"], self.table, checkpoint_dir, interval)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def combine(self, parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("messages", "dl_gb", "ul_gb")]
+        return parts.groupBy("hour_start", "enodeb_name").agg(*sums, F.max("peak_congestion").alias("peak_congestion"))
 
 
-class SlidingCpu(LiveView):
+class SlidingCpu(MergingView):
     """Mean and peak CPU load for each element over a sliding window, from the hardware topic."""
 
     SCHEMA = (
-        "local_dn string, window_start timestamp, window_end timestamp, samples bigint, mean_cpu double, max_cpu double"
+        "local_dn string, window_start timestamp, window_end timestamp, samples bigint, sum_cpu double, max_cpu double"
     )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        late_limit: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, path)
-        self.length, self.slide, self.late_limit = length, slide, late_limit
-        self.table = SnapshotTable(spark, f"{path}/windows", self.SCHEMA, "window_start")
+        self.length, self.slide = length, slide
 
-    def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-        messages = rows.where(on_topics(HARDWARE) & may_hold(F.col("msg_value"), CPU_LOAD))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        messages, load = rows.where(on_topics(HARDWARE) & may_hold(F.col("msg_value"), CPU_LOAD)), F.col("kpi_value")
         loads = decode_counter_fields(messages, "local_dn", "begin_time", "kpi_name", "kpi_value").where(
-            (F.col("kpi_name") == CPU_LOAD) & F.col("local_dn").isNotNull() & F.col("kpi_value").isNotNull()
-        )
-        windows = (
-            _with_event_time(loads, "begin_time", self.late_limit)
-            .groupBy("local_dn", F.window("event_time", self.length, self.slide))
-            .agg(
-                F.count("*").alias("samples"),
-                F.avg("kpi_value").alias("mean_cpu"),
-                F.max("kpi_value").alias("max_cpu"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
+            (F.col("kpi_name") == CPU_LOAD) & F.col("local_dn").isNotNull() & load.isNotNull()
         )
-        return start_upserts(windows, ["local_dn", "window_start"], self.table, checkpoint_dir, interval)
+        windowed = _with_event_time(loads, "begin_time").select("*", F.window("event_time", self.length, self.slide))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        return windowed.withColumns(bounds | {"samples": F.lit(1), "sum_cpu": load, "max_cpu": load})
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("samples", "sum_cpu")]
+        return parts.groupBy("local_dn", "window_start", "window_end").agg(*sums, F.max("max_cpu").alias("max_cpu"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        mean = (F.col("sum_cpu") / F.col("samples")).alias("mean_cpu")
+        return super().read().select("local_dn", "window_start", "window_end", "samples", mean, "max_cpu")
 
 
 @job

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.feeds import CSV, FEEDS, FEEDS_BY_NAME, RECORD_FIELDS
-from cellgauge.operators.frames import with_parsed
-from cellgauge.sources.export_columns import HEADERS
+from cellgauge.feeds import FEEDS, FEEDS_BY_NAME
 from cellgauge.sources.landing import Landing
 from cellgauge.streaming.intakes import RAW_INTAKES, Intake
 from cellgauge.streaming.publisher import Outputs, publish
@@ -36,13 +34,9 @@ def control_totals(documents: DataFrame) -> DataFrame:
 
     A counter's value is its `kpiValue`, and that of an export row its total traffic.
     """
-    counter, traffic = RECORD_FIELDS["kpi_value"], HEADERS["total_gb"]
-    content = F.from_json("document", f"`{counter}` double, `{traffic}` double")
-    value = F.when(F.col("index_name") == CSV.index, F.col("content")[traffic]).otherwise(F.col("content")[counter])
-    return (
-        with_parsed(documents, content=content)
-        .groupBy("index_name", "event_day")
-        .agg(F.count("*").alias("documents"), F.count(value).alias("valued"), F.sum(value).alias("value_sum"))
+    value = F.col("control_value")
+    return documents.groupBy("index_name", "event_day").agg(
+        F.count("*").alias("documents"), F.count(value).alias("valued"), F.sum(value).alias("value_sum")
     )
 
 

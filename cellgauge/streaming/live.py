@@ -1,12 +1,17 @@
 """The common shape of the views that a stream keeps up to date."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellgauge.operators.frames import no_rows
+from cellgauge.sinks.snapshots import MergingLog
 from cellgauge.sources.tables import stream_table
-from cellgauge.workspace import new_workspace
+from cellgauge.streaming.queries import Batch, start_batches
+from cellgauge.workspace import cut_lineage, new_workspace
 
 
 class LiveView(ABC):
@@ -34,3 +39,44 @@ class LiveView(ABC):
         """The result of streaming what is new in one table into the view at `path`, or all into a new view."""
         view = cls(spark, path or new_workspace(spark, cls.__name__), **settings)
         return view.catch_up(stream_table(spark, data_dir, name))
+
+
+def out_of_order(state: DataFrame, rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """The rows of `state` for whose keys a batch brings an earlier `arrival` than the saved one.
+
+    Usually there are none. The optimizer is then told so, and drops every join with the history.
+    """
+    earliest = rows.groupBy(*keys).agg(F.min(arrival).alias("earliest"))
+    found = cut_lineage(state.join(earliest, list(keys)).where(F.col("earliest") < F.col(arrival)).drop("earliest"))
+    return no_rows(state.sparkSession, found.schema) if found.isEmpty() else found
+
+
+class MergingView(LiveView):
+    """A view that stores each batch's own partial result in the form of `SCHEMA`, and combines them on read.
+
+    A batch costs what it holds, and the stream keeps no state, so no watermark is needed and no row
+    is too late.
+    """
+
+    SCHEMA: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.parts = MergingLog(spark, f"{path}/parts", self.SCHEMA, self.combine)
+
+    @abstractmethod
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """What each row of the stream contributes, in the form of `SCHEMA`."""
+
+    @abstractmethod
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """Merge contributions, or results of earlier merges."""
+
+    def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+        def add(batch: Batch) -> None:
+            self.parts.append(self.prepare(batch.rows), batch.label)
+
+        return start_batches(rows, add, checkpoint_dir, interval)
+
+    def read(self) -> DataFrame:
+        return self.combine(self.parts.read())

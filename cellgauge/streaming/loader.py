@@ -1,11 +1,9 @@
 """Loading landed files into the three row tables that the reports and models read."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.feeds import CSV, FEEDS, GZIP, HARDWARE, NETWORK, Feed
@@ -14,46 +12,69 @@ from cellgauge.ledger.reports import QUARANTINE_SCHEMA, tally_verdicts
 from cellgauge.operators.frames import spread, union_all
 from cellgauge.operators.windows import Fold, with_preceding
 from cellgauge.sinks.batches import BatchLog
+from cellgauge.sinks.folders import Location
 from cellgauge.sources.counters import read_all_counters
 from cellgauge.sources.exports import read_exports
-from cellgauge.sources.landing import ACCEPTED, Landing, is_rejected
+from cellgauge.sources.landing import ACCEPTED, LOOK_EVERY_SECONDS, Landing, is_rejected
 from cellgauge.sources.measurements import flatten_documents
 from cellgauge.sources.tables import SCHEMAS, read_table, table_path
 from cellgauge.streaming.intakes import RAW_INTAKES
-from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cached, new_workspace, side_by_side
+from cellgauge.streaming.queries import Batch, run_streams, start_batches
+from cellgauge.workspace import cached, new_workspace
 
 ROW_TABLES = {NETWORK: "radio_counters", GZIP: "radio_counters", HARDWARE: "hardware_counters", CSV: "cell_kpis"}
-# Each batch of each feed numbers its rows within a range of its own. That lasts for 23 million batches.
-ROWS_PER_BATCH = 10**11
 
 
-def start_loader(
-    deliveries: DataFrame, feed: Feed, output_dir: str, checkpoint_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the rows of a feed's accepted files exactly once to its table in `output_dir`.
+class Loader:
+    """A running stream that appends the rows of a feed's accepted files exactly once to its table in `output_dir`.
 
     Counter values stay as they were written, so that reports can tell "no value" from 0. A file that is
     sent again gives new rows, which reports take as corrections. Rejected files go to the quarantine.
     """
-    spark, name = deliveries.sparkSession, ROW_TABLES[feed]
-    table = BatchLog(spark, table_path(output_dir, name), SCHEMAS[name])
-    quarantine = BatchLog(spark, f"{output_dir}/quarantine/{feed.folder}", QUARANTINE_SCHEMA)
-    table.root.create()
 
-    def load(batch: Batch) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        landing: Landing,
+        output_dir: str,
+        checkpoint_dir: str,
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+    ):
+        self.spark, self.feed, self.landing, self.keeps_running = spark, feed, landing, interval is not None
+        self.table = BatchLog(spark, table_path(output_dir, ROW_TABLES[feed]), SCHEMAS[ROW_TABLES[feed]])
+        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine/{feed.folder}", QUARANTINE_SCHEMA)
+        self.row_counts = Location(spark, f"{checkpoint_dir}/row_counts")
+        self.table.root.create()
+        landing.collect(spark, files_per_batch)
+        self.query = start_batches(landing.stream(spark, files_per_batch), self._load, checkpoint_dir, interval)
+
+    def wait(self) -> None:
+        """Look for new files until the stream ends."""
+        while not self.query.awaitTermination(LOOK_EVERY_SECONDS):
+            if self.keeps_running:
+                self.landing.collect(self.spark)
+
+    def _load(self, batch: Batch) -> None:
+        feed = self.feed
         judged = RAW_INTAKES[feed].judge(spread(batch.rows, "file_id")).withColumn("folder", F.lit(feed.folder))
         with cached(judged) as files:
             tally = tally_verdicts(files, f"{feed.folder} batch {batch.number}")
-            if tally.records > ROWS_PER_BATCH:
-                raise ValueError(f"A batch has {tally.records} rows; limit the files per batch.")
+            rows_before = self._count_rows(batch.number, tally.records)
             if tally.rejected:
-                quarantine.append(files.where(is_rejected()), batch.label)
+                self.quarantine.append(files.where(is_rejected()), batch.label)
             if tally.records:
-                used_numbers = (batch.number * len(FEEDS) + FEEDS.index(feed)) * ROWS_PER_BATCH
-                table.append(_numbered_rows(files.where(F.col("verdict") == ACCEPTED), feed, used_numbers), batch.label)
+                accepted = files.where(F.col("verdict") == ACCEPTED)
+                self.table.append(_numbered_rows(accepted, feed, rows_before), batch.label)
 
-    return start_batches(deliveries, load, checkpoint_dir, interval)
+    def _count_rows(self, number: int, rows: int) -> int:
+        """Note the running total after a batch with that many rows, and return the total before it."""
+        before = int((self.row_counts / f"{number - 1}/total").read_text()) if number else 0
+        if not (self.row_counts / str(number)).exists():
+            with self.row_counts.publishing(str(number)) as draft:
+                (draft / "total").write_text(str(before + rows))
+        return before
 
 
 def load_tables(
@@ -66,14 +87,14 @@ def load_tables(
 ) -> None:
     """Run the loaders of these feeds side by side, each with its own progress, until all end."""
 
-    def run(feed: Feed, landing: Landing) -> None:
-        deliveries = landing.stream(spark, files_per_batch)
-        start_loader(deliveries, feed, output_dir, f"{checkpoint_dir}/load_{feed.folder}", interval).awaitTermination()
+    def start(feed: Feed) -> Loader:
+        progress_dir = f"{checkpoint_dir}/load_{feed.folder}"
+        return Loader(spark, feed, landings[feed], output_dir, progress_dir, files_per_batch, interval)
 
-    side_by_side(spark, *(partial(run, feed, landing) for feed, landing in landings.items()))
+    run_streams(spark, start, landings, keep_running=interval is not None)
 
 
-def _numbered_rows(files: DataFrame, feed: Feed, used_numbers: int) -> DataFrame:
+def _numbered_rows(files: DataFrame, feed: Feed, rows_before: int) -> DataFrame:
     """The files' rows, numbered in order of arrival. Only the list of files is sorted for that."""
     listing = with_preceding(
         files.select("folder", "file_id", "arrived_at", "record_count"),
@@ -83,7 +104,8 @@ def _numbered_rows(files: DataFrame, feed: Feed, used_numbers: int) -> DataFrame
         ahead=Fold(F.sum, F.col("record_count")),
     )
     files = files.join(listing.select("file_id", "ahead"), "file_id")
-    number = used_numbers + F.coalesce("ahead", F.lit(0)) + F.col("record_no")
+    # The feeds take turns, so each counts its rows on its own and no number is given twice.
+    number = (rows_before + F.coalesce("ahead", F.lit(0)) + F.col("record_no")) * len(FEEDS) + FEEDS.index(feed)
     if feed is CSV:
         return read_exports(files, "arrived_at", "ahead").withColumn("row_id", number)
     return flatten_documents(files, feed, "arrived_at", "ahead").withColumns(

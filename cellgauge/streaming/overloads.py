@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.functions.times import hour_start
 from cellgauge.functions.values import number, present
 from cellgauge.operators.frames import union_all
 from cellgauge.operators.windows import Fold, with_group_totals
-from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.cells import with_report_hour
 from cellgauge.sources.counters import CPU_LOAD, station_of, usable_records
 from cellgauge.sources.tables import stream_table
-from cellgauge.streaming.live import LiveView
-from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cached, new_workspace
+from cellgauge.streaming.live import MergingView
+from cellgauge.workspace import new_workspace
 
 _STATION_HOUR = ["enodeb_name", "hour_start"]
 _POOR_ROW = "row_id bigint, enodeb_name string, cell_name string, hour_start timestamp, call_setup_sr double"
@@ -39,38 +36,30 @@ def symptoms(cells: DataFrame, hardware: DataFrame, poor_below: float, overload_
     return union_all([poor, overloads]).where(F.col("enodeb_name").isNotNull())
 
 
-class OverloadMatches(LiveView):
+class OverloadMatches(MergingView):
     """The poor rows among `symptoms` whose station was overloaded in the same hour.
 
     Either side may come first, however late. A stream-stream join would pair each poor row with each
     overload; here the overloads of a station's hour are totalled, and the total goes to its poor rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.seen = SnapshotTable(spark, f"{path}/symptoms", f"{_POOR_ROW}, record_id bigint, cpu double", "hour_start")
-        self.matches = SnapshotTable(
-            spark, f"{path}/matches", f"{_POOR_ROW}, overloads bigint, peak_cpu double", "hour_start"
-        )
+    SCHEMA = f"{_POOR_ROW}, record_id bigint, cpu double"
 
-    def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-        return start_batches(rows, self._match, checkpoint_dir, interval)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def read(self) -> DataFrame:
-        return self.matches.read()
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.distinct()
 
-    def _match(self, batch: Batch) -> None:
-        with cached(batch.rows) as arrivals:
-            days = self.seen.merge(arrivals, lambda rows: rows.distinct())
-        if days:
-            totalled = with_group_totals(
-                self.seen.read(days),
-                _STATION_HOUR,
-                "row_id",
-                overloads=Fold(F.sum, F.col("record_id").isNotNull().cast("bigint")),
-                peak_cpu=Fold(F.max, F.col("cpu")),
-            )
-            self.matches.replace(totalled.where(F.col("row_id").isNotNull() & (F.col("overloads") > 0)), days)
+    def read(self) -> DataFrame:
+        totalled = with_group_totals(
+            super().read(),
+            _STATION_HOUR,
+            "row_id",
+            overloads=Fold(F.sum, F.col("record_id").isNotNull().cast("bigint")),
+            peak_cpu=Fold(F.max, F.col("cpu")),
+        )
+        return totalled.where(F.col("row_id").isNotNull() & (F.col("overloads") > 0)).drop("record_id", "cpu")
 
 
 @job

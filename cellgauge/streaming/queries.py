@@ -1,15 +1,16 @@
 """Starting streaming queries, and naming their batches so that a replay does no harm."""
 
 import json
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellgauge.sinks.folders import Location
-from cellgauge.sinks.snapshots import SnapshotTable
-from cellgauge.workspace import cached
+from cellgauge.sources.tables import stream_table
+from cellgauge.workspace import side_by_side
 
 
 class Batch(NamedTuple):
@@ -59,14 +60,39 @@ def start_batches(
     return start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_labelled), checkpoint_dir, interval)
 
 
-def start_upserts(
-    aggregate: DataFrame, keys: Sequence[str], table: SnapshotTable, checkpoint_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start a query that keeps a table equal to a streaming aggregate, rewriting only the days that change."""
+def for_new_parts(
+    spark: SparkSession, data_dir: str, name: str, state_dir: str, handle: Callable[[Batch], object]
+) -> None:
+    """Hand over, in bounded batches, the part files of a table that no earlier call for `state_dir` has finished."""
+    start_batches(stream_table(spark, data_dir, name), handle, f"{state_dir}/checkpoints/{name}").awaitTermination()
+
+
+class Running(Protocol):
+    """A started query, with whatever has to go on beside it."""
+
+    query: StreamingQuery
+
+    def wait(self) -> object:
+        """Return when the query has ended."""
+
+
+def run_streams(spark: SparkSession, start_one: Callable[..., Running], inputs: Iterable, keep_running: bool) -> list:
+    """Start a stream for each input, and wait for all side by side. The first failure is raised.
+
+    Streams that only work off a backlog may finish it first. Those that `keep_running` are stopped, so
+    that the process ends and can be started again.
+    """
+    started = []
+
+    def start_and_note(item: object) -> None:
+        started.append(start_one(item))
 
-    def upsert(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            if days := table.days_of(changed):
-                table.replace(table.read(days).join(changed, list(keys), "left_anti").unionByName(changed), days)
+    def stop_all() -> None:
+        for running in started:
+            running.query.stop()
 
-    return start_batches(aggregate, upsert, checkpoint_dir, interval, output_mode="update")
+    try:
+        side_by_side(spark, *(partial(start_and_note, item) for item in inputs))
+        return side_by_side(spark, *(one.wait for one in started), on_failure=stop_all if keep_running else None)
+    finally:
+        stop_all()

@@ -1,22 +1,19 @@
 """The stretches in which each node or element keeps sending."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.catalog import job
 from cellgauge.feeds import HARDWARE, NETWORK
 from cellgauge.functions.times import MINUTE, period_start
 from cellgauge.operators.runs import number_runs
-from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.messages import decode_counter_fields, on_topics
-from cellgauge.streaming.live import LiveView
-from cellgauge.streaming.queries import start_upserts
+from cellgauge.streaming.live import MergingView
 
 _SENDER = ["topic", "sender"]
 
 
-class SenderSessions(LiveView):
+class SenderSessions(MergingView):
     """Sessions that end with a silence of more than `silence_seconds`.
 
     Spark's session windows need a watermark to emit changes, and bring all messages of a sender to
@@ -29,35 +26,28 @@ class SenderSessions(LiveView):
     def __init__(self, spark: SparkSession, path: str, silence_seconds: int = 30 * MINUTE):
         super().__init__(spark, path)
         self.silence_seconds = silence_seconds
-        self.slots = SnapshotTable(spark, f"{path}/slots", self.SCHEMA, "slot")
 
-    def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         messages = rows.where(on_topics(NETWORK, HARDWARE))
         sender = F.when(F.col("topic") == NETWORK.topic, F.col(NETWORK.sender)).otherwise(F.col(HARDWARE.sender))
-        slots = (
+        return (
             decode_counter_fields(messages, NETWORK.sender, HARDWARE.sender)
             .withColumns({"sender": sender, "slot": period_start("sent_at", self.silence_seconds)})
             .where(F.col("sender").isNotNull())
-            .groupBy(*_SENDER, "slot")
-            .agg(
-                F.min("sent_at").alias("first_sent"),
-                F.max("sent_at").alias("last_sent"),
-                F.count("*").alias("messages"),
-            )
+            .withColumns({"first_sent": F.col("sent_at"), "last_sent": F.col("sent_at"), "messages": F.lit(1)})
         )
-        return start_upserts(slots, [*_SENDER, "slot"], self.slots, checkpoint_dir, interval)
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_SENDER, "slot").agg(*_extent())
 
     def read(self) -> DataFrame:
-        return (
-            number_runs(self.slots.read(), _SENDER, "first_sent", "last_sent", max_gap_seconds=self.silence_seconds)
-            .groupBy(*_SENDER, "run_no")
-            .agg(
-                F.min("first_sent").alias("first_sent"),
-                F.max("last_sent").alias("last_sent"),
-                F.sum("messages").alias("messages"),
-            )
-            .drop("run_no")
-        )
+        slots = number_runs(super().read(), _SENDER, "first_sent", "last_sent", max_gap_seconds=self.silence_seconds)
+        return slots.groupBy(*_SENDER, "run_no").agg(*_extent()).drop("run_no")
+
+
+def _extent() -> list[Column]:
+    folds = {"first_sent": F.min, "last_sent": F.max, "messages": F.sum}
+    return [fold(name).alias(name) for name, fold in folds.items()]
 
 
 @job

@@ -7,6 +7,7 @@ import pytest
 
 from cellgauge.catalog import jobs
 from cellgauge.cli import job_arguments, main
+from cellgauge.ledger.backups import BackupStore
 from cellgauge.streaming.router import read_indices
 from tests.support.documents import measured, with_block
 from tests.support.rows import column_of
@@ -48,11 +49,15 @@ def test_from_plain_files_to_indices_and_reports(spark, tmp_path):
         (tmp_path / "landing/hardware_xml" / name).write_text(body)
 
     cellgauge("collect hardware_xml --landing ~/landing --data ~/tables")
-    cellgauge("publish hardware_xml --data ~/tables --output ~/out --checkpoint ~/progress --backup ~/safe")
+    sweep = "--landing ~/landing --archive ~/archive"
+    cellgauge(f"publish hardware_xml {sweep} --data ~/tables --output ~/out --checkpoint ~/progress --backup ~/safe")
+    cellgauge("restore --backup ~/safe --output ~/restored")
     cellgauge("route --output ~/out --checkpoint ~/progress")
     cellgauge("load hardware_xml --data ~/tables --output ~/tables --checkpoint ~/progress")
     cellgauge("run hardware_health --data ~/tables --output ~/report --set elements=ME=1")
 
-    assert column_of(spark.read.parquet(f"{tmp_path}/safe/hardware_xml"), "file_name") == ["a.xml", "b.xml"]
-    assert column_of(read_indices(spark, f"{tmp_path}/out/indices"), "index_name") == ["xmlhardware"] * 2
+    assert column_of(BackupStore(spark, f"{tmp_path}/safe").copies.read(), "file_name") == ["a.xml", "b.xml"]
+    assert sorted(path.parts[-3] for path in tmp_path.rglob("*.xml")) == ["archive", "archive"]
+    for folder in ("out", "restored"):
+        assert column_of(read_indices(spark, f"{tmp_path}/{folder}/indices"), "index_name") == ["xmlhardware"] * 2
     assert column_of(spark.read.parquet(f"{tmp_path}/report"), "mean_value") == [20]

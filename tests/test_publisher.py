@@ -5,8 +5,6 @@ All files here, the damaged ones included, are made up for the tests.
 
 import gzip
 import json
-import os
-import time
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,9 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cellgauge.feeds import COUNTER_FEEDS, CSV, GZIP, NETWORK
+from cellgauge.feeds import COUNTER_FEEDS, GZIP, NETWORK
 from cellgauge.plans.intake.staging import stage_documents
-from cellgauge.sources.landing import LandingFolder, read_deliveries
+from cellgauge.sources.landing import read_deliveries
 from cellgauge.sources.messages import published_records
 from cellgauge.sources.topics import from_kafka_records, to_kafka_records
 from cellgauge.streaming.drill import StoppingTopics
@@ -37,8 +35,8 @@ def land(folder, table: str, files: dict[int, tuple], **columns) -> None:
     add_part(folder / "data", table, [row | {"arrived_at": ARRIVAL} | columns for row in rows])
 
 
-def start(spark, folder, intake, outputs=None, landing=None, **options) -> Publisher:
-    landing, outputs = landing or intake.landing_in(f"{folder}/data"), outputs or Outputs.under(f"{folder}/out")
+def start(spark, folder, intake, outputs=None, **options) -> Publisher:
+    landing, outputs = intake.landing_in(f"{folder}/data"), outputs or Outputs.under(f"{folder}/out")
     return Publisher(spark, intake, landing, outputs, f"{folder}/checkpoint", **options)
 
 
@@ -46,14 +44,6 @@ def pairs(rows, *columns: str) -> list[tuple]:
     return sorted(tuple(row.values()) for row in rows_of(rows.select(*columns)))
 
 
-def drop_file(path, content: str, second: int) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    draft = path.with_name(f".{path.name}")
-    draft.write_text(content)
-    os.utime(draft, (1_700_000_000 + second,) * 2)
-    draft.replace(path)
-
-
 def test_good_files_are_backed_up_and_bad_ones_set_aside(spark, tmp_path, caplog):
     land(tmp_path, NETWORK.table, {1: ("a.xml", document()), 2: ("cut.xml", "<meas"), 3: ("a.tmp", document())})
     publisher = start(spark, tmp_path, RAW_INTAKES[NETWORK])
@@ -118,42 +108,6 @@ def test_a_file_is_archived_only_once_its_batch_is_recorded(spark, tmp_path):
     assert column_of(outputs.topics.read(spark, NETWORK.topic), "msg_offset") == [1, 2]
 
 
-def test_a_running_feed_takes_plain_files_as_they_land(spark, tmp_path):
-    def await_that(condition) -> None:
-        deadline = time.monotonic() + 60
-        while not condition():
-            assert time.monotonic() < deadline
-            time.sleep(0.1)
-
-    first, second = tmp_path / "in" / "first é.csv", tmp_path / "in" / "second.csv"
-    drop_file(first, "header\n03-09-2025 10:00,,L800\n", 0)
-    landing = LandingFolder(str(first.parent), f"{tmp_path}/archive/csv")
-    publisher = start(spark, tmp_path, RAW_INTAKES[CSV], landing=landing, files_per_batch=1, interval="0.2 seconds")
-    try:
-        publisher.query.processAllAvailable()
-        drop_file(second, "header\n03-09-2025 11:00,Hill\n", 1)
-        await_that(lambda: (tmp_path / "checkpoint/commits/1").exists() and not first.exists())
-    finally:
-        publisher.query.stop()
-    assert publisher.wait() == 0
-
-    messages = published_records(publisher.topics.read(spark, CSV.topic), CSV, "msg_key")
-    assert pairs(messages, "msg_key", "enodeb_name", "latitude") == [("0", "N/A", 999), ("1", "Hill", 999)]
-    assert column_of(publisher.processed.read(), "file_name") == [first.name, second.name]
-    assert first.name in [path.name for path in (tmp_path / "archive").rglob("*.csv")]
-
-
-def test_collecting_sees_a_name_that_is_delivered_again(spark, tmp_path):
-    folder, table = LandingFolder(f"{tmp_path}/in"), RAW_INTAKES[NETWORK].landing_in(f"{tmp_path}/data")
-    drop_file(tmp_path / "in/a.xml", "first", 5)
-    assert folder.collect_into(spark, table) == 1
-    assert folder.collect_into(spark, table) == 0
-    drop_file(tmp_path / "in/a.xml", "corrected", 9)
-    drop_file(tmp_path / "in/b.xml", "dated long ago", 1)
-    assert folder.collect_into(spark, table) == 2
-    assert column_of(table.read(spark), "body") == ["corrected", "dated long ago", "first"]
-
-
 def test_staging_then_publishing_gives_the_messages_of_the_direct_feeds(spark, odd_dir, tmp_path):
     deliveries = {feed: read_deliveries(spark, odd_dir, feed) for feed in COUNTER_FEEDS}
     accepted = stage_documents(spark, deliveries, str(tmp_path))
@@ -197,3 +151,8 @@ def test_messages_survive_the_columns_of_the_kafka_connector(spark):
     shown = ["topic", "msg_key", "msg_value"]
     assert received.columns == messages.columns
     assert_same_rows(received.select(*shown), messages.withColumn("topic", F.lit("csv")).select(*shown))
+
+
+def test_files_with_one_key_are_spread_over_kafka_partitions(spark):
+    messages = frame(spark, "topic_messages", [{"msg_key": "7", "msg_partition": file_id} for file_id in (-1, 0, 4)])
+    assert column_of(to_kafka_records(messages, "csv", partitions=3), "partition") == [0, 1, 2]
