@@ -10,30 +10,34 @@ from cellgauge.functions.values import all_filled, number
 from cellgauge.operators.frames import union_all
 from cellgauge.operators.windows import Fold, with_preceding
 from cellgauge.sinks.batches import BatchLog
-from cellgauge.sinks.snapshots import SnapshotTable
+from cellgauge.sinks.snapshots import MergingLog, SnapshotTable
 from cellgauge.sources.counters import BOARD, CPU_LOAD, LOAD_ORDER, usable_records
-from cellgauge.streaming.live import LiveView
+from cellgauge.streaming.live import LiveView, out_of_order
 from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cached
+from cellgauge.workspace import cut_lineage, side_by_side
 
 _BOARD = "local_dn string, meas_obj_ldn string"
+_ARRIVAL = "arrival struct<arrived_at: timestamp, record_id: bigint>"
+_COURSE = "opened_at timestamp, closed_at timestamp, samples bigint, peak_cpu double"
 _INCIDENT = [*BOARD, "opened_at", "closed_at", "samples", "peak_cpu"]
+_EVENT = [*BOARD, "event", "event_at"]
 
 
 class CpuIncidents(LiveView):
     """The incidents of each board, and one notification for every opening and every closing.
 
-    Batches must come in order of arrival. A sample counts only if its period is later than that of
-    all before it, so repeats, corrections and overtaken samples cannot reopen the past.
+    A sample counts only if its period is later than that of all that arrived before it, so repeats,
+    corrections and overtaken samples cannot reopen the past. Arrival is what a row says, however the
+    rows are cut into batches. A board that gets a sample out of that order is worked out again from
+    its history, and an event that proves wrong is notified as `opened_withdrawn` or `closed_withdrawn`.
 
     The state is a table with one row for each board, and each batch is worked with window functions.
     A stateful function would have to hold and sort all of a board's samples in one task.
     """
 
-    STATE_SCHEMA = f"{_BOARD}, high_water timestamp, opened_at timestamp, samples bigint, peak_cpu double"
-    NOTIFICATION_SCHEMA = (
-        f"{_BOARD}, event string, opened_at timestamp, closed_at timestamp, samples bigint, peak_cpu double"
-    )
+    # `revision` counts how often a board was worked out again. Only its closed incidents of that revision hold.
+    STATE_SCHEMA = f"{_BOARD}, revision int, high_water timestamp, {_ARRIVAL}, {_COURSE}"
+    NOTIFICATION_SCHEMA = f"{_BOARD}, event string, {_COURSE}"
 
     def __init__(self, spark: SparkSession, path: str, open_above: float = 80.0, close_below: float = 70.0):
         if close_below > open_above:
@@ -41,6 +45,8 @@ class CpuIncidents(LiveView):
         super().__init__(spark, path)
         self.open_above, self.close_below = open_above, close_below
         self.boards = SnapshotTable(spark, f"{path}/boards", self.STATE_SCHEMA)
+        self.history = MergingLog(spark, f"{path}/samples", f"{_BOARD}, begin_at timestamp, {_ARRIVAL}, value double")
+        self.closed = MergingLog(spark, f"{path}/closed", f"{_BOARD}, revision int, {_COURSE}")
         self.notifications = BatchLog(spark, f"{path}/notifications", self.NOTIFICATION_SCHEMA)
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -49,25 +55,41 @@ class CpuIncidents(LiveView):
         return start_batches(samples, self._advance, checkpoint_dir, interval)
 
     def read(self) -> DataFrame:
-        closed = self.notifications.read().where(F.col("event") == "closed")
-        still_open = self.boards.read().where(F.col("opened_at").isNotNull())
-        return union_all([closed, still_open]).select(*_INCIDENT)
+        return self._incidents_of(self.boards.read())
+
+    def _incidents_of(self, boards: DataFrame) -> DataFrame:
+        closed = self.closed.read().join(boards, [*BOARD, "revision"], "left_semi")
+        return union_all([closed, boards.where(F.col("opened_at").isNotNull())]).select(*_INCIDENT)
 
     def _advance(self, batch: Batch) -> None:
         # The state is saved last: if it has this batch, so has every output.
         if self.boards.last_label() == batch.label:
             return
         boards = self.boards.read()
-        with cached(_accepted(batch.rows, boards)) as samples, cached(self._incidents(samples, boards)) as incidents:
-            events = F.array(F.when(F.col("is_new"), "opened"), F.when(F.col("closed_at").isNotNull(), "closed"))
-            self.notifications.append(incidents.withColumn("event", F.explode(F.array_compact(events))), batch.label)
-            facts = [
-                boards.select(*BOARD, "high_water"),
-                samples.select(*BOARD, F.col("begin_at").alias("high_water")),
-                incidents.where(F.col("closed_at").isNull()),
-            ]
-            latest = [F.max(name).alias(name) for name in self.boards.schema.names if name not in BOARD]
-            self.boards.replace(union_all(facts).groupBy(*BOARD).agg(*latest), label=batch.label)
+        disturbed = out_of_order(boards, batch.rows, BOARD, "arrival") if self.boards.exists() else boards
+        steady = boards.join(disturbed, list(BOARD), "left_anti")
+        replayed = self.history.read().join(disturbed, list(BOARD), "left_semi")
+        revised = disturbed.withColumn("revision", F.col("revision") + 1)
+        revisions = union_all([steady, revised]).select(*BOARD, "revision")
+        notified = union_all([self._incidents_of(disturbed), steady.where(F.col("opened_at").isNotNull())])
+
+        samples = cut_lineage(_accepted(batch.rows.unionByName(replayed), steady))
+        found = self._incidents(samples, steady).join(revisions, list(BOARD), "left")
+        incidents, is_open = cut_lineage(found.fillna({"revision": 0})), F.col("closed_at").isNull()
+        side_by_side(
+            self.spark,
+            lambda: self.notifications.append(_news(incidents, notified), batch.label),
+            lambda: self.closed.append(incidents.where(~is_open), batch.label),
+            lambda: self.history.append(samples.join(replayed, [*BOARD, "arrival"], "left_anti"), batch.label),
+        )
+        facts = [
+            revisions,
+            steady.select(*BOARD, "high_water", "arrival"),
+            samples.select(*BOARD, F.lit(0).alias("revision"), F.col("begin_at").alias("high_water"), "arrival"),
+            incidents.where(is_open),
+        ]
+        latest = [F.max(name).alias(name) for name in self.boards.schema.names if name not in BOARD]
+        self.boards.replace(union_all(facts).groupBy(*BOARD).agg(*latest), label=batch.label)
 
     def _incidents(self, samples: DataFrame, boards: DataFrame) -> DataFrame:
         """The incidents that these samples open, continue or close.
@@ -94,7 +116,6 @@ class CpuIncidents(LiveView):
             .agg(
                 F.min(F.when(opens, F.col("begin_at"))).alias("opened_at"),
                 F.max(F.when(closes, F.col("begin_at"))).alias("closed_at"),
-                (F.count("samples") == 0).alias("is_new"),
                 (F.max(F.when(~closes, before + weight)) - F.min(F.when(opens, before))).alias("samples"),
                 F.max(value).alias("peak_cpu"),
             )
@@ -105,10 +126,9 @@ class CpuIncidents(LiveView):
 def _accepted(samples: DataFrame, boards: DataFrame) -> DataFrame:
     """The samples that arrived before any of their board with the same or a later period.
 
-    What earlier batches accepted enters as one sample without a value that arrived before all others.
+    Of what earlier batches accepted, the last sample enters without its value, which makes it win against a repeat.
     """
-    long_ago = F.struct(F.lit(None), F.lit(None)).cast("struct<arrived_at timestamp, record_id bigint>")
-    seen = boards.select(*BOARD, F.col("high_water").alias("begin_at"), long_ago.alias("arrival"))
+    seen = boards.select(*BOARD, F.col("high_water").alias("begin_at"), "arrival")
     first = (
         union_all([samples, seen])
         .groupBy(*BOARD, "begin_at")
@@ -119,7 +139,19 @@ def _accepted(samples: DataFrame, boards: DataFrame) -> DataFrame:
         first, BOARD, -period_no("begin_at", HOUR), [F.desc("begin_at")], overtaken=Fold(F.min, F.col("arrival"))
     )
     in_time = F.col("overtaken").isNull() | (F.col("arrival") < F.col("overtaken"))
-    return raced.where(in_time & F.col("value").isNotNull()).select(*BOARD, "begin_at", "value")
+    return raced.where(in_time & F.col("value").isNotNull()).select(*BOARD, "begin_at", "arrival", "value")
+
+
+def _news(incidents: DataFrame, notified: DataFrame) -> DataFrame:
+    """The openings and closings that have not been notified, and the withdrawal of those that no longer hold."""
+
+    def events(rows: DataFrame) -> DataFrame:
+        both = F.create_map(F.lit("opened"), "opened_at", F.lit("closed"), "closed_at")
+        return rows.select(*_INCIDENT, F.explode(both).alias("event", "event_at")).where(F.col("event_at").isNotNull())
+
+    now, before = events(incidents), events(notified)
+    withdrawn = before.join(now, _EVENT, "left_anti").withColumn("event", F.concat("event", F.lit("_withdrawn")))
+    return now.join(before, _EVENT, "left_anti").unionByName(withdrawn)
 
 
 @job

@@ -12,11 +12,11 @@ from cellgauge.operators.frames import union_all, with_parsed
 from cellgauge.operators.ranking import latest_per_key
 from cellgauge.operators.windows import Fold, with_preceding
 from cellgauge.sinks.batches import BatchLog
-from cellgauge.sinks.snapshots import SnapshotTable
+from cellgauge.sinks.snapshots import MergingLog, SnapshotTable
 from cellgauge.sources.tables import SCHEMAS
-from cellgauge.streaming.live import LiveView
+from cellgauge.streaming.live import LiveView, out_of_order
 from cellgauge.streaming.queries import Batch, start_batches
-from cellgauge.workspace import cached, side_by_side
+from cellgauge.workspace import cached, cut_lineage, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -24,13 +24,28 @@ _LOAD = ["node_id", "arrived_at"]
 _PERIOD = [*_LOAD, "begin_time"]
 
 
+class _TimelyRecords(BatchLog):
+    """The records that were stored as timely, less those that a load out of order has since shown to be late."""
+
+    def __init__(self, spark: SparkSession, path: str, late: BatchLog):
+        super().__init__(spark, path, SCHEMAS["radio_counters"])
+        self.late = late
+
+    def read(self) -> DataFrame:
+        late_periods = self.late.read().select(*_PERIOD).distinct()
+        return super().read().join(late_periods, _PERIOD, "left_anti").select(*self.schema.names)
+
+
 class LateRecords(LiveView):
-    """Splits radio counters into `late` and `timely`. Batches must come in order of arrival.
+    """Splits radio counters into `late` and `timely`.
 
     A record is late if its period begins more than `grace_seconds` before its node's high water: the
     latest period among the node's earlier arrivals. Spark's watermark cannot tell this, because it is
     one for all nodes and moves only between batches. A record without a node or a readable time is
     never late, so every record is in one of the two outputs.
+
+    Arrival is what a row says, however the rows are cut into batches. A load out of that order can
+    only raise the high water of its node's later ones, whose records are then judged again.
     """
 
     # The last load of each node: its latest period, and the high water before it. The next batch may
@@ -42,48 +57,55 @@ class LateRecords(LiveView):
         super().__init__(spark, path)
         self.grace_seconds = grace_seconds
         self.nodes = SnapshotTable(spark, f"{path}/nodes", self.STATE_SCHEMA)
+        self.history = MergingLog(spark, f"{path}/loads", self.STATE_SCHEMA, _highest)
         self.late = BatchLog(spark, f"{path}/late", self.LATE_SCHEMA)
-        self.timely = BatchLog(spark, f"{path}/timely", SCHEMAS["radio_counters"])
+        self.timely = _TimelyRecords(spark, f"{path}/timely", self.late)
 
     def start(self, rows: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         return start_batches(rows, self._divert, checkpoint_dir, interval)
 
     def read(self) -> DataFrame:
-        late = self.late.read().select("record_id", "node_id", "begin_at", "high_water").distinct()
-        return late.withColumn("behind_seconds", seconds_between("begin_at", "high_water"))
+        records = self.late.read().select("record_id", *_LOAD, "begin_at").distinct()
+        behind = seconds_between("begin_at", "high_water").alias("behind_seconds")
+        late = records.join(_highest(self.history.read()), _LOAD)
+        return late.select("record_id", "node_id", "begin_at", "high_water", behind)
 
     def _divert(self, batch: Batch) -> None:
         # The state is saved last: if it has this batch, so has every output.
         if self.nodes.last_label() == batch.label:
             return
-        with (
-            cached(_periods(batch.rows)) as periods,
-            cached(self._loads(periods)) as loads,
-            cached(periods.join(loads, _LOAD).where(self._is_late())) as behind,
-        ):
+        nodes, periods = self.nodes.read(), cut_lineage(_periods(batch.rows))
+        disturbed = out_of_order(nodes, periods, ["node_id"], "arrived_at") if self.nodes.exists() else nodes
+        replayed = self.history.read().join(disturbed, "node_id", "left_semi")
+        loads = cut_lineage(_with_high_water([periods.withColumnRenamed("begin_at", "newest"), nodes, replayed]))
+        stored = self.timely.read().join(loads.join(disturbed, "node_id", "left_semi"), _LOAD)
+        overruled = with_parsed(stored, begin_at=iso_time("begin_time")).where(self._is_late())
+
+        with cached(periods.join(loads, _LOAD).where(self._is_late())) as behind:
             # Once counted, the late periods have a known size. If it is small, no record is shuffled.
             logger.info("Batch %d: %d periods came late", batch.number, behind.count())
             side_by_side(
                 self.spark,
-                lambda: self.late.append(batch.rows.join(behind, _PERIOD), batch.label),
+                lambda: self.late.append(union_all([batch.rows.join(behind, _PERIOD), overruled]), batch.label),
                 lambda: self.timely.append(batch.rows.join(behind, _PERIOD, "left_anti"), batch.label),
+                lambda: self.history.append(loads.join(replayed, loads.columns, "left_anti"), batch.label),
             )
-            last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
-            self.nodes.replace(last_loads, label=batch.label)
+        last_loads = latest_per_key(loads, ["node_id"], ["arrived_at"], ["arrived_at", "newest", "high_water"])
+        self.nodes.replace(last_loads, label=batch.label)
 
     def _is_late(self) -> Column:
         return plus_seconds("begin_at", self.grace_seconds) < F.col("high_water")
 
-    def _loads(self, periods: DataFrame) -> DataFrame:
-        """One row in the form of the state for each node and instant of arrival, the saved ones included."""
-        loads = (
-            union_all([periods.select(*_LOAD, F.col("begin_at").alias("newest")), self.nodes.read()])
-            .groupBy(*_LOAD)
-            .agg(F.max("newest").alias("newest"), F.max("high_water").alias("saved"))
-        )
-        reached = Fold(F.max, F.greatest("newest", "saved"))
-        marked = with_preceding(loads, ["node_id"], period_no("arrived_at", HOUR), ["arrived_at"], earlier=reached)
-        return marked.select(*_LOAD, "newest", F.greatest("saved", "earlier").alias("high_water"))
+
+def _highest(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(*_LOAD).agg(F.max("newest").alias("newest"), F.max("high_water").alias("high_water"))
+
+
+def _with_high_water(parts: list[DataFrame]) -> DataFrame:
+    """One row in the form of the state for each node and instant of arrival."""
+    loads, reached = _highest(union_all(parts)), Fold(F.max, F.greatest("newest", "high_water"))
+    marked = with_preceding(loads, ["node_id"], period_no("arrived_at", HOUR), ["arrived_at"], earlier=reached)
+    return marked.select(*_LOAD, "newest", F.greatest("high_water", "earlier").alias("high_water"))
 
 
 def _periods(records: DataFrame) -> DataFrame:

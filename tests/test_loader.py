@@ -6,7 +6,9 @@ import pytest
 
 from cellgauge.feeds import COUNTER_FEEDS, FEEDS, GZIP
 from cellgauge.sources.counters import read_all_counters
-from cellgauge.sources.tables import read_table
+from cellgauge.sources.tables import read_table, stream_table
+from cellgauge.streaming.incidents import CpuIncidents
+from cellgauge.streaming.lateness import LateRecords
 from cellgauge.streaming.loader import ROW_TABLES, load_row_tables
 from tests.support import plain
 from tests.support.rows import assert_same_rows, rows_of, table_rows
@@ -39,6 +41,13 @@ def test_export_lines_are_loaded_once_and_in_order(spark, odd_dir, loaded):
     assert [(row["arrived_at"], plain.cleaned(row)) for row in rows] == plain.export_lines(odd_dir)
 
 
+@pytest.mark.parametrize("view, table", [(LateRecords, "radio_counters"), (CpuIncidents, "hardware_counters")])
+def test_views_of_the_loaded_tables_do_not_depend_on_batch_cuts(spark, loaded, tmp_path, view, table):
+    n_parts = len(read_table(spark, loaded[0], table).inputFiles())
+    in_thirds = view(spark, str(tmp_path)).catch_up(stream_table(spark, loaded[0], table, -(-n_parts // 3)))
+    assert_same_rows(in_thirds, view.of_table(spark, loaded[0], table, None))
+
+
 def test_no_record_id_is_given_twice(spark, loaded):
     assert read_all_counters(spark, loaded[0]).groupBy("record_id").count().where("count > 1").isEmpty()
 

@@ -6,28 +6,35 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellgauge.feeds import FEEDS
-from cellgauge.sources.tables import stream_table
-from cellgauge.streaming.aggregates import HourlyTraffic, stream_hourly_traffic, stream_sliding_cpu
+from cellgauge.sinks.snapshots import obsolete_folders
+from cellgauge.streaming.aggregates import stream_hourly_traffic, stream_sliding_cpu
 from cellgauge.streaming.dedup import stream_message_dedup
 from cellgauge.streaming.floods import BusiestNodes, approx_busiest_nodes
 from cellgauge.streaming.incidents import CpuIncidents, stream_alert_incidents
 from cellgauge.streaming.lateness import LateRecords, stream_late_records
+from cellgauge.streaming.loader import load_row_tables
 from cellgauge.streaming.overloads import stream_cpu_failure_join
+from cellgauge.streaming.publisher import network_xml_feed
 from cellgauge.streaming.router import read_indices, topic_index_router
 from cellgauge.streaming.sessions import stream_node_sessions
 from cellgauge.streaming.status import stream_hardware_status
 from tests.support import plain
+from tests.support.documents import document
 from tests.support.rows import add_part, assert_same_rows, column_of, rows_by_sql, rows_of, table_rows
 from tests.support.streams import run_in_instalments
 
 FEED_OF_TOPIC = {feed.topic: feed for feed in FEEDS}
 
 
-def in_load_order(data_dir: str, name: str) -> dict[str, list[dict]]:
-    return {name: sorted(table_rows(data_dir, name), key=lambda row: (row["arrived_at"], row["record_id"]))}
+def in_order(data_dir: str, name: str, order: str) -> dict[str, list[dict]]:
+    rows = sorted(table_rows(data_dir, name), key=lambda row: (row["arrived_at"], row["record_id"]))
+    if order == "shuffled":
+        random.Random(0).shuffle(rows)
+    return {name: rows[::-1] if order == "reversed" else rows}
 
 
 @pytest.mark.parametrize(
@@ -45,37 +52,65 @@ def test_rows_may_come_in_any_order(spark, odd_dir, tmp_path, job, tables):
     assert_same_rows(result, rows_by_sql(job, odd_dir))
 
 
-def test_each_opening_and_closing_is_notified_once(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("order", ["as loaded", "reversed", "shuffled"])
+def test_each_opening_and_closing_is_notified_once(spark, odd_dir, tmp_path, order):
     incidents = rows_by_sql(stream_alert_incidents, odd_dir)
-    result = run_in_instalments(spark, stream_alert_incidents, in_load_order(odd_dir, "hardware_counters"), tmp_path)
+    result = run_in_instalments(spark, stream_alert_incidents, in_order(odd_dir, "hardware_counters", order), tmp_path)
     assert_same_rows(result, incidents)
 
-    key = ["local_dn", "meas_obj_ldn", "opened_at"]
-    events = [
-        {name: incident[name] for name in key} | {"event": event}
-        for incident in incidents
-        for event in ("opened", "closed")
-        if incident[f"{event}_at"]
-    ]
-    assert_same_rows(CpuIncidents(spark, f"{tmp_path}/state").notifications.read().select(*key, "event"), events)
+    def key(row: dict, event: str) -> tuple:
+        return row["local_dn"], row["meas_obj_ldn"], event, row[f"{event}_at"]
 
+    events = Counter(key(row, event) for row in incidents for event in ("opened", "closed") if row[f"{event}_at"])
+    notified, withdrawn = Counter(), Counter()
+    for row in rows_of(CpuIncidents(spark, f"{tmp_path}/state").notifications.read()):
+        event, _, is_withdrawn = row["event"].partition("_")
+        (withdrawn if is_withdrawn else notified)[key(row, event)] += 1
+    assert notified == events + withdrawn
+    assert order != "as loaded" or not withdrawn
 
-def test_every_record_is_either_late_or_timely(spark, odd_dir, tmp_path):
-    records, late = in_load_order(odd_dir, "radio_counters"), rows_by_sql(stream_late_records, odd_dir)
+
+@pytest.mark.parametrize("order", ["as loaded", "reversed", "shuffled"])
+def test_every_record_is_either_late_or_timely(spark, odd_dir, tmp_path, order):
+    records, late = in_order(odd_dir, "radio_counters", order), rows_by_sql(stream_late_records, odd_dir)
     assert_same_rows(run_in_instalments(spark, stream_late_records, records, tmp_path), late)
 
-    late_ids = {row["record_id"] for row in late}
+    late_ids, view = {row["record_id"] for row in late}, LateRecords(spark, f"{tmp_path}/state")
     timely = [row for row in records["radio_counters"] if row["record_id"] not in late_ids]
-    assert_same_rows(LateRecords(spark, f"{tmp_path}/state").timely.read(), timely)
+    assert_same_rows(view.timely.read(), timely)
+    assert view.late.read().count() + len(timely) == len(records["radio_counters"])
 
 
-def test_a_late_limit_drops_only_what_is_later_still(spark, tmp_path):
-    for day in (20, 21, 1, 19):
-        report = json.dumps({"Time": f"2025-03-{day:02}T10:00:00Z"})
+@pytest.mark.parametrize(
+    "job, counted",
+    [
+        (network_xml_feed, "count(*) / 2"),
+        (load_row_tables, "sum(row_count) / 2"),
+        (topic_index_router, "count(*)"),
+        (stream_hourly_traffic, "sum(messages)"),
+    ],
+)
+def test_a_part_dated_a_month_back_is_taken_once(spark, tmp_path, job, counted):
+    delivery = {"file_name": "a.xml", "arrived_at": datetime(2025, 3, 9), "body": document()}
+    message = {"topic": "csv", "msg_value": '{"Time": "2025-03-09T10:00:00Z"}'}
+    for feed in FEEDS:
+        add_part(tmp_path, feed.table, [])
+    for number, days_back in enumerate([0, 30], 1):
+        add_part(tmp_path, "network_xml_files", [delivery | {"file_id": number}], days_back)
+        add_part(tmp_path, "topic_messages", [message | {"msg_offset": number}], days_back)
+        job(spark, str(tmp_path), f"{tmp_path}/state")
+    assert job(spark, str(tmp_path), f"{tmp_path}/state").selectExpr(counted).first()[0] == 2
+
+
+def test_a_backlog_is_taken_whole_in_bounded_batches_that_write_only_their_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cellgauge.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for station in range(18):
+        report = json.dumps({"Time": "2025-03-09T10:00:00Z", "eNodeB Name": str(station)})
         add_part(tmp_path, "topic_messages", [{"topic": "csv", "msg_value": report}])
-    messages = stream_table(spark, str(tmp_path), "topic_messages", files_per_batch=1)
-    hours = HourlyTraffic(spark, f"{tmp_path}/state", late_limit="7 days").catch_up(messages)
-    assert [hour.day for hour in column_of(hours, "hour_start")] == [19, 20, 21]
+    assert column_of(stream_hourly_traffic(spark, str(tmp_path), f"{tmp_path}/state"), "messages") == [1] * 18
+    written = [pq.read_table(part).num_rows for part in sorted((tmp_path / "state/parts").glob("*/rows"))]
+    assert written == ([1] * 7 + [8]) * 2 + [1, 1]
+    assert len(obsolete_folders(spark, f"{tmp_path}/state/parts")) == 14
 
 
 def routed(message: dict) -> dict:
