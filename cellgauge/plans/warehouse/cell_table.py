@@ -1,12 +1,11 @@
 """The stored table of cleaned cell reports, and the history of the cells' settings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
 from cellgauge.feeds import CSV
+from cellgauge.operators.frames import spread
 from cellgauge.operators.ranking import latest_per_key
 from cellgauge.operators.runs import number_runs
 from cellgauge.sinks.batches import BatchLog, store
@@ -21,58 +20,71 @@ from cellgauge.sources.cells import (
 )
 from cellgauge.sources.export_columns import EXPORT_SCHEMA
 from cellgauge.sources.exports import LINE_ORDER, read_exports
-from cellgauge.sources.landing import read_deliveries
 from cellgauge.sources.tables import read_table
-from cellgauge.workspace import cut_lineage, new_workspace
+from cellgauge.streaming.queries import for_new_parts
+from cellgauge.workspace import cut_lineage, new_workspace, side_by_side
 
 SETTINGS = ("frequency_band", "dl_earfcn", "dl_bandwidth", "txrx_mode")
 
 _VALUES = ["arrived_at", *(name for name in CLEAN_COLUMNS if name not in EXPORT_KEY)]
+# Of two rows with one key, the later in this order wins. A loaded row has no `file_id`, so a line that
+# arrived at the same instant comes after it.
+_ORDER = [*LINE_ORDER, "row_id"]
 
 
 class CellTable:
     """One row with all 66 cleaned columns for each cell and report time.
 
-    Rows that lack either go to the quarantine as they came, with their `origin`.
+    A row also says where it came from, and when the last loaded row and the last export line for its
+    key arrived. Merges may therefore be repeated or come in any order. Rows without a key go to the
+    quarantine as they came, with their `origin`.
     """
 
+    SCHEMA = (
+        f"arrived_at timestamp, {CLEAN_SCHEMA}, "
+        "row_id bigint, file_id bigint, record_no int, loaded_at timestamp, offered_at timestamp"
+    )
+
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, f"{path}/cells", f"arrived_at timestamp, {CLEAN_SCHEMA}", "report_time")
+        self.table = SnapshotTable(spark, f"{path}/cells", self.SCHEMA, "report_time")
         self.quarantine = BatchLog(spark, f"{path}/quarantine", f"origin string, arrived_at timestamp, {EXPORT_SCHEMA}")
 
     def merge_loaded(self, cells: DataFrame) -> None:
         """Merge rows in the form of `cell_kpis`. Of those with one key, the one loaded last counts."""
-        self._merge(cells, ["arrived_at", "row_id"], F.format_string("row %d", "row_id"))
+        self._merge(cells.withColumn("loaded_at", F.col("arrived_at")), F.format_string("row %d", "row_id"))
 
-    def merge_exports(self, exports: DataFrame) -> DataFrame:
-        """Merge the lines of landed exports; return the merged table with each row's `outcome`.
+    def merge_exports(self, exports: DataFrame) -> None:
+        """Merge the lines of landed exports. A line replaces the stored row whole unless it arrived before it."""
+        lines = cut_lineage(read_exports(spread(exports, "file_id"), "arrived_at", "file_id"))
+        origin = F.format_string("file %d, line %d", "file_id", "record_no")
+        self._merge(lines.withColumn("offered_at", F.col("arrived_at")), origin)
 
-        A line replaces the stored row whole unless it arrived before it. The outcome is `inserted` or
-        `updated` where a line won, `stale` where it lost, and `kept` where none came.
+    def read(self) -> DataFrame:
+        """The table with each row's `outcome`.
+
+        That is `inserted` or `updated` where a line won, `stale` where it lost, and `kept` where none came.
         """
-        parsed = cut_lineage(read_exports(exports, "arrived_at", "file_id"))
-        before = self.table.read()
-        # Stored rows have no `file_id`, so a line that arrived at the same instant comes after them.
-        lines = self._merge(parsed, LINE_ORDER, F.format_string("file %d, line %d", "file_id", "record_no"))
-        return self.table.read().join(_outcomes(lines, before), list(EXPORT_KEY), "left").fillna({"outcome": "kept"})
-
-    def _merge(self, rows: DataFrame, order: Sequence[str], origin: Column) -> DataFrame:
-        """Merge the rows that have a key and set the others aside; return the former, cleaned."""
+        outcome = (
+            F.when(F.col("offered_at").isNull(), "kept")
+            .when(F.col("loaded_at").isNull(), "inserted")
+            .when(F.col("offered_at") >= F.col("loaded_at"), "updated")
+            .otherwise("stale")
+        )
+        return self.table.read().select("arrived_at", *CLEAN_COLUMNS, outcome.alias("outcome"))
+
+    def _merge(self, rows: DataFrame, origin: Column) -> None:
         keyed, keyless = clean_cells(rows.where(has_export_key())), rows.where(~has_export_key())
-        # The table is written last: if it has these rows, so has the quarantine.
-        self.quarantine.append_missing(keyless.withColumn("origin", origin), ["origin"])
-        self.table.merge(keyed, lambda both: latest_per_key(both, EXPORT_KEY, order, _VALUES))
-        return keyed
+        side_by_side(
+            self.table.spark,
+            lambda: self.quarantine.append_missing(keyless.withColumn("origin", origin), ["origin"]),
+            lambda: self.table.merge(keyed, _winners),
+        )
 
 
-def _outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    outcome = (
-        F.when(F.col("arrived_at").isNull(), "inserted")
-        .when(F.col("offered_at") >= F.col("arrived_at"), "updated")
-        .otherwise("stale")
-    )
-    offered = lines.groupBy(*EXPORT_KEY).agg(F.max("arrived_at").alias("offered_at"))
-    return offered.join(stored, list(EXPORT_KEY), "left").select(*EXPORT_KEY, outcome.alias("outcome"))
+def _winners(rows: DataFrame) -> DataFrame:
+    latest = latest_per_key(rows, EXPORT_KEY, _ORDER, [*_VALUES, *_ORDER[1:]])
+    arrivals = rows.groupBy(*EXPORT_KEY).agg(*(F.max(name).alias(name) for name in ("loaded_at", "offered_at")))
+    return latest.join(arrivals, list(EXPORT_KEY))
 
 
 def settings_history(cells: DataFrame) -> DataFrame:
@@ -91,14 +103,15 @@ def settings_history(cells: DataFrame) -> DataFrame:
 def cell_kpi_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the landed CSV exports into the stored cell table, updating old hours and inserting new ones.
 
-    A new table starts from `cell_kpis`. Returns one row for each cell and report time, with what the
-    merge did to it and a few of its values.
+    The table starts from `cell_kpis`, and a later run reads only the part files that are new. Returns
+    one row for each cell and report time, with what the exports did to it and a few of its values.
     """
-    cells = CellTable(spark, state_dir or new_workspace(spark, "cell-table"))
-    if not cells.table.exists():
-        cells.merge_loaded(read_table(spark, data_dir, "cell_kpis"))
-    merged = cells.merge_exports(read_deliveries(spark, data_dir, CSV))
-    return merged.select(*EXPORT_KEY, "outcome", "arrived_at", "enodeb_name", "rrc_users", "total_gb", "call_setup_sr")
+    state_dir = state_dir or new_workspace(spark, "cell-table")
+    cells = CellTable(spark, state_dir)
+    for_new_parts(spark, data_dir, "cell_kpis", state_dir, lambda batch: cells.merge_loaded(batch.rows))
+    for_new_parts(spark, data_dir, CSV.table, state_dir, lambda batch: cells.merge_exports(batch.rows))
+    shown = ["outcome", "arrived_at", "enodeb_name", "rrc_users", "total_gb", "call_setup_sr"]
+    return cells.read().select(*EXPORT_KEY, *shown)
 
 
 @job

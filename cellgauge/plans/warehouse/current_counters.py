@@ -9,7 +9,8 @@ from cellgauge.functions.values import counter_value
 from cellgauge.sinks.batches import BatchLog, store
 from cellgauge.sinks.snapshots import SnapshotTable
 from cellgauge.sources.counters import LOAD_ORDER, timed_records
-from cellgauge.sources.tables import SCHEMAS, read_table
+from cellgauge.sources.tables import SCHEMAS
+from cellgauge.streaming.queries import for_new_parts
 from cellgauge.workspace import cached, new_workspace, side_by_side
 
 _KEY = ["begin_at", "meas_obj_ldn", "kpi_name"]
@@ -79,9 +80,10 @@ def _current(candidates: DataFrame) -> DataFrame:
 def counter_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the radio counters, one day's load at a time, into a table of current values.
 
-    Readers of that table need not know about replays, corrections or late rows. Returns it: one row
-    for each object, counter and period.
+    Readers of that table need not know about replays, corrections or late rows. A later run reads
+    only the part files that are new. Returns the table: one row for each object, counter and period.
     """
-    counters = CurrentCounters(spark, state_dir or new_workspace(spark, "current-counters"))
-    counters.apply_day_by_day(read_table(spark, data_dir, "radio_counters"))
+    state_dir = state_dir or new_workspace(spark, "current-counters")
+    counters = CurrentCounters(spark, state_dir)
+    for_new_parts(spark, data_dir, "radio_counters", state_dir, lambda batch: counters.apply_day_by_day(batch.rows))
     return counters.read()

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
 from cellgauge.functions.times import in_utc, instant, iso_time, utc_day
-from cellgauge.sinks.snapshots import SnapshotTable
-from cellgauge.sources.tables import SCHEMAS, read_table
+from cellgauge.operators.frames import union_all, with_parsed
+from cellgauge.sinks.snapshots import MergingLog, SnapshotTable
+from cellgauge.sources.tables import SCHEMAS
+from cellgauge.streaming.queries import for_new_parts
 from cellgauge.workspace import new_workspace
 
 DAYS_TO_KEEP = 7
@@ -18,29 +20,35 @@ class RetainedCounters:
     """Radio counters stored by the day they age from: the end of their period, or else their arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, f"{SCHEMAS['radio_counters']}, ages_from timestamp", "ages_from")
+        schema = f"{SCHEMAS['radio_counters']}, ages_from timestamp"
+        self.table = SnapshotTable(spark, f"{path}/counters", schema, "ages_from")
+        self.received = MergingLog(spark, f"{path}/received", "feed string, end_day date, n_rows bigint", _summed)
 
-    def load(self, radio: DataFrame) -> None:
-        """Make these rows the content of the table. They come roughly by day as it is, so none is shuffled."""
-        self.table.replace(radio.withColumn("ages_from", F.coalesce(iso_time("end_time"), "arrived_at")))
+    def add(self, radio: DataFrame, label: str) -> None:
+        """Add these rows, unless the last ones had the same label. They come roughly by day, so none is shuffled."""
+        rows = with_parsed(radio, ages_from=F.coalesce(iso_time("end_time"), "arrived_at"))
+        self.received.append(rows.withColumns({"end_day": utc_day("ages_from"), "n_rows": F.lit(1)}), label)
+        if self.table.last_label() != label:
+            self.table.merge(rows, lambda both: both, label=label)
 
     def purge(self, as_of: datetime, days_to_keep: int = DAYS_TO_KEEP) -> DataFrame:
-        """Take the expired rows out of the table; return how many of each feed and day were kept and purged.
+        """Take the expired rows out; return how many of all rows ever added are kept and purged, by feed and day.
 
         Days that have expired whole are dropped without being read. Only the day of the limit is
         rewritten. The space is free once the owner deletes the table's `obsolete_folders`.
         """
         limit = in_utc(as_of) - timedelta(days=days_to_keep)
-        kept = F.col("ages_from") >= instant(limit)
-        before = self.table.read()
+        is_kept = F.col("ages_from") >= instant(limit)
         days = [day for day in self.table.days() if day < limit.date()]
-        split_day = [] if self.table.read([limit.date()]).where(~kept).isEmpty() else [limit.date()]
+        split_day = [] if self.table.read([limit.date()]).where(~is_kept).isEmpty() else [limit.date()]
         if days or split_day:
-            self.table.replace(self.table.read(split_day).where(kept), days + split_day)
-        return before.groupBy("feed", utc_day("ages_from").alias("end_day")).agg(
-            F.count_if(kept).alias("kept_rows"),
-            F.count_if(~kept).alias("purged_rows"),
-            F.min(F.when(kept, F.col("ages_from"))).alias("oldest_kept"),
+            self.table.replace(self.table.read(split_day).where(is_kept), days + split_day, self.table.last_label())
+        kept = self.table.read().select("feed", utc_day("ages_from").alias("end_day"), "ages_from")
+        counted = union_all([self.received.read(), kept])
+        return counted.groupBy("feed", "end_day").agg(
+            F.count("ages_from").alias("kept_rows"),
+            (F.sum("n_rows") - F.count("ages_from")).alias("purged_rows"),
+            F.min("ages_from").alias("oldest_kept"),
         )
 
     def read(self) -> DataFrame:
@@ -48,6 +56,10 @@ class RetainedCounters:
         return self.table.read().drop("ages_from")
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feed", "end_day").agg(F.sum("n_rows").alias("n_rows"))
+
+
 @job
 def counter_retention(
     spark: SparkSession,
@@ -58,9 +70,10 @@ def counter_retention(
 ) -> DataFrame:
     """Apply the retention to a stored copy of the radio counters, and report what is kept and purged.
 
-    The first run makes the copy; the input is never changed. One row for each feed and day.
+    Each run first copies the part files that are new; the input is never changed. One row for each
+    feed and day, and together they count every row of the input.
     """
-    counters = RetainedCounters(spark, state_dir or new_workspace(spark, "retained-counters"))
-    if not counters.table.exists():
-        counters.load(read_table(spark, data_dir, "radio_counters"))
+    state_dir = state_dir or new_workspace(spark, "retained-counters")
+    counters = RetainedCounters(spark, state_dir)
+    for_new_parts(spark, data_dir, "radio_counters", state_dir, lambda batch: counters.add(batch.rows, batch.label))
     return counters.purge(as_of, days_to_keep)

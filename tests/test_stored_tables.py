@@ -3,20 +3,21 @@
 import hashlib
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellgauge.feeds import CSV, HARDWARE, NETWORK
 from cellgauge.ledger.backups import BackupStore, backup_dedup_ledger, source_file_backup
 from cellgauge.ledger.replay import replay_from_backups
 from cellgauge.plans.intake.inspection import gzip_unpack, xml_file_validation
-from cellgauge.plans.warehouse.cell_table import CellTable
+from cellgauge.plans.warehouse.cell_table import CellTable, cell_kpi_merge
 from cellgauge.plans.warehouse.current_counters import CurrentCounters, counter_upsert
 from cellgauge.plans.warehouse.hourly_summary import counter_rollup_refresh
 from cellgauge.plans.warehouse.retention import RetainedCounters, counter_retention
 from cellgauge.plans.warehouse.typed import message_decode
 from tests.support import plain
-from tests.support.rows import assert_same_rows, column_of, frame, rows_by_sql, rows_of, table_rows
-from tests.support.streams import data_files
+from tests.support.rows import add_part, assert_same_rows, column_of, frame, rows_by_sql, rows_of, table_rows
+from tests.support.streams import data_files, run_in_instalments
 
 
 def test_loads_may_be_repeated_and_come_in_any_order(spark, odd_dir, tmp_path):
@@ -43,12 +44,43 @@ def test_a_repeated_cell_merge_changes_nothing(spark, tmp_path):
     cells.merge_loaded(frame(spark, "cell_kpis", [stored]))
 
     for _ in range(2):
-        assert column_of(cells.merge_exports(exports), "outcome") == ["updated"]
+        cells.merge_exports(exports)
+        assert column_of(cells.read(), "outcome") == ["updated"]
         line = plain.cleaned({"report_time": "03-09-2025 10:00", "enodeb_name": "Hill", "cell_name": "a"})
-        assert_same_rows(cells.table.read(), [line | {"arrived_at": noon}])
+        assert_same_rows(cells.read(), [line | {"arrived_at": noon, "outcome": "updated"}])
         assert column_of(cells.quarantine.read(), "origin") == ["file 7, line 2", "file 7, line 3"]
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (counter_upsert, ["radio_counters"]),
+        (counter_retention, ["radio_counters"]),
+        (cell_kpi_merge, ["cell_kpis", CSV.table]),
+    ],
+)
+def test_later_runs_take_the_new_parts_and_a_repeat_writes_nothing(spark, odd_dir, tmp_path, job, tables):
+    at_once = rows_of(job(spark, odd_dir))
+    rows = {name: table_rows(odd_dir, name) for name in tables}
+    assert_same_rows(run_in_instalments(spark, job, rows, tmp_path), at_once)
+    files = data_files(tmp_path)
+    assert_same_rows(job(spark, f"{tmp_path}/data", f"{tmp_path}/state"), at_once)
+    assert data_files(tmp_path) == files
+
+
+def test_a_new_load_reads_only_itself_and_rewrites_only_its_day(spark, tmp_path):
+    def load(day: int) -> int:
+        record = {"record_id": day, "arrived_at": datetime(2025, 3, day), "meas_obj_ldn": "eNB=1", "kpi_name": "Users"}
+        add_part(tmp_path, "radio_counters", [record | {"begin_time": f"2025-03-{day}T00:00:00Z"}])
+        return counter_upsert(spark, str(tmp_path), f"{tmp_path}/state").count()
+
+    assert load(10) == 1
+    (tmp_path / "radio_counters.parquet/part-0000.parquet").write_text("made unreadable for the test")
+    before = data_files(tmp_path / "state")
+    assert load(11) == 2
+    assert {file.parent.name for file in data_files(tmp_path / "state") - before} == {"day=2025-03-11"}
+
+
 def test_a_repeated_refresh_changes_nothing(spark, odd_dir, tmp_path):
     counter_rollup_refresh(spark, odd_dir, str(tmp_path), built_at=datetime(2025, 3, 10, 21))
     again = counter_rollup_refresh(spark, odd_dir, str(tmp_path))
@@ -56,9 +88,10 @@ def test_a_repeated_refresh_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_retention_leaves_the_kept_rows_unchanged_and_purges_once(spark, odd_dir, tmp_path):
-    assert sum(column_of(counter_retention(spark, odd_dir, str(tmp_path)), "purged_rows")) > 0
+    first = rows_of(counter_retention(spark, odd_dir, str(tmp_path)))
+    assert sum(column_of(first, "purged_rows")) > 0
     files = data_files(tmp_path)
-    assert sum(column_of(counter_retention(spark, odd_dir, str(tmp_path)), "purged_rows")) == 0
+    assert_same_rows(counter_retention(spark, odd_dir, str(tmp_path)), first)
     assert data_files(tmp_path) == files
 
     rows = table_rows(odd_dir, "radio_counters")
