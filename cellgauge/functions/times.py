@@ -106,10 +106,13 @@ def iso_text_near_range(text: Column | str, start: datetime | None, end: datetim
 
 def report_time_in_range(text: Column | str, start: datetime | None, end: datetime | None) -> Column:
     """`in_range` for the text of a report time. Within one year that text is in order, so Parquet can skip by it."""
-    exact = in_range(report_time(text), start, end)
+    text, exact = as_column(text), in_range(report_time(text), start, end)
+    first, last = (limit and f"{in_utc(limit):%m-%d-%Y %H:%M}" for limit in (start, end))
     if start and end and in_utc(start).year == in_utc(end).year:
-        return as_column(text).between(*(f"{in_utc(limit):%m-%d-%Y %H:%M}" for limit in (start, end))) & exact
-    return exact
+        return text.between(first, last) & exact
+    after_start = [(text >= first) | ~text.contains(f"-{in_utc(start).year} ")] if start else []
+    before_end = [(text <= last) | ~text.contains(f"-{in_utc(end).year} ")] if end else []
+    return all_of([*after_start, *before_end, exact])
 
 
 def report_time_text(time: Column | str) -> Column:

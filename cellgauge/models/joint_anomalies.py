@@ -10,7 +10,7 @@ from cellgauge.catalog import job
 from cellgauge.functions.times import instant
 from cellgauge.functions.values import all_present
 from cellgauge.models import TRAIN_UNTIL
-from cellgauge.sources.cells import latest_readings
+from cellgauge.sources.cells import latest_readings, reported_since
 from cellgauge.sources.tables import read_table
 from cellgauge.workspace import new_workspace
 
@@ -43,7 +43,7 @@ def score_joint_behaviour(cells: DataFrame, since: datetime, path: str, limit: f
     """Each reading's squared Mahalanobis distance from the model; null if the model has no inverse."""
     means, covariances = (np.array(values, dtype=float) for values in cells.sparkSession.read.parquet(path).first())
     return (
-        _complete_readings(cells)
+        _complete_readings(reported_since(cells, since))
         .where(F.col("hour_start") >= instant(since))
         .select("cell_name", "hour_start", _squared_distance(means, covariances).alias("score"))
         .withColumn("is_anomaly", F.col("score") > limit)

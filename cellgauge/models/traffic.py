@@ -13,7 +13,7 @@ from cellgauge.catalog import job
 from cellgauge.functions.times import HOUR, hour_of_day, instant, is_weekend, plus_seconds
 from cellgauge.functions.values import present
 from cellgauge.models import TRAIN_UNTIL
-from cellgauge.sources.cells import latest_readings
+from cellgauge.sources.cells import latest_readings, reported_since
 from cellgauge.sources.tables import read_table
 from cellgauge.workspace import new_workspace
 
@@ -53,7 +53,7 @@ def score_traffic(cells: DataFrame, since: datetime, path: str, limit: float = 3
     level = F.try_element_at("levels", "hour")
     score = (F.log1p("total_gb") - level) / F.col("spread")
     return (
-        traffic_readings(cells)
+        traffic_readings(reported_since(cells, since))
         .where(F.col("hour_start") >= instant(since))
         .join(cells.sparkSession.read.parquet(path), "cell_name", "left")
         .select(
@@ -136,7 +136,7 @@ def cell_traffic_forecast(
     cells, model_dir = read_table(spark, data_dir, "cell_kpis"), model_dir or new_workspace(spark, "traffic-forecast")
     fit_forecast(cells, train_until, model_dir)
     actual = (
-        traffic_readings(cells)
+        traffic_readings(reported_since(cells, train_until))
         .where(F.col("hour_start") >= instant(train_until))
         .select("cell_name", "hour_start", F.col("total_gb").alias("actual_gb"))
     )

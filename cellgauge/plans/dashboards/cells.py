@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
-from cellgauge.functions.times import report_time_in_range
 from cellgauge.functions.values import present
 from cellgauge.operators.ranking import top_per_group
-from cellgauge.sources.cells import cleaned, with_report_hour
-from cellgauge.sources.tables import read_table
+from cellgauge.sources.cells import cleaned, read_cells, with_report_hour
 
 # The columns that count successful and failed handovers over each interface.
 HANDOVER_COLUMNS = {"X2": ("x2_ho_succ", "x2_ho_fail"), "S1": ("s1_ho_succ", "s1_ho_fail")}
@@ -109,10 +107,6 @@ def handover_outcomes(cells: DataFrame) -> DataFrame:
     )
 
 
-def _cells(spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None) -> DataFrame:
-    return read_table(spark, data_dir, "cell_kpis").where(report_time_in_range("report_time", start, end))
-
-
 @job
 def top_congested_cells(
     spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None, count: int = 10
@@ -122,7 +116,7 @@ def top_congested_cells(
     These are the first candidates for more capacity. One row for each hour and rank; equal rates rank
     by name.
     """
-    return most_congested_cells(_cells(spark, data_dir, start, end), count)
+    return most_congested_cells(read_cells(spark, data_dir, start, end), count)
 
 
 @job
@@ -133,7 +127,7 @@ def top_enodeb_users(
 
     An outage of one of these hurts most. One row for each rank, by the mean over the station's rows.
     """
-    return busiest_stations(_cells(spark, data_dir, start, end), count)
+    return busiest_stations(read_cells(spark, data_dir, start, end), count)
 
 
 @job
@@ -145,7 +139,7 @@ def cssr_by_enodeb(
     One row for each station. `filled_samples` tells a station that fails calls from one that merely
     fails to report its rate.
     """
-    return call_setup_success(_cells(spark, data_dir, start, end))
+    return call_setup_success(read_cells(spark, data_dir, start, end))
 
 
 @job
@@ -157,7 +151,7 @@ def erab_fail_traffic(
     Failures that follow the traffic point to capacity; those that do not, to a fault. One row for each
     hour, over the whole network.
     """
-    return bearer_failures_and_traffic(_cells(spark, data_dir, start, end))
+    return bearer_failures_and_traffic(read_cells(spark, data_dir, start, end))
 
 
 @job
@@ -168,7 +162,7 @@ def rrc_vs_congestion(
 
     One row for each hour and station, and one for each hour with the mean over all the network's rows.
     """
-    return connection_success_and_congestion(_cells(spark, data_dir, start, end))
+    return connection_success_and_congestion(read_cells(spark, data_dir, start, end))
 
 
 @job
@@ -180,4 +174,4 @@ def handover_by_interface(
     X2 runs between stations and S1 through the core, so a gap between them shows where to look. One
     row for each station and interface, and one for each interface over the network.
     """
-    return handover_outcomes(_cells(spark, data_dir, start, end))
+    return handover_outcomes(read_cells(spark, data_dir, start, end))

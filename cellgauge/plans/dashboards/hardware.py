@@ -16,6 +16,7 @@ from cellgauge.sources.counters import (
     CPU_PEAK,
     ICMP_ERRORS,
     MEMORY_USED,
+    in_period,
     timed_records,
 )
 from cellgauge.sources.tables import read_table
@@ -42,8 +43,8 @@ def passes(selections: Selections) -> Column:
 
 def element_health(
     hardware: DataFrame,
-    start: datetime,
-    end: datetime,
+    start: datetime | None,
+    end: datetime | None,
     counters: Collection[str] = HEALTH_COUNTERS,
     elements: Collection[str] = (),
 ) -> DataFrame:
@@ -104,12 +105,21 @@ def hardware_health(
 
 
 @job
-def hardware_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def hardware_pivot(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    elements: Collection[str] = (),
+    boards: Collection[str] = (),
+) -> DataFrame:
     """Lay out the health counters of each board side by side, to see which move together.
 
-    One row for each board and hour. A counter that the board did not report is null, not 0.
+    The parameters are the filters of the control panel. One row for each board and hour. A counter
+    that the board did not report is null, not 0.
     """
-    return board_overview(read_table(spark, data_dir, "hardware_counters"))
+    hardware = in_period(read_table(spark, data_dir, "hardware_counters"), start, end)
+    return board_overview(hardware.where(passes(dict(zip(BOARD, (elements, boards))))))
 
 
 @job

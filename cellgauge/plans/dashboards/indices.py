@@ -1,31 +1,44 @@
 """What the indices hold: documents over time, and the fields that patterns can be built on."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
 from cellgauge.feeds import FEEDS
-from cellgauge.functions.jsontext import field_types
-from cellgauge.functions.times import HOUR, hour_start, in_range, instant, iso_time, period_no
+from cellgauge.functions.jsontext import field_types, may_hold
+from cellgauge.functions.times import HOUR, hour_start, in_range, in_utc, instant, iso_time, period_no
 from cellgauge.operators.frames import with_parsed
 from cellgauge.sources.messages import decode_fields, read_messages, time_field, with_index_name
+from cellgauge.streaming.router import read_indices, stored_indices
 from cellgauge.workspace import cut_lineage
 
+_DATES_WORTH_SEARCHING = 16
 
-def document_histogram(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The documents of each index in each hour from `start` until before `end`, empty hours included."""
+
+def event_times(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The `index_name` and `event_time` that the router would give the messages which can lie in the range.
+
+    For a short range, only the messages that mention a date near it are parsed.
+    """
+    first = in_utc(start).date() - timedelta(days=1)
+    dates = [str(first + timedelta(days=day)) for day in range((in_utc(end).date() - first).days + 2)]
+    if len(dates) <= _DATES_WORTH_SEARCHING:
+        messages = messages.where(may_hold(F.col("msg_value"), *dates))
     fields = {feed.time_field: feed.time_field for feed in FEEDS}
     own_time = F.coalesce(*(F.when(time_field() == name, F.col(name)) for name in fields))
-    found = (
-        with_parsed(decode_fields(with_index_name(messages), fields), event_time=iso_time(own_time))
-        .where(in_range("event_time", start, end))
-        .select("index_name", hour_start("event_time").alias("hour_start"), F.lit(1).alias("documents"))
+    return with_parsed(decode_fields(with_index_name(messages), fields), event_time=iso_time(own_time))
+
+
+def document_histogram(documents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The documents of each index in each hour from `start` until before `end`, empty hours included."""
+    found = documents.where(in_range("event_time", start, end)).select(
+        "index_name", hour_start("event_time").alias("hour_start"), F.lit(1).alias("documents")
     )
     hours = F.sequence(period_no(instant(start), HOUR), period_no(instant(end), HOUR))
     axis = (
-        messages.sparkSession.range(1)
+        documents.sparkSession.range(1)
         .select(F.explode(F.lit([feed.index for feed in FEEDS])).alias("index_name"))
         .select("index_name", F.explode(hours).alias("hour"))
         .select("index_name", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), F.lit(0))
@@ -65,9 +78,11 @@ def index_time_range(
     """Count the documents of all four indices for each hour of a time range.
 
     Documents count by the time they report on, not by when they were sent. One row for each index and
-    hour; a 0 shows a feed that was down.
+    hour; a 0 shows a feed that was down. If the folder holds `indices`, only their days in range are read.
     """
-    return document_histogram(read_messages(spark, data_dir), start, end)
+    if index_dir := stored_indices(spark, data_dir):
+        return document_histogram(read_indices(spark, index_dir, start, end), start, end)
+    return document_histogram(event_times(read_messages(spark, data_dir), start, end), start, end)
 
 
 @job

@@ -1,4 +1,9 @@
-"""Where and when the traffic is, for capacity planning. Each cell and hour counts once."""
+"""Where and when the traffic is, for capacity planning. Each cell and hour counts once.
+
+Each job takes the dashboards' time filter: report times from `start` until before `end`.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +11,7 @@ from pyspark.sql import functions as F
 from cellgauge.catalog import job
 from cellgauge.functions.times import utc_day
 from cellgauge.functions.values import or_zero, present
-from cellgauge.sources.cells import NO_NAME, is_congested, is_placed, latest_readings
-from cellgauge.sources.tables import read_table
+from cellgauge.sources.cells import NO_NAME, is_congested, is_placed, latest_readings, read_cells
 
 _GRAINS = ["network", "band", "enodeb", "cell"]
 _PATH = ["frequency_band", "enodeb_name", "cell_name"]
@@ -91,29 +95,39 @@ def map_tiles(cells: DataFrame, tiles_per_degree: int = 20) -> DataFrame:
 
 
 @job
-def cell_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_busy_hour(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Find each cell's busiest hour of every day, and its load and speed then.
 
     Capacity is planned for that hour, not for the mean. One row for each cell and day.
     """
-    return busy_hours(read_table(spark, data_dir, "cell_kpis"))
+    return busy_hours(read_cells(spark, data_dir, start, end))
 
 
 @job
-def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_rollup(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Drill daily traffic down from the network to band, base station and cell.
 
     It shows where a change in the total comes from. One row for each day and node of that tree, with
     its share of its parent.
     """
-    return traffic_tree(read_table(spark, data_dir, "cell_kpis"))
+    return traffic_tree(read_cells(spark, data_dir, start, end))
 
 
 @job
-def cell_map_grid(spark: SparkSession, data_dir: str, tiles_per_degree: int = 20) -> DataFrame:
+def cell_map_grid(
+    spark: SparkSession,
+    data_dir: str,
+    tiles_per_degree: int = 20,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Sum traffic and congestion into tiles for a heat map.
 
     One row for each tile, and one for all cells without a usable position, so that the map's total can
     be checked against the network's.
     """
-    return map_tiles(read_table(spark, data_dir, "cell_kpis"), tiles_per_degree)
+    return map_tiles(read_cells(spark, data_dir, start, end), tiles_per_degree)

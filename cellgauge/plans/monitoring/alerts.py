@@ -1,4 +1,9 @@
-"""Alerts from fixed rules, and values that stand out from their own history."""
+"""Alerts from fixed rules, and values that stand out from their own history.
+
+With `start` or `end`, a job sees only the periods in that range, as if there were no others.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +16,7 @@ from cellgauge.operators.frames import broadcast_if_small, with_parsed
 from cellgauge.operators.runs import find_runs
 from cellgauge.operators.windows import Fold, with_preceding, with_trailing
 from cellgauge.sinks.batches import store
-from cellgauge.sources.counters import latest_samples, read_all_counters
+from cellgauge.sources.counters import in_period, latest_samples, read_all_counters
 from cellgauge.sources.tables import read_table
 from cellgauge.workspace import cut_lineage, new_workspace
 
@@ -107,38 +112,58 @@ def normal_levels(radio: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return clip_outliers(records, counter, "value", sigmas).withColumnsRenamed({"passes": "rounds", "mean": "baseline"})
 
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raise_alerts(read_all_counters(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
+def _alerts(spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    counters = in_period(read_all_counters(spark, data_dir), start, end)
+    return raise_alerts(counters, read_table(spark, data_dir, "alert_rules"))
 
 
 @job
-def threshold_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def threshold_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Apply the alert rules to all counters, and write one alert for each sustained breach.
 
     A sample within the threshold, or a gap of over 15 minutes, ends a breach. One row for each rule,
     object and breach that lasts the rule's `min_periods`; rules that overlap each fire.
     """
-    return store(_alerts(spark, data_dir), output_dir or new_workspace(spark, "alerts"))
+    return store(_alerts(spark, data_dir, start, end), output_dir or new_workspace(spark, "alerts"))
 
 
 @job
-def alert_pages(spark: SparkSession, data_dir: str, quiet_seconds: int = 15 * MINUTE) -> DataFrame:
+def alert_pages(
+    spark: SparkSession,
+    data_dir: str,
+    quiet_seconds: int = 15 * MINUTE,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Bundle the alerts of each node or element into pages, so that one fault wakes an engineer once.
 
     A single overload trips several rules on several boards. One row for each sender and stretch of
     alerts, with the highest severity among them.
     """
-    return group_into_pages(_alerts(spark, data_dir), quiet_seconds)
+    return group_into_pages(_alerts(spark, data_dir, start, end), quiet_seconds)
 
 
 @job
-def kpi_zscore_anomalies(spark: SparkSession, data_dir: str, history: int = 24, limit: float = 3.0) -> DataFrame:
+def kpi_zscore_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    history: int = 24,
+    limit: float = 3.0,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Flag the radio counter values that lie far from the recent values of their own series.
 
     It catches sudden changes in counters that no rule watches. One row for each flagged sample, with
     the mean and deviation of the samples before it.
     """
-    return sudden_changes(read_table(spark, data_dir, "radio_counters"), history, limit=limit)
+    return sudden_changes(in_period(read_table(spark, data_dir, "radio_counters"), start, end), history, limit=limit)
 
 
 @job

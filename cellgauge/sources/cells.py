@@ -1,13 +1,16 @@
 """The two views of loaded export rows: cleaned as the feed publishes them, and as one reading per hour."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.functions.times import hour_start, report_time
+from cellgauge.functions.times import hour_start, report_time, report_time_in_range
 from cellgauge.functions.values import or_zero, present
 from cellgauge.operators.frames import with_parsed
 from cellgauge.operators.ranking import latest_per_key
 from cellgauge.sources.export_columns import EXPORT_COLUMNS
+from cellgauge.sources.tables import read_table
 
 # What the feed writes for an absent name and for an absent coordinate.
 NO_NAME = "N/A"
@@ -22,6 +25,16 @@ CLEAN_COLUMNS = tuple(name for name in _TYPES if name != "integrity")
 CLEAN_SCHEMA = ", ".join(f"{name} {'timestamp' if name == 'report_time' else _TYPES[name]}" for name in CLEAN_COLUMNS)
 
 
+def read_cells(spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows of `cell_kpis` with a report time from `start` until before `end`; all rows if both are open."""
+    return read_table(spark, data_dir, "cell_kpis").where(report_time_in_range("report_time", start, end))
+
+
+def reported_since(cells: DataFrame, since: datetime) -> DataFrame:
+    """The rows with a report time from `since` on, by a filter that reaches the scan."""
+    return cells.where(report_time_in_range("report_time", since, None))
+
+
 def cleaned(name: str) -> Column:
     """An export column as the feed publishes it: time parsed, names and numbers filled."""
     if name == "report_time":

@@ -1,12 +1,13 @@
 """Loaded counter records, whose times and values are still text."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.feeds import HARDWARE
-from cellgauge.functions.times import iso_time
+from cellgauge.functions.times import in_range, iso_text_near_range, iso_time
 from cellgauge.operators.frames import with_parsed
 from cellgauge.operators.ranking import latest_per_key
 from cellgauge.sources.tables import read_table
@@ -37,6 +38,11 @@ def read_all_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_counters(*(read_table(spark, data_dir, name) for name in ("radio_counters", "hardware_counters")))
 
 
+def in_period(counters: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The records whose period begins from `start` until before `end`; all records if both are open."""
+    return counters.where(iso_text_near_range("begin_time", start, end) & in_range(iso_time("begin_time"), start, end))
+
+
 def timed_records(counters: DataFrame, value: Column) -> DataFrame:
     """The records whose period has a readable start, with that as `begin_at` and with their `value`."""
     return with_parsed(counters, begin_at=iso_time("begin_time"), value=value).where(F.col("begin_at").isNotNull())

@@ -7,7 +7,7 @@ from datetime import datetime
 from cellgauge.plans.dashboards.cells import erab_fail_traffic, top_enodeb_users
 from cellgauge.plans.dashboards.estimates import approx_distinct_objects, approx_throughput_percentiles
 from cellgauge.plans.dashboards.hardware import control_options, hardware_health
-from cellgauge.plans.dashboards.indices import document_histogram
+from cellgauge.plans.dashboards.indices import document_histogram, event_times
 from cellgauge.plans.warehouse.typed import cell_message_decode
 from cellgauge.sources.export_columns import EXPORT_COLUMNS
 from cellgauge.streaming.publisher import lte_csv_feed
@@ -52,7 +52,8 @@ def test_a_range_may_start_and_end_within_an_hour(spark):
     clocks = ["10:29:59Z", "10:30:00Z", "13:14:59+01:00", "12:15:00Z"]
     rows = [{"topic": "csv", "msg_value": f'{{"Time":"2025-03-09T{clock}"}}'} for clock in clocks]
     start, end = datetime(2025, 3, 9, 10, 30), datetime(2025, 3, 9, 12, 15)
-    histogram = document_histogram(frame(spark, "topic_messages", rows), start, end).where("index_name = 'filescsv'")
+    documents = event_times(frame(spark, "topic_messages", rows), start, end)
+    histogram = document_histogram(documents, start, end).where("index_name = 'filescsv'")
     assert {row["hour_start"].hour: row["documents"] for row in rows_of(histogram)} == {10: 1, 11: 0, 12: 1}
 
 

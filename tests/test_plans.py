@@ -31,12 +31,30 @@ def plan_of(spark, odd_dir, capsys):
     return plan
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every frame that is written, checkpointed or collected, so also those on a job's way."""
+    plans, frame = [], spark.range(0)
+
+    def record(owner: type, method: str, frame_of) -> None:
+        run = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(frame.write), "parquet", lambda writer: writer._df)
+    for action in ("checkpoint", "collect"):
+        record(type(frame), action, lambda rows: rows)
+    return plans
+
+
 @pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_tables_and_has_no_costly_operator(spark, empty_dir, capsys, name):
-    result = jobs()[name](spark, empty_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_copes_with_empty_tables_and_has_no_costly_operator(spark, empty_dir, executed_plans, name):
+    assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(executed_plans))
 
 
 @pytest.mark.parametrize("name", ["top_congested_cells", "cell_busy_hour", "ldn_hierarchy_rollup", "sleeping_cells"])
@@ -63,6 +81,23 @@ def test_panel_filters_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(report_time,03-09-2025 00:00)" in plan
 
 
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        *((name, "report_time") for name in ("cell_busy_hour", "traffic_rollup", "cell_map_grid")),
+        *((name, "begin_time") for name in ("hardware_pivot", "threshold_alerts", "kpi_zscore_anomalies")),
+    ],
+)
+def test_an_open_ended_time_range_reaches_the_scan(spark, odd_dir, executed_plans, name, column):
+    jobs()[name](spark, odd_dir, start=datetime(2025, 3, 10)).collect()
+    assert f"GreaterThanOrEqual({column}," in "".join(executed_plans)
+
+
+@pytest.mark.parametrize("name", ["seasonal_anomaly_model", "multivariate_anomaly_model", "cell_traffic_forecast"])
+def test_models_scan_only_the_recent_hours_for_scoring(plan_of, name):
+    assert "GreaterThanOrEqual(report_time,03-11-2025 00:00)" in plan_of(name)
+
+
 def test_reconciling_reads_no_file_bodies(plan_of):
     assert "body" not in plan_of("reconcile_files")
 
