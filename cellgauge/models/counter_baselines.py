@@ -1,7 +1,9 @@
 """An anomaly model for any counter: its usual level and spread for each object and part of the day.
 
 Values are compared on the asinh scale, which is logarithmic for volumes in the billions and still
-defined for zeros and for levels in dBm. Quartiles keep past incidents out of the model.
+defined for levels in dBm. Quartiles keep past incidents out of the model.
+
+The feeds publish "no value" as 0, so a live 0 says nothing. Zeros are neither learned from nor scored.
 """
 
 from datetime import datetime
@@ -24,16 +26,21 @@ _MIN_SAMPLES = 8
 _DEGREES_OF_FREEDOM = 3
 
 
+def measured(value: Column) -> Column:
+    """The value, or null for a 0."""
+    return F.nullif(value, F.lit(0.0))
+
+
 def counter_samples(counters: DataFrame, until: datetime) -> DataFrame:
     """The current `value` of each series and `begin_at` before `until`, from radio and hardware counters combined."""
     records = counters.where(all_filled(*SERIES) & iso_text_near_range("begin_time", None, until))
-    return latest_samples(records, SERIES, number("kpi_value")).where(in_range("begin_at", None, until))
+    return latest_samples(records, SERIES, measured(number("kpi_value"))).where(in_range("begin_at", None, until))
 
 
 def fit_baselines(samples: DataFrame, slot_hours: int) -> DataFrame:
     """Baselines for slots of `slot_hours`. Rows without a sender pool a counter over all objects."""
     quartiles = F.percentile_approx(F.asinh("value"), [0.25, 0.5, 0.75], 200)
-    # A counter of rare events is mostly 0 and has no spread to measure, yet one event more is no anomaly.
+    # A counter of rare events is mostly 1 and has no spread to measure, yet one event more is no anomaly.
     one_more = F.when(F.bool_and(F.col("value") == F.rint("value")), 1 / F.cosh(quartiles[1]))
     return (
         _with_slot(samples, slot_hours)

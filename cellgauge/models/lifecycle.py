@@ -19,6 +19,7 @@ from cellgauge.models.counter_baselines import (
     SERIES,
     counter_samples,
     fit_baselines,
+    measured,
     score_samples,
     surprise,
 )
@@ -65,9 +66,10 @@ class ModelRegistry:
         """The version that scores live messages."""
         return next((version for version in reversed(self.versions()) if version.promoted), None)
 
-    def score(self, samples: DataFrame, version: ModelVersion) -> DataFrame:
-        """Score samples with a saved version."""
-        baselines = self.spark.read.schema(BASELINE_SCHEMA).parquet(f"{self.root.path}/{version.number:06d}/baselines")
+    def score(self, samples: DataFrame, version: ModelVersion, on_trial: bool = False) -> DataFrame:
+        """Score samples with a saved version; `on_trial`, as it was before it learned from its held-out samples."""
+        folder = f"{self.root.path}/{version.number:06d}/{'trial' if on_trial else 'baselines'}"
+        baselines = self.spark.read.schema(BASELINE_SCHEMA).parquet(folder)
         return score_samples(samples, baselines, version.slot_hours)
 
     def retrain(
@@ -75,19 +77,23 @@ class ModelRegistry:
     ) -> ModelVersion:
         """Save a new version, promoted if it explains the `holdout` before `as_of` better than the champion.
 
-        It learns only from the samples before the holdout.
+        For that trial it learns only from the samples before the holdout. The winner is then fitted on all.
         """
         until = in_utc(as_of) - holdout
         held_out = samples.where(in_range("begin_at", until, as_of))
         baselines = cut_lineage(fit_baselines(samples.where(F.col("begin_at") < instant(until)), slot_hours))
         champion = self.champion()
         loss = _mean_loss(score_samples(held_out, baselines, slot_hours))
-        champion_loss = _mean_loss(self.score(held_out, champion)) if champion else None
+        has_seen_holdout = champion is not None and datetime.fromisoformat(champion.trained_until) > until
+        champion_loss = _mean_loss(self.score(held_out, champion, has_seen_holdout)) if champion else None
         promoted = champion is None or (loss is not None and loss < champion_loss)
 
-        version = ModelVersion(len(self.versions()) + 1, slot_hours, until.isoformat(), loss, champion_loss, promoted)
+        trained_until = (in_utc(as_of) if promoted else until).isoformat()
+        final = fit_baselines(samples.where(F.col("begin_at") < instant(as_of)), slot_hours) if promoted else baselines
+        version = ModelVersion(len(self.versions()) + 1, slot_hours, trained_until, loss, champion_loss, promoted)
         with self.root.publishing(f"{version.number:06d}") as draft:
-            baselines.write.parquet(f"{draft.path}/baselines")
+            baselines.write.parquet(f"{draft.path}/trial")
+            final.write.parquet(f"{draft.path}/baselines")
             (draft / "version.json").write_text(json.dumps(asdict(version)))
         logger.info("Trained %s", version)
         return version
@@ -102,7 +108,8 @@ class LiveScores(LiveView):
 
     SCHEMA = (
         "topic string, msg_partition bigint, msg_offset bigint, sender string, meas_obj_ldn string, kpi_name string, "
-        "begin_at timestamp, value double, model_version int, expected_value double, score double, is_anomaly boolean"
+        "begin_at timestamp, value double, model_version int, expected_value double, score double, is_anomaly boolean, "
+        "in_training boolean"
     )
 
     def __init__(self, spark: SparkSession, path: str, registry: ModelRegistry, limit: float = 5.0):
@@ -117,7 +124,7 @@ class LiveScores(LiveView):
         records = decode_counter_fields(messages, "local_dn", "meas_obj_ldn", "kpi_name", "begin_time", "kpi_value")
         # Not every radio topic names the node, but every radio LDN does.
         sender = F.when(F.col("topic") == HARDWARE.topic, F.col("local_dn")).otherwise(node_of(F.col("meas_obj_ldn")))
-        samples = usable_records(records.withColumn("sender", sender), F.col("kpi_value"))
+        samples = usable_records(records.withColumn("sender", sender), measured(F.col("kpi_value")))
         carried = ["topic", "msg_partition", "msg_offset", *SERIES, "begin_at", "value"]
         return start_batches(samples.select(*carried), self._score, checkpoint_dir, interval)
 
@@ -126,7 +133,11 @@ class LiveScores(LiveView):
 
     def _score(self, batch: Batch) -> None:
         champion = self.registry.champion()
-        verdict = {"model_version": F.lit(champion.number), "is_anomaly": F.abs("score") > self.limit}
+        verdict = {
+            "model_version": F.lit(champion.number),
+            "is_anomaly": F.abs("score") > self.limit,
+            "in_training": F.col("begin_at") < instant(datetime.fromisoformat(champion.trained_until)),
+        }
         self.scores.append(self.registry.score(batch.rows, champion).withColumns(verdict), batch.label)
 
 
@@ -137,7 +148,8 @@ def anomaly_model_lifecycle(
     """Retrain the counter anomaly model, promote it if it is better, and score the live topics with it.
 
     Each run adds two versions, one with a level for the whole day and one for every three hours, and
-    judges each against the champion on the day before `as_of`. One row for each scored message.
+    judges each against the champion on the day before `as_of`. One row for each scored message;
+    `in_training` marks those from a period that the model has learned from.
     """
     state_dir = state_dir or new_workspace(spark, "anomaly-models")
     registry = ModelRegistry(spark, f"{state_dir}/registry")

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out hours, no knowledge of the future, and sense on odd or absent history."""
 
+import json
 import math
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from cellgauge.feeds import RECORD_FIELDS
 from cellgauge.functions.times import instant
 from cellgauge.models.congestion import congestion_prediction
 from cellgauge.models.joint_anomalies import ANOMALY_LIMIT, FEATURES, multivariate_anomaly_model
@@ -209,3 +211,25 @@ def test_live_scores_flag_few_messages_and_beat_a_single_level(spark, sample_dir
     single_level = scored.groupby("kpi_name")["value"].transform("median")
     value = np.arcsinh(scored["value"])
     assert (value - np.arcsinh(scored["expected_value"])).abs().mean() < (value - np.arcsinh(single_level)).abs().mean()
+
+
+def test_planted_incidents_are_found_and_a_missing_value_is_none(spark, tmp_path):
+    rng, history, messages = np.random.default_rng(0), [], []
+    planted, missing = {10, 40, 41, 150}, {5, 70, 120}
+    for quarter in range(-6 * 96, 2 * 96):
+        begin = SPLIT + timedelta(minutes=15 * quarter)
+        load = round((50 if begin.hour >= 12 else 20) * rng.lognormal(0, 0.05) * (2 if quarter in planted else 1), 2)
+        record = {"local_dn": "ME=1", "meas_obj_ldn": "S=1", "kpi_name": "Cpu", "begin_time": f"{begin.isoformat()}Z"}
+        is_missing = abs(quarter) in missing
+        history.append(record | {"record_id": quarter, "kpi_value": "NIL" if is_missing else str(load)})
+        fields = {RECORD_FIELDS[name]: value for name, value in record.items()}
+        fields["kpiValue"] = 0 if is_missing else load
+        messages.append({"topic": "xmlhard", "msg_offset": quarter, "msg_value": json.dumps(fields)})
+    for name, rows in {"hardware_counters": history, "radio_counters": [], "topic_messages": messages}.items():
+        add_part(tmp_path, name, rows)
+
+    scores = rows_of(anomaly_model_lifecycle(spark, str(tmp_path)))
+    flagged = {row["msg_offset"] for row in scores if row["is_anomaly"]}
+    assert planted <= flagged and len(flagged - planted) <= 0.005 * len(scores)
+    assert len(scores) == len(messages) - 2 * len(missing)
+    assert all(row["in_training"] == (row["begin_at"] < SPLIT) for row in scores)
