@@ -1,5 +1,7 @@
 """Typed tables made from text records and from messages. No bad value drops a row."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +50,19 @@ def decode_counter_messages(messages: DataFrame, output_dir: str) -> DataFrame:
     return store(typed, output_dir, "decode_error")
 
 
-def cell_rows(messages: DataFrame) -> DataFrame:
-    """The decodable messages of the cell topic as rows in the form of `cell_kpis`. A mistyped field is null."""
-    texts = {column.name: column.header for column in EXPORT_COLUMNS if column.type == "string"}
-    numbers = {column.name: column.header for column in EXPORT_COLUMNS if column.type != "string"}
+def cell_rows(messages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The decodable messages of the cell topic as rows of `cell_kpis`, or its `columns`. A mistyped field is null."""
+    wanted = [column for column in EXPORT_COLUMNS if columns is None or column.name in columns]
+    texts = {column.name: column.header for column in wanted if column.type == "string"}
+    numbers = {column.name: column.header for column in wanted if column.type != "string"}
     # Offsets count within a partition, so each partition's rows start at a distant number of their own.
     first_id = F.when(F.col("msg_partition").isNotNull(), F.shiftright(F.xxhash64("msg_partition"), 1)).otherwise(0)
     typed = [
         f"IF({name} = rint({name}), try_cast({name} AS int), NULL) AS {name}" if kind == "int" else name
-        for name, kind, _ in EXPORT_COLUMNS
+        for name, kind, _ in wanted
     ]
     return (
-        decode_fields(messages.where(on_topics(CSV)), texts, numbers)
+        decode_fields(messages.where(on_topics(CSV)), texts, numbers, strict=True)
         .where(~F.col("decode_error"))
         .withColumn("row_id", first_id + F.col("msg_offset"))
         .withColumn("report_time", report_time_text(iso_time("report_time")))
