@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import GOLDEN, binary_column, bounds_of, eight_bytes, mix, owners, runs, span_mask
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
-from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, annotate, group_count, materialize, total_length
+from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, annotate, group_count, grouped, materialize, total_length
 from cellgauge.llm.repeats import MARKS_SCHEMA, SPANS_TYPE, Anchors, merge_marks, with_marks
 from cellgauge.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from cellgauge.llm.texts import Texts
@@ -115,12 +115,13 @@ class _ByteReading:
 
 def _search_shards(stretches: DataFrame, min_bytes: int) -> DataFrame:
     size = stretches.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    shard = F.pmod("route", F.lit(group_count(stretches.sparkSession, size, SHARD_BYTES)))
+    n_shards = group_count(stretches.sparkSession, size, SHARD_BYTES)
+    sharded = stretches.withColumn("shard", F.pmod("route", F.lit(n_shards)).cast("int"))
 
     def search(rows: pa.Table) -> pa.Table:
         return pa.concat_tables(_findings(part, min_bytes) for part in _whole_routes(rows))
 
-    return stretches.withColumn("shard", shard).groupBy("shard").applyInArrow(search, _FINDINGS_SCHEMA)
+    return grouped(sharded, "shard", n_shards).applyInArrow(search, _FINDINGS_SCHEMA)
 
 
 def _whole_routes(stretches: pa.Table) -> Iterator[pa.Table]:

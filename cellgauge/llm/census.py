@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import find_sorted, mix, runs
-from cellgauge.llm.corpus import IDENTITY, group_count, identity
+from cellgauge.llm.corpus import IDENTITY, group_count, grouped, identity
 from cellgauge.llm.parcels import Parcels
 from cellgauge.llm.texts import Texts
 
@@ -108,7 +108,8 @@ def take_census(
         return reading.conclude(Counts(np.append(got.total[order], 1)[at], home_page))
 
     keyed = docs.select(*identity(), F.col("text").cast("string"))
-    blocks = keyed.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks))).repartition("block")
-    totals = blocks.groupBy("block").applyInArrow(report, reports.schema).groupBy("bucket")
-    answers = totals.applyInArrow(tally, replies.schema).groupBy("bucket")
-    return blocks.groupBy("block").cogroup(answers).applyInArrow(conclude, schema)
+    block = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks)).cast("int")
+    blocks = grouped(keyed.withColumn("block", block), "block", n_blocks)
+    buckets = grouped(blocks.applyInArrow(report, reports.schema), "bucket", n_buckets)
+    answers = grouped(buckets.applyInArrow(tally, replies.schema), "bucket", n_blocks)
+    return blocks.cogroup(answers).applyInArrow(conclude, schema)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ IDENTITY = ["doc_rank", "text_hash"]
 IDENTITY_SCHEMA = "doc_rank long, text_hash long"
 LAST_RANK = 2**63 - 1
 
+_GROUPS_PER_TASK = 2
+_MAX_TASKS = 100_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,6 +108,16 @@ def group_count(spark: SparkSession, amount: float, per_group: int) -> int:
     return max(math.ceil(amount / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by an int column that counts from 0, and deal the groups evenly, about two to a task.
+
+    Hashing would give some tasks several times the work of others. It would also let tens of megabytes
+    queue up for a Python worker that is busy writing, which can stall its socket on some kernels.
+    """
+    n_tasks = group_count(rows.sparkSession, min(n_groups, _GROUPS_PER_TASK * _MAX_TASKS), _GROUPS_PER_TASK)
+    return rows.repartitionById(min(n_tasks, n_groups), number).groupBy(number)
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

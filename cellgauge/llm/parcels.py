@@ -18,13 +18,13 @@ class Parcels:
 
     def __init__(self, **fields: DTypeLike):
         self.fields = {name: np.dtype(dtype) for name, dtype in fields.items()}
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
     def pack(self, bucket: np.ndarray, **values: np.ndarray) -> pa.Table:
         """One row for each bucket that gets records. Values that are no field of this layout stay behind."""
         order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
         starts, lengths = runs(bucket[order])
-        columns = {"bucket": bucket[order[starts]].astype(np.int64)}
+        columns = {"bucket": bucket[order[starts]].astype(np.int32)}
         for name, dtype in self.fields.items():
             ordered = values[name].astype(dtype.base, copy=False).take(order, axis=0)
             columns[name] = binary_column(ordered, bounds_of(lengths) * dtype.itemsize)

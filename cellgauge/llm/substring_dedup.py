@@ -15,7 +15,7 @@ windows that merely share their letters branch before they reach a deep node.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import find_sorted, gram_hashes, mix, owners, ranges, runs, span_hashes
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
-from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, group_count, materialize, total_length
+from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, group_count, grouped, materialize, total_length
 from cellgauge.llm.parcels import Parcels
 from cellgauge.llm.repeats import MARKS_SCHEMA, SPANS_TYPE, Anchors, merge_marks, with_marks
 from cellgauge.llm.suffix_tree import repeats_earlier_row
@@ -39,6 +39,7 @@ MAX_CROWDED_PREFIXES = 2_000_000
 
 _PREFIX_LENGTHS = (1, 2, 3, 4, 8)
 _FINGERPRINT_BYTES = 8
+_MARKS_PER_GROUP = 1_000_000
 _BYTES_AT_A_TIME = 3 << 20
 _STRETCHES_SCHEMA = f"{IDENTITY_SCHEMA}, start long, n_windows long, content binary"
 _PLACE = {"doc_rank": np.int64, "text_hash": np.int64, "start": np.int32}
@@ -137,7 +138,7 @@ class _WordReading:
         )
 
 
-def spell_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, dict]]:
+def spell_suffixes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, dict]]:
     """The suffixes of some stretches at a time, as a matrix of letters and the place of each row."""
     for stretches in (batch[part] for batch in batches for part in slices(batch["content"], _BYTES_AT_A_TIME)):
         texts = Texts(stretches["content"])
@@ -158,7 +159,8 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
     n_suffixes = stretches.agg(F.sum("n_windows")).first()[0] or 0
     capacity = max(suffixes_per_group, math.ceil(n_suffixes / MAX_CROWDED_PREFIXES))
     partition = PrefixPartition.plan(stretches, window, capacity) if n_suffixes > capacity else PrefixPartition()
-    n_groups = np.uint64(group_count(stretches.sparkSession, n_suffixes, capacity))
+    n_groups = group_count(stretches.sparkSession, n_suffixes, capacity)
+    n_chains = group_count(stretches.sparkSession, n_suffixes, _MARKS_PER_GROUP)
     suffixes = Parcels(spelled=(np.uint8, window + _FINGERPRINT_BYTES), is_repeat=bool, **_PLACE)
     marks = Parcels(**_PLACE)
 
@@ -167,7 +169,8 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeats among the suffixes at hand are settled here, so that a frequent window does not flood its group."""
-        for spelled, place in spell_suffixes(batches, window):
+        # The split is read first, so that no input queues up while the far larger output is written.
+        for spelled, place in spell_suffixes(list(batches), window):
             order, is_repeat = _in_corpus_order(place), np.empty(len(spelled), bool)
             is_repeat[order] = repeats_earlier_row(spelled.take(order, axis=0))
             group = np.where(is_repeat, by_document(place), partition.prefixes(spelled)[0]) % n_groups
@@ -180,7 +183,7 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
         order = order[~is_repeat[order]]
         is_repeat[order] = repeats_earlier_row(got["spelled"].take(order, axis=0))
         place = {name: got[name][is_repeat] for name in _PLACE}
-        return marks.pack(by_document(place) % n_groups, **place)
+        return marks.pack(by_document(place) % n_chains, **place)
 
     def chain(rows: pa.Table) -> pa.Table:
         got = vars(marks.unpack(rows))
@@ -190,8 +193,8 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
         end = start[firsts] + n_windows + window - 1
         return pa.table({"doc_rank": rank[firsts], "text_hash": text_hash[firsts], "start": start[firsts], "end": end})
 
-    found = stretches.mapInArrow(scatter, suffixes.schema).groupBy("bucket").applyInArrow(search, marks.schema)
-    return found.groupBy("bucket").applyInArrow(chain, MARKS_SCHEMA)
+    groups = grouped(stretches.mapInArrow(scatter, suffixes.schema), "bucket", n_groups)
+    return grouped(groups.applyInArrow(search, marks.schema), "bucket", n_chains).applyInArrow(chain, MARKS_SCHEMA)
 
 
 def _cut_words(texts: Texts, marks: pa.Array) -> dict:
