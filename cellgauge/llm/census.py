@@ -71,8 +71,9 @@ def take_census(
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     n_blocks = group_count(docs.sparkSession, size, block_bytes)
     n_buckets = group_count(docs.sparkSession, size / bytes_per_hash, HASHES_PER_BUCKET)
-    reports = Parcels(tag=np.uint32, count=np.uint32, block=np.uint32, **{"page": np.uint16} if hashes_per_page else {})
-    replies = Parcels(key=np.uint64, total=np.int64, **{"home_page": np.uint64} if hashes_per_page else {})
+    page, home_page = ({"page": np.uint16}, {"home_page": np.uint64}) if hashes_per_page else ({}, {})
+    reports = Parcels(n_buckets, tag=np.uint32, count=np.uint32, block=np.uint32, **page)
+    replies = Parcels(n_blocks, key=np.uint64, total=np.int64, **home_page)
 
     def shortened(hashes: np.ndarray) -> np.ndarray:
         """A bucket in the upper half, and in the lower the tag that stands for the hash there."""
@@ -110,6 +111,6 @@ def take_census(
     keyed = docs.select(*identity(), F.col("text").cast("string"))
     block = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks)).cast("int")
     blocks = grouped(keyed.withColumn("block", block), "block", n_blocks)
-    buckets = grouped(blocks.applyInArrow(report, reports.schema), "bucket", n_buckets)
-    answers = grouped(buckets.applyInArrow(tally, replies.schema), "bucket", n_blocks)
+    buckets = reports.deliver(blocks.applyInArrow(report, reports.schema))
+    answers = replies.deliver(buckets.applyInArrow(tally, replies.schema))
     return blocks.cogroup(answers).applyInArrow(conclude, schema)

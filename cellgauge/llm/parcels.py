@@ -1,27 +1,59 @@
 """Shuffling many small records as few rows.
 
 A corpus has a hash or a suffix for every few bytes. As rows of their own, these records would cost
-several times their size, so a task sends all that it has for one bucket as one row.
+several times their size, so a task sends all that it has for one bucket as one row. With very many
+buckets those rows would be tiny again; they then travel through hubs, which sort them a second time.
 """
 
+import math
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame, GroupedData
 
-from cellgauge.llm.arrays import binary_column, bounds_of, runs
+from cellgauge.llm.arrays import binary_column, bounds_of, mix, runs
+from cellgauge.llm.corpus import grouped
+
+MAX_DIRECT_BUCKETS = 20_000
 
 
 class Parcels:
     """A row layout: the `bucket` to group by, and a binary column with the values of each record field."""
 
-    def __init__(self, **fields: DTypeLike):
+    def __init__(self, n_buckets: int, **fields: DTypeLike):
+        self.n_buckets = n_buckets
+        # Each run of this many buckets is served by as many hubs.
+        self.run = math.isqrt(n_buckets) if n_buckets > MAX_DIRECT_BUCKETS else 1
+        fields |= {"target": np.int32} if self.run > 1 else {}
         self.fields = {name: np.dtype(dtype) for name, dtype in fields.items()}
         self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
     def pack(self, bucket: np.ndarray, **values: np.ndarray) -> pa.Table:
-        """One row for each bucket that gets records. Values that are no field of this layout stay behind."""
+        """The rows that take each record to its bucket. Values that are no field of this layout stay behind."""
+        if self.run == 1:
+            return self._rows(bucket, values)
+        own_hub = int(mix(bucket.astype(np.uint64)).sum()) % self.run
+        return self._rows(bucket - bucket % self.run + own_hub, values | {"target": bucket})
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """The packed rows, grouped by the bucket that their records are meant for."""
+
+        def forward(rows: pa.Table) -> pa.Table:
+            records = self.unpack(rows)
+            return self._rows(records.target, vars(records))
+
+        if self.run > 1:
+            packed = grouped(packed, "bucket", self.n_buckets + self.run).applyInArrow(forward, self.schema)
+        return grouped(packed, "bucket", self.n_buckets)
+
+    def unpack(self, rows: pa.Table) -> SimpleNamespace:
+        """The records of these rows, as an array for each field."""
+        joined = {name: b"".join(rows[name].to_pylist()) for name in self.fields}
+        return SimpleNamespace(**{name: np.frombuffer(joined[name], dtype) for name, dtype in self.fields.items()})
+
+    def _rows(self, bucket: np.ndarray, values: dict[str, np.ndarray]) -> pa.Table:
         order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
         starts, lengths = runs(bucket[order])
         columns = {"bucket": bucket[order[starts]].astype(np.int32)}
@@ -29,8 +61,3 @@ class Parcels:
             ordered = values[name].astype(dtype.base, copy=False).take(order, axis=0)
             columns[name] = binary_column(ordered, bounds_of(lengths) * dtype.itemsize)
         return pa.table(columns)
-
-    def unpack(self, rows: pa.Table) -> SimpleNamespace:
-        """The records of these rows, as an array for each field."""
-        joined = {name: b"".join(rows[name].to_pylist()) for name in self.fields}
-        return SimpleNamespace(**{name: np.frombuffer(joined[name], dtype) for name, dtype in self.fields.items()})

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import find_sorted, gram_hashes, mix, owners, ranges, runs, span_hashes
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
-from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, group_count, grouped, materialize, total_length
+from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, group_count, materialize, total_length
 from cellgauge.llm.parcels import Parcels
 from cellgauge.llm.repeats import MARKS_SCHEMA, SPANS_TYPE, Anchors, merge_marks, with_marks
 from cellgauge.llm.suffix_tree import repeats_earlier_row
@@ -160,9 +160,8 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
     capacity = max(suffixes_per_group, math.ceil(n_suffixes / MAX_CROWDED_PREFIXES))
     partition = PrefixPartition.plan(stretches, window, capacity) if n_suffixes > capacity else PrefixPartition()
     n_groups = group_count(stretches.sparkSession, n_suffixes, capacity)
-    n_chains = group_count(stretches.sparkSession, n_suffixes, _MARKS_PER_GROUP)
-    suffixes = Parcels(spelled=(np.uint8, window + _FINGERPRINT_BYTES), is_repeat=bool, **_PLACE)
-    marks = Parcels(**_PLACE)
+    suffixes = Parcels(n_groups, spelled=(np.uint8, window + _FINGERPRINT_BYTES), is_repeat=bool, **_PLACE)
+    marks = Parcels(group_count(stretches.sparkSession, n_suffixes, _MARKS_PER_GROUP), **_PLACE)
 
     def by_document(place: dict) -> np.ndarray:
         return mix(mix(place["doc_rank"].view(np.uint64)) + place["text_hash"].view(np.uint64))
@@ -183,7 +182,7 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
         order = order[~is_repeat[order]]
         is_repeat[order] = repeats_earlier_row(got["spelled"].take(order, axis=0))
         place = {name: got[name][is_repeat] for name in _PLACE}
-        return marks.pack(by_document(place) % n_chains, **place)
+        return marks.pack(by_document(place) % marks.n_buckets, **place)
 
     def chain(rows: pa.Table) -> pa.Table:
         got = vars(marks.unpack(rows))
@@ -193,8 +192,8 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
         end = start[firsts] + n_windows + window - 1
         return pa.table({"doc_rank": rank[firsts], "text_hash": text_hash[firsts], "start": start[firsts], "end": end})
 
-    groups = grouped(stretches.mapInArrow(scatter, suffixes.schema), "bucket", n_groups)
-    return grouped(groups.applyInArrow(search, marks.schema), "bucket", n_chains).applyInArrow(chain, MARKS_SCHEMA)
+    groups = suffixes.deliver(stretches.mapInArrow(scatter, suffixes.schema))
+    return marks.deliver(groups.applyInArrow(search, marks.schema)).applyInArrow(chain, MARKS_SCHEMA)
 
 
 def _cut_words(texts: Texts, marks: pa.Array) -> dict:

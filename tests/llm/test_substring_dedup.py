@@ -46,6 +46,13 @@ def test_tangled_corpus(spark, window, options):
         assert (row["n_words"], row["n_removed"], row["removed_spans"], blank_split(row["text"])) == wanted
 
 
+def test_records_that_travel_through_hubs_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("cellgauge.llm.parcels.MAX_DIRECT_BUCKETS", 4)
+    rows = tangled()
+    found = in_order(remove_repeated_passages(numbered(spark, rows), block_bytes=20_000))
+    assert [row["removed_spans"] for row in found] == [spans for _, _, spans, _ in by_brute_force(rows)]
+
+
 def test_layout_of_the_remaining_words_is_kept(spark):
     rows = [(2, " x\ty a  b c\n\nz "), (1, "a b c"), (3, "A b c"), (4, "q q q q q"), (5, None)]
     found = in_order(remove_repeated_passages(numbered(spark, rows), window=3))
