@@ -17,6 +17,7 @@ from cellgauge.llm.arrays import find_sorted, mix, runs
 from cellgauge.llm.corpus import IDENTITY, group_count, grouped, identity
 from cellgauge.llm.parcels import Parcels
 from cellgauge.llm.texts import Texts
+from cellgauge.operators.ranking import top_per_group
 
 BLOCK_BYTES = 6 << 20
 HASHES_PER_BUCKET = 1 << 20
@@ -68,7 +69,13 @@ def take_census(
     `bytes_per_hash` estimates how much text gives one hash, and only sizes the buckets. With
     `hashes_per_page`, that many consecutive hashes of a block form a page.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    keyed = docs.select(*identity(), F.col("text").cast("string"))
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    by_document = keyed.groupBy(*IDENTITY).agg(F.sum(row_bytes).alias("all_rows"), F.max(row_bytes).alias("one_row"))
+    size, most_repeated = by_document.selectExpr("sum(all_rows)", "max(all_rows - one_row)").fillna(0).first()
+    if most_repeated > block_bytes:
+        # Repeated rows share a block, which drops them itself as long as they fit.
+        keyed = top_per_group(keyed, IDENTITY, IDENTITY, 1).select(*keyed.columns)
     n_blocks = group_count(docs.sparkSession, size, block_bytes)
     n_buckets = group_count(docs.sparkSession, size / bytes_per_hash, HASHES_PER_BUCKET)
     page, home_page = ({"page": np.uint16}, {"home_page": np.uint64}) if hashes_per_page else ({}, {})
@@ -108,7 +115,6 @@ def take_census(
         home_page = np.append(got.home_page[order], np.uint64(0))[at] if hashes_per_page else None
         return reading.conclude(Counts(np.append(got.total[order], 1)[at], home_page))
 
-    keyed = docs.select(*identity(), F.col("text").cast("string"))
     block = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks)).cast("int")
     blocks = grouped(keyed.withColumn("block", block), "block", n_blocks)
     buckets = reports.deliver(blocks.applyInArrow(report, reports.schema))

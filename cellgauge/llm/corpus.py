@@ -47,10 +47,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of `results`, which has at most one row for each `IDENTITY`. Without a row they are null."""
+    """Add the columns of `results`, which has at most one row for each `IDENTITY`. Without a row they are null.
+
+    They are stored first, because Spark splits a skewed join only if that side is no aggregate on the key.
+    """
     names = [name for name in results.columns if name not in IDENTITY]
     keys, found = [spare_name(docs, name) for name in IDENTITY], spare_name(docs, "found")
-    packed = results.select(*IDENTITY, F.struct(*names)).toDF(*keys, found)
+    packed = materialize(results, "results").select(*IDENTITY, F.struct(*names)).toDF(*keys, found)
     joined = docs.withColumns(dict(zip(keys, identity()))).join(packed, keys, "left")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(*keys, found)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.corpus import IDENTITY, attach, identity, materialize, spare_name, total_length
+from cellgauge.operators.frames import broadcast_if_small
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 << 20
@@ -68,7 +69,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep, unchanged, the rows in which `find_contamination` finds nothing."""
     keys = [spare_name(docs, name) for name in IDENTITY]
-    contaminated = _hits(docs, benchmark, window, broadcast_bytes).select(*IDENTITY).distinct().toDF(*keys)
+    hits = _hits(docs, benchmark, window, broadcast_bytes)
+    contaminated = broadcast_if_small(materialize(hits.select(*IDENTITY).distinct(), "contaminated").toDF(*keys))
     return docs.withColumns(dict(zip(keys, identity()))).join(contaminated, keys, "left_anti").drop(*keys)
 
 

@@ -65,11 +65,11 @@ def drop_near_duplicates(
     """
     found = _components(docs, shingle_words, similarity, block_bytes)
     keys = [spare_name(docs, name) for name in IDENTITY]
-    size, copy = spare_name(docs, "size"), spare_name(docs, "copy")
-    firsts = found.where(F.col("first") == F.struct(*IDENTITY)).select(*IDENTITY, "size").toDF(*keys, size)
-    kept = docs.withColumns(dict(zip(keys, identity()))).join(firsts, keys)
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
-    return numbered.where((F.col(copy) == 1) | (F.col(size) == 0)).drop(*keys, size, copy)
+    copy, is_blank = spare_name(docs, "copy"), ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    firsts = materialize(found.where(F.col("first") == F.struct(*IDENTITY)).select(*IDENTITY), "firsts").toDF(*keys)
+    keyed = docs.where(~is_blank).withColumns(dict(zip(keys, identity())))
+    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))).where(F.col(copy) == 1)
+    return once.join(firsts, keys, "left_semi").drop(*keys, copy).union(docs.where(is_blank))
 
 
 class _ShingleReading:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import bounds_of, merge_spans, owners, runs
-from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, attach, materialize
+from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, attach
 
 MARKS_SCHEMA = f"{IDENTITY_SCHEMA}, start long, end long"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -62,7 +62,7 @@ class Anchors:
 def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `removed_spans`: the document's rows of `marks` as they are, or null."""
     gathered = marks.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-    return attach(docs, materialize(gathered, "marks"))
+    return attach(docs, gathered)
 
 
 def merge_marks(marks: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
