@@ -26,6 +26,7 @@ from cellgauge.llm.arrays import bounds_of, gram_hashes, owners, ranges, runs
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
 from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, LAST_RANK, attach, identity, materialize, spare_name
 from cellgauge.operators.components import connected_components
+from cellgauge.operators.frames import with_parsed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -72,6 +73,25 @@ def drop_near_duplicates(
     return once.join(firsts, keys, "left_semi").drop(*keys, copy).union(docs.where(is_blank))
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_components`, as pairs between classes and the membership of those classes.
+
+    Documents form a class if they are linked and equally similar to every other, as copies are. The
+    first frame has `class_id`, a greater `other_class_id` and their `similarity`. The second has the
+    `doc_id` and `class_id` of each distinct document that can have a link. A family of n different near
+    copies gives about n * n / 2 pairs, which the components avoid.
+    """
+    threshold = _threshold(shingle_words, similarity)
+    sets, members = _sets_and_members(docs, shingle_words, threshold, block_bytes)
+    apart = members.drop("shared").withColumn("component", F.col("member"))
+    links = _verify(_pairs_between_components(apart, threshold), members, threshold)
+    doc_id = F.nullif(F.col("doc_rank"), F.lit(LAST_RANK))
+    membership = sets.join(members.select("copy_key", "member"), "copy_key").select(doc_id, "member")
+    return links.toDF("class_id", "other_class_id", "similarity"), membership.toDF("doc_id", "class_id")
+
+
 class _ShingleReading:
     """The shingle sets of a block, and then those sets from rare to frequent."""
 
@@ -120,18 +140,19 @@ def _suffices(overlap, both_sizes, threshold: Fraction):
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 
-def _components(docs: DataFrame, shingle_words: int, similarity: float, block_bytes: int) -> DataFrame:
-    """For each identity, its `size` and the identity that comes `first` in its component."""
+def _threshold(shingle_words: int, similarity: float) -> Fraction:
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be at least 1, and similarity above 0 and at most 1.")
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-    read = partial(_ShingleReading, shingle_words=shingle_words, threshold=threshold)
-    sets = materialize(take_census(docs, read, _SETS_SCHEMA, _BYTES_PER_SHINGLE, block_bytes), "shingle-sets")
-    members = materialize(_members(sets), "members")
+    return Fraction(similarity).limit_denominator(1_000_000)
 
+
+def _components(docs: DataFrame, shingle_words: int, similarity: float, block_bytes: int) -> DataFrame:
+    """For each identity, its `size` and the identity that comes `first` in its component."""
+    threshold = _threshold(shingle_words, similarity)
+    sets, members = _sets_and_members(docs, shingle_words, threshold, block_bytes)
     labelled = members.drop("shared").withColumn("component", F.col("member"))
     for candidates in (_pairs_with_centres, _pairs_between_components):
-        links = materialize(_verify(candidates(labelled, threshold), members, threshold), "links")
+        links = materialize(_verify(candidates(labelled, threshold), members, threshold).drop("similarity"), "links")
         if not links.isEmpty():
             merged = labelled.join(connected_components(links).toDF("component", "merged"), "component", "left")
             relabelled = merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
@@ -143,13 +164,18 @@ def _components(docs: DataFrame, shingle_words: int, similarity: float, block_by
     return linked.union(sets.where(F.col("copy_key").isNull()).select(*IDENTITY, "size", F.struct(*IDENTITY)))
 
 
-def _members(sets: DataFrame) -> DataFrame:
+def _sets_and_members(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The set of each document, and one numbered member for all sets with one `copy_key`."""
+    read = partial(_ShingleReading, shingle_words=shingle_words, threshold=threshold)
+    sets = materialize(take_census(docs, read, _SETS_SCHEMA, _BYTES_PER_SHINGLE, block_bytes), "shingle-sets")
     distinct = sets.where(F.col("copy_key").isNotNull()).drop(*IDENTITY).dropDuplicates(["copy_key"])
     described = distinct.withColumns(
         {"n_shared": F.size("shared"), "prefix": F.slice("shared", 1, F.col("prefix_length").cast("int"))}
     )
     keys = {"member": F.monotonically_increasing_id(), "group": F.xxhash64("size", "n_shared", "prefix")}
-    return described.withColumns(keys).drop("prefix_length")
+    return sets, materialize(described.withColumns(keys).drop("prefix_length"), "members")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -210,9 +236,10 @@ def _pairs_between_components(members: DataFrame, threshold: Fraction) -> DataFr
 
 
 def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of those pairs of members that are similar enough."""
+    """The components and the similarity of those pairs of members that are similar enough."""
     sets = members.select("member", "size", "shared")
     both = pairs.join(sets, "member").join(_as_other(sets), "other_member")
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    linked = both.where(_suffices(overlap, F.col("size") + F.col("other_size"), threshold))
-    return linked.select("component", "other_component")
+    measured = with_parsed(both, overlap=F.size(F.array_intersect("shared", "other_shared")).cast("long"))
+    overlap, both_sizes = F.col("overlap"), F.col("size") + F.col("other_size")
+    linked = measured.where(_suffices(overlap, both_sizes, threshold))
+    return linked.select("component", "other_component", (overlap / (both_sizes - overlap)).alias("similarity"))
