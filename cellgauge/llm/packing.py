@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.llm.corpus import materialize
-from cellgauge.llm.tokens import with_token_counts
+from cellgauge.llm.corpus import IDENTITY, doc_rank, identity, materialize
+from cellgauge.llm.tokens import with_token_counts, with_token_ids
+from cellgauge.operators.ranking import top_per_group
 
 # What training on one sequence costs, in tokens: a fixed part, the tokens, and attention between them.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)}
@@ -25,7 +26,7 @@ PIECES_PER_SHARD = 4096
 
 _COPIES_PER_ROW = 4096
 _PLAN_SCHEMA = (
-    "doc_id long, piece long, token_start long, n_tokens long, "
+    "doc_id long, text_hash long, piece long, token_start long, n_tokens long, "
     "sequence_id long, offset long, sequence_tokens long, sequence_length long"
 )
 
@@ -83,6 +84,35 @@ def pack_documents(
     return pack_lengths(counted.withColumn("n_tokens", F.col("n_tokens") + 1), costs, pieces_per_shard)
 
 
+def training_sequences(
+    docs: DataFrame,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    vocabulary: str | None = None,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+) -> DataFrame:
+    """Pack as `pack_documents` does, and return the sequences themselves, without padding.
+
+    One row for each `sequence_id`, with its `sequence_length`, its `token_ids`, and the `doc_ids` and
+    `offsets` of its pieces, by which attention can be kept within a document.
+    """
+    encoded = with_token_ids(docs.select("doc_id", "text", *identity()), vocabulary)
+    encoded = materialize(encoded.drop("text").withColumn("n_tokens", F.size("token_ids")), "tokens")
+    plan, longest = _plan(encoded, costs, pieces_per_shard), max(costs)
+
+    starts = F.sequence(F.lit(1), F.col("n_tokens"), F.lit(longest))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("token_ids", start, longest))).alias("piece", "tokens")
+    pieces = top_per_group(encoded, IDENTITY, IDENTITY, 1).select(*IDENTITY, cut)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("parts")
+    return (
+        plan.withColumn("doc_rank", doc_rank())
+        .join(pieces, [*IDENTITY, "piece"])
+        .groupBy("sequence_id", "sequence_length")
+        .agg(parts)
+        .selectExpr("*", "flatten(parts.tokens) AS token_ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+        .drop("parts")
+    )
+
+
 def pack_lengths(
     docs: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
@@ -96,11 +126,15 @@ def pack_lengths(
     Every row is packed, also a repeated one or one with a null `doc_id`. A null or zero length has
     no piece. Other columns are left out, and an empty table gives an empty plan.
     """
+    return _plan(docs.withColumn("text_hash", F.lit(0).cast("long")), costs, pieces_per_shard).drop("text_hash")
+
+
+def _plan(docs: DataFrame, costs: Mapping[int, float], pieces_per_shard: int) -> DataFrame:
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("costs must price at least one length, and lengths and prices must be positive.")
     costs, longest = dict(costs), max(costs)
-    sized = docs.selectExpr("BIGINT(doc_id) AS doc_id", "BIGINT(n_tokens) AS length").where("length > 0")
-    lengths = materialize(sized.groupBy("doc_id", "length").agg(F.count("*").alias("copies")), "lengths")
+    sized = docs.selectExpr("BIGINT(doc_id) AS doc_id", "text_hash", "BIGINT(n_tokens) AS length").where("length > 0")
+    lengths = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")), "lengths")
     n_pieces = lengths.agg(F.sum(F.col("copies") * F.ceil(F.col("length") / longest))).first()[0] or 0
     n_shards = max(math.ceil(n_pieces / pieces_per_shard), 1)
 
@@ -112,15 +146,16 @@ def pack_lengths(
         .withColumn("token_start", _each_in_range(F.lit(0), F.col("length"), longest))
         .select(
             "doc_id",
+            "text_hash",
             F.expr(f"token_start DIV {longest}").alias("piece"),
             "token_start",
             F.least(F.col("length") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
-            F.pmod(F.xxhash64("doc_id", "length", "copy", "token_start"), F.lit(n_shards)).alias("shard"),
+            F.pmod(F.xxhash64(*sized.columns, "copy", "token_start"), F.lit(n_shards)).alias("shard"),
         )
     )
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "piece")])
         packing = best_fit(rows["n_tokens"].to_numpy(), costs)
         placement = {
             "sequence_id": packing.bin * n_shards + rows["shard"].to_numpy(),

@@ -1,4 +1,4 @@
-"""Counting the tokens of documents with a byte-level BPE vocabulary."""
+"""Counting and encoding the tokens of documents with a byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cellgauge.llm.arrays import binary_column, bounds_of
@@ -28,23 +27,42 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     `vocabulary` is a tiktoken rank file on the machine that starts the job, by default
     `DEFAULT_VOCABULARY` in the folder that the environment variable TOKENIZER_DIR names.
     """
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-    counter = _TokenCounter(docs.sparkSession.sparkContext.broadcast(ranks))
-    return annotate(docs, counter, "n_tokens long", slice_bytes=_SLICE_BYTES)
+    return annotate(docs, _TokenCounter(_Vocabulary(docs, vocabulary)), "n_tokens long", slice_bytes=_SLICE_BYTES)
 
 
-class _TokenCounter:
-    """Encodes each distinct word once. No token runs from a visible character into a space, so counts add up."""
+def with_token_ids(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add `token_ids`: those that `with_token_counts` counts, and then the first free id as end of text."""
+    shared = _Vocabulary(docs, vocabulary)
 
-    def __init__(self, ranks: Broadcast):
-        self.ranks, self.encoding = ranks, None
-        self.known, self.known_bytes = {}, 0
+    def encode(texts: Texts) -> dict:
+        return {"token_ids": [[*shared.encode(text), shared.end_of_text] for text in texts.each]}
 
-    def __call__(self, texts: Texts) -> dict:
+    return annotate(docs, encode, "token_ids array<int>")
+
+
+class _Vocabulary:
+    """A rank file that is broadcast, and that each task builds its encoder from."""
+
+    def __init__(self, docs: DataFrame, path: str | None):
+        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks, self.end_of_text = docs.sparkSession.sparkContext.broadcast(ranks), max(ranks.values()) + 1
+        self.encoding = None
+
+    def encode(self, text: bytes) -> list[int]:
         if self.encoding is None:
             ranks = self.ranks.value
             self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return self.encoding.encode_ordinary(text.decode(errors="replace"))
+
+
+class _TokenCounter:
+    """Encodes each distinct word once. No token runs from a visible character into a space, so counts add up."""
+
+    def __init__(self, vocabulary: _Vocabulary):
+        self.vocabulary, self.known, self.known_bytes = vocabulary, {}, 0
+
+    def __call__(self, texts: Texts) -> dict:
         if self.known_bytes > _CACHED_BYTES:
             self.known, self.known_bytes = {}, 0
         data, text_bounds = np.frombuffer(b"".join(texts.each), np.uint8), bounds_of(texts.lengths)
@@ -57,6 +75,6 @@ class _TokenCounter:
         return {"n_tokens": np.diff(bounds_of(sizes[words.indices.to_numpy()])[np.searchsorted(cuts, text_bounds)])}
 
     def _encode(self, word: bytes) -> int:
-        self.known[word] = size = len(self.encoding.encode_ordinary(word.decode(errors="replace")))
+        self.known[word] = size = len(self.vocabulary.encode(word))
         self.known_bytes += len(word)
         return size

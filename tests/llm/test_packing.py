@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 import tiktoken
 
-from cellgauge.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, pack_lengths
+from cellgauge.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, pack_lengths, training_sequences
 from cellgauge.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, with_token_counts
 from tests.llm.corpora import documents, in_order, numbered, tangled
 
@@ -44,10 +45,25 @@ def test_plan_places_every_token_once_and_wastes_little(spark):
     assert Counter(pack_lengths(lengths.repartition(3), pieces_per_shard=2000).collect()) == Counter(plan)
 
 
-def test_token_counts_equal_those_of_whole_texts(spark):
+@pytest.fixture(scope="module")
+def encoding() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_sequences_hold_exactly_the_tokens_of_all_rows(spark, encoding):
+    rows, expected, found = tangled(), Counter(), Counter()
+    for doc_id, text in rows:
+        tokens = (*encoding.encode_ordinary(text or ""), encoding.n_vocab)
+        expected.update((doc_id, tokens[at : at + 8192]) for at in range(0, len(tokens), 8192))
+    for row in training_sequences(documents(spark, rows)).collect():
+        assert len(row.token_ids) <= row.sequence_length
+        found.update(zip(row.doc_ids, map(tuple, np.split(row.token_ids, row.offsets[1:]))))
+    assert found == expected
+
+
+def test_token_counts_equal_those_of_whole_texts(spark, encoding):
     rows = [*tangled(), (1, "it's  two   spaces \n\n  <|endoftext|> a  b   c 12 345 ! ")]
     counted = [row["n_tokens"] for row in in_order(with_token_counts(numbered(spark, rows)))]
     assert counted == [len(encoding.encode_ordinary(text or "")) for _, text in rows]
