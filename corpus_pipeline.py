@@ -1,9 +1,12 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`
-and `benchmark`. All stages but the last return the columns of `documents`.
+and `benchmark`. All stages but the last return the columns of `documents`, whatever those are, and
+an empty table gives an empty one. As a command: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from cellgauge.llm.jaccard_join import drop_near_duplicates
 from cellgauge.llm.language import fit_language_model, keep_languages
 from cellgauge.llm.line_dedup import remove_shared_lines
 from cellgauge.llm.packing import pack_documents
+from cellgauge.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +31,9 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that several documents hold only in the first, and bring `n_chars` up to date.
 
-    Every row stays, also one that loses all its lines. A null text stays null.
+    A document that is left without any text goes, as does one that had none. Repeated rows stay.
     """
-    cleaned = remove_shared_lines(docs, with_counts=False)
+    cleaned = remove_shared_lines(docs, with_counts=False).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the plan")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

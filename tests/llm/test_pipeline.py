@@ -18,6 +18,7 @@ ROWS = [
     (6, edited(RNG, ARTICLE, 2)),
     (7, f"{prose(RNG, 50)} {QUESTION}"),
     *[(8, prose(RNG, 30))] * 2,
+    (9, f"{FOOTER}\n"),
     (None, prose(RNG, 20_000)),
 ]
 
@@ -40,7 +41,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         assert docs.schema == schema
         kept[name] = [row.doc_id for row in docs.orderBy("doc_id").collect()]
     assert kept == {
-        "language_id": [None, 1, 2, 6, 7, 8, 8],
+        "language_id": [None, 1, 2, 6, 7, 8, 8, 9],
         "line_dedup": [None, 1, 2, 6, 7, 8, 8],
         "jaccard_join": [None, 1, 2, 7, 8],
         "decontamination": [None, 1, 2, 8],
