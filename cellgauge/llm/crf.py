@@ -12,7 +12,7 @@ _IMPOSSIBLE = -1e4
 
 
 class Graph(NamedTuple):
-    """Nodes with a row of feature numbers each, and edges from `tails` to `heads`, each of a kind with its own potential."""
+    """Nodes with a row of feature numbers each, and edges from `tails` to `heads`, with a potential for each kind."""
 
     features: np.ndarray
     tails: np.ndarray

@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Keep, unchanged, the rows that are in one of `languages`, by default any learned one, with at least `min_score`."""
+    """Keep, unchanged, the rows in one of `languages`, by default any learned one, with at least `min_score`."""
     language, score = spare_name(docs, "language"), spare_name(docs, "score")
     wanted = F.col(language).isin(list(model.languages if languages is None else languages))
     return _classified(docs, model, language, score).where(wanted & (F.col(score) >= min_score)).drop(language, score)

@@ -1,4 +1,4 @@
-"""A minimal perfect hash over 128-bit keys, after Limasset et al., "Fast and Scalable Minimal Perfect Hashing" (2017)."""
+"""A minimal perfect hash over 128-bit keys, after Limasset, Rizk, Chikhi and Peterlongo (2017)."""
 
 from typing import NamedTuple
 

@@ -39,7 +39,7 @@ def fit_tagger(
     the texts that can hold a label, and without any such text the result is the prior.
     """
     annotations = F.col("annotations") if annotated_kinds else F.array().cast(_SPANS_TYPE)
-    texts = docs.select(F.col("text").cast("string"), annotations.alias("annotations"), F.xxhash64("text").alias("draw"))
+    texts = docs.select("text", annotations.alias("annotations"), F.xxhash64("text").alias("draw"))
     can_teach = F.col("annotations").isNotNull() if annotated_kinds else F.col("text").rlike("[0-9@]")
     eligible = texts.where((F.octet_length("text") <= sample_document_bytes) & can_teach)
     draws = eligible.select("draw").distinct().orderBy("draw").limit(sample_documents)
@@ -85,7 +85,8 @@ def mask_personal_data(docs: DataFrame, tagger: crf.Weights | None = None) -> Da
 
 def describe_spans(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def _decoded(text: bytes) -> str:

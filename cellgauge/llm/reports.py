@@ -31,7 +31,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th embedding, the 20 others with the highest inner product, in steps of 1/64."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("vector"))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

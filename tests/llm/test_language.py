@@ -32,7 +32,8 @@ def grams_of(text: str) -> Counter:
 def test_scores_equal_naive_bayes_without_hashing(spark, model):
     counts = {lang: sum((grams_of(t) for other, t in LABELLED if other == lang), Counter()) for lang, _ in LABELLED}
     seen, priors = set().union(*counts.values()), Counter(lang for lang, _ in LABELLED)
-    for row in in_order(identify_languages(numbered(spark, [(1, "in"), (2, "Gar-ten 12"), (3, "her"), (4, "A")]), model)):
+    docs = numbered(spark, [(1, "in"), (2, "Gar-ten 12"), (3, "her"), (4, "A")])
+    for row in in_order(identify_languages(docs, model)):
         odds = {lang: float(prior) for lang, prior in priors.items()}
         for lang in odds:
             for gram in (gram for gram in grams_of(row["text"]).elements() if gram in seen):
