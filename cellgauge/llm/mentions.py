@@ -9,7 +9,7 @@ import enum
 import numpy as np
 import pyarrow as pa
 
-from cellgauge.llm.arrays import GOLDEN, bounds_of, find_sorted, ranges, runs, span_hashes
+from cellgauge.llm.arrays import GOLDEN, bounds_of, eight_bytes, find_sorted, ranges, runs, span_hashes
 from cellgauge.llm.crf import Graph, Weights
 from cellgauge.llm.texts import NOT_BLANK_OR_PUNCTUATION, Texts
 
@@ -24,6 +24,8 @@ CUES = {
     "phone": "phone tel telephone mobile fax telefon téléphone teléfono",
     "card": "card visa mastercard amex",
 }
+# The first four characters of the access keys that widely used services issue.
+KEY_PREFIXES = (b"AKIA", b"ASIA", b"AIza", b"ghp_", b"gho_", b"glpa", b"xoxb", b"xoxp", b"sk_l")
 _JOINERS = b"._%+-@"
 
 
@@ -36,12 +38,13 @@ class Shape(enum.IntEnum):
     CARD_LENGTH_NUMBER = 3
     PHONE_LENGTH_NUMBER = 4
     NUMBER = 5
-    LONG_CODE = 6
-    CODE = 7
-    SHORT_CODE = 8
-    CUE = 9
-    CAPITALISED = 10
-    OTHER = 11
+    ISSUED_KEY = 6
+    LONG_CODE = 7
+    CODE = 8
+    SHORT_CODE = 9
+    CUE = 10
+    CAPITALISED = 11
+    OTHER = 12
 
 
 class Gap(enum.IntEnum):
@@ -84,6 +87,7 @@ def prior_weights() -> Weights:
         (Shape.DIALLING_CODE, "phone", -1),
         (Shape.PHONE_LENGTH_NUMBER, "phone", -2),
         (Shape.NUMBER, "phone", -4),
+        (Shape.ISSUED_KEY, "secret", 9),
         (Shape.LONG_CODE, "secret", -3),
         (Shape.CODE, "secret", -4),
         (Shape.CAPITALISED, "person", -4),
@@ -202,6 +206,7 @@ def _shapes(spelling: np.ndarray, bounds: np.ndarray, is_cue: np.ndarray) -> np.
     length, is_capital = np.diff(bounds), _is_capital(spelling)
     digits, dots = count(_is_digit(spelling)), count(spelling == ord("."))
     is_number = digits + count(_is_one_of(spelling, _JOINERS)) == length
+    opening = eight_bytes(spelling.tobytes())[bounds[:-1]].astype("<u4").view("S4")
     fits = {
         Shape.ADDRESS: (count(spelling == ord("@")) == 1) & (dots > 0),
         Shape.DIALLING_CODE: is_number & (spelling[bounds[:-1]] == ord("+")),
@@ -209,6 +214,7 @@ def _shapes(spelling: np.ndarray, bounds: np.ndarray, is_cue: np.ndarray) -> np.
         Shape.CARD_LENGTH_NUMBER: is_number & (dots == 0) & _between(digits, 13, 19),
         Shape.PHONE_LENGTH_NUMBER: is_number & (dots == 0) & _between(digits, 7, 12),
         Shape.NUMBER: is_number,
+        Shape.ISSUED_KEY: np.isin(opening, KEY_PREFIXES) & (length >= 20),
         Shape.LONG_CODE: (digits > 0) & (length >= 20),
         Shape.CODE: (digits > 0) & (length >= 6),
         Shape.SHORT_CODE: digits > 0,

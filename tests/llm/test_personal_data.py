@@ -71,6 +71,7 @@ def test_labels_spread_to_distant_mentions_within_a_document_only(spark):
         'use a1b2c3d4e5 for it\ntoken = "A1B2C3D4E5"': 'use [SECRET] for it\ntoken = "[SECRET]"',
         "use a1b2c3d4e5 for it": "use a1b2c3d4e5 for it",
         "tel: 555-010-9999, or dial 5550109999": "tel: [PHONE], or dial [PHONE]",
+        f"sign in with AKIA{'X' * 16} today": "sign in with [SECRET] today",
         "order 5550109999": "order 5550109999",
         "The cat sat. " * 2000: "The cat sat. " * 2000,
         "Very " * 500 + "12 " * 500: "Very " * 500 + "12 " * 500,
