@@ -10,7 +10,7 @@ from cellgauge.operators.frames import conform, no_rows
 from cellgauge.sinks.folders import Location
 
 _BATCH = "batch="
-_HELD = "_held-"
+_HELD = "_held/"
 
 
 class BatchLog:
@@ -40,11 +40,12 @@ class BatchLog:
     def hold(self, rows: DataFrame, label: str) -> None:
         """Write a batch that readers do not see before `release`."""
         if label not in self:
+            (self.root / _HELD).create()
             self._write_once(rows, _HELD + label)
 
     def held(self) -> list[str]:
         """The labels of the batches that wait for `release`."""
-        return [name.removeprefix(_HELD) for name in self.root.names(f"{_HELD}*")]
+        return (self.root / _HELD).names()
 
     def release(self, label: str) -> None:
         """Show a held batch to readers."""

@@ -60,9 +60,13 @@ class LandingTable:
         """Nothing to do: the table has a collector of its own."""
         return 0
 
-    def archive(self, processed: BatchLog) -> None:
+    def archive(self, processed: DataFrame) -> None:
         """Nothing to do: the processed listing is all the archive that a row has."""
 
+    def has_files_to_archive(self, unprocessed: DataFrame) -> bool:
+        """Never."""
+        return False
+
     def still_there(self, deliveries: DataFrame) -> DataFrame:
         """All of them, because a row never leaves."""
         return deliveries
@@ -102,17 +106,22 @@ class LandingFolder:
             collection.add(new, known.join(listing, STAMP, "left_semi"), files_per_batch)
         return count
 
-    def archive(self, processed: BatchLog) -> None:
+    def archive(self, processed: DataFrame) -> None:
         """Move the files that the listing `processed` names to `archive_dir`, each under its `stored_name`."""
         if not self.archive_dir:
             return
-        spark = processed.spark
+        spark = processed.sparkSession
         present = _Collection(spark, self).present
-        done = cut_lineage(present.read().join(processed.read().select("file_id", "stored_name"), "file_id").distinct())
+        done = cut_lineage(present.read().join(processed.select("file_id", "stored_name"), "file_id").distinct())
         if not done.isEmpty():
             PlainFolder(spark, self.path).move(done, PlainFolder(spark, self.archive_dir))
             present.replace(present.read().join(done, "file_id", "left_anti"))
 
+    def has_files_to_archive(self, unprocessed: DataFrame) -> bool:
+        """Whether there is an archive, and the folder holds collected files other than the `unprocessed` ones."""
+        present = _Collection(unprocessed.sparkSession, self).present.read()
+        return bool(self.archive_dir) and not present.join(unprocessed, "file_id", "left_anti").isEmpty()
+
     def still_there(self, deliveries: DataFrame) -> DataFrame:
         """Those of the deliveries that have been neither moved nor replaced."""
         return deliveries.join(_Collection(deliveries.sparkSession, self).present.read(), "file_id", "left_semi")
