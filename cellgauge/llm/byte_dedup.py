@@ -5,8 +5,8 @@
    meet, while a copied passage stays in long pieces.
 2. Each shard of routes builds suffix arrays over its stretches by two-stage sorting. Neighbours
    with a long enough common prefix are the same string, of which all but the earliest are marked.
-3. An anchor that is too frequent for one route is salted over several. What is left unmarked there
-   is routed once more, string by string, and judged in the same way.
+3. An anchor that is too frequent for one route is salted over several. Each of them leaves one
+   document unmarked for each string, and an aggregate over those finds the earliest of all.
 
 Hashes only decide where text goes. Every match is found by comparing the bytes themselves.
 """
@@ -23,8 +23,17 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import GOLDEN, binary_column, bounds_of, eight_bytes, mix, owners, runs, span_mask
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
-from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, annotate, group_count, grouped, materialize, total_length
-from cellgauge.llm.repeats import MARKS_SCHEMA, SPANS_TYPE, Anchors, merge_marks, with_marks
+from cellgauge.llm.corpus import (
+    IDENTITY,
+    IDENTITY_SCHEMA,
+    annotate,
+    attach,
+    group_count,
+    grouped,
+    materialize,
+    total_length,
+)
+from cellgauge.llm.repeats import SPANS_TYPE, Anchors, merge_marks, span_lists
 from cellgauge.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from cellgauge.llm.texts import Texts
 
@@ -35,8 +44,8 @@ SHARD_BYTES = 4 << 20
 _ANCHORS_PER_PAGE = 24
 _BYTES_PER_ARRAY = 1 << 18
 _STRETCHES_SCHEMA = f"{IDENTITY_SCHEMA}, start long, content binary, route long, is_salted boolean"
-# A row is either a mark, or has as `content` a string of a salted route that is still undecided.
-_FINDINGS_SCHEMA = f"{MARKS_SCHEMA}, content binary"
+# Spans to remove. Those of an `undecided` string, from a salted route, go only if another salt has it earlier.
+_FINDINGS_SCHEMA = f"{IDENTITY_SCHEMA}, spans {SPANS_TYPE}, undecided binary"
 
 
 def remove_repeated_bytes(
@@ -61,13 +70,8 @@ def remove_repeated_bytes(
     read = partial(_ByteReading, min_bytes=min_bytes, copies_per_route=copies_per_route)
     census = take_census(docs, read, _STRETCHES_SCHEMA, min_bytes / 4, block_bytes, _ANCHORS_PER_PAGE)
     findings = materialize(_search_shards(materialize(census, "stretches"), min_bytes), "findings")
-
-    undecided = findings.where(F.col("content").isNotNull())
-    by_string = undecided.withColumns({"route": F.xxhash64("content"), "is_salted": F.lit(False)})
-    marks = findings.where(F.col("content").isNull()).union(_search_shards(by_string, min_bytes))
-
     schema = f"n_bytes long, removed_spans {SPANS_TYPE}, kept_bytes binary"
-    cut = annotate(with_marks(docs, marks), _cut_bytes, schema, F.col("removed_spans"))
+    cut = annotate(attach(docs, _marks(findings)), _cut_bytes, schema, F.col("removed_spans"))
     kept_text = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return cut.withColumns({"n_removed": total_length("removed_spans"), "text": kept_text})
 
@@ -140,22 +144,35 @@ def _findings(stretches: pa.Table, min_bytes: int) -> pa.Table:
 
     order = suffix_array(data, min_bytes)
     order = order[is_whole[order]]
-    string_starts = np.flatnonzero(adjacent_common_prefixes(data, order, min_bytes) < min_bytes)
-    rank = stretches["doc_rank"].to_numpy()[stretch[order]]
-    earliest = np.repeat(np.minimum.reduceat(rank, string_starts), np.diff(string_starts, append=len(order)))
-    is_later = np.zeros(len(data), bool)
-    is_later[order] = rank > earliest
+    is_new_string = adjacent_common_prefixes(data, order, min_bytes) < min_bytes
+    string, rank = np.cumsum(is_new_string) - 1, stretches["doc_rank"].to_numpy()[stretch[order]]
+    is_later = rank > np.minimum.reduceat(rank, np.flatnonzero(is_new_string))[string]
 
-    def rows(at: np.ndarray, lengths: np.ndarray | int, content: pa.Array) -> pa.Table:
+    def rows(at: np.ndarray, lengths: np.ndarray | int, *same: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """One row for each run of spans that agree in `same`, and the first position of each row."""
+        firsts, n_spans = runs(*same)
         start = (stretches["start"].to_numpy() - origins)[stretch[at]] + at
-        owner = {name: stretches[name].take(stretch[at]) for name in IDENTITY}
-        return pa.table({**owner, "start": start, "end": start + lengths, "content": content})
-
-    later = texts.words_where(is_later)
-    marks = rows(later.starts, later.ends - later.starts + min_bytes - 1, pa.nulls(len(later.starts), pa.binary()))
-    undecided = np.flatnonzero(is_whole & ~is_later & stretches["is_salted"].to_numpy()[stretch])
-    strings = binary_column(sliding_window_view(data, min_bytes)[undecided], np.arange(len(undecided) + 1) * min_bytes)
-    return pa.concat_tables([marks, rows(undecided, min_bytes, strings)])
+        owner = stretches.select(IDENTITY).take(stretch[at[firsts]])
+        return owner.append_column("spans", span_lists(start, start + lengths, n_spans)), at[firsts]
+
+    later = texts.words_where(np.bincount(order[is_later], minlength=len(data)) > 0)
+    marks, _ = rows(later.starts, later.ends - later.starts + min_bytes - 1, stretch[later.starts])
+
+    left = np.flatnonzero(~is_later & stretches["is_salted"].to_numpy()[stretch[order]])
+    text_hash = stretches["text_hash"].to_numpy()[stretch[order[left]]]
+    undecided, firsts = rows(order[left], min_bytes, string[left], text_hash)
+    strings = binary_column(sliding_window_view(data, min_bytes)[firsts], np.arange(len(firsts) + 1) * min_bytes)
+    return pa.concat_tables([marks, undecided.append_column("undecided", strings)], promote_options="default")
+
+
+def _marks(findings: DataFrame) -> DataFrame:
+    """The spans of each document, not yet merged."""
+    undecided = findings.where(F.col("undecided").isNotNull())
+    ranks = undecided.groupBy("undecided").agg(F.min("doc_rank").alias("earliest"), F.max("doc_rank").alias("latest"))
+    contested = materialize(ranks.where("earliest < latest"), "contested")
+    lost = undecided.join(contested, "undecided").where("doc_rank > earliest").select(*findings.columns)
+    marks = findings.where(F.col("undecided").isNull()).union(lost)
+    return marks.groupBy(*IDENTITY).agg(F.flatten(F.collect_list("spans")).alias("removed_spans"))
 
 
 def _cut_bytes(texts: Texts, marks: pa.Array) -> dict:

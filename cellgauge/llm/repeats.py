@@ -1,4 +1,4 @@
-"""The steps before and after a suffix index: leaving out text that cannot repeat, and gathering the marks.
+"""The steps before and after a suffix index: leaving out text that cannot repeat, and merging the marks.
 
 Positions here count symbols, which are bytes or words. The anchor of a window of symbols is the
 smallest hash among its grams. Equal windows have equal anchors, so a window whose anchor occurs
@@ -10,13 +10,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import bounds_of, merge_spans, owners, runs
-from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, attach
 
-MARKS_SCHEMA = f"{IDENTITY_SCHEMA}, start long, end long"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 _WINDOWS_AT_A_TIME = 1 << 15
@@ -59,10 +55,9 @@ class Anchors:
         return index[starts], np.add.reduceat(self.count[index], starts)
 
 
-def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add `removed_spans`: the document's rows of `marks` as they are, or null."""
-    gathered = marks.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-    return attach(docs, gathered)
+def span_lists(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A column of `SPANS_TYPE` whose rows take that many of the spans, one after another."""
+    return pa.ListArray.from_arrays(bounds_of(lengths), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
 
 
 def merge_marks(marks: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -74,8 +69,7 @@ def merge_marks(marks: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.nd
     apart = origins + np.arange(len(origins))
     starts, ends = merge_spans(*(flat.field(name).to_numpy() + apart[marked] for name in ("start", "end")))
     doc = np.searchsorted(apart, starts, "right") - 1
-    spans = pa.StructArray.from_arrays([starts - apart[doc], ends - apart[doc]], ["start", "end"])
-    column = pa.ListArray.from_arrays(bounds_of(np.bincount(doc, minlength=len(marks))), spans)
+    column = span_lists(starts - apart[doc], ends - apart[doc], np.bincount(doc, minlength=len(marks)))
     return starts - doc, ends - doc, column
 
 

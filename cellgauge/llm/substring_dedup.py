@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import find_sorted, gram_hashes, mix, owners, ranges, runs, span_hashes
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
-from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, group_count, materialize, total_length
+from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, attach, group_count, materialize, total_length
 from cellgauge.llm.parcels import Parcels
-from cellgauge.llm.repeats import MARKS_SCHEMA, SPANS_TYPE, Anchors, merge_marks, with_marks
+from cellgauge.llm.repeats import SPANS_TYPE, Anchors, merge_marks, span_lists
 from cellgauge.llm.suffix_tree import repeats_earlier_row
 from cellgauge.llm.texts import Texts, slices
 
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     census = take_census(docs, partial(_WordReading, window=window), _STRETCHES_SCHEMA, window + 4, block_bytes)
     marks = _search_subtrees(materialize(census, "stretches"), window, suffixes_per_group)
     schema = f"n_words long, removed_spans {SPANS_TYPE}, text binary"
-    cut = annotate(with_marks(docs, marks), _cut_words, schema, F.col("removed_spans"))
+    cut = annotate(attach(docs, marks), _cut_words, schema, F.col("removed_spans"))
     return cut.withColumn("n_removed", total_length("removed_spans"))
 
 
@@ -189,11 +189,13 @@ def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int)
         order = _in_corpus_order(got)
         rank, text_hash, start = (got[name][order].astype(np.int64) for name in _PLACE)
         firsts, n_windows = runs(rank, text_hash, start - np.arange(len(start)))
-        end = start[firsts] + n_windows + window - 1
-        return pa.table({"doc_rank": rank[firsts], "text_hash": text_hash[firsts], "start": start[firsts], "end": end})
+        docs, n_repeats = runs(rank[firsts], text_hash[firsts])
+        spans = span_lists(start[firsts], start[firsts] + n_windows + window - 1, n_repeats)
+        return pa.table({"doc_rank": rank[firsts[docs]], "text_hash": text_hash[firsts[docs]], "removed_spans": spans})
 
     groups = suffixes.deliver(stretches.mapInArrow(scatter, suffixes.schema))
-    return marks.deliver(groups.applyInArrow(search, marks.schema)).applyInArrow(chain, MARKS_SCHEMA)
+    by_owner = marks.deliver(groups.applyInArrow(search, marks.schema))
+    return by_owner.applyInArrow(chain, f"{IDENTITY_SCHEMA}, removed_spans {SPANS_TYPE}")
 
 
 def _cut_words(texts: Texts, marks: pa.Array) -> dict:
