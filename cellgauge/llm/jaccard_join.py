@@ -9,33 +9,37 @@ The join follows Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins" (201
    that pass are expanded into pairs of members and verified.
 
 A family of near copies would give all its pairs. So each group is first paired only with the most
-central group of each of its prefix shingles, which connects most of a family. The second round
-takes all remaining pairs between different components; a link within one could change nothing.
+central group of each of its prefix shingles, which connects most of a family. A second pass takes
+all remaining pairs between different components; a link within one could change nothing. Where a
+shingle still has a crowd of members then, they are verified in tiles rather than pair by pair.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import bounds_of, gram_hashes, owners, ranges, runs
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
 from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, LAST_RANK, attach, identity, materialize, spare_name
+from cellgauge.llm.tiles import assign_tiles, compare_tiles, smallest_reachable
 from cellgauge.operators.components import connected_components
 from cellgauge.operators.frames import with_parsed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# A prefix shingle with more members than this has a crowd.
+MEMBERS_IN_PAIRS = 32
 
 _BYTES_PER_SHINGLE = 6
 _SETS_SCHEMA = f"{IDENTITY_SCHEMA}, size long, copy_key binary, shared array<long>, prefix_length long"
+_LINKS_SCHEMA = "component long, other_component long, similarity double"
 _GROUP = ["group", "size", "n_shared", "prefix"]
-# Postings that agree in these columns pass the filter with the same partners.
-_SLOT = ["shingle", "size", "reach"]
 
 
 def near_duplicate_components(
@@ -85,8 +89,8 @@ def similar_pairs(
     """
     threshold = _threshold(shingle_words, similarity)
     sets, members = _sets_and_members(docs, shingle_words, threshold, block_bytes)
-    apart = members.drop("shared").withColumn("component", F.col("member"))
-    links = _verify(_pairs_between_components(apart, threshold), members, threshold)
+    found = _links_between_components(_apart(members), members, threshold, _every_link)
+    links = found.where("component < other_component").distinct()
     doc_id = F.nullif(F.col("doc_rank"), F.lit(LAST_RANK))
     membership = sets.join(members.select("copy_key", "member"), "copy_key").select(doc_id, "member")
     return links.toDF("class_id", "other_class_id", "similarity"), membership.toDF("doc_id", "class_id")
@@ -150,13 +154,8 @@ def _components(docs: DataFrame, shingle_words: int, similarity: float, block_by
     """For each identity, its `size` and the identity that comes `first` in its component."""
     threshold = _threshold(shingle_words, similarity)
     sets, members = _sets_and_members(docs, shingle_words, threshold, block_bytes)
-    labelled = members.drop("shared").withColumn("component", F.col("member"))
-    for candidates in (_pairs_with_centres, _pairs_between_components):
-        links = materialize(_verify(candidates(labelled, threshold), members, threshold).drop("similarity"), "links")
-        if not links.isEmpty():
-            merged = labelled.join(connected_components(links).toDF("component", "merged"), "component", "left")
-            relabelled = merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-            labelled = materialize(relabelled, "components")
+    labelled = _merged(_apart(members), _verify(_pairs_with_centres(members, threshold), members, threshold))
+    labelled = _merged(labelled, _links_between_components(labelled, members, threshold, _connecting_links))
 
     joinable = sets.select(*IDENTITY, "size", "copy_key").join(labelled.select("copy_key", "component"), "copy_key")
     firsts = joinable.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"))
@@ -178,61 +177,81 @@ def _sets_and_members(
     return sets, materialize(described.withColumns(keys).drop("prefix_length"), "members")
 
 
-def _postings(groups: DataFrame) -> DataFrame:
-    """A row for each group and prefix shingle. `reach` bounds the overlap with sets that share no earlier one."""
+def _apart(members: DataFrame) -> DataFrame:
+    return members.drop("shared").withColumn("component", F.col("member"))
+
+
+def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    edges = materialize(links.drop("similarity"), "links")
+    if edges.isEmpty():
+        return labelled
+    merged = labelled.join(connected_components(edges).toDF("component", "merged"), "component", "left")
+    return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "components")
+
+
+def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each group and prefix shingle, with the `largest` set it can link with if they share no earlier one."""
     exploded = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return exploded.withColumn("reach", F.col("n_shared") - F.col("position")).drop("prefix", "n_shared", "position")
+    both_sizes = f"(n_shared - position) * {threshold.numerator + threshold.denominator}L DIV {threshold.numerator}"
+    return exploded.withColumn("largest", F.expr(both_sizes) - F.col("size")).drop("prefix", "n_shared", "position")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "shingle"})
 
 
-def _passes_filter(threshold: Fraction) -> Column:
-    return _suffices(F.least("reach", "other_reach").cast("long"), F.col("size") + F.col("other_size"), threshold)
+def _filtered_pairs(postings: DataFrame, others: DataFrame) -> DataFrame:
+    return postings.join(_as_other(others), "shingle").where("other_size <= largest AND size <= other_largest")
+
+
+def _summary(postings: DataFrame, *keys: str) -> DataFrame:
+    """For each key, one posting that passes the filter wherever any of its postings does."""
+    return postings.groupBy(*keys).agg(
+        F.min("size").alias("size"),
+        F.max("largest").alias("largest"),
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
+        F.sum("n_members").alias("n_members"),
+    )
 
 
 def _pairs_with_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Each member with the leader of its own group, and with that of the central group of each prefix shingle."""
     groups = members.groupBy(*_GROUP).agg(F.min("member").alias("leader"))
-    postings = _postings(groups)
-    centrality = F.struct((F.col("reach") / F.col("size")).alias("share"), "leader", "size", "reach")
+    postings = _postings(groups, threshold)
+    centrality = F.struct((F.col("largest") / F.col("size")).alias("slack"), "size", "largest", "leader")
     centres = postings.groupBy("shingle").agg(F.max(centrality).alias("centre"), F.count("*").alias("n_groups"))
-    # Spark splits a skewed join only if neither side is an aggregate on the same key.
-    centres = materialize(_as_other(centres.where("n_groups > 1").select("shingle", "centre.*")), "centres")
-    with_centres = postings.join(centres, "shingle").where(_passes_filter(threshold)).select("group", "other_leader")
+    # Aggregates are stored before they are joined back, because Spark could not split a skewed join otherwise.
+    centres = materialize(centres.where("n_groups > 1").select("shingle", "centre.*"), "centres")
+    with_centres = _filtered_pairs(postings, centres).select("group", "other_leader")
     group_pairs = with_centres.union(groups.select("group", "leader")).distinct()
-    pairs = members.join(group_pairs, "group").where("member != other_leader")
+    pairs = _apart(members).join(group_pairs, "group").where("member != other_leader")
     return pairs.selectExpr("member", "component", "other_leader AS other_member", "other_leader AS other_component")
 
 
-def _pairs_between_components(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of members of different components whose groups pass the filter.
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings that may pass the filter at a shingle of several components, with that shingle's `crowd`."""
+    shingles = materialize(_summary(postings, "shingle").where("lowest < highest"), "contested")
+    own = [name for name in postings.columns if name != "crowd"]
+    return materialize(_filtered_pairs(postings, shingles).selectExpr(*own, "other_n_members AS crowd"), "postings")
 
-    The filter runs on slots, whose number does not grow with the size of a family. Slots are then
-    expanded to components before groups, so that no pair within a component is ever formed.
-    """
-    postings = _postings(members.select(*_GROUP, "component").distinct())
-    extremes = F.min("component").alias("lowest"), F.max("component").alias("highest")
-    contested = postings.groupBy("shingle").agg(*extremes).where("lowest != highest").select("shingle")
-    postings = materialize(postings.join(materialize(contested, "contested"), "shingle"), "postings")
-
-    slots = postings.groupBy(*_SLOT).agg(*extremes)
-    slot_pairs = slots.join(_as_other(slots), "shingle").where(
-        _passes_filter(threshold) & (F.col("lowest") < F.col("other_highest"))
-    )
-    others, other_slot = _as_other(postings), ["shingle", "other_size", "other_reach"]
-    group_pairs = (
-        slot_pairs.join(postings, _SLOT)
-        .join(others.drop("other_group").distinct(), other_slot)
-        .where("component < other_component")
-        .join(others, [*other_slot, "other_component"])
-        .select("group", "component", "other_group", "other_component")
-        .distinct()
-    )
-    placed = members.select("member", "group", "component")
-    pairs = group_pairs.join(placed, ["group", "component"]).join(_as_other(placed), ["other_group", "other_component"])
-    return pairs.select("member", "component", "other_member", "other_component")
+
+def _links_between_components(
+    labelled: DataFrame, members: DataFrame, threshold: Fraction, links_of_tiles: Callable[..., list]
+) -> DataFrame:
+    """Verify all pairs of members of different components whose groups pass the filter."""
+    groups = labelled.groupBy(*_GROUP, "component").agg(F.count("*").alias("n_members"))
+    # Once the hopeless postings are gone, many shingles are left with one component.
+    postings = _contested(_contested(_postings(groups, threshold)))
+    few, crowded = (postings.where(f"crowd {relation} {MEMBERS_IN_PAIRS}") for relation in ("<=", ">"))
+
+    key, other_key = ["group", "component"], ["other_group", "other_component"]
+    placed = labelled.select("member", *key)
+    group_pairs = _filtered_pairs(few, few).where("component < other_component").select(*key, *other_key).distinct()
+    links = _verify(group_pairs.join(placed, key).join(_as_other(placed), other_key), members, threshold)
+    if crowded.isEmpty():
+        return links
+    return links.union(_verify_in_tiles(crowded.join(placed, key), members, threshold, links_of_tiles))
 
 
 def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -243,3 +262,36 @@ def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
     overlap, both_sizes = F.col("overlap"), F.col("size") + F.col("other_size")
     linked = measured.where(_suffices(overlap, both_sizes, threshold))
     return linked.select("component", "other_component", (overlap / (both_sizes - overlap)).alias("similarity"))
+
+
+def _verify_in_tiles(
+    postings: DataFrame, members: DataFrame, threshold: Fraction, links_of_tiles: Callable[..., list]
+) -> DataFrame:
+    """The links among the members of these postings. A member's family is its most crowded shingle."""
+    families = postings.groupBy("member", "component", "size").agg(F.max(F.struct("crowd", "shingle")).alias("family"))
+    tiles = materialize(assign_tiles(materialize(families, "families")), "tiles")
+    summaries = _summary(postings.join(tiles.drop("component"), "member"), "shingle", "tile")
+    may_connect = "tile <= other_tile AND least(lowest, other_lowest) < greatest(highest, other_highest)"
+    tile_pairs = _filtered_pairs(summaries, summaries).where(may_connect).select("tile", "other_tile").distinct()
+
+    def judge(left: pa.Table, right: pa.Table, overlap: np.ndarray) -> pa.Table:
+        both_sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
+        components = left["component"].to_numpy(), right["component"].to_numpy()
+        links = links_of_tiles(*components, _suffices(overlap, both_sizes, threshold), overlap, both_sizes)
+        return pa.table(links, names=["component", "other_component", "similarity"])
+
+    sets = members.select("member", "size", "shared").join(tiles, "member")
+    return compare_tiles(sets, tile_pairs, judge, _LINKS_SCHEMA)
+
+
+def _every_link(left: np.ndarray, right: np.ndarray, is_linked: np.ndarray, *sizes: np.ndarray) -> list:
+    (row, column), (overlap, both_sizes) = np.nonzero(is_linked), (matrix[is_linked] for matrix in sizes)
+    return [*np.sort([left[row], right[column]], axis=0), overlap / (both_sizes - overlap)]
+
+
+def _connecting_links(left: np.ndarray, right: np.ndarray, is_linked: np.ndarray, *_: np.ndarray) -> list:
+    """At most one link for each member, to the smallest component that it reaches within the two tiles."""
+    components = np.concatenate([left, right])
+    reached = smallest_reachable(components, is_linked)
+    moved = reached < components
+    return [reached[moved], components[moved], pa.nulls(moved.sum(), pa.float64())]
