@@ -31,26 +31,6 @@ def plan_of(spark, odd_dir, capsys):
     return plan
 
 
-@pytest.fixture
-def executed_plans(spark, monkeypatch) -> list[str]:
-    """Gathers the plan of every frame that is written, checkpointed or collected, so also those on a job's way."""
-    plans, frame = [], spark.range(0)
-
-    def record(owner: type, method: str, frame_of) -> None:
-        run = getattr(owner, method)
-
-        def recording(self, *arguments, **options):
-            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
-            return run(self, *arguments, **options)
-
-        monkeypatch.setattr(owner, method, recording)
-
-    record(type(frame.write), "parquet", lambda writer: writer._df)
-    for action in ("checkpoint", "collect"):
-        record(type(frame), action, lambda rows: rows)
-    return plans
-
-
 @pytest.mark.parametrize("name", jobs())
 def test_job_copes_with_empty_tables_and_has_no_costly_operator(spark, empty_dir, executed_plans, name):
     assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
