@@ -1,41 +1,43 @@
 """Finding and removing benchmark passages in training documents, with built-in functions only.
 
 The benchmark becomes a hash set of its normalised word windows. Every window of every document
-probes that set where the document is read, and a hit counts only if the words themselves agree.
+probes that set where the document is read. Only the hits are shuffled, to compare their words.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.corpus import IDENTITY, attach, identity, materialize, spare_name, total_length
-from cellgauge.operators.frames import broadcast_if_small
+from cellgauge.operators.frames import broadcast_if_small, union_all
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 128 << 20
+# This many hashes make a broadcast of about 200 MB.
+HASHES_PER_PASS = 4_000_000
 
 # ASCII other than digits and letters separates words. Java matches listed characters three times as fast as ranges.
 _SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_BYTES_PER_ENTRY = 16
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, hashes_per_pass: int = HASHES_PER_PASS
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a `benchmark` item (`item_id`, `text`).
 
     A window is `window` consecutive words of an item, or all of a shorter one. Words are runs of
     digits, letters and non-ASCII characters, with A to Z in lower case. Adds `n_words`, `n_hit`,
-    `hit_spans` (maximal, in words from 0), `item_ids` (sorted) and `contaminated`. The windows are
-    broadcast if they take at most `broadcast_bytes`, and joined by a shuffle otherwise.
+    `hit_spans` (maximal, in words from 0), `item_ids` (sorted) and `contaminated`. A benchmark
+    with more windows than `hashes_per_pass` is broadcast in parts, with one pass over the documents each.
 
     A null or empty text has no words, on either side. An item with a null id hits, but is not
     listed, and repeated items count once. Every row gets its own text's result, whatever its
     `doc_id`. Other columns pass through, unless named like a result. An empty benchmark hits nothing.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    hits = _hits_by_document(_hits(docs, benchmark, window, broadcast_bytes))
+    hits = _hits_by_document(_hits(docs, benchmark, window, hashes_per_pass))
     # Counting before the join lets a caller who needs no text leave it out of the shuffle.
     marked = attach(docs.withColumn("n_words", n_words), hits)
     filled = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
@@ -43,10 +45,10 @@ def find_contamination(
 
 
 def remove_contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, hashes_per_pass: int = HASHES_PER_PASS
 ) -> DataFrame:
     """As `find_contamination`, and `text` loses the hit words, each with the separators that follow it."""
-    marked = find_contamination(docs, benchmark, window, broadcast_bytes)
+    marked = find_contamination(docs, benchmark, window, hashes_per_pass)
     spans = F.col("hit_spans")
 
     def kept_words(words: Column) -> Column:
@@ -62,11 +64,11 @@ def remove_contaminated_spans(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, hashes_per_pass: int = HASHES_PER_PASS
 ) -> DataFrame:
     """Keep, unchanged, the rows in which `find_contamination` finds nothing."""
     keys = [spare_name(docs, name) for name in IDENTITY]
-    hits = _hits(docs, benchmark, window, broadcast_bytes)
+    hits = _hits(docs, benchmark, window, hashes_per_pass)
     contaminated = broadcast_if_small(materialize(hits.select(*IDENTITY).distinct(), "contaminated").toDF(*keys))
     return docs.withColumns(dict(zip(keys, identity()))).join(contaminated, keys, "left_anti").drop(*keys)
 
@@ -83,26 +85,26 @@ def _with_windows(rows: DataFrame) -> DataFrame:
     return windows.withColumn("hash", F.xxhash64("window")).drop("words", "word")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, hashes_per_pass: int) -> DataFrame:
     """One row for each place at which a document holds a window, with the `item_ids` that have the window."""
     if window < 1:
         raise ValueError("window must be at least 1.")
     items = benchmark.select("item_id", F.explode(F.array(_words())).alias("words"))
     item_windows = _with_windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))))
     distinct = item_windows.groupBy("hash", "window").agg(F.collect_set("item_id").alias("item_ids"))
-    known = materialize(distinct.toDF("hash", "item_window", "item_ids"), "benchmark-windows")
-
-    entries = F.concat("item_window", F.col("item_ids").cast("array<string>"))
-    row_bytes = F.octet_length(F.array_join(entries, "")) + _BYTES_PER_ENTRY * (F.size(entries) + 4)
-    size, lengths = known.agg(F.sum(row_bytes), F.collect_set(F.size("item_window"))).first()
-    if (size or 0) <= broadcast_bytes:
-        known = F.broadcast(known)
+    known = materialize(distinct, "benchmark-windows")
+    n_windows, lengths = known.agg(F.count("*"), F.collect_set(F.size("window"))).first()
+    n_passes = max(math.ceil(n_windows / hashes_per_pass), 1)
 
     texts = docs.select(*identity(), "text").select(*IDENTITY, F.explode(F.array(_words())).alias("words"))
     probes = _with_windows(texts.withColumn("length", F.explode(F.lit(sorted(lengths) or [window]))))
-    # As an equality this would become a join key, and every probe would be copied into a key row.
-    same_words = F.size(F.array_distinct(F.array("window", "item_window"))) == 1
-    return probes.join(known, "hash").where(same_words).select(*IDENTITY, "start", "length", "item_ids")
+
+    def suspects(part: int) -> DataFrame:
+        hashes = known.select("hash").where(F.pmod("hash", F.lit(n_passes)) == part)
+        return materialize(probes.join(F.broadcast(hashes), "hash", "left_semi"), "suspects")
+
+    verified = union_all(map(suspects, range(n_passes))).join(known, ["hash", "window"])
+    return verified.select(*IDENTITY, "start", "length", "item_ids")
 
 
 def _hits_by_document(hits: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -23,13 +24,13 @@ def by_brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), spans_of(hit), sorted(found - {None}), bool(hit)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_tangled_corpus_with_a_broadcast_or_a_shuffled_benchmark(spark, broadcast_bytes):
+@pytest.mark.parametrize("hashes_per_pass", [1 << 20, 40])
+def test_tangled_corpus_in_one_pass_or_several(spark, hashes_per_pass):
     rows, rng = tangled(), random.Random(0)
     sources = [plain_words(text) for _, text in rng.sample(rows, 25)]
     items = [(at, ", ".join(words[3 : 3 + rng.choice([2, 9, 10, 11, 30])])) for at, words in enumerate(sources)]
     items += [items[0], (None, items[1][1]), (None, "ONE"), (90, None), (91, "?!"), (92, "GRößE übermäßig")]
-    found = in_order(find_contamination(numbered(spark, rows), benchmark_of(spark, items), 10, broadcast_bytes))
+    found = in_order(find_contamination(numbered(spark, rows), benchmark_of(spark, items), 10, hashes_per_pass))
     for row, (_, text) in zip(found, rows, strict=True):
         got = row["n_words"], row["n_hit"], row["hit_spans"], row["item_ids"], row["contaminated"]
         assert got == by_brute_force(text, items)
@@ -47,7 +48,7 @@ def test_empty_benchmark_hits_nothing(spark):
     assert not find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, [])).first()["contaminated"]
 
 
-def test_scan_probes_a_broadcast_without_python(spark):
-    found = find_contamination(documents(spark, [(1, "a b")]).repartition(2), benchmark_of(spark, [(1, "a")]))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and not any(name in plan for name in ("Python", "Arrow", "Pandas"))
+def test_scan_probes_a_broadcast_without_python(spark, executed_plans):
+    find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, [(1, "a")])).collect()
+    plans = "".join(executed_plans)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plans) and not re.search("Python|Arrow|Pandas", plans)
