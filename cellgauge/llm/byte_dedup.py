@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.llm.arrays import GOLDEN, binary_column, bounds_of, eight_bytes, mix, owners, runs, span_mask
+from cellgauge.llm.arrays import GOLDEN, binary_column, bounds_of, eight_bytes, merge_spans, mix, owners, runs
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
 from cellgauge.llm.corpus import (
     IDENTITY,
@@ -42,6 +42,7 @@ COPIES_PER_ROUTE = 4096
 SHARD_BYTES = 4 << 20
 
 _ANCHORS_PER_PAGE = 24
+_WINDOWS_PER_STRETCH = 4096
 _BYTES_PER_ARRAY = 1 << 18
 _STRETCHES_SCHEMA = f"{IDENTITY_SCHEMA}, start long, content binary, route long, is_salted boolean"
 # Spans to remove. Those of an `undecided` string, from a salted route, go only if another salt has it earlier.
@@ -89,13 +90,14 @@ class _ByteReading:
     def conclude(self, counts: Counts) -> pa.Table:
         block, anchors = self.block, self.anchors
         offset = anchors.first - block.texts.bounds[anchors.text]
+        section = offset // _WINDOWS_PER_STRETCH
         # A power of two, so that neighbouring anchors of about the same frequency agree on the salt.
         n_salts = np.exp2(np.ceil(np.log2(np.maximum(counts.total / self.copies_per_route, 1)))).astype(np.uint64)
         doc_seed = mix(block.doc_rank.view(np.uint64)) + block.text_hash.view(np.uint64)
-        salt = mix(doc_seed[anchors.text] + (offset >> 12).view(np.uint64)) % n_salts
+        salt = mix(doc_seed[anchors.text] + section.view(np.uint64)) % n_salts
         route = mix(counts.home_page * GOLDEN + salt).view(np.int64)
 
-        run, n_windows = anchors.stretches(counts.total > 1, route, n_salts > 1, offset >> 12)
+        run, n_windows = anchors.stretches(counts.total > 1, route, n_salts > 1, section)
         lengths = n_windows + self.min_bytes - 1
         content = [block.texts.raw[at : at + size] for at, size in zip(anchors.first[run].tolist(), lengths.tolist())]
         return pa.table(
@@ -138,31 +140,35 @@ def _whole_routes(stretches: pa.Table) -> Iterator[pa.Table]:
 
 
 def _findings(stretches: pa.Table, min_bytes: int) -> pa.Table:
+    """Build one suffix array over the stretches, and judge each string by the run of neighbours that share it."""
     texts = Texts(stretches["content"])
-    data, origins, stretch = texts.data, texts.bounds[:-1], owners(texts.lengths + 1)
-    is_whole = span_mask(origins, origins + texts.lengths - min_bytes + 1, len(data))
-
+    data, stretch = texts.data, owners(texts.lengths + 1)
     order = suffix_array(data, min_bytes)
-    order = order[is_whole[order]]
+    order = order[order + min_bytes < texts.bounds[stretch[order] + 1]]
     is_new_string = adjacent_common_prefixes(data, order, min_bytes) < min_bytes
-    string, rank = np.cumsum(is_new_string) - 1, stretches["doc_rank"].to_numpy()[stretch[order]]
-    is_later = rank > np.minimum.reduceat(rank, np.flatnonzero(is_new_string))[string]
+    string = np.cumsum(is_new_string) - 1
+
+    def of_stretch(name: str, at: np.ndarray) -> np.ndarray:
+        return stretches[name].to_numpy()[stretch[at]]
 
-    def rows(at: np.ndarray, lengths: np.ndarray | int, *same: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-        """One row for each run of spans that agree in `same`, and the first position of each row."""
-        firsts, n_spans = runs(*same)
-        start = (stretches["start"].to_numpy() - origins)[stretch[at]] + at
-        owner = stretches.select(IDENTITY).take(stretch[at[firsts]])
-        return owner.append_column("spans", span_lists(start, start + lengths, n_spans)), at[firsts]
-
-    later = texts.words_where(np.bincount(order[is_later], minlength=len(data)) > 0)
-    marks, _ = rows(later.starts, later.ends - later.starts + min_bytes - 1, stretch[later.starts])
-
-    left = np.flatnonzero(~is_later & stretches["is_salted"].to_numpy()[stretch[order]])
-    text_hash = stretches["text_hash"].to_numpy()[stretch[order[left]]]
-    undecided, firsts = rows(order[left], min_bytes, string[left], text_hash)
-    strings = binary_column(sliding_window_view(data, min_bytes)[firsts], np.arange(len(firsts) + 1) * min_bytes)
-    return pa.concat_tables([marks, undecided.append_column("undecided", strings)], promote_options="default")
+    def rows(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, n_spans: np.ndarray) -> dict:
+        shift = of_stretch("start", starts) - texts.bounds[stretch[starts]]
+        owner = {name: of_stretch(name, starts[firsts]) for name in IDENTITY}
+        return owner | {"spans": span_lists(starts + shift, ends + shift, n_spans)}
+
+    rank = of_stretch("doc_rank", order)
+    is_later = rank > np.minimum.reduceat(rank, np.flatnonzero(is_new_string))[string]
+    starts, ends = merge_spans(order[is_later], order[is_later] + min_bytes)
+    marks = pa.table(rows(starts, ends, *runs(stretch[starts])))
+
+    # Each undecided string gets a range of positions of its own, so that only its own occurrences merge.
+    apart = (string * len(data) + order)[~is_later & of_stretch("is_salted", order)]
+    (string, starts), (_, ends) = (np.divmod(bound, len(data)) for bound in merge_spans(apart, apart + min_bytes))
+    firsts, n_spans = runs(string, of_stretch("text_hash", starts))
+    spelled = sliding_window_view(data, min_bytes)[starts[firsts]]
+    strings = binary_column(spelled, np.arange(len(spelled) + 1) * min_bytes)
+    undecided = pa.table(rows(starts, ends, firsts, n_spans) | {"undecided": strings})
+    return pa.concat_tables([marks, undecided], promote_options="default")
 
 
 def _marks(findings: DataFrame) -> DataFrame:
