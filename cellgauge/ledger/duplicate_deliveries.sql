@@ -1,8 +1,8 @@
 WITH files AS (
     SELECT 'gzip_xml' AS folder, * FROM gzip_xml_files
-    UNION ALL SELECT 'network_xml', * REPLACE (encode(body) AS body) FROM network_xml_files
-    UNION ALL SELECT 'hardware_xml', * REPLACE (encode(body) AS body) FROM hardware_xml_files
-    UNION ALL SELECT 'lte_csv', * REPLACE (encode(body) AS body) FROM lte_csv_files
+    UNION ALL BY NAME SELECT 'network_xml' AS folder, * REPLACE (encode(body) AS body) FROM network_xml_files
+    UNION ALL BY NAME SELECT 'hardware_xml' AS folder, * REPLACE (encode(body) AS body) FROM hardware_xml_files
+    UNION ALL BY NAME SELECT 'lte_csv' AS folder, * REPLACE (encode(body) AS body) FROM lte_csv_files
 ),
 earliest AS (
     SELECT folder, file_id,

@@ -1,7 +1,7 @@
 WITH files AS (
     SELECT 'network_xml' AS folder, * FROM network_xml_files WHERE file_name LIKE '%.xml'
-    UNION ALL SELECT 'hardware_xml', * FROM hardware_xml_files WHERE file_name LIKE '%.xml'
-    UNION ALL SELECT 'lte_csv', * FROM lte_csv_files WHERE file_name LIKE '%.csv'
+    UNION ALL BY NAME SELECT 'hardware_xml' AS folder, * FROM hardware_xml_files WHERE file_name LIKE '%.xml'
+    UNION ALL BY NAME SELECT 'lte_csv' AS folder, * FROM lte_csv_files WHERE file_name LIKE '%.csv'
 ),
 stamped AS (SELECT *, strftime(arrived_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS stamp FROM files)
 SELECT folder, file_id, file_name,
