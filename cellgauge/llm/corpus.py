@@ -19,6 +19,7 @@ IDENTITY_SCHEMA = "doc_rank long, text_hash long"
 LAST_RANK = 2**63 - 1
 
 _GROUPS_PER_TASK = 2
+_INPUT_BYTES_PER_FILE = 16 << 20
 _MAX_TASKS = 100_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -101,14 +102,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_step(rows: DataFrame, path: str) -> None:
-    """Write a new table, and have Spark free the shuffle files behind it now rather than at some later time."""
-    with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    """Write a new table, and have Spark free the shuffle files behind it now rather than at some later time.
+
+    A table made from little data is not scattered over one file for each shuffle partition.
+    """
+    spark = rows.sparkSession
+    n_files = max(math.ceil(_stored_input_bytes(rows) / _INPUT_BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
+    if _shuffle_partitions(spark) > 2 * n_files:
+        rows = rows.repartition(n_files)
+    with _setting(spark, _FREE_SHUFFLES, "true"):
         rows.write.parquet(path, compression="zstd")
 
 
 def group_count(spark: SparkSession, amount: float, per_group: int) -> int:
     """Into how many groups to hash `amount`, so that each fits a task and there is one for every shuffle partition."""
-    return max(math.ceil(amount / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(amount / per_group), _shuffle_partitions(spark))
 
 
 def grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
@@ -121,6 +129,17 @@ def grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(min(n_tasks, n_groups), number).groupBy(number)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _stored_input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(at) for at in range(leaves.size()))
+    # A checkpoint knows only the optimizer's guess at its size.
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs if leaf.nodeName() != "LogicalRDD")
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

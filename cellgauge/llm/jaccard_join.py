@@ -14,6 +14,7 @@ all remaining pairs between different components; a link within one could change
 shingle still has a crowd of members then, they are verified in tiles rather than pair by pair.
 """
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
@@ -28,7 +29,7 @@ from cellgauge.llm.arrays import bounds_of, gram_hashes, owners, ranges, runs
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
 from cellgauge.llm.corpus import IDENTITY, IDENTITY_SCHEMA, LAST_RANK, attach, identity, materialize, spare_name
 from cellgauge.llm.tiles import assign_tiles, compare_tiles, smallest_reachable
-from cellgauge.operators.components import connected_components
+from cellgauge.operators.components import NODES_PER_TASK, connected_components
 from cellgauge.operators.frames import with_parsed
 
 SHINGLE_WORDS = 5
@@ -183,9 +184,12 @@ def _apart(members: DataFrame) -> DataFrame:
 
 def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
     edges = materialize(links.drop("similarity"), "links")
-    if edges.isEmpty():
+    n_edges = edges.count()
+    if not n_edges:
         return labelled
-    merged = labelled.join(connected_components(edges).toDF("component", "merged"), "component", "left")
+    # The more edges a task joins up on its own, the fewer steps are left.
+    components = connected_components(edges.coalesce(math.ceil(n_edges / NODES_PER_TASK)))
+    merged = labelled.join(components.toDF("component", "merged"), "component", "left")
     return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "components")
 
 
