@@ -23,6 +23,7 @@ from cellgauge.llm.corpus import (
     annotate,
     attach,
     doc_rank,
+    grouped,
     identity,
     materialize,
     spare_name,
@@ -34,9 +35,10 @@ from cellgauge.operators.frames import broadcast_if_small
 from cellgauge.workspace import new_workspace
 
 MIN_CHARACTERS = 10
-LINES_PER_SHARD = 1_000_000
+LINES_PER_SHARD = 200_000
 RESIDENT_BYTES = 256 << 20
 
+_PROBES_PER_TASK = 1_000_000
 _SLICE_BYTES = 4 << 20
 _LINES_SCHEMA = f"{IDENTITY_SCHEMA}, high long, low long"
 _ARRAY_TYPES = {
@@ -124,7 +126,7 @@ def build_line_index(
         return pa.Table.from_pylist([about | _Shard.build(rows).to_row()])
 
     path = path or new_workspace(spark, "line-index")
-    write_step(_with_shard(lines, n_shards).groupBy("shard").applyInArrow(build, _SHARD_SCHEMA), path)
+    write_step(grouped(_with_shard(lines, n_shards), "shard", n_shards).applyInArrow(build, _SHARD_SCHEMA), path)
     return LineIndex.load(spark, path)
 
 
@@ -207,11 +209,11 @@ class _ResidentIndex:
 def _probe_in_shards(docs: DataFrame, index: LineIndex) -> DataFrame:
     """The `digest` of each key that a document loses. A shard with many probes is copied to several tasks."""
     probes = materialize(_with_shard(_distinct_lines(docs, index.min_characters), index.n_shards), "line-probes")
-    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / LINES_PER_SHARD).alias("n_copies"))
+    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("n_copies"))
     copies = materialize(copies, "shard-copies")
     copy = F.pmod(F.xxhash64(*IDENTITY, "low"), "n_copies")
     asking = probes.join(broadcast_if_small(copies), "shard").withColumn("copy", copy)
-    shards = _read_shards(docs.sparkSession, index.path).join(copies, "shard")
+    shards = copies.join(_read_shards(docs.sparkSession, index.path), "shard")
     answering = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -250,7 +252,7 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 def _with_shard(lines: DataFrame, n_shards: int) -> DataFrame:
-    return lines.withColumn("shard", F.pmod("high", F.lit(n_shards)))
+    return lines.withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int"))
 
 
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
