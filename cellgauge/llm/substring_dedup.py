@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.llm.arrays import find_sorted, gram_hashes, mix, owners, ranges, runs, span_hashes
+from cellgauge.llm.arrays import find_sorted, gram_hashes, mix, owners, ranges, runs
 from cellgauge.llm.census import BLOCK_BYTES, Block, Counts, take_census
 from cellgauge.llm.corpus import IDENTITY_SCHEMA, annotate, attach, group_count, materialize, total_length
 from cellgauge.llm.parcels import Parcels
@@ -33,11 +33,13 @@ from cellgauge.llm.suffix_tree import repeats_earlier_row
 from cellgauge.llm.texts import Texts, slices
 
 WINDOW_WORDS = 20
-SUFFIXES_PER_GROUP = 300_000
+SUFFIXES_PER_GROUP = 200_000
 # At most this many prefixes of one length are lengthened; in a corpus that would need more, groups grow instead.
 MAX_CROWDED_PREFIXES = 2_000_000
 
-_PREFIX_LENGTHS = (1, 2, 3, 4, 8)
+_PREFIX_LENGTHS = (1, 2, 4, 8)
+# Prefixes are hashed into groups, which come out even only if each takes several.
+_PREFIXES_PER_GROUP = 16
 _FINGERPRINT_BYTES = 8
 _MARKS_PER_GROUP = 1_000_000
 _BYTES_AT_A_TIME = 3 << 20
@@ -97,9 +99,9 @@ class PrefixPartition:
     def prefixes(self, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each suffix's prefix, and the suffixes whose prefixes are of the greatest length so far."""
         prefix, rest = np.empty(len(spelled), np.uint64), np.arange(len(spelled))
-        raw, width = spelled.tobytes(), spelled.shape[1]
-        for length, crowded in zip((*_PREFIX_LENGTHS, width), (*self.crowded, None)):
-            prefix[rest] = span_hashes(raw, rest * width, rest * width + length)
+        opening, fingerprint = (part.copy().view(">u8").ravel() for part in (spelled[:, :8], spelled[:, -8:]))
+        for length, crowded in zip((*_PREFIX_LENGTHS, None), (*self.crowded, None)):
+            prefix[rest] = mix(mix(opening[rest] >> (64 - 8 * length)) + length) if length else fingerprint[rest]
             if crowded is not None:
                 rest = rest[find_sorted(crowded, prefix[rest]) >= 0]
         return prefix, rest
@@ -157,9 +159,9 @@ def _in_corpus_order(place: dict) -> np.ndarray:
 
 def _search_subtrees(stretches: DataFrame, window: int, suffixes_per_group: int) -> DataFrame:
     n_suffixes = stretches.agg(F.sum("n_windows")).first()[0] or 0
-    capacity = max(suffixes_per_group, math.ceil(n_suffixes / MAX_CROWDED_PREFIXES))
+    capacity = math.ceil(max(suffixes_per_group / _PREFIXES_PER_GROUP, n_suffixes / MAX_CROWDED_PREFIXES))
     partition = PrefixPartition.plan(stretches, window, capacity) if n_suffixes > capacity else PrefixPartition()
-    n_groups = group_count(stretches.sparkSession, n_suffixes, capacity)
+    n_groups = group_count(stretches.sparkSession, n_suffixes, suffixes_per_group)
     suffixes = Parcels(n_groups, spelled=(np.uint8, window + _FINGERPRINT_BYTES), is_repeat=bool, **_PLACE)
     marks = Parcels(group_count(stretches.sparkSession, n_suffixes, _MARKS_PER_GROUP), **_PLACE)
 
