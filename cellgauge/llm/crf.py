@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_ROUNDS = 20
+MAX_SWEEPS = 20
 
 _TOLERANCE = 1e-3
 _IMPOSSIBLE = -1e4
@@ -28,9 +28,9 @@ class Weights(NamedTuple):
 
 
 class Beliefs:
-    """The state of sum-product message passing once no message changes, or after `MAX_ROUNDS`.
+    """The state of sum-product message passing once no message changes, or after `MAX_SWEEPS`.
 
-    In each round only the nodes that heard something new send again, so the many settled parts of
+    In each sweep only the nodes that heard something new send again, so the many settled parts of
     a graph cost nothing. `allowed` restricts the labels of each node.
     """
 
@@ -42,7 +42,7 @@ class Beliefs:
         self.to_head = np.zeros((len(graph.kinds), weights.nodes.shape[1]), weights.nodes.dtype)
         self.to_tail = self.to_head.copy()
         has_news = np.ones(len(self.scores), bool)
-        for _ in range(MAX_ROUNDS):
+        for _ in range(MAX_SWEEPS):
             heard = np.zeros(len(self.scores), bool)
             for kind, potential in enumerate(np.exp(weights.edges)):
                 edges = np.flatnonzero(graph.kinds == kind)
