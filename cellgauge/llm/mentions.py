@@ -2,6 +2,11 @@
 
 A token of nothing but small letters is never personal data in this model. It is no node, and
 serves only as the context of the others, which are called mentions.
+
+Similar mentions in a document share one potential. One of them, their anchor, carries the odds
+of their shape; the others are neutral and tied to it by skip edges. A pair of neighbours that recurs
+is likewise chained only once with a cue and once without. So repetition speaks neither for nor
+against an entity, and a cue at any mention reaches all the others in two steps.
 """
 
 import enum
@@ -59,18 +64,39 @@ class Gap(enum.IntEnum):
 
 
 class Edge(enum.IntEnum):
-    """Neighbours form the chain. Skip edges tie distant mentions that differ at most in case and punctuation."""
+    """Neighbours form the chain, with a boundary between two that cannot be of one kind.
+
+    Skip edges tie distant mentions that differ at most in case and punctuation.
+    """
 
     CHAIN = 0
     SKIP = 1
+    BOUNDARY = 2
+
+
+# The labels that a shape can have, with their log-odds against `other`.
+_SHAPE_ODDS = {
+    Shape.ADDRESS: {"email": 3},
+    Shape.DOTTED_QUAD: {"ip": -1},
+    Shape.CARD_LENGTH_NUMBER: {"card": -1},
+    Shape.DIALLING_CODE: {"phone": -1},
+    Shape.PHONE_LENGTH_NUMBER: {"phone": -2},
+    Shape.NUMBER: {"card": -4, "phone": -4},
+    Shape.ISSUED_KEY: {"secret": 9},
+    Shape.LONG_CODE: {"secret": -3},
+    Shape.CODE: {"secret": -4},
+    Shape.CAPITALISED: {"person": -4},
+}
+_CAN_HAVE = np.array([[name in _SHAPE_ODDS.get(shape, ()) for name in LABELS] for shape in Shape])
+_CAN_AGREE = _CAN_HAVE @ _CAN_HAVE.T
 
-
-# A mention has one feature of each group: its shape alone, with its gap, and with each of the two tokens before it.
-_FEATURE_GROUPS = {"shape": 1, "gap": len(Gap), "cue": len(CUES), "earlier_cue": len(CUES)}
+# A mention has one feature of each group: its shape with whether it is tied to an anchor, with its gap,
+# and with each of the two tokens before it.
+_FEATURE_GROUPS = {"tied": 2, "gap": len(Gap), "cue": len(CUES), "earlier_cue": len(CUES)}
 _GROUP_STARTS = dict(zip(_FEATURE_GROUPS, bounds_of(np.array(list(_FEATURE_GROUPS.values())))))
 
 
-def _feature(shape, group: str = "shape", value=0):
+def _feature(shape, group: str = "tied", value=0):
     return (_GROUP_STARTS[group] + value) * len(Shape) + shape
 
 
@@ -78,21 +104,9 @@ def prior_weights() -> Weights:
     """Log-odds against `other` that hold in most corpora. Training starts from them and is drawn back to them."""
     label, cue = LABELS.index, list(CUES).index
     nodes = np.zeros((sum(_FEATURE_GROUPS.values()) * len(Shape), len(LABELS)), np.float32)
-    nodes[: len(Shape), 1:] = -16
-    for shape, name, odds in (
-        (Shape.ADDRESS, "email", 3),
-        (Shape.DOTTED_QUAD, "ip", -1),
-        (Shape.CARD_LENGTH_NUMBER, "card", -1),
-        (Shape.NUMBER, "card", -4),
-        (Shape.DIALLING_CODE, "phone", -1),
-        (Shape.PHONE_LENGTH_NUMBER, "phone", -2),
-        (Shape.NUMBER, "phone", -4),
-        (Shape.ISSUED_KEY, "secret", 9),
-        (Shape.LONG_CODE, "secret", -3),
-        (Shape.CODE, "secret", -4),
-        (Shape.CAPITALISED, "person", -4),
-    ):
-        nodes[_feature(shape), label(name)] = odds
+    for shape in Shape:
+        nodes[_feature(shape), 1:] = [_SHAPE_ODDS.get(shape, {}).get(name, -16) for name in LABELS[1:]]
+        nodes[_feature(shape, "tied", 1), 1:] = np.where(_CAN_HAVE[shape, 1:], 0, -16)
     for shapes, announced_by, name, next_odds, later_odds in (
         ((Shape.CAPITALISED,), "title", "person", 13, 0),
         ((Shape.CAPITALISED,), "name", "person", 10, 9),
@@ -105,12 +119,9 @@ def prior_weights() -> Weights:
 
     is_entity, is_same = np.arange(len(LABELS)) > 0, np.eye(len(LABELS), dtype=bool)
     edges = np.zeros((len(Edge), len(LABELS), len(LABELS)), np.float32)
-    # An entity tends to run on to the right. The rewards for agreeing stay below the cost of one
-    # mention, so that no amount of repetition alone makes an entity.
-    edges[Edge.CHAIN][is_entity] = np.where(is_same, 0.5, -5)[is_entity]
-    edges[Edge.SKIP] = np.where(is_same, 0, -5)
-    for name, reward in (("person", 3.4), ("secret", 2.5)):
-        edges[Edge.SKIP, label(name), label(name)] = reward
+    # An entity tends to run on to the right. Agreeing earns nothing, so repetition alone never makes an entity.
+    edges[Edge.CHAIN][is_entity] = np.where(is_same, 0, -5)[is_entity]
+    edges[Edge.SKIP] = np.where(is_same, 0, -8)
     return Weights(nodes, edges)
 
 
@@ -137,19 +148,24 @@ class Mentions:
         previous_end = np.where(place > 0, tokens.ends[token - 1], 0)
         gap = np.where(previous_end <= line_start, Gap.BREAK, _gaps(data, previous_end, self.starts))
         in_sentence = gap != Gap.FULL_STOP
-        cue = cue_before(1)
+        cue, earlier_cue = cue_before(1), cue_before(2)
+        has_cue = cue + earlier_cue > 0
+        anchor = _anchors(spelling, bounds, self.doc, ~np.isin(shape, _TOO_COMMON_TO_TIE), has_cue)
+        is_tied = anchor != np.arange(len(anchor))
         features = [
-            _feature(shape),
+            _feature(shape, "tied", is_tied),
             _feature(shape, "gap", gap),
             _feature(shape, "cue", cue * (in_sentence | (cue == list(CUES).index("title")))),
-            _feature(shape, "earlier_cue", cue_before(2) * in_sentence),
+            _feature(shape, "earlier_cue", earlier_cue * in_sentence),
         ]
 
         self.continues = np.append(False, np.diff(token) == 1)[: len(token)] & np.isin(gap, [Gap.SPACE, Gap.BRACKET])
-        chained = np.flatnonzero(self.continues)
-        earlier, later = _repeated_pairs(spelling, bounds, self.doc, ~np.isin(shape, _TOO_COMMON_TO_TIE))
-        kinds = np.repeat([Edge.CHAIN, Edge.SKIP], [len(chained), len(later)])
-        self.graph = Graph(np.column_stack(features), np.append(chained - 1, earlier), np.append(chained, later), kinds)
+        chained, tied = np.flatnonzero(self.continues), np.flatnonzero(is_tied)
+        pairs = anchor[chained - 1] * len(anchor) + anchor[chained]
+        chained = chained[np.unique(2 * pairs + has_cue[chained - 1], return_index=True)[1]]
+        links = np.where(_CAN_AGREE[shape[chained - 1], shape[chained]], Edge.CHAIN, Edge.BOUNDARY)
+        tails, heads = np.append(chained - 1, tied), np.append(chained, anchor[tied])
+        self.graph = Graph(np.column_stack(features), tails, heads, np.append(links, np.full(len(tied), Edge.SKIP)))
 
 
 _TOO_COMMON_TO_TIE = [Shape.NUMBER, Shape.SHORT_CODE, Shape.CUE, Shape.OTHER]
@@ -236,15 +252,21 @@ def _gaps(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.select(list(fits.values()), list(fits), Gap.OTHER)
 
 
-def _repeated_pairs(
-    spelling: np.ndarray, bounds: np.ndarray, doc: np.ndarray, may_tie: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each mention with the next similar one in its document. A path ties them all at a linear cost."""
+def _anchors(
+    spelling: np.ndarray, bounds: np.ndarray, doc: np.ndarray, may_tie: np.ndarray, has_cue: np.ndarray
+) -> np.ndarray:
+    """For each mention, the anchor among the similar ones in its document, which may be itself.
+
+    The anchor is the first without a cue, if there is one: it must follow the majority, while an
+    announced mention keeps its label even if the others turn out to mean something else.
+    """
     is_kept = ~_is_one_of(spelling, _JOINERS)
     bounds = bounds_of(is_kept)[bounds]
     mention = np.flatnonzero(may_tie & (np.diff(bounds) >= _SHORTEST_TIED))
     keys = span_hashes(spelling[is_kept].tobytes().lower(), bounds[mention], bounds[mention + 1])
     keys += doc[mention].astype(np.uint64) * GOLDEN
-    order = np.argsort(keys, kind="stable")
-    is_repeat = keys[order[1:]] == keys[order[:-1]]
-    return mention[order[:-1][is_repeat]], mention[order[1:][is_repeat]]
+    order = np.lexsort([has_cue[mention], keys])
+    firsts, sizes = runs(keys[order])
+    anchor = np.arange(len(doc))
+    anchor[mention[order]] = np.repeat(mention[order[firsts]], sizes)
+    return anchor

@@ -79,6 +79,26 @@ def test_labels_spread_to_distant_mentions_within_a_document_only(spark):
     assert masked(spark, list(expected), prior_weights()) == list(expected.values())
 
 
+@pytest.mark.parametrize("n_repeats", [1, 8, 40, 20_000])
+def test_one_cue_labels_any_number_of_mentions_before_and_after_it(spark, n_repeats):
+    def story(cue: str, entity: str) -> str:
+        return f"so {entity} came, " * n_repeats + f"{cue} {entity}" + f", and {entity} 12 went" * n_repeats
+
+    cases = [("Dr.", "Okafor", "[PERSON]"), ("token =", "a1b2c3d4e5", "[SECRET]"), ("Dr.", "Ada Okafor", "[PERSON]")]
+    cases += [("the", "Okafor", "Okafor"), ("the", "Big Apple", "Big Apple"), ("the", "a1b2c3d4e5", "a1b2c3d4e5")]
+    found = masked(spark, [story(cue, entity) for cue, entity, _ in cases], prior_weights())
+    assert [text == story(cue, mask) for text, (cue, _, mask) in zip(found, cases)] == [True] * len(cases)
+
+
+def test_surname_spreads_alone_and_an_announced_name_withstands_other_uses(spark):
+    places = "Green Park, Green Lane, Green Hill, Green Bay"
+    expected = {
+        "Dr. Ada Okafor" + ", then Okafor" * 30: "Dr. [PERSON]" + ", then [PERSON]" * 30,
+        f"Dr. Green saw {places}": f"Dr. [PERSON] saw {places}",
+    }
+    assert masked(spark, list(expected), prior_weights()) == list(expected.values())
+
+
 def test_spans_count_code_points_and_odd_texts_have_none(spark):
     texts = ["🙂 é a@example.com 192.0.2.1", None, "", "9" * 300_000, "a" * 300_000 + "@", "+4242424242424242"]
     found = in_order(find_personal_data(numbered(spark, [(1, text) for text in texts]), prior_weights()))
