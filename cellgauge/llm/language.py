@@ -19,33 +19,44 @@ BUCKET_BITS = 16
 LONGEST_GRAM = 3
 SMOOTHING = 0.1
 MIN_SCORE = 0.5
+MIN_FIT = 0.0
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the languages, and of each n-gram bucket within a language (one row for each)."""
+    """Log-probabilities of the languages, and of each n-gram bucket within a language (one row for each).
+
+    A bucket that no language has used would only speak for the language with the least text. It is 0
+    in every row, and its log-probability, `log_unused`, counts only towards the fit.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unused: np.ndarray
 
-    def classify(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The most probable language of each text, and its posterior probability."""
-        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def classify(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The most probable language of each text, its posterior probability, and how well it fits the text."""
+        languages, (scores, fits) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         doc, bucket, count = _sparse_counts(texts)
         if not self.languages or not len(doc):
-            return languages, scores
+            return languages, scores, fits
         rows, _ = runs(doc)
         likelihoods = np.column_stack(
             [np.add.reduceat(weights.take(bucket) * count, rows) for weights in self.log_probabilities]
         )
         # Each character is in n-grams of every length, which are far from independent pieces of evidence.
         evidence = likelihoods / LONGEST_GRAM + self.log_priors
-        languages[doc[rows]] = np.array(self.languages, object)[evidence.argmax(axis=1)]
+        best = evidence.argmax(axis=1)
+        languages[doc[rows]] = np.array(self.languages, object)[best]
         scores[doc[rows]] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        return languages, scores
+
+        n_unused = np.add.reduceat((self.log_probabilities[0] == 0).take(bucket) * count, rows)
+        of_all_grams = likelihoods[np.arange(len(rows)), best] + n_unused * self.log_unused[best]
+        fits[doc[rows]] = of_all_grams / np.add.reduceat(count, rows) / np.log(2) + BUCKET_BITS
+        return languages, scores, fits
 
 
 def fit_language_model(labelled: DataFrame, smoothing: float = SMOOTHING) -> LanguageModel:
@@ -75,40 +86,49 @@ def fit_language_model(labelled: DataFrame, smoothing: float = SMOOTHING) -> Lan
     sums = known.mapInArrow(count_grams, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     totals, counts = sums.toArrow(), np.zeros(shape)
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    log_probabilities = np.log((counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True))
-    # A bucket that no language has used would only speak for the language with the least text.
+    masses = (counts + smoothing).sum(axis=1)
+    log_probabilities = np.log((counts + smoothing) / masses[:, None])
     log_probabilities[:, ~counts.any(axis=0)] = 0
     shares = np.array([n_docs[language] / sum(n_docs.values()) for language in languages])
-    return LanguageModel(languages, np.log(shares), log_probabilities.astype(np.float32))
+    return LanguageModel(languages, np.log(shares), log_probabilities.astype(np.float32), np.log(smoothing / masses))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its probability `score`, judged by the whole `text` and nothing else.
+    """Add `lang_pred`, its probability `score` and its `lang_fit`, judged by the whole `text` and nothing else.
+
+    The score only weighs the learned languages against each other, so it can be high for a text in none
+    of them. The fit tells those apart: it is the bits for each n-gram that the language saves against
+    equally likely buckets, which is negative for a foreign script or random letters.
 
-    A null text, one without a letter, and any text under a model that learned no language get
-    `und` with score 0. A tie goes to the language that sorts first. Repeated rows get the same
+    A null text, one without a letter, and any text under a model that learned no language get `und`
+    with score and fit 0. A tie goes to the language that sorts first. Repeated rows get the same
     result. Other columns pass through, unless named like a result, and an empty table gives an empty one.
     """
-    return _classified(docs, model, "lang_pred", "score")
+    return _classified(docs, model, "lang_pred", "score", "lang_fit")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
-    """Keep, unchanged, the rows in one of `languages`, by default any learned one, with at least `min_score`."""
-    language, score = spare_name(docs, "language"), spare_name(docs, "score")
-    wanted = F.col(language).isin(list(model.languages if languages is None else languages))
-    return _classified(docs, model, language, score).where(wanted & (F.col(score) >= min_score)).drop(language, score)
+    """Keep, unchanged, the rows in one of `languages`, by default any learned one, that reach both minimums."""
+    language, score, fit = (spare_name(docs, name) for name in ("language", "score", "fit"))
+    is_wanted = F.col(language).isin(list(model.languages if languages is None else languages))
+    is_credible = (F.col(score) >= min_score) & (F.col(fit) >= min_fit)
+    return _classified(docs, model, language, score, fit).where(is_wanted & is_credible).drop(language, score, fit)
 
 
-def _classified(docs: DataFrame, model: LanguageModel, language: str, score: str) -> DataFrame:
+def _classified(docs: DataFrame, model: LanguageModel, language: str, score: str, fit: str) -> DataFrame:
     # Only plain values are broadcast, because executors need not have this package.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def classify(texts: Texts) -> dict:
-        return dict(zip((language, score), LanguageModel(**shared.value).classify(texts)))
+        return dict(zip((language, score, fit), LanguageModel(**shared.value).classify(texts)))
 
-    return annotate(docs, classify, f"{language} string, {score} double")
+    return annotate(docs, classify, f"{language} string, {score} double, {fit} double")
 
 
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from cellgauge.llm.corpus import read_corpus_table
 from cellgauge.llm.language import BUCKET_BITS, fit_language_model, identify_languages, keep_languages
 from tests.llm.corpora import documents, in_order, numbered
 
@@ -42,6 +43,23 @@ def test_scores_equal_naive_bayes_without_hashing(spark, model):
         assert row["score"] == pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
 
 
+def test_fit_is_the_bits_saved_for_each_gram_also_an_unseen_one(spark, model):
+    learned = grams_of(LABELLED[2][1])
+    row = identify_languages(documents(spark, [(1, "Kinder 東京")]), model).first()
+    mass, grams = learned.total() + 0.1 * 2**BUCKET_BITS, list(grams_of(row.text).elements())
+    saved = sum(math.log2((learned[gram] + 0.1) / mass) + BUCKET_BITS for gram in grams)
+    assert (row.lang_pred, row.lang_fit) == ("de", pytest.approx(saved / len(grams), abs=1e-4))
+
+
+def test_filter_rejects_what_is_in_no_learned_language_and_keeps_held_out_prose(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    learned, held_out = fit_language_model(docs.where("doc_id % 2 = 0")), docs.where("doc_id % 2 = 1")
+    # The last text is keyboard noise, made up for the test.
+    strange = [LABELLED[3][1], "東京は日本の首都です", "Ο καιρός είναι καλός σήμερα", "qwxz jkqv zzxq wwkj"]
+    assert keep_languages(documents(spark, list(enumerate(strange))), learned, min_score=0).count() == 0
+    assert keep_languages(held_out, learned).count() == keep_languages(held_out, learned, min_fit=-math.inf).count()
+
+
 def test_texts_without_a_letter_are_undetermined_and_long_ones_are_read_whole(spark, model):
     long_text = "the children are playing " * 200 + "die Kinder spielen " * 50_000
     rows = [(1, None), (2, ""), (3, "12 ½ ... 🙂 \0"), (None, "ДЕТИ В САДУ"), (5, long_text), (6, "東京")]

@@ -32,7 +32,7 @@ OPERATORS = {
         lambda docs: remove_contaminated_spans(docs, as_benchmark(docs)),
         ["n_words", "n_hit", "hit_spans", "item_ids", "contaminated"],
     ),
-    "languages": (lambda docs: identify_languages(docs, fit_language_model(docs)), ["lang_pred", "score"]),
+    "languages": (lambda docs: identify_languages(docs, fit_language_model(docs)), ["lang_pred", "score", "lang_fit"]),
     "licenses": (scan_licenses, ["n_words", "matches", "labels", "score"]),
     "personal data": (find_personal_data, ["spans"]),
 }
