@@ -22,8 +22,9 @@ from cellgauge.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that `lang` names.
 
-    Null texts and those without a letter go. A row with a null `lang` is judged like any other, but
-    if no row has one, no language is known and nothing stays.
+    Null texts go, as do those without a letter and those that no language explains better than chance.
+    A row with a null `lang` is judged like any other, but if no row has one, no language is known and
+    nothing stays.
     """
     return keep_languages(docs, fit_language_model(docs))
 
