@@ -1,7 +1,9 @@
 """Finding licenses in documents, by running template automata over their words."""
 
+import bisect
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.llm.arrays import find_sorted, gram_hashes
 from cellgauge.llm.corpus import annotate
 from cellgauge.llm.license_templates import TEMPLATES
-from cellgauge.llm.templates import Automaton
+from cellgauge.llm.templates import compile_anchored
 from cellgauge.llm.texts import NOT_BLANK_OR_PUNCTUATION, Texts
 
 OPENING_WORDS = 3
@@ -24,8 +26,8 @@ _MATCHES_TYPE = "array<struct<label: string, template: int, start: long, end: lo
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Find every place at which one of the labelled `templates` accepts the words of a document.
 
-    `cellgauge.llm.templates` describes the markup. A template must start with `OPENING_WORDS` words
-    that are spelled out, and all its mandatory words have to match. Adds:
+    `cellgauge.llm.templates` describes the markup. A template needs at least one mandatory word, and
+    all of them have to match. Adds:
 
     - `n_words`: the runs of digits, letters and non-ASCII characters
     - `matches`: `label`, index of the `template`, `start` and `end` in words from 0, and `n_literal`,
@@ -43,28 +45,38 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
 
 class _Scanner:
-    """Starts an automaton only where the hash of the next few words is that of one of its openings."""
+    """Runs a template's automata only where the next few words hash like the opening of its mandatory wording."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.labels = [label for label, _ in templates]
-        self.automata = [Automaton(template) for _, template in templates]
-        started_by = defaultdict(list)
-        for index, automaton in enumerate(self.automata):
-            for opening in automaton.openings(OPENING_WORDS):
+        self.automata = [compile_anchored(template) for _, template in templates]
+        self.started_by = defaultdict(dict)
+        for index, (_, rightwards) in enumerate(self.automata):
+            for opening in rightwards.openings(OPENING_WORDS):
                 text = Texts(pa.array([b" ".join(opening)]))
-                started_by[int(gram_hashes(text.hashes(text.words()), OPENING_WORDS)[0])].append(index)
-        self.openings = np.array(sorted(started_by), np.uint64)
-        self.started = [started_by[opening] for opening in sorted(started_by)]
+                gram = int(gram_hashes(text.hashes(text.words()), len(opening))[0])
+                self.started_by[len(opening)].setdefault(gram, []).append(index)
 
     def __call__(self, texts: Texts) -> dict:
         words = texts.words(NOT_BLANK_OR_PUNCTUATION)
-        opening = find_sorted(self.openings, gram_hashes(texts.hashes(words, fold_case=True), OPENING_WORDS))
-        places = np.flatnonzero(opening >= 0)
-        matches = [[] for _ in texts.each]
-        for place, doc in zip(places.tolist(), np.searchsorted(words.bounds, places, "right") - 1):
-            start, remaining = place - int(words.bounds[doc]), range(place, words.bounds[doc + 1])
-            for index in self.started[opening[place]]:
-                rest = (texts.raw[words.starts[word] : words.ends[word]].lower() for word in remaining)
-                if match := self.automata[index].match(rest):
-                    matches[doc].append((self.labels[index], index, start, start + match.n_words, match.n_literal))
-        return {"n_words": words.counts, "matches": matches}
+
+        def read(positions: range) -> Iterator[bytes]:
+            return (texts.raw[words.starts[word] : words.ends[word]].lower() for word in positions)
+
+        matches, bounds = [[] for _ in texts.each], words.bounds.tolist()
+        for place, index in self._candidates(texts.hashes(words, fold_case=True)):
+            doc, (leftwards, rightwards) = bisect.bisect_right(bounds, place) - 1, self.automata[index]
+            rest = rightwards.match(read(range(place, bounds[doc + 1])))
+            if lead := rest and leftwards.match(read(range(bounds[doc], place)[::-1])):
+                start, end = place - bounds[doc] - lead.n_words, place - bounds[doc] + rest.n_words
+                matches[doc].append((self.labels[index], index, start, end, lead.n_literal + rest.n_literal))
+        return {"n_words": words.counts, "matches": [sorted(found, key=itemgetter(2, 1, 3, 4)) for found in matches]}
+
+    def _candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
+        """The places at which an opening stands, each with the index of its template."""
+        found = set()
+        for length, started in self.started_by.items():
+            grams = gram_hashes(hashes, length)
+            for place in np.flatnonzero(find_sorted(np.array(sorted(started), np.uint64), grams) >= 0).tolist():
+                found.update((place, index) for index in started[int(grams[place])])
+        return found

@@ -4,8 +4,9 @@ The markup is that of SPDX license templates, except that a replaceable region i
 
     Copyright <<var;name="holder";words="1-12">> <<beginOptional>>All rights reserved.<<endOptional>>
 
-Optional regions may nest. Everything else is mandatory wording, in which only the words count:
-ASCII punctuation, white space and the case of A to Z do not.
+A replaceable region without `words` takes up to 12, or twice as many as its `original` has. Optional
+regions may nest. Everything else is mandatory wording, in which only the words count: ASCII
+punctuation, white space and the case of A to Z do not.
 """
 
 import re
@@ -15,8 +16,9 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _WORD_RANGE = re.compile(r'words="(\d+)-(\d+)"')
+_ORIGINAL = re.compile(r'original="(.*?)"(?:;|$)', re.DOTALL)
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_DEFAULT_RANGE = (0, 12)
+_DEFAULT_MOST_WORDS = 12
 _ANY_WORD = None
 
 
@@ -37,9 +39,10 @@ class Automaton:
 
     `steps[i]` is the word that leads from state i to the next, or None for any word. `skips[i]`
     lists the later states that are reached from i without a word. The last state accepts.
+    With `backwards`, it reads a text from the last word to the first.
     """
 
-    def __init__(self, template: str):
+    def __init__(self, template: str, backwards: bool = False):
         self.steps: list[bytes | None] = []
         self.skips: dict[int, list[int]] = defaultdict(list)
         opened = []
@@ -56,10 +59,12 @@ class Automaton:
                 raise ValueError(f"Unexpected markup <<{part}>>.")
         if opened:
             raise ValueError("An optional region is not closed.")
+        if backwards:
+            self._reverse()
         self._closures = self._close()
 
     def openings(self, length: int) -> set[tuple[bytes, ...]]:
-        """The sequences of `length` words with which an accepted text can start."""
+        """The first `length` words of every accepted text, or fewer where it ends or a replaceable region begins."""
 
         def extend(state: int, opening: tuple[bytes, ...]) -> Iterator[tuple[bytes, ...]]:
             if len(opening) == length:
@@ -67,14 +72,16 @@ class Automaton:
                 return
             for here in self._closures[state]:
                 if here == len(self.steps) or self.steps[here] is _ANY_WORD:
-                    raise ValueError(f"A template must start with {length} words that are spelled out.")
-                yield from extend(here + 1, (*opening, self.steps[here]))
+                    yield opening
+                else:
+                    yield from extend(here + 1, (*opening, self.steps[here]))
 
         return set(extend(0, ()))
 
     def match(self, words: Iterable[bytes]) -> Match | None:
         """The accepted start of `words` with the most literal words, and the shortest of those."""
-        n_literal, best = dict.fromkeys(self._closures[0], 0), None
+        n_literal = dict.fromkeys(self._closures[0], 0)
+        best = Match(0, 0) if len(self.steps) in n_literal else None
         for n_words, word in enumerate(words, 1):
             reached = {}
             for state, count in n_literal.items():
@@ -84,20 +91,40 @@ class Automaton:
             if not reached:
                 break
             n_literal = reached
-            if reached.get(len(self.steps), 0) > (best.n_literal if best else 0):
+            if reached.get(len(self.steps), -1) > (best.n_literal if best else -1):
                 best = Match(n_words, reached[len(self.steps)])
         return best
 
     def _add_replaceable(self, markup: str) -> None:
-        given = _WORD_RANGE.search(markup)
-        least, most = map(int, given.groups()) if given else _DEFAULT_RANGE
+        given, original = _WORD_RANGE.search(markup), words_of("".join(_ORIGINAL.findall(markup)))
+        least, most = map(int, given.groups()) if given else (0, max(_DEFAULT_MOST_WORDS, 2 * len(original)))
         start = len(self.steps)
         self.steps += [_ANY_WORD] * most
         for state in range(start + least, start + most):
             self.skips[state].append(start + most)
 
+    def _reverse(self) -> None:
+        forward, self.skips = self.skips, defaultdict(list)
+        self.steps.reverse()
+        for state, targets in forward.items():
+            for target in targets:
+                self.skips[len(self.steps) - target].append(len(self.steps) - state)
+
     def _close(self) -> list[set[int]]:
         closures = [{state} for state in range(len(self.steps) + 1)]
         for state in sorted(self.skips, reverse=True):
             closures[state].update(*(closures[target] for target in self.skips[state]))
         return closures
+
+
+def compile_anchored(template: str) -> tuple[Automaton, Automaton]:
+    """Cut a template before its first mandatory word: one automaton reads leftwards from there, one rightwards."""
+    depth = cut = 0
+    for index, part in enumerate(_MARKUP.split(template)):
+        is_markup = index % 2 == 1
+        if is_markup:
+            depth += part.startswith("beginOptional") - (part == "endOptional")
+        elif depth == 0 and words_of(part):
+            return Automaton(template[:cut], backwards=True), Automaton(template[cut:])
+        cut += len(f"<<{part}>>" if is_markup else part)
+    raise ValueError("A template needs at least one mandatory word.")

@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import pytest
@@ -28,7 +29,36 @@ def test_automaton_accepts_what_the_equivalent_pattern_accepts(letters):
     assert not match or re.fullmatch("a(ba?c)?.{1,2}b", letters[: match.n_words])
 
 
-@pytest.mark.parametrize("template", ["a b c <<beginOptional>>d", "a b c <<endOptional>>", "a b <<var>> c", "a b"])
+def test_templates_may_start_with_regions_and_have_few_mandatory_words(spark):
+    patterns = {
+        "a b": "ab",
+        "c": "c",
+        "a b <<var>> c": "ab.{0,12}c",
+        '<<var;words="1-2">> a <<var;words="1-1">> b': ".{1,2}a.b",
+        '<<beginOptional>>c <<beginOptional>>b<<endOptional>> a<<endOptional>> <<var;words="1-1">> b': "(cb?a)?.b",
+        "a <<beginOptional>>b c<<endOptional>>": "a(bc)?",
+    }
+    spellings = ["".join(letters) for length in range(7) for letters in itertools.product("abc", repeat=length)]
+    docs = numbered(spark, [(None, " ".join(letters)) for letters in spellings])
+    found = in_order(scan_licenses(docs, [(pattern, template) for template, pattern in patterns.items()]))
+    for letters, row in zip(spellings, found):
+        assert row["labels"] == sorted(pattern for pattern in patterns.values() if re.search(pattern, letters))
+        assert all(re.fullmatch(match["label"], letters[match["start"] : match["end"]]) for match in row["matches"])
+
+
+def test_match_takes_in_an_optional_title_and_a_region_as_long_as_its_original(spark):
+    holders = "the first holder and " * 5
+    template = f'<<beginOptional>>Tiny License<<endOptional>> <<var;original="{holders}";match=".+">> Use it freely.'
+    rows = [(1, f"See: Tiny License. {holders} Use it freely!"), (2, "See: use it freely"), (3, "Tiny License, use it")]
+    found = in_order(scan_licenses(numbered(spark, rows), [("tiny", template)]))
+    places = [[(match["start"], match["end"], match["n_literal"]) for match in row["matches"]] for row in found]
+    assert places == [[(1, 26, 5)], [(1, 4, 3)], []]
+
+
+@pytest.mark.parametrize(
+    "template",
+    ["a b c <<beginOptional>>d", "a b c <<endOptional>>", "<<other>> a", "<<beginOptional>>a<<endOptional>>", ""],
+)
 def test_malformed_templates_are_refused(spark, template):
     with pytest.raises(ValueError):
         scan_licenses(numbered(spark, []), [("label", template)])
