@@ -271,9 +271,15 @@ def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
 def _verify_in_tiles(
     postings: DataFrame, members: DataFrame, threshold: Fraction, links_of_tiles: Callable[..., list]
 ) -> DataFrame:
-    """The links among the members of these postings. A member's family is its most crowded shingle."""
-    families = postings.groupBy("member", "component", "size").agg(F.max(F.struct("crowd", "shingle")).alias("family"))
-    tiles = materialize(assign_tiles(materialize(families, "families")), "tiles")
+    """The links among the members of these postings.
+
+    A member's family is its most crowded shingle, and its clan the most crowded family that it shares a shingle with.
+    """
+    postings, family = materialize(postings, "crowds"), F.max(F.struct("crowd", "shingle")).alias("family")
+    with_family = postings.join(postings.groupBy("member").agg(family), "member")
+    clans = materialize(with_family.groupBy("shingle").agg(F.max("family").alias("clan")), "clans")
+    by_member = postings.join(clans, "shingle").groupBy("member", "component", "size")
+    tiles = assign_tiles(materialize(by_member.agg(family, F.max("clan").alias("clan")), "families"))
     summaries = _summary(postings.join(tiles.drop("component"), "member"), "shingle", "tile")
     may_connect = "tile <= other_tile AND least(lowest, other_lowest) < greatest(highest, other_highest)"
     tile_pairs = _filtered_pairs(summaries, summaries).where(may_connect).select("tile", "other_tile").distinct()

@@ -9,10 +9,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import owners, ranges, runs
+from cellgauge.llm.corpus import materialize
 from cellgauge.operators.windows import Fold, with_group_totals
 
 SHINGLES_PER_TILE = 1 << 19
@@ -23,18 +24,31 @@ _COLUMNS_AT_A_TIME = 1024
 
 
 def assign_tiles(members: DataFrame) -> DataFrame:
-    """The `tile` of each `member`, given its `family`, `component` and `size`.
+    """The `tile` of each `member`, given its `family`, the `clan` of related families, its `component` and `size`.
 
-    Sets of about one size share a tile, and a large component has its own, so that most pairs of
-    tiles need no comparison.
+    Sets of one family and about one size are of a kind, as are those of a large component. Each kind
+    has its own tiles, so that most pairs of tiles need no comparison. Small kinds would each have the
+    large tiles of their clan shipped to them, so they are pooled, unless the tiles of the pool would
+    make more pairs than it has kinds.
     """
     load = Fold(F.sum, F.greatest("size", F.lit(SHINGLES_PER_TILE // _MOST_SETS_PER_TILE)))
-    own_component = F.when(F.col("component_load") > SHINGLES_PER_TILE // 4, F.col("component"))
-    kind = F.xxhash64("family", F.floor(F.log("size") * _BANDS_PER_E_FOLD), own_component)
-    sorted_out = with_group_totals(members, ["component"], "member", component_load=load).withColumn("kind", kind)
-    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("kind_load") / SHINGLES_PER_TILE))
-    tiled = with_group_totals(sorted_out, ["kind"], "member", kind_load=load)
-    return tiled.select("member", "component", F.xxhash64("kind", part).alias("tile"))
+    band, small = F.floor(F.log("size") * _BANDS_PER_E_FOLD), SHINGLES_PER_TILE // 4
+
+    def with_load(rows: DataFrame, key: str, **others: Fold) -> DataFrame:
+        return materialize(with_group_totals(rows, [key], "member", **{f"{key}_load": load}, **others), f"{key}-loads")
+
+    def n_tiles(key: str) -> Column:
+        return F.ceil(F.col(f"{key}_load") / SHINGLES_PER_TILE)
+
+    def tile_in(key: str) -> Column:
+        return F.xxhash64(key, F.pmod(F.xxhash64("member"), n_tiles(key)))
+
+    kind = F.xxhash64("family", band, F.when(F.col("component_load") > small, F.col("component")))
+    kinds = with_load(with_load(members, "component").withColumn("kind", kind), "kind")
+    pool = F.when(F.col("kind_load") > small, F.col("kind")).otherwise(F.xxhash64(band, "clan"))
+    pools = with_load(kinds.withColumn("pool", pool), "pool", n_kinds=Fold(F.sum, load.value / F.col("kind_load")))
+    tile = F.when(n_tiles("pool") ** 2 <= F.round("n_kinds"), tile_in("pool")).otherwise(tile_in("kind"))
+    return pools.select("member", "component", tile.alias("tile"))
 
 
 def compare_tiles(

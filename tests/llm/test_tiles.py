@@ -1,7 +1,9 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 
-from cellgauge.llm.tiles import overlaps, smallest_reachable
+from cellgauge.llm.tiles import assign_tiles, overlaps, smallest_reachable
 
 
 def test_overlaps_of_frequent_and_rare_elements():
@@ -15,3 +17,15 @@ def test_overlaps_of_frequent_and_rare_elements():
 def test_labels_follow_chains_of_links():
     is_linked = np.array([[1, 0, 0], [1, 1, 0], [0, 0, 0]], bool)
     assert smallest_reachable(np.array([9, 8, 1, 7, 2, 5]), is_linked).tolist() == [2, 2, 1, 2, 2, 5]
+
+
+def test_small_families_are_pooled_within_their_clan_where_that_saves_pairs(spark):
+    large = [("large", "a")] * 3000
+    tiny = [(f"{clan}{at}", clan) for clan in "ab" for at in range(300)]
+    too_many_tiles = [(f"c{at}", "c") for at in range(24) for _ in range(500)]
+    rows = [(member, member, 100, *place) for member, place in enumerate(large + tiny + too_many_tiles)]
+    members = spark.createDataFrame(rows, "member long, component long, size long, family string, clan string")
+    tiles = assign_tiles(members).join(members, "member").selectExpr("IF(family = 'large', family, clan)", "tile")
+    assert tiles.count() == len(rows)
+    assert Counter(name for name, _ in tiles.distinct().collect()) == {"large": 2, "a": 1, "b": 1, "c": 24}
+    assert tiles.select("tile").distinct().count() == 28
