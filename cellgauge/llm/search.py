@@ -3,6 +3,8 @@
 A query visits the shards in waves: first one, then ever more. After each wave its kth best score
 so far travels with it, so the trees of the next wave prune against what all earlier ones found,
 and send back only matches that beat it. A task holds one tree and one block of queries at a time.
+Waves stop growing at a few visits for each vector, so the shuffle files on disk at any time are in
+proportion to the tables, not to queries times shards.
 """
 
 import itertools
@@ -22,6 +24,8 @@ from cellgauge.operators.frames import no_rows, union_all, with_parsed
 
 COMPONENTS_PER_SHARD = 4_000_000
 MAX_SQUARED_NORM = 2.0**62
+# A wave makes at most this many visits for each vector, but at least one for each query.
+VISITS_PER_VECTOR = 2
 
 _QUERIES_PER_BLOCK = 1024
 _WAVE_GROWTH = 16
@@ -66,6 +70,7 @@ def top_inner_products(
     n_shards = max(math.ceil(n_vectors * width / components_per_shard), one_for_each_core, 1)
     home = F.pmod(F.xxhash64("row"), F.lit(n_shards))
     shards = vectors.withColumns({"shard": home, "is_query": F.lit(False)})
+    widest_wave = max(VISITS_PER_VECTOR * n_vectors // max(queries.count(), 1), 1)
     by_rank = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +78,7 @@ def top_inner_products(
 
     best, visited = no_rows(spark, f"{_MATCH_SCHEMA}, rank int"), 0
     while visited < n_shards:
-        reach = min(max(visited * _WAVE_GROWTH, 1), n_shards)
+        reach = min(max(visited * _WAVE_GROWTH, 1), visited + widest_wave, n_shards)
         floors = best.where(F.col("rank") == k).selectExpr("query_row AS row", "score AS floor", "vec_id AS floor_id")
         step = F.explode(F.sequence(F.lit(visited), F.lit(reach - 1)))
         visits = queries.join(floors, "row", "left").withColumn("step", step)
