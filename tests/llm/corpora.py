@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAST = 2**63 - 1
 # Names that the operators use for columns of their own, and one that needs quoting.
-WORKING_NAMES = "doc_rank Text_Hash found computed block bucket size copy start hash lost language score fit a.b".split()
+WORKING_NAMES = (
+    "doc_rank Text_Hash found computed block bucket size copy start hash lost language score fit a.b"
+).split()
 
 
 def documents(spark: SparkSession, rows: list[tuple], **extra: list) -> DataFrame:
