@@ -9,7 +9,24 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 # Decoded files can be far larger than their bodies, so they are handed on once they add up to this much.
-_BYTES_AT_A_TIME = 4 * 2**20
+_BYTES_AT_A_TIME = 2 * 2**20
+# A nested Arrow array takes some 12 KB besides its data, so small files share one, up to this many bytes of bodies.
+_BYTES_PER_ARRAY = 64 * 2**10
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_bodies(
+    files: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole files, of which Python gets only a few megabytes at a time.
+
+    Spark takes the size of a batch from the session when the frame is run. So it is set there, unless
+    the session has a size of its own, and stays set.
+    """
+    settings = files.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, _BYTES_AT_A_TIME)
+    return files.mapInArrow(function, schema)
 
 
 def decode_bodies(
@@ -32,14 +49,25 @@ def decode_bodies(
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, size = [], 0
-            for end, row in enumerate(zip(*batch.select(input_names).columns), 1):
-                body, *others = (value.as_py() for value in row)
-                values.append(pa.array([decode(body or b"", *others)], arrow_type))
-                size += values[-1].get_total_buffer_size()
+            arrays, size, start = [], 0, 0
+            for end, rows in _small_groups(batch.select(input_names)):
+                arrays.append(pa.array([decode(*row) for row in rows], arrow_type))
+                size += arrays[-1].get_total_buffer_size()
                 if size >= _BYTES_AT_A_TIME or end == batch.num_rows:
-                    files = batch[end - len(values) : end].select(kept_names)
-                    yield files.append_column(name, pa.concat_arrays(values))
-                    values, size = [], 0
+                    yield batch[start:end].select(kept_names).append_column(name, pa.concat_arrays(arrays))
+                    arrays, size, start = [], 0, end
+
+    return map_bodies(as_bytes, decode_all, StructType([*kept, decoded]))
+
 
-    return as_bytes.mapInArrow(decode_all, StructType([*kept, decoded]))
+def _small_groups(inputs: pa.RecordBatch) -> Iterator[tuple[int, list[tuple]]]:
+    """The rows, body first, in groups of about `_BYTES_PER_ARRAY`, each with the number of rows so far."""
+    rows, size = [], 0
+    others = (column.to_pylist() for column in inputs.columns[1:])
+    for end, (body, *arguments) in enumerate(zip(inputs.column(0), *others), 1):
+        content = body.as_py() or b""
+        rows.append((content, *arguments))
+        size += len(content)
+        if size >= _BYTES_PER_ARRAY or end == inputs.num_rows:
+            yield end, rows
+            rows, size = [], 0

@@ -86,3 +86,22 @@ def executed_plans(spark, monkeypatch) -> list[str]:
     for action in ("checkpoint", "collect"):
         record(type(frame), action, lambda rows: rows)
     return plans
+
+
+@pytest.fixture
+def largest_python_batch(spark, monkeypatch, tmp_path_factory):
+    """Tells the bytes of the largest Arrow batch that a task has handed to Python, starting from Spark's defaults."""
+    folder, kind = tmp_path_factory.mktemp("batch-sizes"), type(spark.range(0))
+    run = kind.mapInArrow
+
+    def noted(batches):
+        for batch in batches:
+            (folder / str(batch.nbytes)).touch()
+            yield batch
+
+    def recording(rows, function, schema):
+        return run(rows, lambda batches: function(noted(batches)), schema)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(kind, "mapInArrow", recording)
+    return lambda: max(int(path.name) for path in folder.iterdir())
