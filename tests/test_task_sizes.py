@@ -1,10 +1,13 @@
 """What one task holds at a time does not grow with the input. All files and rows are made up for the tests."""
 
+import tracemalloc
 from datetime import datetime
+from unittest.mock import Mock
 
 from cellgauge.feeds import NETWORK
 from cellgauge.plans.intake.inspection import describe_documents
 from cellgauge.sources.bodies import decode_bodies
+from cellgauge.sources.plain_files import PlainFolder
 from tests.support.documents import document
 from tests.support.rows import column_of, frame
 
@@ -29,3 +32,27 @@ def test_decoded_values_stay_with_their_files_across_batches(spark):
     files = frame(spark, NETWORK.table, [{"file_id": no, "body": "x" * size} for no, size in sizes.items()])
     decoded = decode_bodies(files.coalesce(1), lambda body: body * 20, "content", "binary")
     assert dict(decoded.selectExpr("file_id", "length(content) / 20").collect()) == sizes
+
+
+def test_a_crowded_folder_is_listed_in_little_memory(spark, tmp_path):
+    for no in range(30_000):
+        (tmp_path / f"{no}.xml").touch()
+    session = Mock()
+    PlainFolder(spark, str(tmp_path)).listing(session, ".xml")
+    list_files, _ = session.range().mapInArrow.call_args.args
+    next(list_files(iter([])))
+
+    tracemalloc.start()
+    count = sum(batch.num_rows for batch in list_files(iter([])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 30_000 and peak < 2 * MB
+
+
+def test_plain_files_keep_their_bytes_across_batches(spark, tmp_path):
+    bodies = {f"{no}.xml": bytes([no]) * (no % 3 * 400_000) for no in range(40)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    (tmp_path / "folder.xml").mkdir()
+    folder = PlainFolder(spark, str(tmp_path))
+    assert dict(folder.with_bodies(folder.listing(spark)).select("file_name", "body").collect()) == bodies
