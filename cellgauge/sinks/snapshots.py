@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 from cellgauge.functions.times import utc_day
 from cellgauge.operators.frames import conform, no_rows, union_all
 from cellgauge.sinks.folders import Location
+from cellgauge.workspace import default_setting
 
 _MANIFEST = "_manifest.json"
 # The day on which a table without a time keeps all its rows.
 _ONLY_DAY = date(1970, 1, 1)
 # A change to more days than this is shuffled by day first, or every task would leave a file in each.
 _DAYS_PER_TASK = 16
+# What a task buffers at most for each day that it writes.
+_ROW_GROUP_BYTES = 16 * 2**20
 _PARTS_PER_MERGE = 8
 
 
@@ -70,7 +73,7 @@ class SnapshotTable:
         if days and len(days) > _DAYS_PER_TASK:
             stored = stored.hint("rebalance", "day")
         with self.root.publishing(version) as draft:
-            stored.write.partitionBy("day").parquet(draft.path)
+            _write_days(stored, draft.path)
             written = {name.removeprefix("day="): f"{version}/{name}" for name in draft.names()}
             replaced = current["days"].keys() | written.keys() if days is None else set(map(str, days))
             if strays := written.keys() - replaced:
@@ -148,6 +151,12 @@ def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{root.path}/{folder}" for folder in sorted(folders - {*current["days"].values(), *current["parts"]})]
 
 
+def _write_days(rows: DataFrame, path: str) -> None:
+    """A task keeps a file open for each of its days. By default it would sort all its rows by day first."""
+    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _DAYS_PER_TASK + 1):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("day").parquet(path)
+
+
 def _storage_day(time: Column | str) -> Column:
     """The UTC day. Times from a broken clock that lie beyond Python's calendar go to its first or last day."""
     first, last = (F.lit(limit.isoformat()).cast("date") for limit in (date.min, date.max))

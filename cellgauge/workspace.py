@@ -2,7 +2,9 @@
 
 import logging
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+_setting_users = Counter()
+_setting_lock = threading.Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -49,6 +54,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Give a setting this value within the block, unless the session has its own. Blocks may overlap in threads."""
+    with _setting_lock:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            is_ours = True
+        else:
+            is_ours = (spark, key) in _setting_users
+        if is_ours:
+            _setting_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _setting_lock:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def side_by_side(
     spark: SparkSession, *steps: Callable[[], object], on_failure: Callable[[], None] | None = None
 ) -> list:

@@ -6,13 +6,16 @@ from unittest.mock import Mock
 
 from cellgauge.feeds import NETWORK
 from cellgauge.plans.intake.inspection import describe_documents
+from cellgauge.plans.warehouse.retention import RetainedCounters
 from cellgauge.sources.bodies import decode_bodies
 from cellgauge.sources.plain_files import PlainFolder
+from cellgauge.workspace import default_setting
 from tests.support.documents import document
 from tests.support.rows import column_of, frame
 
 ARRIVAL = datetime(2025, 3, 9, 10, 20, 30)
 MB = 2**20
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def padded_files(count: int = 400) -> list[dict]:
@@ -56,3 +59,36 @@ def test_plain_files_keep_their_bytes_across_batches(spark, tmp_path):
     (tmp_path / "folder.xml").mkdir()
     folder = PlainFolder(spark, str(tmp_path))
     assert dict(folder.with_bodies(folder.listing(spark)).select("file_name", "body").collect()) == bodies
+
+
+def test_retention_writes_its_days_without_sorting(spark, tmp_path, monkeypatch):
+    writer, open_files = type(spark.range(0).write), []
+    write = writer.parquet
+
+    def recording(self, path):
+        if "day" in self._df.columns:
+            open_files.append(int(spark.conf.get(OPEN_FILES)))
+        write(self, path)
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    rows = [{"feed": "network", "arrived_at": datetime(2025, 3, day, hour)} for day in range(1, 17) for hour in (1, 9)]
+    counters = RetainedCounters(spark, str(tmp_path))
+    counters.add(frame(spark, "radio_counters", rows).coalesce(1), "first")
+    assert column_of(counters.purge(datetime(2025, 3, 13, 6)), "kept_rows") == [0] * 5 + [1] + [2] * 10
+    # Spark sorts as soon as a task has as many files open as the setting allows.
+    assert len(open_files) == 2 and min(open_files) > 16
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_default_setting_lasts_until_the_last_block_ends_and_yields_to_the_session(spark):
+    session = spark.newSession()
+    with default_setting(session, OPEN_FILES, 5):
+        with default_setting(session, OPEN_FILES, 5):
+            pass
+        assert session.conf.get(OPEN_FILES) == "5"
+    assert session.conf.get(OPEN_FILES, None) is None
+
+    session.conf.set(OPEN_FILES, 3)
+    with default_setting(session, OPEN_FILES, 5):
+        assert session.conf.get(OPEN_FILES) == "3"
+    assert session.conf.get(OPEN_FILES) == "3"
