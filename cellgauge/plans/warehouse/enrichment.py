@@ -1,6 +1,6 @@
 """Joining each radio counter with what the cell exports said about its cell at that time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
@@ -16,27 +16,45 @@ from cellgauge.workspace import cut_lineage, new_workspace
 # A node's function is named by this prefix and the node's id.
 FUNCTION_PREFIX = "FN_"
 DESCRIPTION = ["row_id", "cell_name", "enodeb_name", "frequency_band", "dl_bandwidth", "latitude", "longitude"]
+ROWS_PER_TASK = 250_000
 
+_PIECES_PER_TASK = 8
 _CELL = ["node_id", "local_cell_id"]
 _PERIOD = [*_CELL, "begin_at"]
+_PIECE = [*_PERIOD, "_piece"]
 
 
-def enrich_counters(radio: DataFrame, cells: DataFrame) -> DataFrame:
+def enrich_counters(radio: DataFrame, cells: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each distinct counter record with its `outcome` and the `DESCRIPTION` last reported for its cell.
 
-    The as-of join runs on the distinct periods of each cell, by day. All records of a period then get
-    its match through a plain join, which Spark can split where one period has very many.
+    The as-of join runs on the distinct periods of each cell, by day. The records are shuffled once, into
+    tasks of about `rows_per_task`, where they lose their repeats and get the match of their period. A
+    period with very many records is cut into pieces for that.
     """
     cell_numbers = F.regexp_extract_all("meas_obj_ldn", F.lit(r"(?<![^,])Cell=([0-9]+)(?![^,])"))
     local_cell_id = F.get(F.array_compact(F.transform(cell_numbers, lambda digits: integer(digits))), 0)
-    records = with_parsed(radio.distinct(), local_cell_id=local_cell_id, begin_at=iso_time("begin_time"))
-    texts = radio.select("node_id", "meas_obj_ldn", "begin_time").distinct()
-    periods = with_parsed(texts, local_cell_id=local_cell_id, begin_at=iso_time("begin_time")).select(*_PERIOD)
+    parsed = {"local_cell_id": local_cell_id, "begin_at": iso_time("begin_time")}
+    texts = radio.groupBy("node_id", "meas_obj_ldn", "begin_time").count()
+    periods = with_parsed(texts, **parsed).groupBy(*_PERIOD).agg(F.sum("count").alias("n_records"))
+    timeline = cut_lineage(union_all([_descriptions(cells), periods]))
+    matches = cut_lineage(_matches(timeline.drop("n_records").dropna(subset=_PERIOD)))
 
-    matches = cut_lineage(_matches(periods.dropna().distinct(), _descriptions(cells)))
+    n_pieces = F.ceil(F.col("n_records") * _PIECES_PER_TASK / rows_per_task)
+    crowded = timeline.where(n_pieces > 1).select(F.struct(*_PERIOD).alias("_period"), n_pieces.alias("_pieces"))
+    crowded = F.broadcast(cut_lineage(crowded))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    tasks = max(radio.sparkSession.sparkContext.defaultParallelism, radio.count() // rows_per_task + 1)
+
+    def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+        sized = rows.withColumn("_period", F.struct(*_PERIOD)).join(crowded, "_period", "left")
+        return sized.select(*rows.columns, piece.alias("_piece")).repartition(tasks, *_PIECE)
+
+    records = with_parsed(radio, **parsed)
+    # Before the shuffle, `distinct` would hold all rows of a scan's split in memory.
+    distinct = in_pieces(records, F.pmod(F.xxhash64(*radio.columns), pieces)).distinct()
+    enriched = distinct.join(in_pieces(matches, F.explode(F.sequence(F.lit(0), pieces - 1))), _PIECE, "left")
     has_key = all_of(F.col(name).isNotNull() for name in _PERIOD)
     outcome = F.when(~has_key, "no_key").otherwise(F.coalesce("outcome", F.lit("unknown_cell")))
-    enriched = records.join(matches, _PERIOD, "left")
     return enriched.select(*records.columns, outcome.alias("outcome"), *DESCRIPTION)
 
 
@@ -49,9 +67,8 @@ def _descriptions(cells: DataFrame) -> DataFrame:
     return latest_per_key(timed, _PERIOD, ["arrived_at", "row_id"], DESCRIPTION)
 
 
-def _matches(periods: DataFrame, descriptions: DataFrame) -> DataFrame:
+def _matches(timeline: DataFrame) -> DataFrame:
     is_period = F.col("row_id").isNull()
-    timeline = cut_lineage(union_all([descriptions, periods]))
     latest = Fold(F.max, F.when(~is_period, F.struct("begin_at", *DESCRIPTION)))
     matched = with_preceding(timeline, _CELL, utc_day("begin_at"), ["begin_at", is_period], match=latest)
     outcome = F.when(F.col("match").isNull(), "too_early").otherwise("matched")

@@ -1,11 +1,15 @@
 """What one task holds at a time does not grow with the input. All files and rows are made up for the tests."""
 
 import tracemalloc
+from collections import Counter
 from datetime import datetime
 from unittest.mock import Mock
 
+from pyspark.sql import functions as F
+
 from cellgauge.feeds import NETWORK
 from cellgauge.plans.intake.inspection import describe_documents
+from cellgauge.plans.warehouse.enrichment import enrich_counters
 from cellgauge.plans.warehouse.retention import RetainedCounters
 from cellgauge.sources.bodies import decode_bodies
 from cellgauge.sources.plain_files import PlainFolder
@@ -92,3 +96,16 @@ def test_a_default_setting_lasts_until_the_last_block_ends_and_yields_to_the_ses
     with default_setting(session, OPEN_FILES, 5):
         assert session.conf.get(OPEN_FILES) == "3"
     assert session.conf.get(OPEN_FILES) == "3"
+
+
+def test_enrichment_deals_crowded_periods_into_small_tasks(spark):
+    period = {"node_id": "7", "meas_obj_ldn": "eNB=7,Cell=1", "begin_time": "2025-03-09T10:00:00Z"}
+    kinds = [("matched", period), ("no_key", {}), ("too_early", period | {"begin_time": "2025-03-01T10:00:00Z"})]
+    records = [kinds[no % 3][1] | {"record_id": no} for no in range(1_800)]
+    cell = {"row_id": 1, "enodeb_function": "FN_7", "local_cell_id": 1, "cell_name": "A"}
+    cells = frame(spark, "cell_kpis", [cell | {"report_time": "03-09-2025 09:00"}])
+
+    enriched = enrich_counters(frame(spark, "radio_counters", records + records[:90]), cells, rows_per_task=200)
+    rows = enriched.select("record_id", "outcome", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(no, kinds[no % 3][0]) for no in range(1_800)]
+    assert max(Counter(row.task for row in rows).values()) < 400
