@@ -13,12 +13,12 @@ from cellgauge.feeds import COUNTER_FEEDS, RECORD_FIELDS, Feed
 from cellgauge.functions.jsontext import object_schema
 from cellgauge.functions.times import name_stamp
 from cellgauge.operators.frames import union_all
-from cellgauge.sinks.batches import BatchLog
+from cellgauge.sinks.batches import BatchLog, store
 from cellgauge.sources.landing import ACCEPTED, read_deliveries
 from cellgauge.sources.measurements import judge_documents, record_array
 from cellgauge.sources.staged import STAGED_SUFFIX, STAGED_TABLE
 from cellgauge.sources.tables import SCHEMAS, table_path
-from cellgauge.workspace import cached, new_workspace
+from cellgauge.workspace import new_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -37,10 +37,11 @@ def stage_documents(spark: SparkSession, deliveries: Mapping[Feed, DataFrame], o
         _as_staged(files.join(done.where(F.col("feed") == feed.name), "file_id", "left_anti"), feed)
         for feed, files in deliveries.items()
     )
-    with cached(documents) as accepted:
-        tally = accepted.groupBy("feed").agg(F.count("*"), F.sum("record_count")).collect()
-        if any(records for _, _, records in tally):
-            staged.append(accepted.where(F.col("record_count") > 0), uuid.uuid4().hex)
+    # The JSON is many times the size of the XML. Unlike a cache, a table is compressed and is read in even splits.
+    accepted = store(documents, new_workspace(spark, "accepted-documents"))
+    tally = accepted.groupBy("feed").agg(F.count("*"), F.sum("record_count")).collect()
+    if any(records for _, _, records in tally):
+        staged.append(accepted.where(F.col("record_count") > 0), uuid.uuid4().hex)
     counts = {feed.name: 0 for feed in deliveries} | {name: files for name, files, _ in tally}
     logger.info("Accepted files per feed: %s", counts)
     return counts

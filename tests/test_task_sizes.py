@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.feeds import NETWORK
 from cellgauge.plans.intake.inspection import describe_documents
+from cellgauge.plans.intake.staging import stage_documents, staged_records
 from cellgauge.plans.warehouse.enrichment import enrich_counters
 from cellgauge.plans.warehouse.retention import RetainedCounters
 from cellgauge.sources.bodies import decode_bodies
@@ -109,3 +110,11 @@ def test_enrichment_deals_crowded_periods_into_small_tasks(spark):
     rows = enriched.select("record_id", "outcome", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in rows) == [(no, kinds[no % 3][0]) for no in range(1_800)]
     assert max(Counter(row.task for row in rows).values()) < 400
+
+
+def test_staged_json_is_parsed_once_and_never_cached(spark, tmp_path, executed_plans):
+    deliveries = {NETWORK: frame(spark, NETWORK.table, padded_files(3))}
+    assert stage_documents(spark, deliveries, str(tmp_path)) == {"network": 3}
+    assert not any("InMemoryTableScan" in plan for plan in executed_plans)
+    assert sum("MapInArrow" in plan for plan in executed_plans) == 1
+    assert staged_records(spark, str(tmp_path)).count() == 6
