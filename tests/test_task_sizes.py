@@ -8,15 +8,18 @@ from unittest.mock import Mock
 from pyspark.sql import functions as F
 
 from cellgauge.feeds import NETWORK
+from cellgauge.ledger.backups import BackupStore
 from cellgauge.plans.intake.inspection import describe_documents
 from cellgauge.plans.intake.staging import stage_documents, staged_records
 from cellgauge.plans.warehouse.enrichment import enrich_counters
 from cellgauge.plans.warehouse.retention import RetainedCounters
 from cellgauge.sources.bodies import decode_bodies
 from cellgauge.sources.plain_files import PlainFolder
+from cellgauge.streaming.restore import restore_indices
+from cellgauge.streaming.router import index_documents, read_indices, route_table
 from cellgauge.workspace import default_setting
 from tests.support.documents import document
-from tests.support.rows import column_of, frame
+from tests.support.rows import add_part, column_of, frame
 
 ARRIVAL = datetime(2025, 3, 9, 10, 20, 30)
 MB = 2**20
@@ -118,3 +121,28 @@ def test_staged_json_is_parsed_once_and_never_cached(spark, tmp_path, executed_p
     assert not any("InMemoryTableScan" in plan for plan in executed_plans)
     assert sum("MapInArrow" in plan for plan in executed_plans) == 1
     assert staged_records(spark, str(tmp_path)).count() == 6
+
+
+def test_backups_that_lie_in_one_split_are_restored_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for no in range(10 * cores - 1):
+        add_part(tmp_path, "backup_files", [{"backup_id": -no - 1, "folder": "other", "body": b""}])
+    copy = {"folder": NETWORK.folder, "stored_name": "a.xml"}
+    copies = [copy | {"backup_id": no, "body": (document() + " " * no).encode()} for no in range(20 * cores)]
+    add_part(tmp_path, "backup_files", copies)
+    assert BackupStore(spark, str(tmp_path)).copies.read().rdd.getNumPartitions() >= cores
+
+    assert restore_indices(spark, str(tmp_path), f"{tmp_path}/restored").count() == 2 * len(copies)
+    messages = spark.read.parquet(f"{tmp_path}/restored/topic_messages.parquet/{NETWORK.topic}")
+    assert messages.select(F.input_file_name()).distinct().count() == cores
+
+
+def test_the_router_gives_each_of_a_few_part_files_its_own_task(spark, tmp_path, monkeypatch):
+    def with_task(messages):
+        return index_documents(messages.withColumn("msg_partition", F.spark_partition_id().cast("bigint")))
+
+    monkeypatch.setattr("cellgauge.streaming.router.index_documents", with_task)
+    parts = 3 * spark.sparkContext.defaultParallelism
+    for no in range(parts):
+        add_part(tmp_path, "topic_messages", [{"topic": NETWORK.topic, "msg_offset": no, "msg_value": "{}"}])
+    assert column_of(read_indices(spark, route_table(spark, str(tmp_path))), "msg_partition") == list(range(parts))
