@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.feeds import NETWORK
 from cellgauge.ledger.backups import BackupStore
+from cellgauge.ledger.replay import replay_backups
 from cellgauge.plans.intake.inspection import describe_documents
 from cellgauge.plans.intake.staging import stage_documents, staged_records
 from cellgauge.plans.warehouse.enrichment import enrich_counters
@@ -146,3 +147,14 @@ def test_the_router_gives_each_of_a_few_part_files_its_own_task(spark, tmp_path,
     for no in range(parts):
         add_part(tmp_path, "topic_messages", [{"topic": NETWORK.topic, "msg_offset": no, "msg_value": "{}"}])
     assert column_of(read_indices(spark, route_table(spark, str(tmp_path))), "msg_partition") == list(range(parts))
+
+
+def test_backups_are_replayed_a_few_megabytes_at_a_time(spark, tmp_path, largest_python_batch):
+    copies = [
+        {"backup_id": file["file_id"], "folder": NETWORK.folder, "body": file["body"].encode()}
+        | {"stored_name": f"20250309_102030_{file['file_name']}"}
+        for file in padded_files()
+    ]
+    add_part(tmp_path, "backup_files", copies)
+    assert replay_backups(spark.read.parquet(f"{tmp_path}/backup_files.parquet"), f"{tmp_path}/out").count() == 800
+    assert largest_python_batch() < 3 * MB
