counter_cell_enrichment: join by cell and day in one shuffle

Symptom: Enriching 0.05 GB of counters and cell exports shuffled 202 MB, about four times the input.
Evidence: The records took 131 MB; the other 71 MB came from listing every period of every cell and sending those periods and the descriptions through several more shuffles before the join.
Fix: Send records and descriptions to their cell and day once and match them there by time span; only one summary row per day travels beforehand, and crowded days are still cut into pieces.
Effect: at 1 GB of input CPU 1039 -> 972 s, shuffle 2.41 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.45 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 361 -> 253 MB; at 6 GB of input CPU 4685 -> 4399 s, shuffle 16.24 -> 8.65 GB, spill 8.05 -> 7.34 GB, read 3.07 -> 2.59 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 2349 -> 1577 MB; with hot keys, at 1 GB of input CPU 1194 -> 1119 s, shuffle 2.71 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.52 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 361 -> 253 MB.

@@ -1,6 +1,6 @@
 """Joining each radio counter with what the cell exports said about its cell at that time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.catalog import job
@@ -21,59 +21,101 @@ ROWS_PER_TASK = 250_000
 _PIECES_PER_TASK = 8
 _CELL = ["node_id", "local_cell_id"]
 _PERIOD = [*_CELL, "begin_at"]
-_PIECE = [*_PERIOD, "_piece"]
+_DAY = [*_CELL, "_day"]
+_PIECE = [*_DAY, "_piece"]
+# A description with its times. These columns are also the order in which descriptions replace each other.
+_REPORT = ["begin_at", "arrived_at", *DESCRIPTION]
 
 
 def enrich_counters(radio: DataFrame, cells: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each distinct counter record with its `outcome` and the `DESCRIPTION` last reported for its cell.
 
-    The as-of join runs on the distinct periods of each cell, by day. The records are shuffled once, into
-    tasks of about `rows_per_task`, where they lose their repeats and get the match of their period. A
-    period with very many records is cut into pieces for that.
+    Records and descriptions are shuffled once, by cell and day, into tasks of about `rows_per_task`. There
+    both lose their repeats and are joined. Only one summary row of a day meets those of the cell's other
+    days. A day with very many rows is cut into pieces, each of which gets all of the day's descriptions.
     """
     cell_numbers = F.regexp_extract_all("meas_obj_ldn", F.lit(r"(?<![^,])Cell=([0-9]+)(?![^,])"))
     local_cell_id = F.get(F.array_compact(F.transform(cell_numbers, lambda digits: integer(digits))), 0)
-    parsed = {"local_cell_id": local_cell_id, "begin_at": iso_time("begin_time")}
-    texts = radio.groupBy("node_id", "meas_obj_ldn", "begin_time").count()
-    periods = with_parsed(texts, **parsed).groupBy(*_PERIOD).agg(F.sum("count").alias("n_records"))
-    timeline = cut_lineage(union_all([_descriptions(cells), periods]))
-    matches = cut_lineage(_matches(timeline.drop("n_records").dropna(subset=_PERIOD)))
-
-    n_pieces = F.ceil(F.col("n_records") * _PIECES_PER_TASK / rows_per_task)
-    crowded = timeline.where(n_pieces > 1).select(F.struct(*_PERIOD).alias("_period"), n_pieces.alias("_pieces"))
+    begin_at = iso_time("begin_time")
+    objects = radio.groupBy("node_id", "meas_obj_ldn", utc_day(begin_at).alias("_day")).count()
+    descriptions = cut_lineage(_descriptions(cells)).withColumn("_day", utc_day("begin_at"))
+    days = cut_lineage(_cell_days(with_parsed(objects, local_cell_id=local_cell_id), descriptions))
+
+    n_pieces = F.ceil(F.col("n_rows") * _PIECES_PER_TASK / rows_per_task)
+    crowded = days.where(n_pieces > 1).select(F.struct(*_DAY).alias("_cell_day"), n_pieces.alias("_pieces"))
     crowded = F.broadcast(cut_lineage(crowded))
     pieces = F.coalesce("_pieces", F.lit(1))
-    tasks = max(radio.sparkSession.sparkContext.defaultParallelism, radio.count() // rows_per_task + 1)
+    n_rows = days.agg(F.sum("n_rows")).first()[0] or 0
+    tasks = max(radio.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task + 1)
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_cell_day", F.struct(*_DAY)).join(crowded, "_cell_day", "left")
 
     def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
-        sized = rows.withColumn("_period", F.struct(*_PERIOD)).join(crowded, "_period", "left")
-        return sized.select(*rows.columns, piece.alias("_piece")).repartition(tasks, *_PIECE)
+        return sized(rows).select(*rows.columns, piece.alias("_piece")).repartition(tasks, *_PIECE)
+
+    # What is copied to several pieces is first reduced to one description for each report time.
+    of_crowded_days = _loaded_last(sized(descriptions).where(pieces > 1), _DAY)
+    of_other_days = sized(descriptions).where(pieces == 1).select(*descriptions.columns)
+    matches = union_all([of_crowded_days, of_other_days, _matches(days)])
+    spans = _spans(in_pieces(matches, F.explode(F.sequence(F.lit(0), pieces - 1))))
 
-    records = with_parsed(radio, **parsed)
+    records = with_parsed(radio, local_cell_id=local_cell_id, begin_at=begin_at)
+    dated = records.withColumn("_day", utc_day("begin_at"))
     # Before the shuffle, `distinct` would hold all rows of a scan's split in memory.
-    distinct = in_pieces(records, F.pmod(F.xxhash64(*radio.columns), pieces)).distinct()
-    enriched = distinct.join(in_pieces(matches, F.explode(F.sequence(F.lit(0), pieces - 1))), _PIECE, "left")
-    has_key = all_of(F.col(name).isNotNull() for name in _PERIOD)
-    outcome = F.when(~has_key, "no_key").otherwise(F.coalesce("outcome", F.lit("unknown_cell")))
-    return enriched.select(*records.columns, outcome.alias("outcome"), *DESCRIPTION)
+    distinct = in_pieces(dated, F.pmod(F.xxhash64(*radio.columns), pieces)).distinct()
+    # Descriptions count towards the size of a task, so they fit into it, and the wide records need no sorting.
+    enriched = distinct.alias("record").join(spans.alias("span").hint("shuffle_hash"), _record_is_in_span(), "left")
+    outcome = (
+        F.when(~all_of(F.col(f"record.{name}").isNotNull() for name in _PERIOD), "no_key")
+        .when(F.col("span._piece").isNull(), "unknown_cell")
+        .when(F.col("span.begin_at").isNull(), "too_early")
+        .otherwise("matched")
+    )
+    return enriched.select(*(f"record.{name}" for name in records.columns), outcome.alias("outcome"), *DESCRIPTION)
 
 
 def _descriptions(cells: DataFrame) -> DataFrame:
-    """The description that was loaded last for each cell and report time, with that time as `begin_at`."""
+    """The descriptions that have a cell and a report time, with that time as `begin_at`."""
     function = F.col("enodeb_function")
     named = cells.where(function.startswith(FUNCTION_PREFIX) & F.col("cell_name").isNotNull())
     node_id = F.substr(function, F.lit(len(FUNCTION_PREFIX) + 1))
-    timed = with_parsed(named, node_id=node_id, begin_at=report_time("report_time")).dropna(subset=_PERIOD)
-    return latest_per_key(timed, _PERIOD, ["arrived_at", "row_id"], DESCRIPTION)
+    timed = with_parsed(named, node_id=node_id, begin_at=report_time("report_time")).dropna(subset=[*_PERIOD, "row_id"])
+    # The descriptions of a cell hardly differ, so next to each other they compress far better in a shuffle.
+    return timed.select(*_CELL, *_REPORT).sortWithinPartitions(*_PERIOD)
+
+
+def _loaded_last(descriptions: DataFrame, keys: list[str]) -> DataFrame:
+    """The description that was loaded last for each key and report time."""
+    return latest_per_key(descriptions, [*keys, "begin_at"], ["arrived_at", "row_id"], ["arrived_at", *DESCRIPTION])
+
+
+def _cell_days(record_counts: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """For each cell and day, its records and descriptions counted in `n_rows`, and its `last` description."""
+    reports = descriptions.select(*_DAY, F.lit(1).alias("count"), F.struct(*_REPORT).alias("report"))
+    rows = union_all([reports, record_counts.select(*_DAY, "count")])
+    return rows.groupBy(*_DAY).agg(F.sum("count").alias("n_rows"), F.max("report").alias("last"))
+
+
+def _matches(days: DataFrame) -> DataFrame:
+    """The description with which each day of a known cell begins; it is all null before the cell's first."""
+    latest = Fold(F.max, F.col("last"))
+    matched = with_preceding(days.dropna(subset=_DAY), _CELL, F.year("_day"), ["_day"], match=latest)
+    # A cell has one row a day here, so the calendar bounds this window.
+    is_known = F.bool_or(F.col("last").isNotNull()).over(Window.partitionBy(*_CELL))
+    return matched.withColumn("is_known", is_known).where("is_known").select(*_DAY, "match.*")
+
+
+def _spans(matches: DataFrame) -> DataFrame:
+    """The descriptions that count in each piece, from `begin_at` to before `until`. A null leaves that end open."""
+    in_order = Window.partitionBy(*_PIECE).orderBy("begin_at")
+    return _loaded_last(matches, _PIECE).withColumn("until", F.lead("begin_at").over(in_order))
 
 
-def _matches(timeline: DataFrame) -> DataFrame:
-    is_period = F.col("row_id").isNull()
-    latest = Fold(F.max, F.when(~is_period, F.struct("begin_at", *DESCRIPTION)))
-    matched = with_preceding(timeline, _CELL, utc_day("begin_at"), ["begin_at", is_period], match=latest)
-    outcome = F.when(F.col("match").isNull(), "too_early").otherwise("matched")
-    of_known_cells = matched.where(is_period).join(timeline.where(~is_period).select(*_CELL).distinct(), _CELL)
-    return of_known_cells.select(*_PERIOD, outcome.alias("outcome"), *(f"match.{name}" for name in DESCRIPTION))
+def _record_is_in_span() -> Column:
+    same_piece = all_of(F.col(f"record.{name}") == F.col(f"span.{name}") for name in _PIECE)
+    time, since, until = F.col("record.begin_at"), F.col("span.begin_at"), F.col("span.until")
+    return same_piece & (since.isNull() | (since <= time)) & (until.isNull() | (time < until))
 
 
 @job
