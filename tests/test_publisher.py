@@ -7,6 +7,7 @@ import gzip
 import json
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cellgauge.feeds import COUNTER_FEEDS, GZIP, NETWORK
 from cellgauge.plans.intake.staging import stage_documents
+from cellgauge.sinks.batches import BatchLog
 from cellgauge.sources.landing import read_deliveries
 from cellgauge.sources.messages import published_records
-from cellgauge.sources.topics import from_kafka_records, to_kafka_records
+from cellgauge.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from cellgauge.streaming.drill import StoppingTopics
 from cellgauge.streaming.end_to_end import all_feeds_to_indices
 from cellgauge.streaming.intakes import RAW_INTAKES, STAGED_INTAKES
@@ -24,7 +26,7 @@ from cellgauge.streaming.publisher import Outputs, Publisher, publish
 from tests.support import plain
 from tests.support.documents import document
 from tests.support.rows import add_part, assert_same_rows, column_of, frame, rows_of
-from tests.support.streams import data_files
+from tests.support.streams import data_files, forget_last_commit
 
 ARRIVAL = datetime(2025, 3, 9, 10, 20, 30)
 STAMP = "20250309_102030"
@@ -108,6 +110,38 @@ def test_a_file_is_archived_only_once_its_batch_is_recorded(spark, tmp_path):
     assert column_of(outputs.topics.read(spark, NETWORK.topic), "msg_offset") == [1, 2]
 
 
+@pytest.mark.parametrize("unwritten", [None, (FolderTopics, "publish"), (BatchLog, "hold")])
+def test_a_replay_reads_its_files_only_if_an_output_is_missing(spark, tmp_path, monkeypatch, executed_plans, unwritten):
+    one, intake = '[{"kpiValue": 1}]', STAGED_INTAKES[GZIP]
+    files = {1: ("a.json", one), 2: ("b.json", None), 3: ("c.json", "[]"), 4: ("d.tmp", one), 5: (None, one)}
+    land(tmp_path, "staged_json_files", files, feed="gzip")
+    land(tmp_path, "staged_json_files", {1: files[1]}, feed="gzip")
+    outputs = Outputs.under(f"{tmp_path}/out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        if unwritten:
+            patch.setattr(*unwritten, Mock(side_effect=OSError))
+        start(spark, tmp_path, intake, replace(outputs, topics=StoppingTopics(outputs.topics.path))).wait()
+
+    executed_plans.clear()
+    resumed = start(spark, tmp_path, intake)
+    assert resumed.wait() == 2
+    assert any("from_json" in plan for plan in executed_plans) == bool(unwritten)
+    assert column_of(outputs.topics.read(spark, GZIP.topic), "msg_partition") == [1, 1, 5]
+    assert column_of(resumed.processed.read(), "file_id") == [1, 1, 5]
+    assert column_of(resumed.backups.read(), "file_id") == [1, 1, 2, 3, 5]
+    assert pairs(resumed.quarantine.read(), "file_id", "verdict") == [(2, "parse"), (3, "empty")]
+
+
+def test_a_replayed_batch_is_sent_to_kafka_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KafkaTopics, "publish", send := Mock())
+    land(tmp_path, NETWORK.table, {1: ("a.xml", document())})
+    outputs = Outputs.under(f"{tmp_path}/out", KafkaTopics("broker.invalid:9092"))
+    start(spark, tmp_path, RAW_INTAKES[NETWORK], outputs).wait()
+    forget_last_commit(tmp_path / "checkpoint")
+    start(spark, tmp_path, RAW_INTAKES[NETWORK], outputs).wait()
+    assert send.call_count == 2
+
+
 def test_staging_then_publishing_gives_the_messages_of_the_direct_feeds(spark, odd_dir, tmp_path):
     deliveries = {feed: read_deliveries(spark, odd_dir, feed) for feed in COUNTER_FEEDS}
     accepted = stage_documents(spark, deliveries, str(tmp_path))
